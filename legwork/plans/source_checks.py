@@ -1,0 +1,114 @@
+"""Checks and profiles of the raw tables, to run before a trip job."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from legwork.functions.text import is_blank, quoted
+from legwork.layout import BOOKING, ROW_ID, require_columns
+from legwork.operators.legs import is_usable, leg_array, slot_array
+from legwork.operators.rows import compute_once, stack
+from legwork.rules import BOOKING_RULES, TripRules
+from legwork.sources.tables import read_input, table_of
+
+HEAVY_SHARE = Fraction(1, 500)
+
+
+def find_row_issues(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
+    """One row per source row and ``issue`` in its keys or slots; fails if a column is missing. No shuffle."""
+    layout = rules.source
+    require_columns(rows, [ROW_ID, *layout.columns])
+    slots = slot_array(layout)
+    examined = compute_once(
+        rows,
+        used=F.filter(slots, lambda slot: ~is_blank(slot.flight)),
+        times=F.filter(leg_array(rows, rules), lambda leg: is_usable(rules, leg)).departure,
+    )
+    used = F.col("used")
+    issues = {
+        **{f"no_{key}": is_blank(key) for key in layout.passenger},
+        "no_legs": F.size(used) == 0,
+        "slot_hole": F.array_max(used.slot) > F.size(used),
+        "date_without_flight": F.exists(slots, lambda slot: is_blank(slot.flight) & ~is_blank(slot.departure)),
+        "missing_airport": F.exists(used, lambda slot: is_blank(slot.origin) | is_blank(slot.destination)),
+        "backward_time": F.col("times") != F.sort_array("times"),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, issue) for issue, applies in issues.items()]))
+    return examined.select(ROW_ID, F.explode(found).alias("issue"))
+
+
+def profile_text_columns(rows: DataFrame) -> DataFrame:
+    """How filled, how varied and how long each text column is.
+
+    All columns are counted by value in one aggregate, which replaces a distinct count per column.
+    """
+    names = [name for name, data_type in rows.dtypes if data_type == "string"]
+    values = _count_values(rows, names)
+    every_column = table_of(rows.sparkSession, [(number, 0) for number in range(len(names))], "number int, cells bigint")
+
+    value = F.col("value")
+    blank = F.trim(value) == ""
+    counted = {
+        "row_count": F.lit(True),
+        "null_values": value.isNull(),
+        "blank_values": blank,
+        "padded_values": ~blank & (F.trim(value) != value),
+    }
+    return stack([values, every_column]).groupBy(F.lit(names)[F.col("number")].alias("column_name")).agg(
+        *[F.sum(F.when(applies, F.col("cells")).otherwise(0)).alias(name) for name, applies in counted.items()],
+        F.count(value).alias("distinct_values"),
+        F.max(F.length(value)).cast("bigint").alias("max_length"),
+    )
+
+
+def find_repeated_rows(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """Groups of rows that are equal but for their row id, with the ``shown`` columns."""
+    groups = rows.groupBy(*[quoted(name) for name in rows.columns if name != ROW_ID]).agg(
+        F.min(ROW_ID).alias("first_src_row"), F.max(ROW_ID).alias("last_src_row"), F.count("*").alias("copies")
+    )
+    return groups.where(F.col("copies") > 1).select("first_src_row", "last_src_row", "copies", *shown)
+
+
+def find_heavy_values(rows: DataFrame, columns: Sequence[str], share: Fraction = HEAVY_SHARE) -> DataFrame:
+    """The values of the text ``columns``, null included, that hold at least ``share`` of all rows; counts are exact."""
+    total_rows = rows.count()
+    return _count_values(rows, columns).where(F.col("cells") >= math.ceil(total_rows * share)).select(
+        F.lit(list(columns))[F.col("number")].alias("key_column"),
+        F.col("value").alias("key_value"),
+        F.col("cells").alias("estimated_rows"),
+        F.lit(total_rows).cast("bigint").alias("total_rows"),
+    )
+
+
+def validate_booking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``bookings`` rows whose keys or slot structure are broken."""
+    return find_row_issues(read_input(spark, data_dir, "bookings"))
+
+
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every text column of the two masters."""
+    return stack(
+        profile_text_columns(read_input(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
+        for table in ("bookings", "agent_tickets")
+    )
+
+
+def repeated_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``bookings`` rows that were loaded more than once, which the route jobs would repeat."""
+    return find_repeated_rows(read_input(spark, data_dir, "bookings"), BOOKING.passenger)
+
+
+def heavy_booking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References and names so frequent that they are group blocks or stand-ins."""
+    return find_heavy_values(read_input(spark, data_dir, "bookings"), BOOKING.passenger)
+
+
+def _count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``cells`` of each ``value`` in each column, by the column's ``number`` from 0."""
+    cells = rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("number", "value"))
+    return cells.groupBy("number", "value").agg(F.count("*").alias("cells"))

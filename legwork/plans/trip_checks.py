@@ -1,0 +1,106 @@
+"""Checks of the rebuilt trips for what the wide trip table hides."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from legwork.functions.airports import known_airport
+from legwork.functions.text import fold, is_blank
+from legwork.layout import BOOKING, ROW_ID, conform
+from legwork.operators.intervals import overlapping_spans
+from legwork.operators.running import previous
+from legwork.operators.trips import trip_legs
+from legwork.rules import BOOKING_RULES, TripRules
+from legwork.sources.tables import read_input
+from legwork.workspace import stage
+
+_LINEAGE_LISTS = {
+    "eticket_no": "tickets",
+    "client_code": "client_codes",
+    "airline": "airlines",
+    "journey_type": "journey_types",
+}
+
+
+def find_chain_breaks(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
+    """Legs that do not start where the trip's leg before ended, and the ``kind`` of difference."""
+    legs = trip_legs(rows, rules, ["origin", "destination"]).scan(previous_destination=previous("destination")).rows()
+    arrived, origin = F.col("previous_destination"), F.col("origin")
+    kind = (
+        F.when(is_blank(arrived) | is_blank(origin), "missing")
+        .when(fold(arrived) == fold(origin), "spelling")
+        .otherwise("different")
+    )
+    breaks = legs.where((F.col("leg_no") > 1) & ~arrived.eqNullSafe(origin))
+    return breaks.select(*rules.source.passenger, "trip_no", "leg_no", arrived, origin, kind.alias("kind"))
+
+
+def trace_trips(bookings: DataFrame) -> DataFrame:
+    """Each trip's source rows and the header values found in them; ``conflicting`` if those disagree."""
+    trip = [*BOOKING.passenger, "trip_no"]
+    header = [ROW_ID, *_LINEAGE_LISTS]
+    source_rows = trip_legs(bookings, BOOKING_RULES, header).transform(lambda legs: legs.select(*trip, *header).distinct())
+    traced = source_rows.aggregate(
+        ["trip_no"],
+        F.count("*").alias("source_rows"),
+        F.min(ROW_ID).alias("first_src_row"),
+        *[F.sort_array(F.collect_set(column)).alias(name) for column, name in _LINEAGE_LISTS.items()],
+    )
+    most_values = F.greatest(*[F.size(_LINEAGE_LISTS[column]) for column in BOOKING_RULES.carried])
+    return traced.withColumn("conflicting", most_values > 1)
+
+
+def check_journey_shapes(bookings: DataFrame) -> DataFrame:
+    """Each passenger's journey ``shape`` by their trips, and whether the ``declared`` type agrees."""
+    trip_no, leg_no = F.col("trip_no"), F.col("leg_no")
+    first_leg = F.struct("origin", "departure", "journey_type")
+    journeys = trip_legs(bookings, BOOKING_RULES, ["origin", "destination", "journey_type"]).aggregate(
+        [],
+        F.max(trip_no).alias("trips"),
+        F.max(F.when((trip_no == 1) & (leg_no == 1), first_leg)).alias("first"),
+        F.max(F.when((trip_no == 2) & (leg_no == 1), F.col("departure"))).alias("second_start"),
+        F.max_by("destination", F.struct(trip_no, leg_no)).alias("end"),
+    )
+    trips, declared = F.col("trips"), F.col("first.journey_type")
+    returns = (trips == 2) & (known_airport("first.origin") == known_airport("end"))
+    shape = F.when(trips == 1, "OneWay").when(returns, "Return").otherwise("MultiStop")
+    return journeys.select(
+        *BOOKING.passenger,
+        trips,
+        shape.alias("shape"),
+        F.when(returns, F.datediff("second_start", "first.departure")).alias("days_until_return"),
+        declared.alias("declared"),
+        F.when(~is_blank(declared), fold(declared) == F.upper(shape)).alias("agrees"),
+    )
+
+
+def find_double_bookings(bookings: DataFrame) -> DataFrame:
+    """Trips that overlap in time with a trip of the same name under another reference."""
+    identified = conform(bookings, BOOKING).where(~is_blank("booking_ref") & ~is_blank("pax_name"))
+    spans = trip_legs(identified, BOOKING_RULES, []).aggregate(
+        ["trip_no"], F.min("departure").alias("first_departure"), F.max("departure").alias("last_departure")
+    )
+    return overlapping_spans(
+        stage(spans), ["pax_name"], owner="booking_ref", start="first_departure", end="last_departure", tie="trip_no"
+    )
+
+
+def airport_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport changes within the main job's trips."""
+    return find_chain_breaks(read_input(spark, data_dir, "bookings"))
+
+
+def trip_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows, tickets, clients, airlines and journey types behind each trip of the main job."""
+    return trace_trips(read_input(spark, data_dir, "bookings"))
+
+
+def journey_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's declared journey type checked against their rebuilt trips."""
+    return check_journey_shapes(read_input(spark, data_dir, "bookings"))
+
+
+def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely double bookings among the main job's trips."""
+    return find_double_bookings(read_input(spark, data_dir, "bookings"))
