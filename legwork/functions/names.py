@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from legwork.functions.text import compose, strip_accents
+from legwork.functions.text import compose, is_ascii, strip_accents
 
 TITLES = ("MR", "MRS", "MS", "MISS", "MSTR")
 
@@ -33,9 +33,9 @@ def plain_name_words(name: Column) -> Column:
     A remark is whatever follows a title that comes after the name, or lower-case text after an
     upper-case ``SURNAME/GIVEN``. Null, blank and stand-in names have no words.
     """
-    bare = F.regexp_replace(F.coalesce(name, F.lit("")), _NICKNAME, " ")
-    bare = F.regexp_replace(F.regexp_replace(bare, _TEXT_AFTER_TITLE, ""), _LOWER_CASE_REMARK, "$1")
-    latin = strip_accents(_to_latin(compose(F.upper(bare))))
+    bare = F.regexp_replace(F.regexp_replace(name, _NICKNAME, " "), _TEXT_AFTER_TITLE, "")
+    bare = F.upper(F.regexp_replace(bare, _LOWER_CASE_REMARK, "$1"))
+    latin = F.when(is_ascii(name), bare).otherwise(strip_accents(_to_latin(compose(bare))))
     words = F.split(F.regexp_replace(latin, _STAND_IN, ""), r"[^\p{L}\p{N}]+")
     return F.sort_array(F.filter(words, lambda word: ~word.isin("", *TITLES)))
 

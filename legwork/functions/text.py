@@ -39,16 +39,19 @@ def digits_only(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def compose(text: Column) -> Column:
-    """Text in Unicode form NFC."""
+    """Text in Unicode form NFC; null gives empty text."""
     return _normalize(text, "compose")
 
 
 def strip_accents(text: Column) -> Column:
-    """Text without the marks that Unicode can separate from their letters."""
+    """Text without the marks that Unicode can separate from their letters; null gives empty text."""
     return F.regexp_replace(_normalize(text, "decompose"), r"\p{M}+", "")
 
 
 def _normalize(text: Column, method: str) -> Column:
-    normalized = F.java_method(F.lit(_ICU_NORMALIZER), F.lit(method), text, F.lit(False))
-    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)
+    return F.java_method(F.lit(_ICU_NORMALIZER), F.lit(method), F.coalesce(text, F.lit("")), F.lit(False))

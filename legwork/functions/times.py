@@ -44,9 +44,13 @@ def as_time(cell: Column, data_type: str) -> Column:
     return read_time(cell) if data_type == "string" else cell.cast("timestamp_ntz")
 
 
+def is_within(time: Column, years: Years) -> Column:
+    return F.year(time).between(*years)
+
+
 def within(time: Column, years: Years) -> Column:
     """``time`` if it falls in ``years``, else null."""
-    return F.when(F.year(time).between(*years), time)
+    return F.when(is_within(time, years), time)
 
 
 def time_as_text(time: Column) -> Column:

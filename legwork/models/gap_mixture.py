@@ -64,7 +64,8 @@ def fit_gap_mixture(gaps: DataFrame) -> DataFrame:
     hours = F.col("gap_hours")
     log_hours = F.ln(hours)
     bins = gaps.where(hours.between(*BELIEVABLE_HOURS)).groupBy(F.floor(log_hours / _BIN_WIDTH))
-    figures = sorted(bins.agg(F.count("*"), F.avg(log_hours), F.var_pop(log_hours), F.min(hours) < F.max(hours)).collect())
+    summaries = bins.agg(F.count("*"), F.avg(log_hours), F.var_pop(log_hours), F.min(hours) < F.max(hours))
+    figures = sorted(summaries.collect())
     _, counts, means, variances, varied = np.array(figures, dtype=float).reshape(-1, 5).T
 
     if len(figures) > 1:

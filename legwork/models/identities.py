@@ -127,11 +127,13 @@ def _same_trait_links(named: DataFrame) -> DataFrame:
     client, home = F.col("client"), F.col("home")
     profiles = named.select(F.array_join("words", " ").alias("name"), client, home, "node")
     bearers = profiles.groupBy("name").agg(
-        F.count_distinct(F.struct(client, home)).alias("bearers"), (F.min("node") != F.max("node")).alias("recurs")
+        F.greatest(F.count_distinct(client), F.count_distinct(home)).alias("bearers"),
+        (F.min("node") != F.max("node")).alias("recurs"),
     )
     traits = F.array(F.concat(client, F.lit("@")), F.concat(F.lit("@"), home), F.concat(client, F.lit("@"), home))
     trait = F.explode(F.transform(F.array_compact(traits), lambda text: F.xxhash64(text))).alias("trait")
-    share = F.count("*") / max(named.count(), 1)
+    # The two records in question have the trait in any case, so only the others tell how common it is.
+    share = (F.count("*") - 2) / max(named.count(), 1)
     common = profiles.select(trait).groupBy("trait").agg(share.alias("share")).where(F.col("share") >= _MIN_TRAIT_SHARE)
 
     recurring = look_up(profiles, bearers.where("recurs"), ["name"]).select("name", "node", "bearers", trait)
@@ -142,6 +144,6 @@ def _same_trait_links(named: DataFrame) -> DataFrame:
 
 def _nameless_links(records: DataFrame) -> DataFrame:
     """Link a ticket's nameless node to one named node, so that it can never join two travellers."""
-    nameless = F.size("words") == 0
-    ends = [F.min(F.when(nameless, F.col("node"))).alias("node"), F.min(F.when(~nameless, F.col("node"))).alias("other")]
+    nameless, node = F.size("words") == 0, F.col("node")
+    ends = [F.min(F.when(nameless, node)).alias("node"), F.min(F.when(~nameless, node)).alias("other")]
     return records.where(F.col("ticket").isNotNull()).groupBy("ticket").agg(*ends).dropna().drop("ticket")

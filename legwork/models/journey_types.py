@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from legwork.functions.airports import known_airport
 from legwork.functions.text import fold
-from legwork.functions.times import seconds_between
 from legwork.layout import BOOKING, ROW_ID, conform
 from legwork.operators.legs import is_usable, leg_array
 from legwork.operators.rows import compute_once
 from legwork.rules import BOOKING_RULES
-from legwork.sources.tables import read_input
+from legwork.sources.tables import on_all_cores, read_input
 from legwork.workspace import stage
 
 JOURNEY_TYPES = ("OneWay", "Return", "MultiStop")
@@ -39,7 +38,7 @@ def describe_journeys(bookings: DataFrame) -> DataFrame:
     )
 
     def gaps_over(hours: int) -> Column:
-        return F.size(F.filter(times, lambda time, place: seconds_between(F.get(times, place - 1), time) > hours * 3600))
+        return F.size(F.filter(times, lambda time, place: time - F.get(times, place - 1) > timedelta(hours=hours)))
 
     known_stops = F.array_compact(stops)
     declared = F.coalesce(*[F.when(fold("journey_type") == name.upper(), name) for name in JOURNEY_TYPES])
@@ -66,7 +65,8 @@ def predict_types(bookings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> D
     journeys = stage(journeys.withColumn("held_out", F.col("start").cast("date") >= held_out_from).drop("start"))
     types = F.lit(list(JOURNEY_TYPES))
     label = (F.array_position(types, F.col("declared")) - 1).alias("label")
-    examples = stage(journeys.where(F.col("declared").isNotNull() & ~F.col("held_out")).groupBy(label, *_FEATURES).count())
+    training = journeys.where(F.col("declared").isNotNull() & ~F.col("held_out"))
+    examples = stage(training.groupBy(label, *_FEATURES).count())
 
     shown = [ROW_ID, "declared", "held_out"]
     training_rows = examples.agg(F.sum("count")).first()[0]
@@ -87,4 +87,4 @@ def predict_types(bookings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> D
 
 def predict_journey_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``bookings`` row's declared and predicted journey type; rows from July 2025 on are held out."""
-    return predict_types(read_input(spark, data_dir, "bookings"))
+    return predict_types(on_all_cores(read_input(spark, data_dir, "bookings")))

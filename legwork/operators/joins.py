@@ -22,11 +22,12 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, nulls equal, however skewed ``rows`` is.
 
-    The rows of a hot key are salted over all partitions, and only that key's row of ``table`` is
+    A ``table`` within the session's broadcast threshold is left for Spark to broadcast. Otherwise
+    the rows of a hot key are salted over all partitions, and only that key's row of ``table`` is
     repeated for each salt. ``rows`` is read once more to find those keys, so it should be a scan
-    or staged. Spark still broadcasts ``table`` if it measures it below the broadcast threshold.
+    or staged.
     """
-    is_hot = find_hot_keys(rows, keys)
+    is_hot = None if _within_broadcast_threshold(table) else find_hot_keys(rows, keys)
     if is_hot is None:
         return join_nulls_equal(rows, table, keys, how)
 
@@ -35,3 +36,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join_nulls_equal(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _within_broadcast_threshold(table: DataFrame) -> bool:
+    """The planner's own test: the size that ``explain("cost")`` shows against ``autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -39,28 +39,24 @@ def leg_array(rows: DataFrame, rules: TripRules) -> Column:
     return F.transform(legs, lambda leg: leg.withField("departure", within(leg.departure, rules.years)))
 
 
-def slot_cell(columns: Sequence[str], slot: Column) -> Column:
-    """The value of the ``slot``-th of ``columns``, counted from 1."""
-    return F.element_at(F.array(*columns), slot)
+def slot_cell(columns: Sequence[str], slot: str) -> Column:
+    """The one of ``columns`` whose number, from 1, is in the column ``slot``."""
+    cases = " ".join(f"WHEN {number} THEN `{name}`" for number, name in enumerate(columns, start=1))
+    return F.expr(f"CASE {slot} {cases} END")
 
 
 def unpivot_slots(rows: DataFrame, layout: Layout) -> DataFrame:
     """One row per slot, used or not: ``slot``, ``raw_flight``, ``raw_departure``, ``origin``, ``destination``.
 
-    Columns outside the slots are copied. Each cell is picked by slot number, and not from an array
-    of structs, so that a job which ignores the airports does not read them.
+    Columns outside the slots are copied. Only the flights are exploded and the other cells picked
+    by slot number, so that a job which ignores the airports does not read them.
     """
-    slot = F.col("slot")
-    cells = {
-        "raw_flight": layout.flights,
-        "raw_departure": layout.departures,
-        "origin": layout.airports[:-1],
-        "destination": layout.airports[1:],
-    }
+    cells = {"raw_departure": layout.departures, "origin": layout.airports[:-1], "destination": layout.airports[1:]}
     return (
         conform(rows, layout)
-        .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(layout.slots))))
-        .withColumns({name: slot_cell(columns, slot) for name, columns in cells.items()})
+        .select("*", F.posexplode(F.array(*layout.flights)).alias("slot", "raw_flight"))
+        .withColumn("slot", F.col("slot") + 1)
+        .withColumns({name: slot_cell(columns, "slot") for name, columns in cells.items()})
         .drop(*layout.slot_columns)
     )
 

@@ -12,14 +12,14 @@ from legwork.layout import Layout
 LEG_FIELDS = ("flight", "departure", "origin", "destination")
 
 
-def legs_by_place(place: str, layout: Layout, fields: Sequence[str] = LEG_FIELDS) -> Column:
-    """Aggregate a group's legs into an array with one entry per slot, by their distinct ``place``.
+def legs_by_place(place: str, layout: Layout, leg: str = f"struct({', '.join(LEG_FIELDS)})") -> Column:
+    """Aggregate a group's ``leg`` structs into an array with one entry per slot, by their distinct ``place``.
 
     The buffer has a fixed size however long the group is; legs placed past the last slot are
     passed over.
     """
-    leg = f"struct({', '.join(fields)})"
-    return F.array(*[F.expr(f"any_value(if({place} = {slot}, {leg}, null), true)") for slot in range(1, layout.slots + 1)])
+    entries = [f"any_value(if({place} = {slot}, {leg}, null), true)" for slot in range(1, layout.slots + 1)]
+    return F.expr(f"array({', '.join(entries)})")
 
 
 def chained_slots(legs: str, layout: Layout) -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions import flights
 from legwork.functions.text import trim_white_space
-from legwork.functions.times import BOOKING_YEARS, Years, as_time, within
+from legwork.functions.times import BOOKING_YEARS, Years, as_time, is_within, within
 from legwork.layout import BOOKING, ROW_ID, Layout, conform
 from legwork.operators.groups import Groups
 from legwork.operators.legs import departure_type, slot_array, unpivot_slots
@@ -45,7 +45,7 @@ def calendar_day_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years
         F.transform(_used_slots(layout), spelled),
         lambda leg: (leg.flight != "") & ~flights.has_placeholder_suffix(leg.flight),
     )
-    dated = F.filter(F.transform(_without_repeats(_LEGS), cleaned), lambda leg: within(leg.departure, years).isNotNull())
+    dated = F.filter(F.transform(_without_repeats(_LEGS), cleaned), lambda leg: is_within(leg.departure, years))
     legs = rows.select(*layout.header, flown.alias(_LEGS)).withColumn(_LEGS, dated)
     return _routes_of_rows(legs, layout, lambda before, day: F.abs(F.datediff(day, before)) <= 1)
 
@@ -78,25 +78,28 @@ def whole_booking_routes(rows: DataFrame, layout: Layout = BOOKING, drop_padding
     """One row per ticket header and run of consecutive days on which anyone in its booking travels.
 
     Flights are taken as written, but for leading zeros if ``drop_padding``; those ending in 000 are
-    skipped. Any year is accepted and repeated legs stay.
+    skipped. Any year is accepted and repeated legs stay. Legs are listed by date, slot and row id,
+    or by content where the source has no row id.
     """
     reference = layout.passenger[0]
-    order = ["departure", "slot", ROW_ID]
-    route = [*layout.header, "run_no"]
+    order = ["departure", "slot", ROW_ID if ROW_ID in rows.columns else "leg"]
+    route = [reference, "run_no", "header"]
 
     def dated_legs(part: DataFrame) -> DataFrame:
         raw = F.col("raw_flight")
         slots = unpivot_slots(part, layout).where(raw.isNotNull() & ~flights.has_placeholder_suffix(raw))
         day = as_time(F.col("raw_departure"), departure_type(part, layout)).cast("date")
         legs = compute_once(slots, flight=flights.drop_zero_padding(raw) if drop_padding else raw, departure=day)
-        return legs.where(F.col("departure").isNotNull()).select(*layout.header, *order, "flight", "origin")
+        packed = {"header": F.struct(*layout.header), "leg": F.struct("flight", "departure", "origin")}
+        return legs.where(F.col("departure").isNotNull()).withColumns(packed)
 
     def to_wide(legs: DataFrame) -> DataFrame:
         placed = top_per_key(legs, route, order, layout.slots, "place")
-        listed = legs_by_place("place", layout, ["flight", "departure", "origin"])
-        return placed.groupBy(*route).agg(listed.alias(_LEGS)).select(*layout.header, *origin_slots(_LEGS, layout))
+        routes = placed.groupBy(*route).agg(legs_by_place("place", layout, "leg").alias(_LEGS))
+        return routes.select("header.*", *origin_slots(_LEGS, layout))
 
-    ordered = Groups.of(conform(rows, layout), [reference]).transform(dated_legs).order_by(*order)
+    legs = Groups.of(conform(rows, layout), [reference]).transform(dated_legs)
+    ordered = legs.select(*dict.fromkeys([*order, "header", "leg"])).order_by(*order)
     return split_at_gaps(ordered, "departure", _ADJOINING_DAYS, stretch="run_no").transform(to_wide).rows()
 
 
@@ -105,7 +108,8 @@ def _used_slots(layout: Layout) -> Column:
 
 
 def _leg(leg: Column, flight: Column, departure: Column) -> Column:
-    return F.struct(leg.slot.alias("slot"), flight.alias("flight"), departure.alias("departure"), leg.origin.alias("origin"))
+    fields = {"slot": leg.slot, "flight": flight, "departure": departure, "origin": leg.origin}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _without_repeats(legs: str) -> Column:

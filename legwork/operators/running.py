@@ -18,9 +18,6 @@ from legwork.workspace import stage
 
 BLOCK = "_block"
 
-# Blocks are hashed to partitions, so several per partition are needed to even out the load.
-_BLOCKS_PER_PARTITION = 4
-
 
 @dataclass(frozen=True)
 class Neighbour:
@@ -107,12 +104,13 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Ma
 
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number stretches of about equal size along ``keys`` and ``order``, for :func:`scan_blocks`.
+    """Cut ``rows`` along ``keys`` and ``order`` into one block per shuffle partition, for :func:`scan_blocks`.
 
     Range boundaries differ from one evaluation to the next, so the result is staged to fix them.
     """
-    blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return stage(rows.repartitionByRange(blocks, *keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    blocks = shuffle_partitions(rows.sparkSession)
+    staged = stage(rows.repartitionByRange(blocks, *keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    return staged.repartitionById(blocks, BLOCK)
 
 
 def scan_blocks(
@@ -124,15 +122,14 @@ def scan_blocks(
     are keys and blocks together.
     """
     block_keys = [BLOCK, *keys]
-    carry = {name: f"_inherited_{name}" for name in columns}
-    summaries = blocks.groupBy(*block_keys).agg(*[column.summary(order).alias(carry[name]) for name, column in columns.items()])
-    inherited = summaries.withColumns(
-        {carry[name]: column.inherited(F.col(carry[name]), keys) for name, column in columns.items()}
-    )
-    joined = join_nulls_equal(blocks, F.broadcast(inherited), block_keys)
-    return joined.withColumns(
-        {name: column.over_block(block_keys, order, F.col(carry[name])) for name, column in columns.items()}
-    ).drop(*carry.values())
+    summaries, inheritances, results = {}, {}, {}
+    for name, column in columns.items():
+        carry = f"_inherited_{name}"
+        summaries[carry] = column.summary(order).alias(carry)
+        inheritances[carry] = column.inherited(F.col(carry), keys)
+        results[name] = column.over_block(block_keys, order, F.col(carry))
+    inherited = blocks.groupBy(*block_keys).agg(*summaries.values()).withColumns(inheritances)
+    return join_nulls_equal(blocks, F.broadcast(inherited), block_keys).withColumns(results).drop(*summaries)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

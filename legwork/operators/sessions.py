@@ -30,7 +30,12 @@ def split_at_gaps(ordered: Groups, time: str, gap: GapRule, stretch: str = "trip
 
 
 def gap_sessions(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: GapRule, aggregates: Sequence[Column], prefer: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: GapRule,
+    aggregates: Sequence[Column],
+    prefer: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key and session in time order, with ``session_no`` and the given ``aggregates``.
 

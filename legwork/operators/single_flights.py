@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.layout import Layout, conform
@@ -17,18 +17,12 @@ def split_connections(trips: DataFrame, layout: Layout, max_legs: int | None = N
     without, it gives one row for every flight.
     """
     connects = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in layout.airports[:3]))
-    slots = F.when(connects, F.sequence(F.lit(1), F.lit(max_legs or layout.slots)))
-    slot = F.col("_slot")
-    whole = slot.isNull()
-
-    def moved(columns: tuple[str, ...]) -> Column:
-        return slot_cell(columns, F.coalesce(slot, F.lit(1)))
+    slots = F.sequence(F.lit(1), F.when(connects, max_legs or layout.slots).otherwise(1))
+    pieces = conform(trips, layout).withColumn("_slot", F.explode(slots))
+    if max_legs is None:
+        pieces = pieces.where(~connects | slot_cell(layout.flights, "_slot").isNotNull())
 
-    cells = {name: F.when(whole, F.col(name)) for name in layout.slot_columns}
+    cells = {name: F.when(~connects, F.col(name)) for name in layout.slot_columns}
     for columns in (layout.flights, layout.departures, layout.airports[:-1], layout.airports[1:]):
-        cells[columns[0]] = moved(columns)
-
-    pieces = conform(trips, layout).withColumn("_slot", F.explode_outer(slots))
-    if max_legs is None:
-        pieces = pieces.where(whole | moved(layout.flights).isNotNull())
+        cells[columns[0]] = slot_cell(columns, "_slot")
     return pieces.withColumns(cells).drop("_slot")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.times import seconds_between
-from legwork.layout import conform
+from legwork.layout import ROW_ID, conform
 from legwork.operators.groups import Groups
 from legwork.operators.legs import clean_legs
 from legwork.operators.pivot import LEG_FIELDS, chained_slots, legs_by_place
@@ -34,14 +34,15 @@ def by_passenger(rows: DataFrame, rules: TripRules) -> Groups:
 
 
 def passenger_legs(rows: DataFrame, rules: TripRules) -> Groups:
-    """:func:`kept_legs` grouped by passenger."""
-    return by_passenger(rows, rules).transform(kept_legs, rules)
+    """The clean legs of wide ``rows``, duplicates included, grouped by passenger."""
+    return by_passenger(rows, rules).transform(clean_legs, rules)
 
 
 def number_trips(legs: Groups, rules: TripRules, columns: Sequence[str] = LEG_FIELDS) -> Groups:
-    """Add ``trip_no``, ``leg_no`` and ``previous_departure`` to kept legs, keeping their ``columns``."""
-    ordered = legs.select(*dict.fromkeys([*columns, *rules.order, "departure"])).order_by(*rules.order)
-    return split_at_gaps(ordered, "departure", rules.gap)
+    """The kept ones of clean ``legs`` with their ``columns``, ``trip_no``, ``leg_no`` and ``previous_departure``."""
+    deciding = dict.fromkeys(["departure", *rules.preference, *rules.order])
+    slim = legs.select(*deciding, carry=[name for name in columns if name not in deciding])
+    return split_at_gaps(slim.transform(dedup_legs, rules).order_by(*rules.order), "departure", rules.gap).unpack()
 
 
 def trip_legs(rows: DataFrame, rules: TripRules, columns: Sequence[str] = LEG_FIELDS) -> Groups:
@@ -50,7 +51,7 @@ def trip_legs(rows: DataFrame, rules: TripRules, columns: Sequence[str] = LEG_FI
 
 
 def assemble_trips(legs: Groups, rules: TripRules) -> DataFrame:
-    """One wide row per trip of the kept ``legs``; legs past the layout's last slot are left out."""
+    """One wide row per trip of clean ``legs``; legs past the layout's last slot are left out."""
     layout = rules.target
     trips = number_trips(legs, rules, [*LEG_FIELDS, *rules.carried]).aggregate(
         ["trip_no"],
@@ -63,15 +64,17 @@ def assemble_trips(legs: Groups, rules: TripRules) -> DataFrame:
 
 
 def build_trips(rows: DataFrame, rules: TripRules) -> DataFrame:
-    """One clean wide row per passenger trip of the wide source ``rows``."""
+    """One clean wide row per passenger trip of the wide source ``rows``, with or without row ids."""
+    rules = rules if ROW_ID in rows.columns else rules.without_row_id()
     return assemble_trips(passenger_legs(rows, rules), rules)
 
 
 def departure_gaps(rows: DataFrame, rules: TripRules) -> DataFrame:
-    """The ``gap_hours`` between each passenger's kept legs in time order, across trips too."""
-    legs = passenger_legs(rows, rules).select("departure").order_by("departure").scan(before=previous("departure"))
-    hours = seconds_between(F.col("before"), F.col("departure")) / 3600
-    return legs.rows().where(F.col("before").isNotNull()).select(hours.alias("gap_hours"))
+    """The ``gap_hours`` between each passenger's distinct departures in time order, across trips too."""
+    order = dict.fromkeys(["departure", *rules.preference])
+    legs = passenger_legs(rows, rules).select(*order).order_by(*order).scan(before=previous("departure"))
+    before, departure = F.col("before"), F.col("departure")
+    return legs.rows().where(before < departure).select((seconds_between(before, departure) / 3600).alias("gap_hours"))
 
 
 def _carried_value(name: str, rules: TripRules) -> Column:

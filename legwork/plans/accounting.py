@@ -9,12 +9,12 @@ from legwork.functions.text import is_blank
 from legwork.functions.times import read_time
 from legwork.layout import ROW_ID, conform
 from legwork.operators.groups import Groups
-from legwork.operators.legs import clean_legs, is_usable, read_legs
+from legwork.operators.legs import is_usable, read_legs
 from legwork.operators.pivot import LEG_FIELDS
 from legwork.operators.rows import add_up
 from legwork.operators.running import max_so_far, previous
 from legwork.operators.sessions import split_at_gaps
-from legwork.operators.trips import by_passenger
+from legwork.operators.trips import by_passenger, passenger_legs
 from legwork.plans.jobs import JobResult, rebuild
 from legwork.rules import BOOKING_RULES, TripRules
 from legwork.sources.tables import input_name, read_input
@@ -24,7 +24,7 @@ _RAW_FIELDS = ("raw_flight", "raw_departure", "origin", "destination")
 
 
 def mark_kept_legs(rows: DataFrame, rules: TripRules, *columns: Column | str) -> Groups:
-    """Every leg with ``columns`` and its ``fate``: ``bad_date``, ``placeholder``, ``duplicate`` or ``kept``."""
+    """Every leg, carrying ``columns``, with its ``fate``: ``bad_date``, ``placeholder``, ``duplicate`` or ``kept``."""
     time = F.col("time")
     fate = (
         F.when(F.col("departure").isNull(), "bad_date")
@@ -36,7 +36,7 @@ def mark_kept_legs(rows: DataFrame, rules: TripRules, *columns: Column | str) ->
     return (
         by_passenger(rows, rules)
         .transform(read_legs, rules)
-        .select(*dict.fromkeys([*rules.preference, *rules.order, "departure"]), usable_time, *columns)
+        .select(*dict.fromkeys([*rules.preference, *rules.order, "departure"]), usable_time, carry=columns)
         .order_by("time", *rules.preference)
         .scan(time_before=previous("time"))
         .transform(lambda legs: legs.withColumn("fate", fate).drop("time", "time_before"))
@@ -51,7 +51,7 @@ def leg_fates(rows: DataFrame, rules: TripRules, *columns: Column | str) -> Data
     """
     kept = F.col("fate") == "kept"
     marked = mark_kept_legs(rows, rules, *columns).transform(lambda legs: legs.withColumn("dropped", ~kept))
-    legs = split_at_gaps(marked.order_by("dropped", *rules.order), "departure", rules.gap).rows()
+    legs = split_at_gaps(marked.order_by("dropped", *rules.order), "departure", rules.gap).unpack().rows()
     placed = F.when(F.col("leg_no") > rules.target.slots, "overflow").otherwise("written")
     numbers = {name: F.when(kept, F.col(name)) for name in ("trip_no", "leg_no")}
     return legs.withColumns({**numbers, "fate": F.when(kept, placed).otherwise(F.col("fate"))})
@@ -94,7 +94,7 @@ def rebuild_quarantine(spark: SparkSession, source: str, target: str, rules: Tri
 def grade_sellers(rows: DataFrame, seller: str, rules: TripRules = BOOKING_RULES) -> DataFrame:
     """Per value of the column ``seller``: how many of its legs are respelled or dropped, and why."""
     respelled = (F.col("raw_flight") != F.col("flight")).alias("respelled")
-    legs = mark_kept_legs(rows, rules, seller, respelled).rows()
+    legs = mark_kept_legs(rows, rules, seller, respelled).unpack().rows()
     leg_counts = legs.groupBy(seller).agg(
         F.count("*").alias("legs"),
         F.count_if("respelled").alias("respelled_legs"),
@@ -108,21 +108,20 @@ def grade_sellers(rows: DataFrame, seller: str, rules: TripRules = BOOKING_RULES
 def find_conflicting_duplicates(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
     """Legs dropped as duplicates whose flight or airports differ from the kept leg's, beside that leg."""
     compared = ("flight", "origin", "destination")
-    shown = (ROW_ID, "slot", *compared)
     is_kept = ~F.col("departure").eqNullSafe(F.col("departure_before"))
     legs = (
-        by_passenger(rows, rules)
-        .transform(clean_legs, rules)
-        .select("departure", *shown)
+        passenger_legs(rows, rules)
+        .select("departure", "slot", ROW_ID, F.struct(*compared).alias("content"))
         .order_by("departure", *rules.preference)
         .scan(departure_before=previous("departure"))
-        .scan(kept=max_so_far(F.when(is_kept, F.struct("departure", *shown))))
+        .scan(kept=max_so_far(F.when(is_kept, F.struct("departure", ROW_ID, "slot", "content"))))
         .rows()
     )
     kept = F.col("kept")
-    differs = F.struct(*compared) != F.struct(*[kept[name].alias(name) for name in compared])
-    kept_columns = [kept[name].alias(f"kept_{name}") for name in shown]
-    return legs.where(differs).select(ROW_ID, "slot", *rules.source.passenger, *LEG_FIELDS, *kept_columns)
+    kept_columns = [kept[name].alias(f"kept_{name}") for name in (ROW_ID, "slot")]
+    kept_columns += [kept.content[name].alias(f"kept_{name}") for name in compared]
+    conflicting = legs.where(F.col("content") != kept.content).select("*", "content.*")
+    return conflicting.select(ROW_ID, "slot", *rules.source.passenger, *LEG_FIELDS, *kept_columns)
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,7 @@ def load_csv_tables(spark: SparkSession, folder: str, namespace: str) -> DataFra
         return table_of(spark, [], _LOAD_SCHEMA)
     exports = Exports.read(spark, folder)
     columns = infer_columns(exports)
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
 
     @inheritable_thread_target(spark)
     def load_in_turn(rivals: list[str]) -> list[FileLoad]:

@@ -14,7 +14,8 @@ LOAD_CSV_FOLDER_SQL = rf"""
         WHERE file_name LIKE '%.csv')
     SELECT file_name, table_name,
            CASE WHEN fields IS NULL THEN 'no_header' WHEN NOT loadable THEN 'malformed'
-                WHEN file_name > min(file_name) FILTER (loadable) OVER (PARTITION BY lower(table_name)) THEN 'name_taken'
+                WHEN file_name > min(file_name) FILTER (loadable) OVER (PARTITION BY lower(table_name))
+                THEN 'name_taken'
                 ELSE 'loaded' END AS outcome,
            if(outcome = 'loaded', records, NULL) AS row_count,
            if(outcome = 'loaded', fields, NULL) AS column_names
@@ -22,7 +23,8 @@ LOAD_CSV_FOLDER_SQL = rf"""
 
 CSV_SCHEMA_REPORT_SQL = f"""
     WITH columns AS (
-        SELECT file_name, generate_subscripts(column_names, 1)::INTEGER AS column_no, unnest(column_names) AS column_name
+        SELECT file_name, generate_subscripts(column_names, 1)::INTEGER AS column_no,
+               unnest(column_names) AS column_name
         FROM ({LOAD_CSV_FOLDER_SQL})),
     cells AS (
         SELECT file_name, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS field

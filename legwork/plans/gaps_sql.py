@@ -11,7 +11,9 @@ _OUTPUTS = {
     "elapsed_time_routes": ROW_ROUTES_BY_ELAPSED_TIME_SQL,
     "whole_booking_routes": BOOKING_ROUTES_SQL,
 }
-_OUTPUT_ROWS = " UNION ALL ".join(f"SELECT booking_ref, pax_name, '{job}' FROM ({rows})" for job, rows in _OUTPUTS.items())
+_OUTPUT_ROWS = " UNION ALL ".join(
+    f"SELECT booking_ref, pax_name, '{job}' FROM ({rows})" for job, rows in _OUTPUTS.items()
+)
 
 TRIP_RULE_COMPARISON_SQL = f"""
     SELECT booking_ref, pax_name, {", ".join(f"count(*) FILTER (job = '{job}') AS {job}" for job in _OUTPUTS)},

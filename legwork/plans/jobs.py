@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.sinks.tables import replace_table
 from legwork.sources.tables import read_table
+from legwork.workspace import short_lived_folders
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +27,13 @@ class JobResult:
 def rebuild(spark: SparkSession, source: str, target: str, build: Callable[[DataFrame], DataFrame]) -> JobResult:
     """Replace ``target`` by ``build(source)`` and report both row counts.
 
-    A missing source or column fails before anything is written. For Parquet the counts come from
-    the file footers and cost no second pass.
+    A missing source or column fails before anything is written, and no working table is left
+    behind. For Parquet the counts come from the file footers and cost no second pass.
     """
     rows = read_table(spark, source)
     source_rows = rows.count()
-    written = replace_table(build(rows), target)
+    with short_lived_folders():
+        written = replace_table(build(rows), target)
     result = JobResult(written, source_rows, written.count())
     log.info("read %d rows from %s, wrote %d rows to %s", result.source_rows, source, result.target_rows, target)
     return result

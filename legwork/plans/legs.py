@@ -38,12 +38,11 @@ def trips_in_pieces(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFr
         pieces = legs.withColumns(places).groupBy(*layout.passenger, "trip_no", "piece_no")
         return pieces.agg(legs_by_place("place", layout).alias("legs"), F.max("leg_no").alias("last_leg"))
 
-    # Looking ahead, the least of these is the last piece of a piece's own trip.
-    trip_end = F.struct("trip_no", (-F.col("last_leg")).alias("falling"), "last_leg")
-    pieces = trip_legs(rows, rules).transform(to_pieces).order_by("trip_no", "piece_no").scan(end=min_from_here(trip_end))
-    return pieces.rows().select(
-        *layout.passenger, "trip_no", "piece_no", F.col("end.last_leg").alias("trip_legs"), *chained_slots("legs", layout)
-    )
+    # From any piece onward, the least of these belongs to the last piece of the same trip.
+    trip_end = min_from_here(F.struct("trip_no", (-F.col("last_leg")).alias("falling"), "last_leg"))
+    pieces = trip_legs(rows, rules).transform(to_pieces).order_by("trip_no", "piece_no").scan(end=trip_end).rows()
+    trip_length = F.col("end.last_leg").alias("trip_legs")
+    return pieces.select(*layout.passenger, "trip_no", "piece_no", trip_length, *chained_slots("legs", layout))
 
 
 def unpivot_booking_legs(spark: SparkSession, data_dir: str) -> DataFrame:

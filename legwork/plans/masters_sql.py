@@ -1,8 +1,9 @@
 """The results of :mod:`legwork.plans.masters` in DuckDB SQL."""
 
+from legwork.layout import BOOKING
+
 _ARCHIVE_TIMES = ", ".join(
-    f"replace(strftime(departure_date_local{slot}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS departure_date_local{slot}"
-    for slot in range(1, 6)
+    f"replace(strftime({name}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS {name}" for name in BOOKING.departures[:5]
 )
 
 MERGE_BOOKING_EXTRACTS_SQL = f"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import json
 import string
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from legwork.sources.tables import read_input, table_of
 from legwork.workspace import stage
 
 DAMPING = 0.85
+MAX_LOCAL_ROUTES = 1_000_000
 
 _ROUTE_ENDS = (("origin", "out"), ("destination", "in"))
 
@@ -27,31 +30,28 @@ def route_network(legs: DataFrame) -> DataFrame:
     return stage(on_known_routes(legs).groupBy("origin", "destination").agg(F.count("*").alias("legs")))
 
 
-def rank_airports(routes: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10) -> DataFrame:
+def rank_airports(
+    routes: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12, max_local_routes: int = MAX_LOCAL_ROUTES
+) -> DataFrame:
     """Each airport's legs out and in, and its weighted PageRank as ``score``.
 
-    The routes stay distributed. Each pass sends out the scores and sums what every airport
-    receives; both have one number per airport, and three letters allow only 17,576 airports.
-    Passes go on until the scores together move by less than ``tolerance``.
+    The scores are one number per airport, and three letters allow only 17,576 airports. They are
+    passed along the routes until together they move by less than ``tolerance``.
     """
-    spark = routes.sparkSession
     ends = [routes.selectExpr(f"{end} AS airport", f"legs AS legs_{way}") for end, way in _ROUTE_ENDS]
     airports = sorted(add_up(ends, ["airport"]).collect())
     legs_out = np.array([airport.legs_out for airport in airports], dtype=float)
     scores = np.ones(len(airports)) / max(len(airports), 1)
 
-    links = _numbered(routes, [airport.airport for airport in airports]).persist()
-    try:
+    with _passing_on(routes, [airport.airport for airport in airports], max_local_routes) as pass_on:
         while airports:
-            received = _pass_on(links, scores / np.maximum(legs_out, 1))
+            received = pass_on(scores / np.maximum(legs_out, 1))
             for_all = (1 - damping + damping * scores[legs_out == 0].sum()) / len(airports)
             earlier, scores = scores, for_all + damping * received
             if np.abs(scores - earlier).sum() < tolerance:
                 break
-    finally:
-        links.unpersist()
     ranked = [(*airport, float(score)) for airport, score in zip(airports, scores)]
-    return table_of(spark, ranked, "airport string, legs_out bigint, legs_in bigint, score double")
+    return table_of(routes.sparkSession, ranked, "airport string, legs_out bigint, legs_in bigint, score double")
 
 
 def count_fewest_legs(routes: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def count_fewest_legs(routes: DataFrame) -> DataFrame:
             break
     letters = F.posexplode(F.split(F.lit(string.ascii_uppercase), "")).alias("bit", "letter")
     pairs = stack(arrivals).select("*", letters).where(F.getbit("fresh", "bit") == 1)
-    return pairs.select(F.concat("stem", "letter").alias("origin"), F.col("airport").alias("destination"), "fewest_legs")
+    return pairs.selectExpr("stem || letter AS origin", "airport AS destination", "fewest_legs")
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,22 +85,34 @@ def fewest_legs_between_airports(spark: SparkSession, data_dir: str) -> DataFram
     return count_fewest_legs(route_network(kept_legs(read_input(spark, data_dir, "bookings"), BOOKING_RULES)))
 
 
-def _numbered(routes: DataFrame, airports: list[str]) -> DataFrame:
-    """Routes with ``origin_no`` and ``destination_no``, their airports' places in the list."""
+@contextmanager
+def _passing_on(routes: DataFrame, airports: list[str], max_local_routes: int) -> Iterator[Callable]:
+    """A function from what one leg carries out of each airport to what each airport receives.
+
+    Up to ``max_local_routes`` routes are fetched once, because a job per pass would cost far more
+    than the arithmetic. A larger network stays distributed, and each pass is an aggregate over it.
+    """
+    links = routes
     for end, _ in _ROUTE_ENDS:
         numbers = table_of(routes.sparkSession, enumerate(airports), f"{end}_no int, {end} string")
-        routes = routes.join(F.broadcast(numbers), end).drop(end)
-    return routes
-
-
-def _pass_on(links: DataFrame, per_leg: np.ndarray) -> np.ndarray:
-    """What each airport receives when every leg carries its origin's ``per_leg``."""
-    # As JSON the array is one literal; as a list it would be sent to the JVM number by number.
-    carried = F.from_json(F.lit(json.dumps(per_leg.tolist())), "array<double>")[F.col("origin_no")]
-    received = np.zeros_like(per_leg)
-    for number, amount in links.groupBy("destination_no").agg(F.sum(carried * F.col("legs"))).collect():
-        received[number] = amount
-    return received
+        links = links.join(F.broadcast(numbers), end)
+    links = links.select("origin_no", "destination_no", "legs")
+
+    def by_spark(per_leg: np.ndarray) -> np.ndarray:
+        # As JSON the array is one literal; as a list it would be sent to the JVM number by number.
+        carried = F.from_json(F.lit(json.dumps(per_leg.tolist())), "array<double>")[F.col("origin_no")]
+        sums = links.groupBy("destination_no").agg(F.sum(carried * F.col("legs")))
+        return np.bincount(*map(np.asarray, sums.toArrow().columns), len(airports))
+
+    if routes.count() <= max_local_routes:
+        origins, destinations, legs = map(np.asarray, links.toArrow().columns)
+        yield lambda per_leg: np.bincount(destinations, per_leg[origins] * legs, len(airports))
+        return
+    links.persist()
+    try:
+        yield by_spark
+    finally:
+        links.unpersist()
 
 
 def _fly_one_leg(reached: DataFrame, routes: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ RECONCILE_TICKET_LEGS_SQL = f"""
 
 FILL_MISSING_AIRPORTS_SQL = f"""
     WITH legs AS ({sql.with_known_airports(sql.KEPT_LEGS)}),
-    routes AS (SELECT flight, origin, destination, count(*) AS support FROM legs WHERE origin <> destination GROUP BY ALL)
+    routes AS (
+        SELECT flight, origin, destination, count(*) AS support FROM legs WHERE origin <> destination GROUP BY ALL)
     SELECT src_row, slot, legs.flight, coalesce(routes.origin, legs.origin) AS origin,
            coalesce(routes.destination, legs.destination) AS destination, coalesce(routes.support, 0) AS support
     FROM legs LEFT JOIN routes ON routes.flight = legs.flight

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from legwork.layout import conform
-from legwork.operators.rows import key_bucket
+from legwork.operators.rows import gather_for_writing, key_bucket
 from legwork.operators.trips import build_trips
 from legwork.rules import BOOKING_RULES, TripRules
 from legwork.sinks.batches import BATCH, read_batches, write_batch
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 ROWS_PER_BATCH = 500_000
 MIN_BATCHES = 3
 
+# With more batches than this, one pass sorts the rows into their batches and each reads only its own.
+_MAX_SOURCE_SCANS = 3
 _PROGRESS_SCHEMA = "batch_no int, batches int, source_rows bigint, rows_added bigint, total_rows bigint"
 
 
@@ -79,9 +81,10 @@ class BatchedTripJob:
         if rows.count() != done.source_rows:
             raise RuntimeError(f"{self.source} has changed since the run began; start it afresh")
 
-        # One pass sorts the pending rows into their batches, and each batch then reads only its own.
         batched = rows.withColumn(BATCH, key_bucket(self.rules.source.passenger, done.batches) + 1)
-        batched = stage(batched.where(F.col(BATCH).between(pending[0], pending[-1])).hint("rebalance", BATCH), [BATCH])
+        if len(pending) > _MAX_SOURCE_SCANS:
+            batched = batched.where(F.col(BATCH).between(pending[0], pending[-1]))
+            batched = stage(gather_for_writing(batched, BATCH, len(pending)), [BATCH])
         for batch_no in pending:
             added = self._write_batch(batched.where(F.col(BATCH) == batch_no), batch_no)
             done = done._replace(batch_no=batch_no, rows_added=added, total_rows=done.total_rows + added)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, whole_booking_routes
 from legwork.plans.jobs import JobResult, rebuild
-from legwork.sources.tables import input_name
+from legwork.sources.tables import input_name, on_all_cores
 from legwork.workspace import new_table
 
 ROUTE_RULES = {
-    "calendar_day": calendar_day_routes,
-    "elapsed_time": elapsed_time_routes,
+    "calendar_day": lambda rows: calendar_day_routes(on_all_cores(rows)),
+    "elapsed_time": lambda rows: elapsed_time_routes(on_all_cores(rows)),
     "whole_booking": whole_booking_routes,
+    "as_written": lambda rows: whole_booking_routes(rows, drop_padding=False),
 }
 
 
@@ -34,3 +35,8 @@ def row_routes_by_elapsed_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's legs in date order, per run of consecutive travel days of its whole booking."""
     return rebuild_routes(spark, input_name(data_dir, "bookings"), new_table(spark, "routes"), "whole_booking").table
+
+
+def booking_routes_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes of whole bookings with flight numbers exactly as the source has them, zeros included."""
+    return rebuild_routes(spark, input_name(data_dir, "bookings"), new_table(spark, "routes"), "as_written").table

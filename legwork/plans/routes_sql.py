@@ -4,7 +4,8 @@ from legwork.layout import BOOKING
 from legwork.operators import trips_sql as sql
 
 _SLOTS = f"""
-    SELECT *, {sql.folded(sql.stripped("raw_flight"))} AS text, {sql.in_years(sql.readable_time("raw_departure"))} AS time
+    SELECT *, {sql.folded(sql.stripped("raw_flight"))} AS text,
+           {sql.in_years(sql.readable_time("raw_departure"))} AS time
     FROM ({sql.slots("bookings")})"""
 
 
@@ -34,12 +35,19 @@ ROW_ROUTES_BY_ELAPSED_TIME_SQL = _row_routes(
     "time >= before - INTERVAL 24 HOUR AND time < before + INTERVAL 48 HOUR",
 )
 
-BOOKING_ROUTES_SQL = f"""
-    WITH legs AS (
-        SELECT *, {sql.unpadded("raw_flight")} AS flight, ({sql.readable_time("raw_departure")})::DATE AS departure
-        FROM ({sql.slots("bookings")}) WHERE raw_flight NOT LIKE '%000' AND departure IS NOT NULL),
-    runs AS (
-        SELECT *, departure - (dense_rank() OVER (PARTITION BY booking_ref ORDER BY departure))::INTEGER AS run
-        FROM legs)
-    SELECT {sql.BOOKING_HEADER}, {sql.wide_columns(BOOKING, "departure, slot, src_row", chained=False)}
-    FROM runs GROUP BY run, {sql.BOOKING_HEADER}"""
+
+def _booking_routes(flight: str) -> str:
+    return f"""
+        WITH legs AS (
+            SELECT *, {flight} AS flight, ({sql.readable_time("raw_departure")})::DATE AS departure
+            FROM ({sql.slots("bookings")}) WHERE raw_flight NOT LIKE '%000' AND departure IS NOT NULL),
+        runs AS (
+            SELECT *, departure - (dense_rank() OVER (PARTITION BY booking_ref ORDER BY departure))::INTEGER AS run
+            FROM legs)
+        SELECT {sql.BOOKING_HEADER}, {sql.wide_columns(BOOKING, "departure, slot, src_row", chained=False)}
+        FROM runs GROUP BY run, {sql.BOOKING_HEADER}"""
+
+
+BOOKING_ROUTES_SQL = _booking_routes(sql.unpadded("raw_flight"))
+
+BOOKING_ROUTES_AS_WRITTEN_SQL = _booking_routes("raw_flight")

@@ -14,7 +14,7 @@ from legwork.layout import BOOKING, ROW_ID, require_columns
 from legwork.operators.legs import is_usable, leg_array, slot_array
 from legwork.operators.rows import compute_once, stack
 from legwork.rules import BOOKING_RULES, TripRules
-from legwork.sources.tables import read_input, table_of
+from legwork.sources.tables import on_all_cores, read_input
 
 HEAVY_SHARE = Fraction(1, 500)
 
@@ -49,7 +49,8 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     """
     names = [name for name, data_type in rows.dtypes if data_type == "string"]
     values = _count_values(rows, names)
-    every_column = table_of(rows.sparkSession, [(number, 0) for number in range(len(names))], "number int, cells bigint")
+    # Entries that count nothing give each column its row even if the table is empty.
+    every_column = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS number", "0L AS cells")
 
     value = F.col("value")
     blank = F.trim(value) == ""
@@ -87,7 +88,7 @@ def find_heavy_values(rows: DataFrame, columns: Sequence[str], share: Fraction =
 
 def validate_booking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``bookings`` rows whose keys or slot structure are broken."""
-    return find_row_issues(read_input(spark, data_dir, "bookings"))
+    return find_row_issues(on_all_cores(read_input(spark, data_dir, "bookings")))
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

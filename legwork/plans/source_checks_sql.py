@@ -23,7 +23,8 @@ SOURCE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count({column}) AS null_values,
                count({column}) FILTER ({sql.blank(column)}) AS blank_values,
-               count(*) FILTER (NOT {sql.blank(column)} AND ({column} LIKE ' %' OR {column} LIKE '% ')) AS padded_values,
+               count(*) FILTER (NOT {sql.blank(column)} AND ({column} LIKE ' %' OR {column} LIKE '% '))
+                   AS padded_values,
                count(DISTINCT {column}) AS distinct_values,
                max(length({column})) AS max_length
         FROM {table}"""

@@ -40,7 +40,8 @@ def trace_trips(bookings: DataFrame) -> DataFrame:
     """Each trip's source rows and the header values found in them; ``conflicting`` if those disagree."""
     trip = [*BOOKING.passenger, "trip_no"]
     header = [ROW_ID, *_LINEAGE_LISTS]
-    source_rows = trip_legs(bookings, BOOKING_RULES, header).transform(lambda legs: legs.select(*trip, *header).distinct())
+    legs = trip_legs(bookings, BOOKING_RULES, header)
+    source_rows = legs.transform(lambda part: part.select(*trip, *header).distinct())
     traced = source_rows.aggregate(
         ["trip_no"],
         F.count("*").alias("source_rows"),

@@ -31,7 +31,8 @@ _WITH_FEED_RULES = replace(BOOKING_RULES, preference=_MASTER_THEN_FEED, order=_M
 def create_trip_table(spark: SparkSession, master: str, target: str) -> DataFrame:
     """Write the trips of ``master`` to the folder ``target``, ready for :func:`apply_feed_to_trips`."""
     rows = read_table(spark, master)
-    return KeyedTable.create(build_trips(rows, BOOKING_RULES), target, BOOKING.passenger, buckets_for(rows.count())).read()
+    trips = build_trips(rows, BOOKING_RULES)
+    return KeyedTable.create(trips, target, BOOKING.passenger, buckets_for(rows.count())).read()
 
 
 def apply_feed_to_trips(spark: SparkSession, master: str, feed: str, target: str) -> DataFrame:
@@ -39,9 +40,9 @@ def apply_feed_to_trips(spark: SparkSession, master: str, feed: str, target: str
     trips = KeyedTable.open(spark, target, BOOKING.passenger)
     delivery = _booking_rows(read_table(spark, feed))
     touched = stage(delivery.select(*BOOKING.passenger).distinct())
-    received = _record_delivery(trips, delivery, trips.buckets_of(touched))
-    rows = _rows_of(touched, read_table(spark, master), received)
-    trips.replace_keys(touched, build_trips(rows, _WITH_FEED_RULES))
+    buckets = trips.buckets_of(touched)
+    rows = _rows_of(touched, read_table(spark, master), _record_delivery(trips, delivery, buckets))
+    trips.replace_keys(touched, build_trips(rows, _WITH_FEED_RULES), buckets)
     return trips.read()
 
 
@@ -134,10 +135,10 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     """Per ticket, the latest of ``versions`` and their number. Rows without an id only add to the counts."""
     content = [name for name in (*BOOKING.columns, "source_table", ROW_ID, "sent_at") if name not in TICKET]
     lateness = F.struct(F.col("source_table") == "booking_feed", "sent_at", ROW_ID)
-    master_versions, feed_versions = (F.coalesce(F.sum(name), F.lit(0)) for name in ("master_versions", "feed_versions"))
+    in_master, in_feed = (F.coalesce(F.sum(name), F.lit(0)) for name in ("master_versions", "feed_versions"))
     latest = versions.groupBy(*TICKET).agg(
         F.max_by(F.struct(*content), lateness).alias("latest"),
-        master_versions.alias("master_versions"),
-        (master_versions + feed_versions).alias("versions"),
+        in_master.alias("master_versions"),
+        (in_master + in_feed).alias("versions"),
     )
     return latest.select(*TICKET, "latest.*", "master_versions", "versions")

@@ -58,6 +58,13 @@ class TripRules:
     carried: tuple[str, ...]
     carry_from_first_leg: bool = False
 
+    def without_row_id(self) -> TripRules:
+        """The rules for a source that has no row id: ties are settled by content instead."""
+        if ROW_ID not in self.preference:
+            return self
+        order = tuple("departure" if name == ROW_ID else name for name in self.order)
+        return replace(self, preference=("slot", "flight", "origin", "destination", *self.carried), order=order)
+
 
 BOOKING_RULES = TripRules(
     source=BOOKING,
@@ -73,13 +80,8 @@ BOOKING_RULES = TripRules(
 
 FORWARD_GAP_RULES = replace(BOOKING_RULES, drops_flight=flights.is_zero_flight, gap=GapRule(backward_breaks=False))
 
-# Extracts have no row id, so ties are settled by content.
 EXTRACT_RULES = replace(
-    BOOKING_RULES,
-    clean_flight=flights.clean_extract_flight,
-    preference=("slot", "flight", "origin", "destination", *BOOKING_RULES.carried),
-    order=("slot", "departure"),
-    carry_from_first_leg=True,
+    BOOKING_RULES.without_row_id(), clean_flight=flights.clean_extract_flight, carry_from_first_leg=True
 )
 
 AGENT_RULES = TripRules(

@@ -15,9 +15,12 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with few shuffle partitions and without the web page."""
+    """A session on this machine, tuned for many short jobs and without the web page."""
     defaults = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from legwork.filesystem import FileSystem
 from legwork.operators.joins import look_up
-from legwork.operators.rows import key_bucket, stack
+from legwork.operators.rows import gather_for_writing, key_bucket, stack
 from legwork.sinks.tables import replace_partitions, replace_table
 from legwork.sources.tables import MissingTableError, read_table, table_of
 
@@ -83,14 +83,13 @@ class KeyedTable:
             revised = revise(self.read(buckets)).select(*self.schema.names)
             replace_partitions(self._placed(revised), self.folder, _PARTITIONS)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all rows held for the distinct ``keys``, nulls equal."""
-        self.rewrite(self.buckets_of(keys), lambda held: stack([look_up(held, keys, self.keys, "anti"), rows]))
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, buckets: Sequence[int]) -> None:
+        """Put ``rows`` in the place of all rows held for the distinct ``keys``, which fall in ``buckets``."""
+        self.rewrite(buckets, lambda held: stack([look_up(held, keys, self.keys, "anti"), rows]))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition values; rebalancing merges small buckets' tasks and splits large ones."""
         places = {"buckets": F.lit(self.buckets), "bucket": key_bucket(self.keys, self.buckets)}
-        return rows.withColumns(places).hint("rebalance", "bucket")
+        return gather_for_writing(rows.withColumns(places), "bucket", self.buckets)
 
     def _keep_readable(self) -> None:
         """A partitioned write of no rows leaves no file, which would lose the schema and the bucket count."""

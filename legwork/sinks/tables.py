@@ -97,4 +97,4 @@ def _check_replaceable(rows: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} is not a table's folder and is not replaced: it holds {foreign[0]}")
     inside = without_scheme(files.absolute(folder)) + "/"
     if any(unquote(without_scheme(file)).startswith(inside) for file in rows.inputFiles()):
-        raise ValueError(f"{folder} cannot be replaced by rows that are read from it")
+        raise FileExistsError(f"{folder} cannot be replaced by rows that are read from it")

@@ -74,7 +74,7 @@ class Exports:
             F.xxhash64(path).alias("path_key"),
         )
         staged = stage(lines, ["path_key"])
-        return cls(staged, _read_headers(staged, {without_scheme(location): name for location, name in locations.items()}))
+        return cls(staged, _read_headers(staged, locations))
 
     def only(self, file_name: str) -> Exports:
         """One export, read without touching the lines of the others."""
@@ -89,8 +89,8 @@ class Exports:
         whether it is ``well_formed``, and in ``picks`` the index of each ``wanted`` column among the
         fields (-1 where the header lacks it).
         """
-        lines = self._with_headers(wanted).where((F.col("text") != "") & ~F.col("place").eqNullSafe(F.col("header_place")))
         text, delimiter = F.col("text"), F.col("delimiter")
+        lines = self._with_headers(wanted).where((text != "") & ~F.col("place").eqNullSafe(F.col("header_place")))
         well_formed = (F.size("fields") == F.col("width")) & is_well_quoted(text, delimiter)
         return compute_once(lines, fields=split_fields(text, delimiter)).select(
             "source_file",
@@ -130,7 +130,10 @@ def stream_export_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export_entries(spark: SparkSession, folder: str) -> list[Entry]:
-    return [entry for entry in FileSystem(spark, folder).entries(folder) if entry.name.endswith(EXTENSION)]
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"folder not found: {folder}")
+    return [entry for entry in files.entries(folder) if entry.name.endswith(EXTENSION)]
 
 
 def _readable_location(spark: SparkSession, export: Entry) -> str:
@@ -143,8 +146,9 @@ def _readable_location(spark: SparkSession, export: Entry) -> str:
     return shared.absolute(folder)
 
 
-def _read_headers(lines: DataFrame, names: Mapping[str, str]) -> dict[str, Header]:
+def _read_headers(lines: DataFrame, locations: Mapping[str, str]) -> dict[str, Header]:
     """Fetch the first line of each file: one row for each entry of the listing that the scan made."""
+    names = {without_scheme(location): name for location, name in locations.items()}
 
     def export_name(first: Row) -> str:
         path = unquote(without_scheme(first.path))

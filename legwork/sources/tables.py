@@ -35,6 +35,15 @@ def read_table(spark: SparkSession, name: str, schema: StructType | None = None)
     return table if schema is None or table.columns == schema.names else table.to(schema)
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """A freshly read table, dealt out if its files give fewer tasks than there are cores.
+
+    This pays before costly work within each row. A large table is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
+
+
 def input_name(data_dir: str, table: str) -> str:
     """The name of one of the standard tables in a data folder."""
     return f"{data_dir}/{table}.parquet"

@@ -6,7 +6,7 @@ group ever holds a set of ids, and the ids seen are spread over all state partit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from legwork.layout import BOOKING, ROW_ID
 from legwork.operators.legs import is_usable, leg_array, with_known_airports
 from legwork.operators.rows import add_up, compute_once, stack
 from legwork.rules import BOOKING_RULES
-from legwork.sinks.keyed import MIN_BUCKETS, KeyedTable
+from legwork.sinks.keyed import KeyedTable
 from legwork.sources.feed import without_redeliveries
 from legwork.sources.tables import input_name
 from legwork.streaming.legs import feed_legs
-from legwork.streaming.runner import for_each_batch, replay_feed
-from legwork.workspace import new_table, stage
+from legwork.streaming.runner import for_each_batch, replay_into_table
+from legwork.workspace import stage
 
 AIRPORT_DAY = ("origin", "departure_date")
 SENT_HOUR = ("sent_hour",)
@@ -55,28 +55,32 @@ def measure_feed(feed: DataFrame) -> DataFrame:
     return add_up([deliveries, without_redeliveries(per_row).drop(ROW_ID)], SENT_HOUR)
 
 
-def keep_counts(counts: DataFrame, keys: Sequence[str], target: str, buckets: int = MIN_BUCKETS) -> DataStreamWriter:
-    """Mirror a streaming aggregate by non-null ``keys`` in the folder ``target``, taking in only changed groups."""
-    table = KeyedTable.open_or_start(counts.sparkSession, target, keys, counts.schema, buckets)
+def keep_departure_counts(feed: DataFrame, target: str, buckets: int) -> DataStreamWriter:
+    """Keep :func:`count_departures` current in the folder ``target``."""
+    return _mirror(count_departures(feed), AIRPORT_DAY, target, buckets)
 
-    def take_in(batch: DataFrame, _: int) -> None:
-        changed = stage(batch)
-        table.rewrite(table.buckets_of(changed), lambda held: held.join(changed, list(keys), "anti").unionByName(changed))
 
-    return for_each_batch(counts, take_in).outputMode("update")
+def keep_feed_metrics(feed: DataFrame, target: str, buckets: int) -> DataStreamWriter:
+    """Keep :func:`measure_feed` current in the folder ``target``."""
+    return _mirror(measure_feed(feed), SENT_HOUR, target, buckets)
 
 
 def stream_airport_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked departures per airport and day after ``booking_feed`` has been streamed in."""
-    return _replay(spark, data_dir, count_departures, AIRPORT_DAY)
+    return replay_into_table(spark, input_name(data_dir, "booking_feed"), keep_departure_counts, AIRPORT_DAY)
 
 
 def stream_feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume and quality per hour of sending after ``booking_feed`` has been streamed in."""
-    return _replay(spark, data_dir, measure_feed, SENT_HOUR)
+    return replay_into_table(spark, input_name(data_dir, "booking_feed"), keep_feed_metrics, SENT_HOUR)
+
 
+def _mirror(counts: DataFrame, keys: Sequence[str], target: str, buckets: int) -> DataStreamWriter:
+    """Mirror a streaming aggregate in a keyed table, taking in only the groups that a batch changed."""
+    table = KeyedTable.open_or_start(counts.sparkSession, target, keys, counts.schema, buckets)
 
-def _replay(spark: SparkSession, data_dir: str, count: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
-    target = new_table(spark, "counts")
-    replay_feed(spark, input_name(data_dir, "booking_feed"), lambda stream: keep_counts(count(stream), keys, target))
-    return KeyedTable.open(spark, target, keys).read()
+    def take_in(batch: DataFrame, _: int) -> None:
+        changed = stage(batch)
+        table.replace_keys(changed.select(*keys), changed, table.buckets_of(changed))
+
+    return for_each_batch(counts, take_in).outputMode("update")

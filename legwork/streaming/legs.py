@@ -16,10 +16,10 @@ from legwork.operators.pivot import LEG_FIELDS
 from legwork.operators.trips import dedup_legs
 from legwork.rules import BOOKING_RULES
 from legwork.sinks.batches import read_batches, write_batch
-from legwork.sinks.keyed import KeyedTable, buckets_for
+from legwork.sinks.keyed import KeyedTable
 from legwork.sources.feed import without_redeliveries
 from legwork.sources.tables import input_name, read_input, read_table
-from legwork.streaming.runner import for_each_batch, replay_feed
+from legwork.streaming.runner import for_each_batch, replay_feed, replay_into_table
 from legwork.workspace import new_table, stage
 
 _HELD_FLIGHT = (*BOOKING.passenger, "flight")
@@ -72,7 +72,11 @@ def find_retimed_legs(legs: DataFrame, held: DataFrame) -> DataFrame:
 def alert_on_retimed_legs(feed: DataFrame, held: DataFrame, target: str) -> DataStreamWriter:
     """Add an alert to the folder ``target``, once, for each arriving leg that moves a ``held`` departure."""
     legs = feed_legs(without_redeliveries(feed)).select(ROW_ID, "slot", *_HELD_FLIGHT, "departure").dropna()
-    return for_each_batch(legs, lambda batch, number: write_batch(find_retimed_legs(stage(batch), held), target, number))
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        write_batch(find_retimed_legs(stage(batch), held), target, number)
+
+    return for_each_batch(legs, take_in)
 
 
 def stream_clean_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +88,7 @@ def stream_clean_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of one leg per passenger and departure after ``booking_feed`` has been streamed into it."""
-    feed, target = input_name(data_dir, "booking_feed"), new_table(spark, "legs")
-    buckets = buckets_for(read_table(spark, feed).count())
-    replay_feed(spark, feed, lambda stream: keep_distinct_legs(stream, target, buckets))
-    return KeyedTable.open(spark, target, BOOKING.passenger).read()
+    return replay_into_table(spark, input_name(data_dir, "booking_feed"), keep_distinct_legs, BOOKING.passenger)
 
 
 def stream_retimed_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ because no row may be dropped for being late.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from legwork.filesystem import FileSystem
 from legwork.session import session_settings
+from legwork.sinks.keyed import KeyedTable, buckets_for
 from legwork.sources.feed import FEED_SCHEMA, read_feed_stream
 from legwork.sources.tables import read_table
-from legwork.workspace import new_folder, short_lived_folders
+from legwork.workspace import new_folder, new_table, short_lived_folders
 
 # State that never expires must not live on the heap. These apply unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -67,3 +68,12 @@ def replay_feed(
         if files.exists(waiting):
             files.move(waiting, f"{inbox}/delivery-{number}")
         run_stream(spark, job(read_feed_stream(spark, inbox)), f"{work}/checkpoint")
+
+
+def replay_into_table(
+    spark: SparkSession, feed: str, job: Callable[[DataFrame, str, int], DataStreamWriter], keys: Sequence[str]
+) -> DataFrame:
+    """The keyed working table that ``job(stream, target, buckets)`` leaves once ``feed`` is replayed."""
+    target, buckets = new_table(spark, "live"), buckets_for(read_table(spark, feed).count())
+    replay_feed(spark, feed, lambda stream: job(stream, target, buckets))
+    return KeyedTable.open(spark, target, keys).read()

@@ -23,11 +23,11 @@ from legwork.operators.sessions import gap_sessions
 from legwork.operators.trips import assemble_trips
 from legwork.plans.trips import TRIP_SCHEMA
 from legwork.rules import BOOKING_RULES
-from legwork.sinks.keyed import KeyedTable, buckets_for
-from legwork.sources.tables import input_name, read_table
+from legwork.sinks.keyed import KeyedTable
+from legwork.sources.tables import input_name
 from legwork.streaming.legs import feed_legs, merge_legs
-from legwork.streaming.runner import for_each_batch, replay_feed
-from legwork.workspace import new_table, stage
+from legwork.streaming.runner import for_each_batch, replay_into_table
+from legwork.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +42,20 @@ def keep_trips(feed: DataFrame, target: str, buckets: int) -> DataStreamWriter:
     def to_trips(legs: DataFrame) -> DataFrame:
         return assemble_trips(Groups.of(legs, BOOKING.passenger), BOOKING_RULES)
 
-    return _rebuild_touched_passengers(feed, target, buckets, [*LEG_FIELDS, *BOOKING_RULES.carried], to_trips, TRIP_SCHEMA)
+    columns = [*LEG_FIELDS, *BOOKING_RULES.carried]
+    return _rebuild_touched_passengers(feed, target, buckets, columns, to_trips, TRIP_SCHEMA)
 
 
 def keep_sessions(feed: DataFrame, target: str, buckets: int) -> DataStreamWriter:
     """Keep each passenger's trips by departure time, as spans, in the folder ``target``."""
 
     def to_sessions(legs: DataFrame) -> DataFrame:
-        span = [F.min("departure").alias("first_departure"), F.max("departure").alias("last_departure")]
-        return gap_sessions(legs, BOOKING.passenger, "departure", BOOKING_RULES.gap, [*span, F.count("*").alias("legs")])
+        figures = [
+            F.min("departure").alias("first_departure"),
+            F.max("departure").alias("last_departure"),
+            F.count("*").alias("legs"),
+        ]
+        return gap_sessions(legs, BOOKING.passenger, "departure", BOOKING_RULES.gap, figures)
 
     schema = StructType.fromDDL(_SESSION_SCHEMA)
     return _rebuild_touched_passengers(feed, target, buckets, ["departure"], to_sessions, schema)
@@ -58,12 +63,12 @@ def keep_sessions(feed: DataFrame, target: str, buckets: int) -> DataStreamWrite
 
 def stream_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide trip table after ``booking_feed`` has been streamed into it."""
-    return _replay(spark, data_dir, keep_trips)
+    return replay_into_table(spark, input_name(data_dir, "booking_feed"), keep_trips, BOOKING.passenger)
 
 
 def stream_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips by departure time after ``booking_feed`` has been streamed in."""
-    return _replay(spark, data_dir, keep_sessions)
+    return replay_into_table(spark, input_name(data_dir, "booking_feed"), keep_sessions, BOOKING.passenger)
 
 
 def _rebuild_touched_passengers(
@@ -87,14 +92,9 @@ def _rebuild_touched_passengers(
         legs = stage(legs_of(delivery))
         touched_buckets = merge_legs(held, legs)
         touched = legs.select(*keys).distinct()
-        results.replace_keys(touched, build(look_up(held.read(touched_buckets), touched, keys, "semi")))
-        log.info("delivery %d: read %d rows, %s holds %d rows", number, delivery.count(), target, results.read().count())
+        their_legs = look_up(held.read(touched_buckets), touched, keys, "semi")
+        results.replace_keys(touched, build(their_legs), touched_buckets)
+        counts = delivery.count(), results.read().count()
+        log.info("%s: delivery %d had %d rows, the table now has %d", target, number, *counts)
 
     return for_each_batch(feed, take_in)
-
-
-def _replay(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, int], DataStreamWriter]) -> DataFrame:
-    feed, target = input_name(data_dir, "booking_feed"), new_table(spark, "trips")
-    buckets = buckets_for(read_table(spark, feed).count())
-    replay_feed(spark, feed, lambda stream: job(stream, target, buckets))
-    return KeyedTable.open(spark, target, BOOKING.passenger).read()

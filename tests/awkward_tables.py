@@ -25,6 +25,8 @@ NAMES = [
 ]
 REFERENCES = [*BLANKS, "N/A", "aaa111", "AAA111 ", *(f"AAA{number}" for number in range(100, 130))]
 TICKETS = [*BLANKS, "N/A", "123", "001-0000000001", "0010000000001\n", *(f"{10**10 + n:013}" for n in range(400))]
+LABELS = ["OneWay", "Return", "MultiStop"]
+ODD_LABELS = [*BLANKS, " return", "N/A"]
 FLIGHTS = ["QX1", "QX2", "QX3", "ZT77", "XBG5", "7Q12"]
 ODD_FLIGHTS = [
     *BLANKS, "\t", " qx001", "QX01 ", "QX 001", "QX\t2", "QX2\n", "\N{NO-BREAK SPACE}QX02", "QX000", "QX0", "qx1000",
@@ -89,11 +91,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     tickets = _with_row_ids(chance, _wide_rows(chance, AGENT_TICKET, 250))
     tickets = [row | {"source_file": chance.choice(["a.xlsx", "A.xlsx", ""])} for row in tickets]
     files, lines = _exports(chance)
+    event_times = [START + timedelta(hours=18 * step) + ticks * TICK for step in range(40) for ticks in (0, 1)]
     events = [
         {
             "event_id": chance.randrange(150),
             "user_id": chance.choice([None, 1, 1, 1, *range(2, 12)]),
-            "ts": _mostly(chance, [START + timedelta(hours=18 * chance.randrange(40)) + chance.randrange(2) * TICK], [None]),
+            "ts": _mostly(chance, event_times, [None]),
         }
         for _ in range(300)
     ]
@@ -119,7 +122,7 @@ def _wide_rows(chance: random.Random, layout: Layout, count: int, typed: bool =
 
 
 def _wide_row(chance: random.Random, layout: Layout, typed: bool) -> dict:
-    row = {name: _mostly(chance, ["OneWay", "Return", "MultiStop"], [*BLANKS, " return", "N/A"]) for name in layout.header}
+    row = {name: _mostly(chance, LABELS, ODD_LABELS) for name in layout.header}
     row["eticket_no" if "eticket_no" in row else "ticket_number"] = _mostly(chance, TICKETS, TICKETS[:9])
     passenger = ("GRP001", "TBA/TBA") if chance.random() < 1 / 3 else (chance.choice(REFERENCES), chance.choice(NAMES))
     row.update(zip(layout.passenger, passenger))
@@ -141,7 +144,8 @@ def _long_trip(layout: Layout, typed: bool) -> list[dict]:
     rows = [dict(zip(layout.passenger, ("LONG01", "FAR/TRAVELLER")), src_row=number) for number in (1, 2, 3)]
     for place in range(3 * layout.slots):
         slot, time = place // 3, START + timedelta(hours=5 * place)
-        rows[place % 3].update({layout.flights[slot]: f"QX{place + 1}", layout.departures[slot]: time if typed else str(time)})
+        rows[place % 3][layout.flights[slot]] = f"QX{place + 1}"
+        rows[place % 3][layout.departures[slot]] = time if typed else str(time)
     return rows
 
 
@@ -181,8 +185,9 @@ def _exports(chance: random.Random) -> tuple[list[dict], list[dict]]:
     for name, (delimiter, header) in layouts.items():
         files.append({"file_name": name, "header_line": delimiter.join(header)})
         for row in _wide_rows(chance, AGENT_TICKET, 30):
-            fields = [row.get(columns[title]) if title in columns else chance.choice(extras.get(title, "x")) for title in header]
-            texts.append((name, _csv_line([(field or "").replace("\n", "") for field in fields], delimiter)))
+            cells = {title: (row.get(column) or "").replace("\n", "") for title, column in columns.items()}
+            cells |= {title: chance.choice(values) for title, values in extras.items()}
+            texts.append((name, _csv_line([cells.get(title, "x") for title in header], delimiter)))
     line_ids = chance.sample(range(-(10**12), 10**12), len(texts))
     return files, [{"line_id": n, "file_name": name, "line_text": text} for n, (name, text) in zip(line_ids, texts)]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["folder", "catalog"])
+def table_name(request, tmp_path) -> str:
+    """An unused table name of each kind."""
+    return f"{tmp_path}/table" if request.param == "folder" else f"table_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def split_hot_keys(spark):
     """Let keys with few rows count as hot, so that small inputs take the blockwise and salted paths."""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from legwork.layout import BOOKING, Layout
+from legwork.operators import trips_sql as sql
 from legwork.sources.tables import table_of
 
 
@@ -32,7 +34,9 @@ def source_schema(layout: Layout = BOOKING) -> StructType:
     return StructType([StructField("src_row", LongType()), *layout.schema(StringType())])
 
 
-def wide_table(spark: SparkSession, *rows: dict, layout: Layout = BOOKING, schema: StructType | None = None) -> DataFrame:
+def wide_table(
+    spark: SparkSession, *rows: dict, layout: Layout = BOOKING, schema: StructType | None = None
+) -> DataFrame:
     """Wide rows as a table, with row ids from 1 unless they have their own."""
     schema = schema or source_schema(layout)
     numbered = [{"src_row": number} | row for number, row in enumerate(rows, start=1)]
@@ -49,11 +53,22 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(picked, key=lambda row: [_sort_key(value) for value in row])
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> dict:
+    """What a column function gives for each of the values."""
+    table = table_of(spark, [(value,) for value in values], f"value {kind}")
+    return {row["value"]: row["result"] for row in records(table.withColumn("result", function(table.value)))}
+
+
 def flights_per_row(rows: DataFrame, layout: Layout = BOOKING) -> list[list[str]]:
     """The non-null flights of each wide row, sorted."""
     return sorted([flight for flight in row if flight is not None] for row in tuples(rows, *layout.flights))
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files in and below a folder. Every write gives its files new names."""
+    return set(folder.rglob("part-*.parquet"))
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:
@@ -62,6 +77,14 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def exact_gaps(data_dir: str, table: str) -> list[float]:
+    """The sorted hours between each passenger's departures in ``bookings`` or ``agent_tickets``."""
+    legs = sql.numbered_legs(sql.KEPT_LEGS, "departure") if table == "bookings" else sql.numbered_agent_legs()
+    hours = "(epoch_us(departure) - epoch_us(previous_departure)) / 1e6 / 3600"
+    gaps = run_sql(data_dir, f"SELECT {hours} AS hours FROM ({legs}) WHERE previous_departure IS NOT NULL")
+    return sorted(gaps["hours"].to_pylist())
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; floats may differ by rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
