@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from legwork.functions.text import trim_white_space
+from legwork.functions.text import is_blank, trim_white_space
 from legwork.functions.times import CLOCK_SHAPE, read_time
 
 _ZONE_AFTER_CLOCK = r"(:[0-9]{1,2}(?:\.[0-9]++)?)(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
@@ -31,3 +31,11 @@ def lenient_readings(raw: Column) -> dict[str, Column]:
         "month_first": rearranged(_YEAR_LAST, "$4-$1-$3$5"),
         "day_first": rearranged(_YEAR_LAST, "$4-$3-$1$5"),
     }
+
+
+def certain_time(raw: Column) -> Column:
+    """The strict reading of a text, or else its only lenient one; null if day and month could be swapped."""
+    readings = lenient_readings(raw)
+    ambiguous = readings["month_first"] != readings["day_first"]
+    lenient = F.when(is_blank(raw) | ambiguous, None).otherwise(F.coalesce(*readings.values()))
+    return F.coalesce(read_time(raw), lenient)

@@ -2,9 +2,10 @@
 
 A name alone does not identify anyone, so two records are linked only by a name and something else:
 
-* the same ticket number or booking reference, and names that are equal or one typing error apart;
-* equal names and the same selling client, home airport or both, unless the name has so many bearers
-  and the client or airport is so common that they would meet by chance.
+* the same ticket number, or the same booking reference and first travel day, and names that are
+  equal or one typing error apart;
+* equal names and the same reference, selling client or home airport, unless the name has so many
+  bearers and that trait is so common (a group block, a hub) that they would meet by chance.
 
 A traveller is a connected component of these links. Every rule groups records by a key and links
 each to its group's least, so no rule ever forms the pairs within a group.
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from legwork.functions.airports import known_airport
 from legwork.functions.names import plain_name_words
 from legwork.functions.text import digits_only, fold
-from legwork.layout import AGENT_TICKET, BOOKING, conform
+from legwork.functions.times import as_time
+from legwork.layout import AGENT_TICKET, BOOKING, Layout, conform
 from legwork.operators.components import connected_components, links_within_groups
 from legwork.operators.joins import look_up
+from legwork.operators.legs import departure_type
 from legwork.operators.rows import compute_once, stack
 from legwork.sources.tables import read_input
 from legwork.workspace import stage
@@ -39,16 +42,12 @@ _MIN_TRAIT_SHARE = 1e-5
 
 def booking_records(bookings: DataFrame) -> DataFrame:
     """What rows in the booking layout say about who travels."""
-    return conform(bookings, BOOKING).selectExpr(
-        "booking_ref", "pax_name", "eticket_no AS ticket_number", "client_code", "airport1 AS home"
-    )
+    return _records(bookings, BOOKING, "eticket_no", F.col("client_code"))
 
 
 def agent_records(tickets: DataFrame) -> DataFrame:
     """What rows in the agents' layout say about who travels; they name no client."""
-    return conform(tickets, AGENT_TICKET).selectExpr(
-        "pnr_crs AS booking_ref", "pax_name", "ticket_number", "string(null) AS client_code", "airport_1 AS home"
-    )
+    return _records(tickets, AGENT_TICKET, "ticket_number", F.lit(None).cast("string"))
 
 
 def resolve_identities(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,6 +74,18 @@ def resolve_passenger_identities(spark: SparkSession, data_dir: str) -> DataFram
     return resolve_identities({**sources, "agent_tickets": agent_records(read_input(spark, data_dir, "agent_tickets"))})
 
 
+def _records(rows: DataFrame, layout: Layout, ticket: str, client: Column) -> DataFrame:
+    rows = conform(rows, layout)
+    return rows.select(
+        F.col(layout.passenger[0]).alias("booking_ref"),
+        "pax_name",
+        F.col(ticket).alias("ticket_number"),
+        client.alias("client_code"),
+        F.col(layout.airports[0]).alias("home"),
+        as_time(F.col(layout.departures[0]), departure_type(rows, layout)).cast("date").alias("first_day"),
+    )
+
+
 def _code(text: Column, shape: str) -> Column:
     """``text`` if it has ``shape`` and is not one character repeated, as fillers like 000000 are."""
     return F.when(text.rlike(rf"\A(?!(.)\1*+\z){shape}\z"), text)
@@ -87,6 +98,7 @@ def _distinct_records(sources: Mapping[str, DataFrame]) -> DataFrame:
         F.count("*").alias("source_rows"),
         F.min(_code(fold("client_code"), "[A-Z0-9]+")).alias("client"),
         F.min(known_airport("home")).alias("home"),
+        F.min("first_day").alias("first_day"),
     )
     cleaned = compute_once(
         records,
@@ -100,12 +112,13 @@ def _distinct_records(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _same_booking_links(named: DataFrame) -> DataFrame:
-    """Link the nodes of one ticket or reference whose names are equal or one typing error apart.
+    """Link the nodes of one ticket or travelling party whose names are equal or one typing error apart.
 
     Two words are that close when leaving out at most one letter of each makes them equal. So every
     such shortening is a key, and all matches are found without comparing names with each other.
     """
-    places = F.explode(F.array_compact(F.array("ticket", "reference"))).alias("place")
+    party = F.concat("reference", F.lit(" "), F.coalesce(F.col("first_day").cast("string"), F.lit("")))
+    places = F.explode(F.array_compact(F.array("ticket", party))).alias("place")
     spellings = stage(named.select(places, "words", "node").distinct())
     shared = spellings.groupBy("place").count().where(F.col("count") > 1).select("place")
     word = F.col("word")
@@ -123,15 +136,15 @@ def _same_booking_links(named: DataFrame) -> DataFrame:
 
 
 def _same_trait_links(named: DataFrame) -> DataFrame:
-    """Link nodes with equal names that share a client, a home airport or both more than chance explains."""
+    """Link nodes with equal names that share a reference, a client or a home airport more than chance explains."""
     client, home = F.col("client"), F.col("home")
-    profiles = named.select(F.array_join("words", " ").alias("name"), client, home, "node")
+    profiles = named.select(F.array_join("words", " ").alias("name"), client, home, "reference", "node")
     bearers = profiles.groupBy("name").agg(
         F.greatest(F.count_distinct(client), F.count_distinct(home)).alias("bearers"),
         (F.min("node") != F.max("node")).alias("recurs"),
     )
-    traits = F.array(F.concat(client, F.lit("@")), F.concat(F.lit("@"), home), F.concat(client, F.lit("@"), home))
-    trait = F.explode(F.transform(F.array_compact(traits), lambda text: F.xxhash64(text))).alias("trait")
+    traits = F.expr("array_compact(array(reference, client || '@', '@' || home, client || '@' || home))")
+    trait = F.explode(F.transform(traits, lambda text: F.xxhash64(text))).alias("trait")
     # The two records in question have the trait in any case, so only the others tell how common it is.
     share = (F.count("*") - 2) / max(named.count(), 1)
     common = profiles.select(trait).groupBy("trait").agg(share.alias("share")).where(F.col("share") >= _MIN_TRAIT_SHARE)

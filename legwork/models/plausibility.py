@@ -46,8 +46,7 @@ def rank_trips(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
         F.get(F.lit(list(facts)), worst.kind).alias("reason"),
         worst.leg_no.alias("reason_leg_no"),
     )
-    ranked = number_rows(scored.withColumn("falling", -F.col("score")), ["falling", *trip], "review_rank")
-    return ranked.select("review_rank", *scored.columns)
+    return number_rows(scored, [F.desc("score"), *trip], "review_rank").select("review_rank", *scored.columns)
 
 
 def score_implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,9 +132,17 @@ def scan_blocks(
     return join_nulls_equal(blocks, F.broadcast(inherited), block_keys).withColumns(results).drop(*summaries)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number a whole table from 1 in an order without ties, on all executors."""
-    return scan_blocks(cut_into_blocks(rows, [], order), [], order, {name: position()}).drop(BLOCK)
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number a whole table from 1 in an order without ties, with one range shuffle.
+
+    Each sorted range is staged with its rows' ids, which rise in steps of one within the range.
+    One broadcast row per range then says how far its ids are from the final numbers.
+    """
+    ids = {BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranges = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ids))
+    ends = ranges.groupBy(BLOCK).agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
+    shifts = ends.select(BLOCK, (sum_so_far("rows").over([], [BLOCK]) - F.col("last_id")).alias("_shift"))
+    return ranges.join(F.broadcast(shifts), BLOCK).withColumn(name, F.col(name) + F.col("_shift")).drop(BLOCK, "_shift")
 
 
 def _add(own: Column, inherited: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from legwork.functions.times import seconds_between
 from legwork.layout import ROW_ID, conform
 from legwork.operators.groups import Groups
-from legwork.operators.legs import clean_legs
+from legwork.operators.legs import clean_legs, with_known_airports
 from legwork.operators.pivot import LEG_FIELDS, chained_slots, legs_by_place
 from legwork.operators.rows import keep_first
 from legwork.operators.running import previous
@@ -69,6 +69,18 @@ def build_trips(rows: DataFrame, rules: TripRules) -> DataFrame:
     return assemble_trips(passenger_legs(rows, rules), rules)
 
 
+def trip_ends(rows: DataFrame, rules: TripRules) -> DataFrame:
+    """Per trip its ``first_departure``, first ``origin``, last ``destination`` (null if unknown) and ``legs``."""
+    trips = trip_legs(rows, rules, ["origin", "destination"]).aggregate(
+        ["trip_no"],
+        F.min_by("departure", "leg_no").alias("first_departure"),
+        F.min_by("origin", "leg_no").alias("origin"),
+        F.max_by("destination", "leg_no").alias("destination"),
+        F.count("*").alias("legs"),
+    )
+    return with_known_airports(trips).select(*trips.columns)
+
+
 def departure_gaps(rows: DataFrame, rules: TripRules) -> DataFrame:
     """The ``gap_hours`` between each passenger's distinct departures in time order, across trips too."""
     order = dict.fromkeys(["departure", *rules.preference])

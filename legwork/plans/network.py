@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.operators.joins import look_up
 from legwork.operators.legs import on_known_routes
 from legwork.operators.rows import add_up, stack
-from legwork.operators.trips import kept_legs
-from legwork.rules import BOOKING_RULES
+from legwork.operators.trips import kept_legs, trip_ends
+from legwork.rules import BOOKING_RULES, TripRules
 from legwork.sources.tables import read_input, table_of
 from legwork.workspace import stage
 
@@ -75,6 +76,13 @@ def count_fewest_legs(routes: DataFrame) -> DataFrame:
     return pairs.selectExpr("stem || letter AS origin", "airport AS destination", "fewest_legs")
 
 
+def find_roundabout_trips(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
+    """The trips that take more legs from their first to their last airport than the booked routes require."""
+    fewest = stage(count_fewest_legs(route_network(kept_legs(rows, rules))))
+    connecting = stage(trip_ends(rows, rules).where((F.col("legs") > 1) & (F.col("origin") != F.col("destination"))))
+    return look_up(connecting, fewest, ["origin", "destination"]).where(F.col("legs") > F.col("fewest_legs"))
+
+
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports ranked by their importance in the network of booked legs."""
     return rank_airports(route_network(kept_legs(read_input(spark, data_dir, "bookings"), BOOKING_RULES)))
@@ -85,6 +93,11 @@ def fewest_legs_between_airports(spark: SparkSession, data_dir: str) -> DataFram
     return count_fewest_legs(route_network(kept_legs(read_input(spark, data_dir, "bookings"), BOOKING_RULES)))
 
 
+def roundabout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's trips with more legs than needed: detours, or separate journeys that were joined."""
+    return find_roundabout_trips(read_input(spark, data_dir, "bookings"))
+
+
 @contextmanager
 def _passing_on(routes: DataFrame, airports: list[str], max_local_routes: int) -> Iterator[Callable]:
     """A function from what one leg carries out of each airport to what each airport receives.

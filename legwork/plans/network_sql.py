@@ -16,3 +16,11 @@ FEWEST_LEGS_BETWEEN_AIRPORTS_SQL = f"""
         WHERE NOT EXISTS (SELECT 1 FROM recurring.reached known
                           WHERE known.origin = reached.origin AND known.destination = routes.destination))
     SELECT * FROM reached WHERE origin <> destination"""
+
+ROUNDABOUT_TRIPS_SQL = f"""
+    SELECT * FROM (SELECT booking_ref, pax_name, trip_no, first(departure ORDER BY leg_no) AS first_departure,
+                          first(origin ORDER BY leg_no) AS origin, last(destination ORDER BY leg_no) AS destination,
+                          count(*) AS legs
+                   FROM ({sql.with_known_airports(sql.TRIP_LEGS)}) GROUP BY booking_ref, pax_name, trip_no) trips
+    JOIN ({FEWEST_LEGS_BETWEEN_AIRPORTS_SQL}) shortest USING (origin, destination)
+    WHERE legs > fewest_legs"""

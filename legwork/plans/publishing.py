@@ -52,9 +52,7 @@ def month_figures(published: DataFrame) -> DataFrame:
 
 def write_pages(trips: DataFrame, target: str, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Number ``trips`` by start, reference and name, nulls last, and write each page as one sorted file."""
-    nulls_last = [part for name in (_START, *BOOKING.passenger) for part in (F.col(name).isNull(), F.col(name))]
-    sort_keys = {f"_sort{index}": part for index, part in enumerate(nulls_last[1:])}
-    numbered = number_rows(trips.withColumns(sort_keys), list(sort_keys), "row_no")
+    numbered = number_rows(trips, [F.asc_nulls_last(name) for name in (_START, *BOOKING.passenger)], "row_no")
     paged = numbered.select("row_no", F.expr(f"(row_no - 1) div {page_rows:d} + 1 AS page_no"), *BOOKING.columns)
     return replace_table(paged.repartition("page_no").sortWithinPartitions("page_no", "row_no"), target, ["page_no"])
 

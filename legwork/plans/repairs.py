@@ -1,20 +1,25 @@
-"""Cross-checks that suggest how to repair the booking master."""
+"""Cross-checks that suggest how to repair the booking master, and the repairs that are safe to make."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.functions.airports import known_airport
 from legwork.functions.flights import clean_agent_flight
+from legwork.functions.lenient_times import certain_time
 from legwork.functions.text import digits_only
-from legwork.layout import ROW_ID, conform
+from legwork.layout import BOOKING, ROW_ID, conform
 from legwork.operators.joins import look_up
 from legwork.operators.legs import clean_legs, with_known_airports
 from legwork.operators.rows import compute_once, stack
 from legwork.operators.trips import kept_legs
+from legwork.plans.jobs import rebuild
+from legwork.plans.passengers import find_name_variants
+from legwork.plans.trips import rebuild_trips
 from legwork.rules import AGENT_RULES, BOOKING_RULES, TripRules
-from legwork.sources.tables import read_input
-from legwork.workspace import stage
+from legwork.sources.tables import input_name, read_input
+from legwork.workspace import new_table, stage
 
 
 def reconcile_tickets(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -58,6 +63,24 @@ def suggest_airports(legs: DataFrame) -> DataFrame:
     )
 
 
+def repair_bookings(bookings: DataFrame) -> DataFrame:
+    """Booking rows with the repairs that need no guess, so that fewer legs are dropped or split off.
+
+    A name takes the commonest spelling in its booking, departures are read leniently where that
+    gives one answer, and known airports get their clean code.
+    """
+    rows = conform(bookings, BOOKING)
+    variants = find_name_variants(rows).selectExpr("booking_ref", "explode(spellings) AS pax_name", "preferred_name")
+    named = look_up(rows, stage(variants), BOOKING.passenger, "left")
+    texts = F.array(*BOOKING.departures).cast("array<string>")
+    repairs = {
+        "pax_name": F.coalesce("preferred_name", "pax_name"),
+        **{name: F.col("times")[index] for index, name in enumerate(BOOKING.departures)},
+        **{name: F.coalesce(known_airport(name), name) for name in BOOKING.airports},
+    }
+    return compute_once(named, times=F.transform(texts, certain_time)).withColumns(repairs).select(*rows.columns)
+
+
 def reconcile_ticket_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking master against the agents' records, ticket by ticket and day by day."""
     return reconcile_tickets(read_input(spark, data_dir, "bookings"), read_input(spark, data_dir, "agent_tickets"))
@@ -68,6 +91,13 @@ def fill_missing_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_airports(kept_legs(read_input(spark, data_dir, "bookings"), BOOKING_RULES))
 
 
+def repaired_booking_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's trips from a repaired copy of ``bookings``, with names united and more dates read."""
+    repaired = new_table(spark, "repaired")
+    rebuild(spark, input_name(data_dir, "bookings"), repaired, repair_bookings)
+    return rebuild_trips(spark, repaired, new_table(spark, "trips")).table
+
+
 def _ticket_flights(rows: DataFrame, rules: TripRules, ticket: str) -> DataFrame:
     ticketed = compute_once(conform(rows, rules.source), ticket=digits_only(ticket)).where(F.col("ticket") != "")
     day = F.col("departure").cast("date").alias("departure_date")

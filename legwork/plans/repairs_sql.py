@@ -1,6 +1,8 @@
 """The results of :mod:`legwork.plans.repairs` in DuckDB SQL."""
 
 from legwork.operators import trips_sql as sql
+from legwork.plans.passengers_sql import PASSENGER_NAME_VARIANTS_SQL
+from legwork.plans.spellings_sql import RECOVER_DEPARTURE_TIMES_SQL
 
 
 def _ticket_flights(legs: str, ticket: str) -> str:
@@ -29,3 +31,17 @@ FILL_MISSING_AIRPORTS_SQL = f"""
     WHERE legs.origin IS NULL OR legs.destination IS NULL
     QUALIFY row_number() OVER (PARTITION BY src_row, slot
                                ORDER BY routes.support DESC, routes.origin, routes.destination) = 1"""
+
+_REPAIRED_LEGS = f"""
+    SELECT * FROM (
+        SELECT leg.* REPLACE (coalesce(preferred_name, leg.pax_name) AS pax_name,
+                              coalesce(leg.departure, recovered.departure) AS departure,
+                              coalesce({sql.airport("origin")}, origin) AS origin,
+                              coalesce({sql.airport("destination")}, destination) AS destination)
+        FROM ({sql.read_legs()}) leg
+        LEFT JOIN (SELECT *, unnest(spellings) AS pax_name FROM ({PASSENGER_NAME_VARIANTS_SQL})) variant
+             USING (booking_ref, pax_name)
+        LEFT JOIN (SELECT * FROM ({RECOVER_DEPARTURE_TIMES_SQL}) WHERE NOT ambiguous) recovered USING (raw_departure))
+    WHERE departure IS NOT NULL AND flight NOT LIKE '%000'"""
+
+REPAIRED_BOOKING_TRIPS_SQL = sql.wide_trips(sql.numbered_legs(sql.kept_legs(_REPAIRED_LEGS)))

@@ -15,7 +15,7 @@ from legwork.operators.legs import clean_legs, on_known_routes
 from legwork.operators.quantiles import describe_values
 from legwork.operators.rows import compute_once, top_per_key
 from legwork.operators.running import following, previous
-from legwork.operators.trips import kept_legs, trip_legs
+from legwork.operators.trips import kept_legs, trip_ends, trip_legs
 from legwork.rules import BOOKING_RULES, TripRules
 from legwork.sources.tables import read_input
 
@@ -25,17 +25,8 @@ _SKETCH_BITS = 14
 
 def count_demand(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
     """Trips per month, first origin and final destination; unknown airports are null."""
-    trips = trip_legs(rows, rules, ["origin", "destination"]).aggregate(
-        ["trip_no"],
-        F.min_by(F.struct("departure", "origin"), "leg_no").alias("first"),
-        F.max_by("destination", "leg_no").alias("end"),
-        F.count("*").alias("legs"),
-    )
-    return trips.groupBy(
-        month_of(F.col("first.departure")).alias("departure_month"),
-        known_airport("first.origin").alias("origin"),
-        known_airport("end").alias("destination"),
-    ).agg(
+    month = month_of(F.col("first_departure")).alias("departure_month")
+    return trip_ends(rows, rules).groupBy(month, "origin", "destination").agg(
         F.count("*").alias("trips"),
         F.count_if(F.col("legs") == 1).alias("nonstop_trips"),
         F.avg("legs").alias("mean_legs"),

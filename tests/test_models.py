@@ -148,7 +148,7 @@ def test_identities_of_known_travellers(spark):
     ]
     rows = [record for traveller in travellers for record in traveller] + [(None, " ", "N/A", None, None)] * 2
     schema = "booking_ref string, pax_name string, ticket_number string, client_code string, home string"
-    table = table_of(spark, rows, schema)
+    table = table_of(spark, rows, schema).withColumn("first_day", F.expr("DATE '2024-03-09'"))
 
     found = defaultdict(set)
     for row in records(identities.resolve_identities({"made_up": table})):
@@ -157,6 +157,16 @@ def test_identities_of_known_travellers(spark):
     assert set(map(frozenset, found.values())) == {frozenset(record[:3] for record in group) for group in travellers}
 
 
+def test_a_group_block_does_not_unite_similar_names_of_different_days(spark):
+    rows = [
+        wide_row(("QX1", day), booking_ref="GRP001", pax_name=name)
+        for day, name in [("2024-03-01", "MILLER/SAM"), ("2024-03-01", "MILER/SAM"), ("2024-07-01", "MULLER/SAM")]
+    ]
+    resolved = identities.resolve_identities({"made_up": identities.booking_records(wide_table(spark, *rows))})
+    ids = dict(tuples(resolved, "pax_name", "traveller_id"))
+    assert ids["MILLER/SAM"] == ids["MILER/SAM"] != ids["MULLER/SAM"]
+
+
 def test_identities_are_found_without_the_tickets_that_prove_them(spark, sample_dir):
     """Ticket numbers are hidden from the job, and then tell which agent and booking records belong together."""
     hidden = F.translate("ticket_number", "0123456789-", "abcdefghij")
