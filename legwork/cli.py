@@ -13,10 +13,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from legwork.catalogue import find_queries
-from legwork.layout import MissingColumnsError
+from legwork.errors import JobError
 from legwork.plans import accounting, agent_files, agents, csv_tables, publishing, upserts
 from legwork.plans.resumable import BatchedTripJob
 from legwork.plans.routes import ROUTE_RULES, rebuild_routes
@@ -105,7 +105,7 @@ def quarantine(spark: SparkSession, source: str, target: str) -> None:
 @command
 def purge_void(spark: SparkSession, tickets: str) -> None:
     """Delete the voided tickets from the agents' master table TICKETS."""
-    log.info("%s keeps %d rows", tickets, agents.purge_voided(spark, tickets).count())
+    _report(tickets, agents.purge_voided(spark, tickets))
 
 
 @command
@@ -124,7 +124,7 @@ def load_csv(spark: SparkSession, folder: str, namespace: str) -> None:
 @command
 def load_agent_files(spark: SparkSession, folder: str, target: str) -> None:
     """Replace TARGET by one all-text table of the agents' CSV files in FOLDER."""
-    log.info("wrote %d rows to %s", agent_files.load_agent_master(spark, folder, target).count(), target)
+    _report(target, agent_files.load_agent_master(spark, folder, target))
 
 
 @command
@@ -136,16 +136,17 @@ def agent_chain(spark: SparkSession, folder: str, records: str, trip_table: str,
 @command
 def start_table(spark: SparkSession, kind: Literal["trips", "tickets"], bookings: str, target: str) -> None:
     """Write the trips or current tickets of BOOKINGS to the folder TARGET, ready for apply-feed."""
-    (upserts.create_trip_table if kind == "trips" else upserts.create_ticket_table)(spark, bookings, target)
+    create = upserts.create_trip_table if kind == "trips" else upserts.create_ticket_table
+    _report(target, create(spark, bookings, target))
 
 
 @command
 def apply_feed(spark: SparkSession, kind: Literal["trips", "tickets"], bookings: str, feed: str, target: str) -> None:
     """Bring the table that start-table made from BOOKINGS up to date with FEED."""
     if kind == "trips":
-        upserts.apply_feed_to_trips(spark, bookings, feed, target)
+        _report(target, upserts.apply_feed_to_trips(spark, bookings, feed, target))
     else:
-        upserts.apply_feed_to_tickets(spark, feed, target)
+        _report(target, upserts.apply_feed_to_tickets(spark, feed, target))
 
 
 @command
@@ -155,12 +156,13 @@ def publish_months(spark: SparkSession, source: str, target: str, month: str | N
         publishing.write_months(read_table(spark, source), target)
     else:
         publishing.rewrite_month(read_table(spark, source), target, month)
+    _report(target, publishing.read_months(spark, target))
 
 
 @command
 def export_pages(spark: SparkSession, source: str, target: str, page_rows: int = publishing.PAGE_ROWS) -> None:
     """Number the trips of SOURCE and write them in pages."""
-    publishing.write_pages(read_table(spark, source), target, page_rows)
+    _report(target, publishing.write_pages(read_table(spark, source), target, page_rows))
 
 
 @command
@@ -199,22 +201,26 @@ def query(spark: SparkSession, name: Literal[*find_queries()], data_dir: str, ta
     if target is None:
         result.show()
     else:
-        log.info("wrote %d rows to %s", replace_table(result, target).count(), target)
+        _report(target, replace_table(result, target))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Missing input and refused targets are reported without a traceback, with exit code 1."""
+    """Run one command. A job that refuses to run says why without a traceback and gives exit code 1."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         _COMMANDS[options.pop("command")](get_session(options.pop("master")), **options)
-    except (FileNotFoundError, FileExistsError, MissingColumnsError) as error:
+    except JobError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _report(name: str, table: DataFrame) -> None:
+    log.info("%s now has %d rows", name, table.count())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="legwork", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not that of the Spark configuration")

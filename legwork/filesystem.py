@@ -41,7 +41,9 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in ``folder``, by name in code point order."""
+        """What lies directly in ``folder``, by name in code point order; nothing if it does not exist."""
+        if not self.exists(folder):
+            return []
         found = [(status.getPath(), status.isDirectory()) for status in self._fs.listStatus(self._path(folder))]
         return sorted(Entry(path.getName(), path.toString(), is_folder) for path, is_folder in found)
 

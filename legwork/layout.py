@@ -15,15 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-ROW_ID = "src_row"
-
+from legwork.errors import MissingColumnsError
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job cannot do without."""
-
-    def __init__(self, columns: list[str]):
-        super().__init__(f"missing required columns: {', '.join(columns)}")
-        self.columns = columns
+ROW_ID = "src_row"
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from legwork.errors import InvalidOptionError
 from legwork.functions.times import month_of
 from legwork.layout import BOOKING
 from legwork.operators.running import number_rows
@@ -31,6 +34,8 @@ def write_months(trips: DataFrame, target: str) -> DataFrame:
 
 def rewrite_month(trips: DataFrame, target: str, month: str) -> None:
     """Replace one ``yyyy-MM`` folder by those of ``trips`` that start in it; without any, it stays."""
+    if not re.fullmatch("[0-9]{4}-[0-9]{2}", month):
+        raise InvalidOptionError(f"{month} is not a month of the form yyyy-MM")
     replace_partitions(_with_month(trips).where(F.col(MONTH) == month).hint("rebalance", MONTH), target, [MONTH])
 
 
@@ -52,6 +57,8 @@ def month_figures(published: DataFrame) -> DataFrame:
 
 def write_pages(trips: DataFrame, target: str, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Number ``trips`` by start, reference and name, nulls last, and write each page as one sorted file."""
+    if page_rows < 1:
+        raise InvalidOptionError("a page must have at least one row")
     numbered = number_rows(trips, [F.asc_nulls_last(name) for name in (_START, *BOOKING.passenger)], "row_no")
     paged = numbered.select("row_no", F.expr(f"(row_no - 1) div {page_rows:d} + 1 AS page_no"), *BOOKING.columns)
     return replace_table(paged.repartition("page_no").sortWithinPartitions("page_no", "row_no"), target, ["page_no"])

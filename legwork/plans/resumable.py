@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from legwork.errors import InvalidOptionError, MissingInputError, WrongTargetError
 from legwork.layout import conform
 from legwork.operators.rows import gather_for_writing, key_bucket
 from legwork.operators.trips import build_trips
@@ -27,7 +28,7 @@ MIN_BATCHES = 3
 
 # With more batches than this, one pass sorts the rows into their batches and each reads only its own.
 _MAX_SOURCE_SCANS = 3
-_PROGRESS_SCHEMA = "batch_no int, batches int, source_rows bigint, rows_added bigint, total_rows bigint"
+_PROGRESS_SCHEMA = "batch_no int, batches int, rows_added bigint, total_rows bigint, source_rows bigint, rules string"
 
 
 class Progress(NamedTuple):
@@ -35,9 +36,10 @@ class Progress(NamedTuple):
 
     batch_no: int
     batches: int
-    source_rows: int
     rows_added: int
     total_rows: int
+    source_rows: int
+    rules: str
 
     @property
     def finished(self) -> bool:
@@ -65,11 +67,11 @@ class BatchedTripJob:
         if batches is None:
             batches = max(MIN_BATCHES, math.ceil(source_rows / ROWS_PER_BATCH))
         if batches < 1:
-            raise ValueError("there must be at least one batch")
+            raise InvalidOptionError("there must be at least one batch")
         # A stop between these steps must not leave a record of batches that the target lacks.
         create_empty_table(self.spark, self.progress, _PROGRESS_SCHEMA)
         create_empty_table(self.spark, self.target, self._schema().add(BATCH, "integer"), [BATCH])
-        self._record(Progress(0, batches, source_rows, 0, 0))
+        self._record(Progress(0, batches, 0, 0, source_rows, self.rules.fingerprint()))
 
     def resume(self, max_batches: int | None = None) -> Progress:
         """Write the batches that are not yet recorded, or the next ``max_batches`` of them."""
@@ -78,8 +80,8 @@ class BatchedTripJob:
         if not pending:
             return done
         rows = self._source()
-        if rows.count() != done.source_rows:
-            raise RuntimeError(f"{self.source} has changed since the run began; start it afresh")
+        if (rows.count(), self.rules.fingerprint()) != (done.source_rows, done.rules):
+            raise WrongTargetError(f"{self.target} was begun with other source rows or rules; start it afresh")
 
         batched = rows.withColumn(BATCH, key_bucket(self.rules.source.passenger, done.batches) + 1)
         if len(pending) > _MAX_SOURCE_SCANS:
@@ -95,7 +97,7 @@ class BatchedTripJob:
         """The latest record of the run."""
         latest = read_table(self.spark, self.progress).orderBy(F.desc(BATCH)).first()
         if latest is None:
-            raise RuntimeError(f"{self.progress} records no run; start one")
+            raise MissingInputError(f"{self.progress} records no run; start one")
         return Progress(*latest)
 
     def trips(self) -> DataFrame:
@@ -115,7 +117,7 @@ class BatchedTripJob:
 
     def _record(self, progress: Progress) -> None:
         append_by_name(table_of(self.spark, [progress], _PROGRESS_SCHEMA), self.progress)
-        log.info("%s: %s", self.target, progress)
+        log.info("%s: batch %d of %d added %d rows, %d in all", self.target, *progress[:4])
 
 
 def booking_trips_resumable(spark: SparkSession, data_dir: str) -> DataFrame:

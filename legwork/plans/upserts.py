@@ -11,18 +11,22 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from legwork.layout import BOOKING, ROW_ID, conform
+from legwork.layout import BOOKING, ROW_ID, conform, require_columns
 from legwork.operators.joins import look_up
 from legwork.operators.rows import stack
 from legwork.operators.trips import build_trips
 from legwork.rules import BOOKING_RULES
 from legwork.sinks.keyed import KeyedTable, buckets_for
+from legwork.sources.feed import FEED_SCHEMA
 from legwork.sources.tables import input_name, read_input, read_table
 from legwork.workspace import new_table, stage
 
 TICKET = (*BOOKING.passenger, "eticket_no")
 
+_MASTER_SCHEMA = StructType([field for field in FEED_SCHEMA if field.name != "sent_at"])
+
 # Every feed row counts as later than every master row.
 _MASTER_THEN_FEED = ("slot", "from_feed", ROW_ID)
 _WITH_FEED_RULES = replace(BOOKING_RULES, preference=_MASTER_THEN_FEED, order=_MASTER_THEN_FEED)
@@ -77,7 +81,7 @@ def create_ticket_table(spark: SparkSession, master: str, target: str) -> DataFr
 def apply_feed_to_tickets(spark: SparkSession, feed: str, target: str) -> DataFrame:
     """Update known tickets and insert new ones; any feed row beats the master, and the last sent wins."""
     tickets = KeyedTable.open(spark, target, TICKET)
-    delivery = conform(read_table(spark, feed), BOOKING).withColumn("source_table", F.lit("booking_feed"))
+    delivery = _booking_rows(read_table(spark, feed), FEED_SCHEMA).withColumn("source_table", F.lit("booking_feed"))
     buckets = tickets.buckets_of(delivery)
     received = _record_delivery(tickets, delivery.select(*TICKET, ROW_ID), buckets)
     feed_counts = received.select(*TICKET, F.lit(1).alias("feed_versions"))
@@ -105,8 +109,11 @@ def upsert_latest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.select(*BOOKING.columns, "source_table", ROW_ID, "versions")
 
 
-def _booking_rows(rows: DataFrame) -> DataFrame:
-    return conform(rows, BOOKING).select(ROW_ID, *BOOKING.columns)
+def _booking_rows(rows: DataFrame, schema: StructType = _MASTER_SCHEMA) -> DataFrame:
+    """Rows in ``schema``, with departures as text, so that differently typed sources can be stacked."""
+    rows = conform(rows, BOOKING)
+    require_columns(rows, schema.names)
+    return rows.to(schema)
 
 
 def _record_delivery(target: KeyedTable, delivery: DataFrame, buckets: list[int]) -> DataFrame:
@@ -119,11 +126,8 @@ def _record_delivery(target: KeyedTable, delivery: DataFrame, buckets: list[int]
 
 def _rows_of(passengers: DataFrame, master: DataFrame, feed: DataFrame) -> DataFrame:
     """The master and feed rows of the given distinct passengers."""
-    as_text = {name: F.col(name).cast("string") for name in BOOKING.departures}
-    rows = stack(
-        _booking_rows(source).withColumns({**as_text, "from_feed": F.lit(from_feed)})
-        for source, from_feed in ((master, False), (feed, True))
-    )
+    sources = (master, False), (feed, True)
+    rows = stack(_booking_rows(source).withColumn("from_feed", F.lit(from_feed)) for source, from_feed in sources)
     return stage(look_up(rows, passengers, BOOKING.passenger, "semi"))
 
 

@@ -6,12 +6,14 @@ The trip jobs share one implementation and differ only in these values. For a va
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column
 
+from legwork.errors import InvalidOptionError
 from legwork.functions import flights
 from legwork.functions.times import AGENT_YEARS, BOOKING_YEARS, Years
 from legwork.layout import AGENT_TICKET, AGENT_TRIP, BOOKING, ROW_ID, Layout
@@ -24,6 +26,10 @@ class GapRule:
     hours: float = 36
     backward_breaks: bool = True
 
+    def __post_init__(self) -> None:
+        if not self.hours >= 0:
+            raise InvalidOptionError(f"a gap cannot be {self.hours} hours")
+
     def starts_trip(self, previous: Column, time: Column) -> Column:
         starts = previous.isNull() | (time - previous > timedelta(hours=self.hours))
         return starts | (time < previous) if self.backward_breaks else starts
@@ -58,6 +64,11 @@ class TripRules:
     carried: tuple[str, ...]
     carry_from_first_leg: bool = False
 
+    def fingerprint(self) -> str:
+        """A short text that is the same for equal rules in every run; functions count by name."""
+        values = [getattr(value, "__qualname__", value) for value in vars(self).values()]
+        return hashlib.sha256(repr(values).encode()).hexdigest()[:12]
+
     def without_row_id(self) -> TripRules:
         """The rules for a source that has no row id: ties are settled by content instead."""
         if ROW_ID not in self.preference:

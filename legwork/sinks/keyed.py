@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from legwork.filesystem import FileSystem
+from legwork.errors import InvalidOptionError, WrongTargetError
+from legwork.filesystem import FileSystem, escape_glob
 from legwork.operators.joins import look_up
 from legwork.operators.rows import gather_for_writing, key_bucket, stack
 from legwork.sinks.tables import replace_partitions, replace_table
-from legwork.sources.tables import MissingTableError, read_table, table_of
+from legwork.sources.tables import read_table, table_of
 
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 4
@@ -31,9 +32,9 @@ def buckets_for(rows: int) -> int:
 class KeyedTable:
     """A folder laid out as ``buckets=<n>/bucket=<hash of keys>``, readable as plain Parquet.
 
-    An update reads and rewrites only the buckets that its keys fall in. The folder names record
-    the number of buckets, so a later run cannot hash differently. There must be one writer at a
-    time.
+    An update reads and rewrites only the buckets that its keys fall in. The folder records the
+    keys and the number of buckets, so a later run cannot hash differently. There must be one writer
+    at a time.
     """
 
     spark: SparkSession
@@ -45,33 +46,45 @@ class KeyedTable:
     @classmethod
     def create(cls, rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> KeyedTable:
         """Write ``rows`` in place of any earlier table in ``folder``."""
+        if buckets < 1:
+            raise InvalidOptionError("there must be at least one bucket")
         spark = rows.sparkSession
-        table = cls(spark, folder, tuple(keys), rows.schema.toNullable(), buckets)
-        replace_table(table._placed(rows), folder, _PARTITIONS)
-        table._keep_readable()
+        files = FileSystem(spark, folder)
+        table = cls(spark, files.absolute(folder), tuple(keys), rows.schema.toNullable(), buckets)
+        replace_table(table._placed(rows), table.folder, _PARTITIONS)
+        # A partitioned write of no rows leaves no file, which would lose the schema and the bucket count.
+        table_of(spark, [], table.schema).write.parquet(f"{folder}/buckets={buckets}/bucket=0", mode="ignore")
+        files.make_empty_file(f"{folder}/{_keys_marker(keys)}")
         return table
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
         """The table that :meth:`create` wrote to ``folder`` with the same ``keys``."""
-        buckets = _stored_buckets(spark, folder)
-        if buckets is None:
-            raise MissingTableError(f"no keyed table in {folder}")
-        return cls(spark, folder, tuple(keys), read_table(spark, folder).drop(*_PARTITIONS).schema, buckets)
+        files = FileSystem(spark, folder)
+        names = [entry.name for entry in files.entries(folder)]
+        if _keys_marker(keys) not in names:
+            raise WrongTargetError(f"{folder} holds no table keyed by {', '.join(keys)}")
+        (buckets,) = (int(name.removeprefix("buckets=")) for name in names if name.startswith("buckets="))
+        schema = read_table(spark, f"{folder}/buckets={buckets}/bucket=0").schema
+        return cls(spark, files.absolute(folder), tuple(keys), schema, buckets)
 
     @classmethod
     def open_or_start(
         cls, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, buckets: int
     ) -> KeyedTable:
         """The table in ``folder``, or a new one without rows; ``buckets`` counts only for a new one."""
-        table = cls(spark, folder, tuple(keys), schema.toNullable(), _stored_buckets(spark, folder) or buckets)
-        table._keep_readable()
+        if not FileSystem(spark, folder).entries(folder):
+            return cls.create(table_of(spark, [], schema), folder, keys, buckets)
+        table = cls.open(spark, folder, keys)
+        if table.schema.simpleString() != schema.simpleString():
+            raise WrongTargetError(f"{folder} holds a table with other columns: {table.schema.simpleString()}")
         return table
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The present rows, of all buckets or of the given ones."""
-        rows = self.spark.read.schema(self.schema).parquet(self.folder)
-        return (rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))).drop(*_PARTITIONS)
+        root = f"{escape_glob(self.folder)}/buckets={self.buckets}"
+        rows = self.spark.read.schema(self.schema).parquet(root)
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))).drop("bucket")
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the keys of ``rows`` fall in: at most as many numbers as there are buckets."""
@@ -91,16 +104,6 @@ class KeyedTable:
         places = {"buckets": F.lit(self.buckets), "bucket": key_bucket(self.keys, self.buckets)}
         return gather_for_writing(rows.withColumns(places), "bucket", self.buckets)
 
-    def _keep_readable(self) -> None:
-        """A partitioned write of no rows leaves no file, which would lose the schema and the bucket count."""
-        first_bucket = f"{self.folder}/buckets={self.buckets}/bucket=0"
-        if not FileSystem(self.spark, self.folder).exists(first_bucket):
-            table_of(self.spark, [], self.schema).write.parquet(first_bucket)
 
-
-def _stored_buckets(spark: SparkSession, folder: str) -> int | None:
-    files = FileSystem(spark, folder)
-    for entry in files.entries(folder) if files.exists(folder) else []:
-        if entry.name.startswith("buckets="):
-            return int(entry.name.removeprefix("buckets="))
-    return None
+def _keys_marker(keys: Sequence[str]) -> str:
+    return "_keyed_by-" + "-".join(keys)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from legwork.errors import WrongTargetError
 from legwork.filesystem import FileSystem, escape_glob, without_scheme
 from legwork.functions.text import quoted
 from legwork.session import session_settings
@@ -47,7 +48,7 @@ def append_by_name(rows: DataFrame, name: str) -> DataFrame:
     schema = read_table(rows.sparkSession, _literal(name)).schema
     unknown = [column for column in rows.columns if column not in schema.names]
     if unknown:
-        raise ValueError(f"{name} has no columns {', '.join(unknown)}")
+        raise WrongTargetError(f"{name} has no columns {', '.join(unknown)}")
     return _write(rows.to(schema), name, "append")
 
 
@@ -90,11 +91,10 @@ def _literal(name: str) -> str:
 
 def _check_replaceable(rows: DataFrame, folder: str) -> None:
     files = FileSystem(rows.sparkSession, folder)
-    if not files.exists(folder):
-        return
-    foreign = [entry.name for entry in files.entries(folder) if not _TABLE_ENTRY.fullmatch(entry.name)]
+    entries = files.entries(folder)
+    foreign = [entry.name for entry in entries if not _TABLE_ENTRY.fullmatch(entry.name)]
     if foreign:
-        raise FileExistsError(f"{folder} is not a table's folder and is not replaced: it holds {foreign[0]}")
+        raise WrongTargetError(f"{folder} is not a table's folder and is not replaced: it holds {foreign[0]}")
     inside = without_scheme(files.absolute(folder)) + "/"
-    if any(unquote(without_scheme(file)).startswith(inside) for file in rows.inputFiles()):
-        raise FileExistsError(f"{folder} cannot be replaced by rows that are read from it")
+    if entries and any(unquote(without_scheme(file)).startswith(inside) for file in rows.inputFiles()):
+        raise WrongTargetError(f"{folder} cannot be replaced by rows that are read from it")

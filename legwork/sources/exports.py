@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.errors import MissingInputError
 from legwork.filesystem import Entry, FileSystem, escape_glob, is_hidden, without_scheme
 from legwork.functions.delimited import commonest_delimiter, is_well_quoted, split_fields
 from legwork.operators.joins import look_up
@@ -31,10 +32,6 @@ _PART_SCHEMA = (
 )
 
 
-class NoExportsError(FileNotFoundError):
-    """A folder holds no CSV file."""
-
-
 @dataclass(frozen=True)
 class Header:
     """An export's first line, and the paths of the export's parts."""
@@ -62,7 +59,7 @@ class Exports:
         """
         entries = [entry for entry in _export_entries(spark, folder) if names is None or entry.name in names]
         if not entries:
-            raise NoExportsError(f"no {EXTENSION} file in {folder}")
+            raise MissingInputError(f"no {EXTENSION} file in {folder}")
         locations = {_readable_location(spark, entry): entry.name for entry in entries}
 
         line, path = F.col("value"), F.col("_metadata.file_path")
@@ -132,7 +129,7 @@ def stream_export_names(spark: SparkSession, folder: str) -> DataFrame:
 def _export_entries(spark: SparkSession, folder: str) -> list[Entry]:
     files = FileSystem(spark, folder)
     if not files.exists(folder):
-        raise FileNotFoundError(f"folder not found: {folder}")
+        raise MissingInputError(f"folder not found: {folder}")
     return [entry for entry in files.entries(folder) if entry.name.endswith(EXTENSION)]
 
 

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-class MissingTableError(FileNotFoundError):
-    """A table that a job should read does not exist."""
+from legwork.errors import MissingInputError
 
 
 def is_path(name: str) -> bool:
@@ -30,7 +28,7 @@ def read_table(spark: SparkSession, name: str, schema: StructType | None = None)
             table = spark.table(name)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
-            raise MissingTableError(f"table not found: {name}") from error
+            raise MissingInputError(f"table not found: {name}") from error
         raise
     return table if schema is None or table.columns == schema.names else table.to(schema)
 

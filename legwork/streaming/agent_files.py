@@ -23,6 +23,7 @@ def append_agent_files(spark: SparkSession, folder: str, target: str) -> DataStr
 
     Columns beyond the ticket's are kept too; read the master with ``mergeSchema`` to see them all.
     """
+    target = FileSystem(spark, target).absolute(target)
 
     def take_in(arrivals: DataFrame, number: int) -> None:
         names = {arrival.file_name for arrival in arrivals.collect()}

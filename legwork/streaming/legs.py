@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from legwork.filesystem import FileSystem
 from legwork.functions.times import seconds_between
 from legwork.layout import BOOKING, ROW_ID
 from legwork.operators.intervals import nearest_time
@@ -71,6 +72,7 @@ def find_retimed_legs(legs: DataFrame, held: DataFrame) -> DataFrame:
 
 def alert_on_retimed_legs(feed: DataFrame, held: DataFrame, target: str) -> DataStreamWriter:
     """Add an alert to the folder ``target``, once, for each arriving leg that moves a ``held`` departure."""
+    target = FileSystem(feed.sparkSession, target).absolute(target)
     legs = feed_legs(without_redeliveries(feed)).select(ROW_ID, "slot", *_HELD_FLIGHT, "departure").dropna()
 
     def take_in(batch: DataFrame, number: int) -> None:

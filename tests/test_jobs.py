@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from legwork.cli import main
+from legwork.errors import InvalidOptionError, MissingInputError, WrongTargetError
 from legwork.layout import AGENT_TRIP, BOOKING
 from legwork.operators.trips import build_trips
 from legwork.plans import agents, publishing, upserts
@@ -18,7 +21,7 @@ from legwork.plans.trips_sql import BOOKING_TRIPS_SQL
 from legwork.plans.upserts_sql import UPSERT_LATEST_TICKETS_SQL, UPSERT_TRIPS_FROM_FEED_SQL
 from legwork.rules import BOOKING_RULES, EXTRACT_RULES
 from legwork.sinks.tables import append_by_name, replace_table
-from legwork.sources.tables import MissingTableError, input_name, read_input, read_table
+from legwork.sources.tables import input_name, read_input, read_table
 from tests.support import assert_same_rows, data_files, run_sql, tuples, wide_row, wide_table
 
 
@@ -49,7 +52,7 @@ def test_a_rerun_adds_no_rows_and_reports_its_counts(spark, bookings, expected_t
 
 
 def test_a_missing_source_writes_nothing(spark, tmp_path):
-    with pytest.raises(MissingTableError):
+    with pytest.raises(MissingInputError):
         rebuild_trips(spark, f"{tmp_path}/absent", f"{tmp_path}/trips", EXTRACT_RULES)
     assert not list(tmp_path.iterdir())
 
@@ -94,13 +97,15 @@ def test_a_batched_run_survives_a_crash_between_writing_and_recording(
     assert job.trips().count() == 0 and job.last_progress().batches == 3
 
 
-def test_a_batched_run_refuses_a_source_that_has_changed(spark, tmp_path):
+def test_a_batched_run_refuses_to_go_on_with_other_rules_or_rows(spark, tmp_path):
     rows = wide_table(spark, wide_row(("QX1", "2024-03-09")))
     job = BatchedTripJob(spark, *(f"{tmp_path}/{name}" for name in ("source", "trips", "progress")))
     replace_table(rows, job.source)
     job.start()
+    with pytest.raises(WrongTargetError, match="afresh"):
+        replace(job, rules=EXTRACT_RULES).resume()
     append_by_name(rows, job.source)
-    with pytest.raises(RuntimeError, match="has changed"):
+    with pytest.raises(WrongTargetError, match="afresh"):
         job.resume()
 
 
@@ -132,6 +137,8 @@ def test_rewriting_a_month_leaves_the_others(spark, expected_trips, tmp_path):
     publishing.rewrite_month(trips, str(tmp_path), "2024-03")
     assert {file.parent.name for file in before ^ data_files(tmp_path)} == {"departure_month=2024-03"}
     assert_same_rows(publishing.read_months(spark, str(tmp_path)).drop(publishing.MONTH), expected_trips)
+    with pytest.raises(InvalidOptionError):
+        publishing.rewrite_month(trips, str(tmp_path), "2024-3")
 
 
 def test_each_page_is_one_ordered_file(spark, expected_trips, tmp_path):

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from legwork.errors import MissingInputError
 from legwork.filesystem import without_scheme
 from legwork.plans import csv_tables
 from legwork.plans.agent_files import load_agent_master, run_agent_chain
@@ -85,7 +86,7 @@ def test_a_folder_without_csv_files(spark, drop, namespace, tmp_path, caplog):
     folder = drop({"desk.csv.bak": "x\n1\n"})
     assert csv_tables.load_csv_tables(spark, folder, namespace).count() == 0
     assert "no .csv file" in caplog.text
-    with pytest.raises(exports.NoExportsError):
+    with pytest.raises(MissingInputError):
         load_agent_master(spark, folder, f"{tmp_path}/master")
 
 

@@ -11,11 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from legwork import workspace
+from legwork.errors import MissingInputError, WrongTargetError
 from legwork.filesystem import without_scheme
 from legwork.sinks.batches import BATCH, read_batches, write_batch
 from legwork.sinks.keyed import KeyedTable
 from legwork.sinks.tables import append_by_name, create_empty_table, create_table, delete_where, replace_table
-from legwork.sources.tables import MissingTableError, read_table, table_of, temporary_view
+from legwork.sources.tables import read_table, table_of, temporary_view
 from tests.support import data_files, tuples
 
 SCHEMA = "key string, value bigint"
@@ -42,7 +43,7 @@ def test_creating_never_overwrites(spark, rows, table_name):
 def test_appending_goes_by_name(spark, table_name):
     create_empty_table(spark, table_name, "first string, second string, third bigint")
     assert tuples(append_by_name(spark.sql("SELECT 3 AS third, '1' AS first"), table_name)) == [("1", None, 3)]
-    with pytest.raises(ValueError, match="fourth"):
+    with pytest.raises(WrongTargetError, match="fourth"):
         append_by_name(spark.sql("SELECT 4 AS fourth"), table_name)
 
 
@@ -60,7 +61,7 @@ def test_a_batch_written_twice_lands_once(spark, rows, table_name):
 
 
 def test_a_missing_table_is_named(spark, table_name):
-    with pytest.raises(MissingTableError, match="not found"):
+    with pytest.raises(MissingInputError, match="not found"):
         read_table(spark, table_name)
 
 
@@ -73,7 +74,7 @@ def test_files_are_zstd(rows, tmp_path):
 def test_a_folder_of_other_files_is_not_replaced(rows, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError, match="notes.txt"):
+        with pytest.raises(WrongTargetError, match="notes.txt"):
             replace_table(rows, str(target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
@@ -81,7 +82,7 @@ def test_a_folder_of_other_files_is_not_replaced(rows, tmp_path):
 def test_a_source_is_not_replaced_by_what_is_read_from_it(rows, tmp_path):
     folder = f"{tmp_path}/my table"
     written = replace_table(rows, folder)
-    with pytest.raises(FileExistsError, match="read from it"):
+    with pytest.raises(WrongTargetError, match="read from it"):
         replace_table(written.where("value = 1"), folder)
     assert written.count() == 3
 
@@ -105,6 +106,17 @@ def test_an_empty_keyed_table_keeps_its_schema_and_buckets(spark, rows, tmp_path
     assert KeyedTable.open_or_start(spark, str(tmp_path), ["key"], rows.schema, buckets=3).buckets == 7
 
 
+def test_a_keyed_table_is_not_mixed_with_another_table(spark, rows, tmp_path):
+    plain, keyed = f"{tmp_path}/plain", f"{tmp_path}/keyed"
+    replace_table(rows, plain)
+    KeyedTable.create(rows, keyed, ["key"], buckets=2)
+    before = data_files(tmp_path)
+    for folder, keys, table in [(plain, ["key"], rows), (keyed, ["value"], rows), (keyed, ["key"], rows.drop("value"))]:
+        with pytest.raises(WrongTargetError):
+            KeyedTable.open_or_start(spark, folder, keys, table.schema, buckets=2)
+    assert data_files(tmp_path) == before
+
+
 def test_a_temporary_view_is_released(spark, rows):
     with temporary_view(rows) as name:
         counted = spark.sql(f"SELECT count(*) FROM {name}")

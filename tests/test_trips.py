@@ -8,7 +8,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.layout import AGENT_EXPORT, AGENT_TICKET, AGENT_TRIP, BOOKING, MissingColumnsError, distinct_names
+from legwork.errors import InvalidOptionError, MissingColumnsError
+from legwork.layout import AGENT_EXPORT, AGENT_TICKET, AGENT_TRIP, BOOKING, distinct_names
 from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, whole_booking_routes
 from legwork.operators.rows import key_bucket, stack
 from legwork.operators.single_flights import split_connections
@@ -145,6 +146,11 @@ def test_missing_columns_are_named(spark):
         find_row_issues(wide_table(spark).drop("airport8", "src_row"))
 
 
+def test_a_gap_cannot_be_negative():
+    with pytest.raises(InvalidOptionError):
+        GapRule(hours=-5)
+
+
 def test_distinct_names():
     assert distinct_names(["a", "A", "", "a_2", "b"], taken=["B"]) == ["a", "A_2", "column", "a_2_2", "b_2"]
 
