@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from legwork.functions.text import compose, is_ascii, strip_accents
+from legwork.functions.text import compose, is_ascii, strip_accents, upper
 
 TITLES = ("MR", "MRS", "MS", "MISS", "MSTR")
 
@@ -23,7 +23,7 @@ _LOWER_CASE_REMARK = r"(?s)\A([^\p{Ll}/]*+/\P{Ll}*) \p{Ll}.*"
 
 def name_key(name: Column) -> Column:
     """A name's words without titles, in upper case and sorted, so that punctuation and order do not count."""
-    words = F.split(compose(F.upper(name)), "[ /,.]")
+    words = F.split(compose(upper(name)), "[ /,.]")
     return F.array_join(F.sort_array(F.filter(words, lambda word: ~word.isin("", *TITLES))), " ")
 
 
@@ -34,7 +34,7 @@ def plain_name_words(name: Column) -> Column:
     upper-case ``SURNAME/GIVEN``. Null, blank and stand-in names have no words.
     """
     bare = F.regexp_replace(F.regexp_replace(name, _NICKNAME, " "), _TEXT_AFTER_TITLE, "")
-    bare = F.upper(F.regexp_replace(bare, _LOWER_CASE_REMARK, "$1"))
+    bare = upper(F.regexp_replace(bare, _LOWER_CASE_REMARK, "$1"))
     latin = F.when(is_ascii(name), bare).otherwise(strip_accents(_to_latin(compose(bare))))
     words = F.split(F.regexp_replace(latin, _STAND_IN, ""), r"[^\p{L}\p{N}]+")
     return F.sort_array(F.filter(words, lambda word: ~word.isin("", *TITLES)))

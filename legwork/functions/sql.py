@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from legwork.functions import flights
 from legwork.functions.times import BOOKING_YEARS, READABLE_TIME, Years
 
+_FOLDED = "CAST(upper(CAST(trim(raw) AS STRING COLLATE UNICODE)) AS STRING)"
+
 
 def register_cleaning_rules(spark: SparkSession, years: Years = BOOKING_YEARS) -> None:
     """Make the rules callable from this session's SQL text, in place of any registered before.
@@ -17,20 +19,20 @@ def register_cleaning_rules(spark: SparkSession, years: Years = BOOKING_YEARS) -
     """
     definitions = [
         f"""clean_flight(raw STRING) RETURNS STRING
-            RETURN regexp_replace(upper(trim(raw)), r'{flights.ZERO_PADDING}', '$1')""",
+            RETURN regexp_replace({_FOLDED}, r'{flights.ZERO_PADDING}', '$1')""",
         f"""clean_agent_flight(raw STRING) RETURNS STRING
-            RETURN regexp_replace(upper(trim(raw)), r'{flights.SPACE_AND_ZERO_PADDING}', '$1')""",
+            RETURN regexp_replace({_FOLDED}, r'{flights.SPACE_AND_ZERO_PADDING}', '$1')""",
         f"""clean_departure(raw STRING, first_year INT DEFAULT {years.first:d}, last_year INT DEFAULT {years.last:d})
             RETURNS TIMESTAMP_NTZ
             RETURN CASE WHEN raw RLIKE r'{READABLE_TIME}'
                          AND try_cast(left(raw, 4) AS INT) BETWEEN first_year AND last_year
                         THEN try_cast(replace(raw, '/', '-') AS TIMESTAMP_NTZ) END""",
-        f"""is_zero_flight(flight STRING) RETURNS BOOLEAN
-            RETURN coalesce(upper(trim(flight)) RLIKE r'{flights.ZERO_FLIGHT}', false)""",
-        f"""has_placeholder_suffix(flight STRING) RETURNS BOOLEAN
-            RETURN coalesce(endswith(flight, '{flights.PLACEHOLDER_SUFFIX}'), false)""",
-        f"""is_void(flight STRING) RETURNS BOOLEAN
-            RETURN coalesce(upper(trim(flight)) RLIKE r'{flights.VOID_MARK}', false)""",
+        f"""is_zero_flight(raw STRING) RETURNS BOOLEAN
+            RETURN coalesce({_FOLDED} RLIKE r'{flights.ZERO_FLIGHT}', false)""",
+        f"""has_placeholder_suffix(raw STRING) RETURNS BOOLEAN
+            RETURN coalesce(endswith(raw, '{flights.PLACEHOLDER_SUFFIX}'), false)""",
+        f"""is_void(raw STRING) RETURNS BOOLEAN
+            RETURN coalesce({_FOLDED} RLIKE r'{flights.VOID_MARK}', false)""",
     ]
     for definition in definitions:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

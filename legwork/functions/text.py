@@ -24,9 +24,14 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text), F.lit("")) == ""
 
 
+def upper(text: Column) -> Column:
+    """Upper case by Unicode's own rules. Without a collation, Spark follows the JVM's locale (Turkish i gives İ)."""
+    return F.upper(text.cast("string collate UNICODE")).cast("string")
+
+
 def fold(text: Column | str) -> Column:
     """Text without outer spaces (U+0020), in upper case."""
-    return F.upper(F.trim(text))
+    return upper(F.trim(text))
 
 
 def trim_white_space(text: Column | str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.layout import Layout
@@ -12,13 +12,18 @@ from legwork.layout import Layout
 LEG_FIELDS = ("flight", "departure", "origin", "destination")
 
 
-def legs_by_place(place: str, layout: Layout, leg: str = f"struct({', '.join(LEG_FIELDS)})") -> Column:
+def with_leg_struct(legs: DataFrame, fields: Sequence[str] = LEG_FIELDS) -> DataFrame:
+    """Add ``leg``, the struct that :func:`legs_by_place` gathers."""
+    return legs.withColumn("leg", F.struct(*fields))
+
+
+def legs_by_place(place: str, layout: Layout) -> Column:
     """Aggregate a group's ``leg`` structs into an array with one entry per slot, by their distinct ``place``.
 
     The buffer has a fixed size however long the group is; legs placed past the last slot are
     passed over.
     """
-    entries = [f"any_value(if({place} = {slot}, {leg}, null), true)" for slot in range(1, layout.slots + 1)]
+    entries = [f"any_value(if({place} = {slot}, leg, null), true)" for slot in range(1, layout.slots + 1)]
     return F.expr(f"array({', '.join(entries)})")
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import flights
-from legwork.functions.text import trim_white_space
+from legwork.functions.text import trim_white_space, upper
 from legwork.functions.times import BOOKING_YEARS, Years, as_time, is_within, within
 from legwork.layout import BOOKING, ROW_ID, Layout, conform
 from legwork.operators.groups import Groups
 from legwork.operators.legs import departure_type, slot_array, unpivot_slots
-from legwork.operators.pivot import legs_by_place, origin_slots
+from legwork.operators.pivot import legs_by_place, origin_slots, with_leg_struct
 from legwork.operators.rows import compute_once, top_per_key
 from legwork.operators.sessions import split_at_gaps
 from legwork.rules import GapRule
@@ -36,7 +36,7 @@ def calendar_day_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years
     data_type = departure_type(rows, layout)
 
     def spelled(leg: Column) -> Column:
-        return _leg(leg, F.upper(trim_white_space(leg.flight)), leg.departure)
+        return _leg(leg, upper(trim_white_space(leg.flight)), leg.departure)
 
     def cleaned(leg: Column) -> Column:
         return _leg(leg, flights.drop_zero_padding(leg.flight), as_time(leg.departure, data_type).cast("date"))
@@ -61,7 +61,7 @@ def elapsed_time_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years
     data_type = departure_type(rows, layout)
 
     def cleaned(leg: Column) -> Column:
-        text = F.upper(trim_white_space(leg.flight))
+        text = upper(trim_white_space(leg.flight))
         flight = F.when(flights.is_plain_flight(text), flights.drop_zero_padding(text)).otherwise(leg.flight)
         return _leg(leg, flight, as_time(leg.departure, data_type))
 
@@ -90,12 +90,12 @@ def whole_booking_routes(rows: DataFrame, layout: Layout = BOOKING, drop_padding
         slots = unpivot_slots(part, layout).where(raw.isNotNull() & ~flights.has_placeholder_suffix(raw))
         day = as_time(F.col("raw_departure"), departure_type(part, layout)).cast("date")
         legs = compute_once(slots, flight=flights.drop_zero_padding(raw) if drop_padding else raw, departure=day)
-        packed = {"header": F.struct(*layout.header), "leg": F.struct("flight", "departure", "origin")}
-        return legs.where(F.col("departure").isNotNull()).withColumns(packed)
+        dated = legs.where(F.col("departure").isNotNull()).withColumn("header", F.struct(*layout.header))
+        return with_leg_struct(dated, ["flight", "departure", "origin"])
 
     def to_wide(legs: DataFrame) -> DataFrame:
         placed = top_per_key(legs, route, order, layout.slots, "place")
-        routes = placed.groupBy(*route).agg(legs_by_place("place", layout, "leg").alias(_LEGS))
+        routes = placed.groupBy(*route).agg(legs_by_place("place", layout).alias(_LEGS))
         return routes.select("header.*", *origin_slots(_LEGS, layout))
 
     legs = Groups.of(conform(rows, layout), [reference]).transform(dated_legs)

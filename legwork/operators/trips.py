@@ -11,7 +11,7 @@ from legwork.functions.times import seconds_between
 from legwork.layout import ROW_ID, conform
 from legwork.operators.groups import Groups
 from legwork.operators.legs import clean_legs, with_known_airports
-from legwork.operators.pivot import LEG_FIELDS, chained_slots, legs_by_place
+from legwork.operators.pivot import LEG_FIELDS, chained_slots, legs_by_place, with_leg_struct
 from legwork.operators.rows import keep_first
 from legwork.operators.running import previous
 from legwork.operators.sessions import split_at_gaps
@@ -53,7 +53,7 @@ def trip_legs(rows: DataFrame, rules: TripRules, columns: Sequence[str] = LEG_FI
 def assemble_trips(legs: Groups, rules: TripRules) -> DataFrame:
     """One wide row per trip of clean ``legs``; legs past the layout's last slot are left out."""
     layout = rules.target
-    trips = number_trips(legs, rules, [*LEG_FIELDS, *rules.carried]).aggregate(
+    trips = number_trips(legs.transform(with_leg_struct), rules, ["leg", *rules.carried]).aggregate(
         ["trip_no"],
         legs_by_place("leg_no", layout).alias("legs"),
         *[_carried_value(name, rules).alias(name) for name in rules.carried],

@@ -14,7 +14,7 @@ from legwork.rules import AGENT_RULES
 from legwork.sinks.tables import replace_table
 from legwork.sources.drop_archive import restore_drop_folder
 from legwork.sources.exports import Exports
-from legwork.workspace import new_folder, new_table
+from legwork.workspace import new_folder, new_table, short_lived_folders
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +51,13 @@ def agent_records(exports: Exports) -> DataFrame:
     return records.toDF(*names, *distinct_names(others, taken=names))
 
 
+@short_lived_folders()
 def load_agent_master(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Replace ``target`` by one all-text table of the exports in ``folder``; fails if there are none."""
     return replace_table(agent_records(Exports.read(spark, folder)).drop("source_line"), target)
 
 
+@short_lived_folders()
 def run_agent_chain(spark: SparkSession, folder: str, master: str, trips: str, final: str) -> ChainResult:
     """Load ``folder``, leave out voided tickets, build trips and split them, replacing the three tables.
 

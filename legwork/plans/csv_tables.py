@@ -21,7 +21,7 @@ from legwork.sinks.tables import create_table
 from legwork.sources.drop_archive import restore_drop_folder
 from legwork.sources.exports import EXTENSION, Exports, list_exports
 from legwork.sources.tables import table_of
-from legwork.workspace import new_namespace
+from legwork.workspace import new_namespace, short_lived_folders
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,7 @@ def infer_columns(exports: Exports) -> dict[str, list[CsvColumn]]:
     }
 
 
+@short_lived_folders()
 def describe_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the tables that :func:`load_csv_tables` would create in an empty namespace."""
     described = []
@@ -81,6 +82,7 @@ def describe_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return table_of(spark, described, _COLUMN_SCHEMA)
 
 
+@short_lived_folders()
 def load_csv_tables(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
     """Create a table in ``namespace`` for each CSV file in ``folder`` and report on every file.
 

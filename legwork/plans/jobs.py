@@ -24,6 +24,7 @@ class JobResult:
     target_rows: int
 
 
+@short_lived_folders()
 def rebuild(spark: SparkSession, source: str, target: str, build: Callable[[DataFrame], DataFrame]) -> JobResult:
     """Replace ``target`` by ``build(source)`` and report both row counts.
 
@@ -32,8 +33,7 @@ def rebuild(spark: SparkSession, source: str, target: str, build: Callable[[Data
     """
     rows = read_table(spark, source)
     source_rows = rows.count()
-    with short_lived_folders():
-        written = replace_table(build(rows), target)
+    written = replace_table(build(rows), target)
     result = JobResult(written, source_rows, written.count())
     log.info("read %d rows from %s, wrote %d rows to %s", result.source_rows, source, result.target_rows, target)
     return result

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from legwork.layout import BOOKING, ROW_ID
 from legwork.operators.legs import clean_legs, unpivot_legs
-from legwork.operators.pivot import LEG_FIELDS, chained_slots, legs_by_place
+from legwork.operators.pivot import LEG_FIELDS, chained_slots, legs_by_place, with_leg_struct
 from legwork.operators.running import min_from_here
 from legwork.operators.trips import trip_legs
 from legwork.rules import BOOKING_RULES, TripRules
@@ -35,7 +35,7 @@ def trips_in_pieces(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFr
     places = {"piece_no": F.floor(before / layout.slots) + 1, "place": before % layout.slots + 1}
 
     def to_pieces(legs: DataFrame) -> DataFrame:
-        pieces = legs.withColumns(places).groupBy(*layout.passenger, "trip_no", "piece_no")
+        pieces = with_leg_struct(legs).withColumns(places).groupBy(*layout.passenger, "trip_no", "piece_no")
         return pieces.agg(legs_by_place("place", layout).alias("legs"), F.max("leg_no").alias("last_leg"))
 
     # From any piece onward, the least of these belongs to the last piece of the same trip.

@@ -17,7 +17,7 @@ from legwork.plans.trips import TRIP_SCHEMA
 from legwork.rules import BOOKING_RULES
 from legwork.sinks.tables import replace_partitions, replace_table
 from legwork.sources.tables import read_input, read_table
-from legwork.workspace import new_table
+from legwork.workspace import new_table, short_lived_folders
 
 MONTH = "departure_month"
 PAGE_ROWS = 100_000
@@ -55,6 +55,7 @@ def month_figures(published: DataFrame) -> DataFrame:
     )
 
 
+@short_lived_folders()
 def write_pages(trips: DataFrame, target: str, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Number ``trips`` by start, reference and name, nulls last, and write each page as one sorted file."""
     if page_rows < 1:

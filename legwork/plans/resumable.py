@@ -73,6 +73,7 @@ class BatchedTripJob:
         create_empty_table(self.spark, self.target, self._schema().add(BATCH, "integer"), [BATCH])
         self._record(Progress(0, batches, 0, 0, source_rows, self.rules.fingerprint()))
 
+    @short_lived_folders()
     def resume(self, max_batches: int | None = None) -> Progress:
         """Write the batches that are not yet recorded, or the next ``max_batches`` of them."""
         done = self.last_progress()
@@ -110,9 +111,9 @@ class BatchedTripJob:
     def _schema(self) -> StructType:
         return self.rules.target.schema(TimestampNTZType())
 
+    @short_lived_folders()
     def _write_batch(self, rows: DataFrame, batch_no: int) -> int:
-        with short_lived_folders():
-            write_batch(build_trips(rows, self.rules), self.target, batch_no)
+        write_batch(build_trips(rows, self.rules), self.target, batch_no)
         return read_batches(self.spark, self.target, self._schema(), batch_no).count()
 
     def _record(self, progress: Progress) -> None:

@@ -72,7 +72,7 @@ def check_journey_shapes(bookings: DataFrame) -> DataFrame:
         shape.alias("shape"),
         F.when(returns, F.datediff("second_start", "first.departure")).alias("days_until_return"),
         declared.alias("declared"),
-        F.when(~is_blank(declared), fold(declared) == F.upper(shape)).alias("agrees"),
+        F.when(~is_blank(declared), fold(declared) == fold(shape)).alias("agrees"),
     )
 
 

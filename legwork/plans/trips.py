@@ -12,7 +12,7 @@ from legwork.plans.jobs import JobResult, rebuild
 from legwork.rules import AGENT_RULES, BOOKING_RULES, EXTRACT_RULES, FORWARD_GAP_RULES, TripRules
 from legwork.sinks.tables import append_by_name, create_empty_table
 from legwork.sources.tables import input_name, read_table
-from legwork.workspace import new_table
+from legwork.workspace import new_table, short_lived_folders
 
 TRIP_SCHEMA = BOOKING.schema(TimestampNTZType())
 UNIFIED_SCHEMA = StructType([StructField("source_table", StringType()), *TRIP_SCHEMA])
@@ -31,6 +31,7 @@ def in_booking_layout(agent_trips: DataFrame) -> DataFrame:
     return agent_trips.drop("pnr_airline").withColumnsRenamed(names)
 
 
+@short_lived_folders()
 def rebuild_unified_trips(spark: SparkSession, bookings: str, archive: str, tickets: str, target: str) -> DataFrame:
     """Recreate ``target`` empty and append the trips of each source, marked in ``source_table``."""
     trips = {

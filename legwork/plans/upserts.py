@@ -21,7 +21,7 @@ from legwork.rules import BOOKING_RULES
 from legwork.sinks.keyed import KeyedTable, buckets_for
 from legwork.sources.feed import FEED_SCHEMA
 from legwork.sources.tables import input_name, read_input, read_table
-from legwork.workspace import new_table, stage
+from legwork.workspace import new_table, short_lived_folders, stage
 
 TICKET = (*BOOKING.passenger, "eticket_no")
 
@@ -32,6 +32,7 @@ _MASTER_THEN_FEED = ("slot", "from_feed", ROW_ID)
 _WITH_FEED_RULES = replace(BOOKING_RULES, preference=_MASTER_THEN_FEED, order=_MASTER_THEN_FEED)
 
 
+@short_lived_folders()
 def create_trip_table(spark: SparkSession, master: str, target: str) -> DataFrame:
     """Write the trips of ``master`` to the folder ``target``, ready for :func:`apply_feed_to_trips`."""
     rows = read_table(spark, master)
@@ -39,6 +40,7 @@ def create_trip_table(spark: SparkSession, master: str, target: str) -> DataFram
     return KeyedTable.create(trips, target, BOOKING.passenger, buckets_for(rows.count())).read()
 
 
+@short_lived_folders()
 def apply_feed_to_trips(spark: SparkSession, master: str, feed: str, target: str) -> DataFrame:
     """Rebuild the trips of the passengers in ``feed`` from all their rows; leave the others as they are."""
     trips = KeyedTable.open(spark, target, BOOKING.passenger)

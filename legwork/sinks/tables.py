@@ -15,7 +15,7 @@ from legwork.filesystem import FileSystem, escape_glob, without_scheme
 from legwork.functions.text import quoted
 from legwork.session import session_settings
 from legwork.sources.tables import is_path, read_table, table_of
-from legwork.workspace import stage
+from legwork.workspace import short_lived_folders, stage
 
 # What Spark leaves in a table's folder: data files, partition folders, markers and checksums.
 _TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
@@ -60,14 +60,15 @@ def replace_partitions(rows: DataFrame, name: str, partition_by: Sequence[str])
     """
     spark = rows.sparkSession
     if is_path(name):
-        writer = rows.write.options(compression="zstd", partitionOverwriteMode="dynamic")
+        writer = rows.write.options(compression="zstd", partitionOverwriteMode="DYNAMIC")
         writer.parquet(name, mode="overwrite", partitionBy=list(partition_by))
         return
     in_table_order = rows.select(*map(quoted, spark.table(name).columns))
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "DYNAMIC"}):
         in_table_order.write.insertInto(name, overwrite=True)
 
 
+@short_lived_folders()
 def delete_where(spark: SparkSession, name: str, condition: Column) -> DataFrame:
     """Delete the rows of an unpartitioned table for which ``condition`` is true (not null) and return it."""
     survivors = read_table(spark, _literal(name)).where(~F.coalesce(condition, F.lit(False)))
@@ -79,7 +80,7 @@ def _write(rows: DataFrame, name: str, mode: str, partition_by: Sequence[str] =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if is_path(name):
-        writer.save(name, partitionOverwriteMode="static")
+        writer.save(name, partitionOverwriteMode="STATIC")
     else:
         writer.saveAsTable(name)
     return read_table(rows.sparkSession, _literal(name), rows.schema.toNullable())

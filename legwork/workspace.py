@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 Intermediate results are written there and not held on executors, so losing an executor costs only
-its running tasks. Every folder made here is new and lasts until the application ends.
+its running tasks. Every folder made here is new and lasts at most until the application ends.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_folders() -> Iterator[None]:
-    """Remove the working folders made within the block at its end, so that a long loop does not pile them up."""
+    """Remove the working folders made within a block or function at its end; its result must not read them."""
     made: list[TemporaryFolder] = []
     token = _short_lived.set(made)
     try:

@@ -85,7 +85,7 @@ def exact_gaps(data_dir: str, table: str) -> list[float]:
     return sorted(gaps["hours"].to_pylist())
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; floats may differ by rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _column_types(actual) == _column_types(expected)
