@@ -21,7 +21,7 @@ def restore_files(files: DataFrame, lines: DataFrame) -> str:
     """
     spark = files.sparkSession
     work = new_folder(spark, "drop")
-    file_key = F.sha2("file_name", 256).alias("file_key")
+    file_key = F.xxhash64("file_name").alias("file_key")
     headers = files.select(file_key, F.coalesce("header_line", F.lit("")).alias("line_text"))
     in_order = stack([lines.select(file_key, "line_id", "line_text"), headers]).orderBy("file_key", "line_id")
     in_order.select("file_key", "line_text").write.partitionBy("file_key").text(f"{work}/parts")

@@ -17,8 +17,7 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 def spark(tmp_path_factory):
     """A session with daylight saving and Turkish case rules, so that any reliance on zone or locale shows."""
     settings = {
-        # The inputs are too small to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-Duser.language=tr -XX:+UseParallelGC -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": "-Duser.language=tr -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

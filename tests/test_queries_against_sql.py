@@ -1,12 +1,16 @@
-"""Every query with an exact result equals its DuckDB SQL, on realistic, awkward and empty tables."""
+"""Every query with an exact result equals its DuckDB SQL, on sample, awkward (hot keys split) and empty tables."""
 
 from __future__ import annotations
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from legwork.catalogue import find_queries
+from legwork.operators.skew import MIN_HOT_ROWS_SETTING
 from legwork.plans.agent_files_sql import LOAD_AGENT_RECORDS_SQL
 from legwork.plans.trips_sql import BOOKING_TRIPS_SQL
 from tests.support import assert_same_rows, run_sql
@@ -28,29 +32,36 @@ WITHOUT_SQL = {
 # These reach another query's result by a different way.
 SHARED_SQL = {"booking_trips_resumable": BOOKING_TRIPS_SQL, "stream_agent_files": LOAD_AGENT_RECORDS_SQL}
 
-exact_queries = pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 
-
-def check(spark, name: str, data_dir: str) -> None:
+def compare(session: SparkSession, name: str, data_dir: str) -> None:
     query = QUERIES[name]
     sql = SHARED_SQL.get(name) or getattr(importlib.import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL")
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
+    assert_same_rows(query(session, data_dir), run_sql(data_dir, sql))
 
 
-@exact_queries
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """All selected comparisons, a few at a time in sessions of their own, as none keeps the cores busy alone."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_equals_its_sql]
 
+    def run(name: str, tables: str) -> None:
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(MIN_HOT_ROWS_SETTING, "3")
+        compare(session, name, folders[tables])
 
-@exact_queries
-@pytest.mark.usefixtures("split_hot_keys")
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    # PySpark sets up its callbacks on the first foreachBatch, and two threads must not both be first.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@exact_queries
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"learn_trip_gap"}))
