@@ -8,8 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.operators.running import BLOCK, Running, cut_into_blocks, scan, scan_blocks
-from legwork.operators.skew import find_hot_keys
+from legwork.operators.rows import keep_first
+from legwork.operators.running import BLOCK, KEY_NO, Running, cut_into_blocks, scan, scan_blocks
+from legwork.operators.skew import find_hot_keys, shuffle_partitions
 
 _CARRIED = "_carried"
 
@@ -34,7 +35,9 @@ class Groups:
         is_hot = find_hot_keys(rows, keys)
         if is_hot is None:
             return cls(tuple(keys), rows.repartition(*keys))
-        return cls(tuple(keys), rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+        # Left to itself, Spark would merge the ordinary part into its share of the cores only.
+        ordinary = rows.where(~is_hot).repartition(shuffle_partitions(rows.sparkSession), *keys)
+        return cls(tuple(keys), ordinary, rows.where(is_hot))
 
     def transform(self, step: Callable[..., DataFrame], *args) -> Groups:
         """Apply ``step(rows, *args)``, which must keep the keys and never mix different ones."""
@@ -56,6 +59,12 @@ class Groups:
             return self
         return self.transform(lambda rows: rows.select("*", f"{_CARRIED}.*").drop(_CARRIED))
 
+    def keep_first(self, per: str, order: Sequence[str]) -> Groups:
+        """Keep one row for each key and value of ``per``: the first in ``order``."""
+        # Either part is sorted first by whatever tells its rows apart.
+        hot = None if self.hot is None else keep_first(self.hot, [per, *self.keys], order)
+        return replace(self, ordinary=keep_first(self.ordinary, [*self.keys, per], order), hot=hot)
+
     def order_by(self, *order: str) -> Groups:
         """Fix the ascending order in which :meth:`scan` walks each key's rows."""
         hot = None if self.hot is None else cut_into_blocks(self.hot, self.keys, order)
@@ -65,7 +74,7 @@ class Groups:
         """Add running values, such as ``previous("departure")``."""
         if not self.order:
             raise ValueError("call order_by before scan")
-        hot = None if self.hot is None else scan_blocks(self.hot, self.keys, self.order, columns)
+        hot = None if self.hot is None else scan_blocks(self.hot, self.order, columns)
         return replace(self, ordinary=scan(self.ordinary, self.keys, self.order, columns), hot=hot)
 
     def aggregate(self, within: Sequence[Column | str], *aggregates: Column) -> DataFrame:
@@ -74,4 +83,4 @@ class Groups:
 
     def rows(self) -> DataFrame:
         """Both parts as one DataFrame."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(BLOCK))
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(BLOCK, KEY_NO))

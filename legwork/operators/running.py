@@ -17,6 +17,7 @@ from legwork.operators.skew import shuffle_partitions
 from legwork.workspace import stage
 
 BLOCK = "_block"
+KEY_NO = "_key_no"
 
 
 @dataclass(frozen=True)
@@ -104,32 +105,34 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Ma
 
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut ``rows`` along ``keys`` and ``order`` into one block per shuffle partition, for :func:`scan_blocks`.
+    """Cut the rows of a few large keys along ``order`` into one block per shuffle partition.
 
     Range boundaries differ from one evaluation to the next, so the result is staged to fix them.
+    Each key also gets a number, by a broadcast of one row per key: sorting a block would otherwise
+    spend its time comparing equal texts.
     """
     blocks = shuffle_partitions(rows.sparkSession)
-    staged = stage(rows.repartitionByRange(blocks, *keys, *order).withColumn(BLOCK, F.spark_partition_id()))
-    return staged.repartitionById(blocks, BLOCK)
+    ids = {BLOCK: F.spark_partition_id(), KEY_NO: F.monotonically_increasing_id()}
+    staged = stage(rows.repartitionByRange(blocks, *keys, *order).withColumns(ids))
+    numbers = staged.groupBy(*keys).agg(F.min(KEY_NO).alias(KEY_NO))
+    return join_nulls_equal(staged.drop(KEY_NO), F.broadcast(numbers), keys).repartitionById(blocks, BLOCK)
 
 
-def scan_blocks(
-    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
-    """Give the result of :func:`scan` with no window larger than a block.
+def scan_blocks(blocks: DataFrame, order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """Give the result of :func:`scan` for those of :func:`cut_into_blocks`, with no window larger than a block.
 
-    Meant for few keys. Blocks are ranges, so the broadcast summaries have fewer rows than there
-    are keys and blocks together.
+    Blocks are ranges, so the broadcast summaries have fewer rows than there are keys and blocks
+    together.
     """
-    block_keys = [BLOCK, *keys]
+    piece = [BLOCK, KEY_NO]
     summaries, inheritances, results = {}, {}, {}
     for name, column in columns.items():
         carry = f"_inherited_{name}"
         summaries[carry] = column.summary(order).alias(carry)
-        inheritances[carry] = column.inherited(F.col(carry), keys)
-        results[name] = column.over_block(block_keys, order, F.col(carry))
-    inherited = blocks.groupBy(*block_keys).agg(*summaries.values()).withColumns(inheritances)
-    return join_nulls_equal(blocks, F.broadcast(inherited), block_keys).withColumns(results).drop(*summaries)
+        inheritances[carry] = column.inherited(F.col(carry), [KEY_NO])
+        results[name] = column.over_block(piece, order, F.col(carry))
+    inherited = blocks.groupBy(*piece).agg(*summaries.values()).withColumns(inheritances)
+    return join_nulls_equal(blocks, F.broadcast(inherited), piece).withColumns(results).drop(*summaries)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.groups import Groups
-from legwork.operators.rows import keep_first
 from legwork.operators.running import max_so_far, position, previous, sum_so_far
 from legwork.rules import GapRule
 
@@ -42,6 +41,6 @@ def gap_sessions(
     Rows without a time are ignored. Of a key's rows with equal time only one counts, the first by
     ``prefer``.
     """
-    timed = Groups.of(rows.where(F.col(time).isNotNull()), keys).transform(keep_first, [*keys, time], prefer or [time])
+    timed = Groups.of(rows.where(F.col(time).isNotNull()), keys).keep_first(time, prefer or [time])
     sessions = split_at_gaps(timed.order_by(time), time, gap, stretch="session_no", place="_place")
     return sessions.aggregate(["session_no"], *aggregates)

@@ -42,7 +42,8 @@ def number_trips(legs: Groups, rules: TripRules, columns: Sequence[str] = LEG_FI
     """The kept ones of clean ``legs`` with their ``columns``, ``trip_no``, ``leg_no`` and ``previous_departure``."""
     deciding = dict.fromkeys(["departure", *rules.preference, *rules.order])
     slim = legs.select(*deciding, carry=[name for name in columns if name not in deciding])
-    return split_at_gaps(slim.transform(dedup_legs, rules).order_by(*rules.order), "departure", rules.gap).unpack()
+    kept = slim.keep_first("departure", rules.preference)
+    return split_at_gaps(kept.order_by(*rules.order), "departure", rules.gap).unpack()
 
 
 def trip_legs(rows: DataFrame, rules: TripRules, columns: Sequence[str] = LEG_FIELDS) -> Groups:

@@ -13,7 +13,7 @@ from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, w
 from legwork.operators.rows import stack
 from legwork.operators.running import max_so_far, position, previous
 from legwork.operators.sessions import gap_sessions
-from legwork.operators.trips import build_trips, dedup_legs, departure_gaps, passenger_legs
+from legwork.operators.trips import build_trips, departure_gaps, passenger_legs
 from legwork.rules import AGENT_RULES, BOOKING_RULES, FORWARD_GAP_RULES, GapRule
 from legwork.sources.tables import read_input
 
@@ -45,7 +45,7 @@ def sweep_gap_limits(bookings: DataFrame, hours: Sequence[int] = SWEEP_HOURS) ->
     All rules that walk the legs in the same order are evaluated side by side in one pass.
     """
     times = passenger_legs(bookings, BOOKING_RULES).select("departure", *BOOKING_RULES.order)
-    legs = times.transform(dedup_legs, BOOKING_RULES)
+    legs = times.keep_first("departure", BOOKING_RULES.preference)
     by_slot = {"forward_only": False, "backward_breaks": True}
     return stack(
         _sweep(legs.order_by(*order), [(name, GapRule(limit, back)) for name, back in rules.items() for limit in hours])
