@@ -77,7 +77,7 @@ class KeyedTable:
             return cls.create(table_of(spark, [], schema), folder, keys, buckets)
         table = cls.open(spark, folder, keys)
         if table.schema.simpleString() != schema.simpleString():
-            raise WrongTargetError(f"{folder} holds a table with other columns: {table.schema.simpleString()}")
+            raise WrongTargetError(f"{folder} holds a table with other columns than this job writes")
         return table
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:

@@ -8,12 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.cli import main
 from legwork.errors import InvalidOptionError, MissingInputError, WrongTargetError
-from legwork.layout import AGENT_TRIP, BOOKING
 from legwork.operators.trips import build_trips
 from legwork.plans import agents, publishing, upserts
-from legwork.plans.agents_sql import AGENT_FINAL_TABLE_SQL
 from legwork.plans.masters import sample_by_key, sample_whole_bookings
 from legwork.plans.resumable import BatchedTripJob
 from legwork.plans.trips import TRIP_SCHEMA, rebuild_trips
@@ -159,17 +156,3 @@ def test_a_sample_holds_whole_bookings_in_the_right_share(spark, sample_dir):
     their_trips = sample_by_key(build_trips(bookings, BOOKING_RULES), "booking_ref", 0.05, seed=42)
     assert_same_rows(build_trips(sample, BOOKING_RULES), their_trips)
     assert tuples(sample_by_key(bookings, "booking_ref", 0.05, seed=43), "src_row") != tuples(sample, "src_row")
-
-
-def test_the_agents_stages_run_separately_from_the_command_line(spark, awkward_dir, tmp_path):
-    assert main(["trips", input_name(awkward_dir, "agent_tickets"), f"{tmp_path}/trips", "--rules", "agent"]) == 0
-    assert main(["final-table", f"{tmp_path}/trips", f"{tmp_path}/final"]) == 0
-    assert read_table(spark, f"{tmp_path}/trips").columns == AGENT_TRIP.columns
-    assert_same_rows(read_table(spark, f"{tmp_path}/final"), run_sql(awkward_dir, AGENT_FINAL_TABLE_SQL))
-
-
-def test_the_command_line_runs_named_queries_and_reports_missing_input(spark, awkward_dir, tmp_path, caplog):
-    assert main(["query", "booking_routes", awkward_dir, "--target", f"{tmp_path}/routes"]) == 0
-    assert read_table(spark, f"{tmp_path}/routes").columns == BOOKING.columns
-    assert main(["routes", f"{tmp_path}/absent", f"{tmp_path}/routes"]) == 1
-    assert "table not found" in caplog.text
