@@ -1,4 +1,4 @@
-"""The results of :mod:`legwork.plans.source_checks` in DuckDB SQL."""
+"""The results of :mod:`legwork.plans.source_quality` in DuckDB SQL."""
 
 from legwork.layout import AGENT_TICKET, BOOKING
 from legwork.operators import trips_sql as sql

@@ -1,4 +1,4 @@
-"""The results of :mod:`legwork.plans.trip_checks` in DuckDB SQL."""
+"""The results of :mod:`legwork.plans.trip_quality` in DuckDB SQL."""
 
 from legwork.operators import trips_sql as sql
 

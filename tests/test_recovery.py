@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from legwork.plans import publishing, publishing_sql, trip_checks, trip_checks_sql, upserts, upserts_sql
+from legwork.plans import publishing, publishing_sql, trip_quality, trip_quality_sql, upserts, upserts_sql
 from tests.support import assert_same_rows, run_sql
 
 
@@ -41,7 +41,7 @@ def losing_shuffle_output(spark) -> Iterator[list[int]]:
     ("query", "sql"),
     [
         (publishing.export_trip_pages, publishing_sql.EXPORT_TRIP_PAGES_SQL),
-        (trip_checks.overlapping_trips, trip_checks_sql.OVERLAPPING_TRIPS_SQL),
+        (trip_quality.overlapping_trips, trip_quality_sql.OVERLAPPING_TRIPS_SQL),
         (upserts.upsert_latest_tickets, upserts_sql.UPSERT_LATEST_TICKETS_SQL),
     ],
     ids=["numbered pages", "block scans", "update in place"],

@@ -17,8 +17,8 @@ from legwork.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys
 from legwork.operators.trips import build_trips, departure_gaps, kept_legs, trip_legs
 from legwork.plans.accounting import find_conflicting_duplicates, find_rejected_legs
 from legwork.plans.legs import nest_trips, trips_in_pieces
-from legwork.plans.source_checks import find_row_issues
-from legwork.plans.trip_checks import check_journey_shapes, find_chain_breaks, trace_trips
+from legwork.plans.source_quality import find_row_issues
+from legwork.plans.trip_quality import check_journey_shapes, find_chain_breaks, trace_trips
 from legwork.rules import BOOKING_RULES
 from legwork.session import session_settings
 from legwork.sources.tables import read_input

@@ -14,7 +14,7 @@ from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, w
 from legwork.operators.rows import key_bucket, stack
 from legwork.operators.single_flights import split_connections
 from legwork.operators.trips import build_trips
-from legwork.plans.source_checks import find_row_issues
+from legwork.plans.source_quality import find_row_issues
 from legwork.rules import AGENT_RULES, BOOKING_RULES, EXTRACT_RULES, FORWARD_GAP_RULES, GapRule
 from legwork.session import session_settings
 from legwork.sources.tables import read_input
