@@ -54,6 +54,22 @@ class FileSystem:
     def make_empty_file(self, path: str) -> None:
         self._fs.create(self._path(path), False).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def make_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
         """Create a folder with a new random name in ``parent``, to be removed when the application ends."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.joins import join_nulls_equal
-from legwork.operators.skew import find_hot_keys, min_hot_rows
+from legwork.operators.skew import find_hot_keys
 from legwork.workspace import stage
 
 
 def links_within_groups(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Links ``node``, ``other`` that connect all members of each group: one from each to the least."""
-    with_least = _with_least(members, keys, node, may_be_hot=True)
+    with_least = _with_least(members, keys, node)
     links = with_least.select(F.col(node).alias("node"), F.col("least").alias("other"))
     return links.where(F.col("node") != F.col("other"))
 
@@ -27,14 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of links never grows, and a chain of n nodes takes about log n passes.
     """
     links = stage(_downward(links))
-    while True:
-        unsettled, largest_degree = _progress(links)
-        if not unsettled:
-            return links.withColumnRenamed("other", "component")
-        # One step can hand a node all the links of all its neighbours.
-        may_be_hot = largest_degree**2 >= min_hot_rows(links.sparkSession)
-        halfway = _large_star(links, may_be_hot)
-        links = stage(_small_star(stage(halfway) if may_be_hot else halfway, may_be_hot))
+    while not _are_stars(links):
+        links = stage(_small_star(stage(_large_star(links))))
+    return links.withColumnRenamed("other", "component")
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -47,30 +42,29 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _progress(links: DataFrame) -> tuple[int, int]:
-    """How many nodes are neither the centre nor a plain leaf of a star, and the largest degree."""
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is the centre or a plain leaf of a star."""
     nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-    unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
-    return tuple(nodes.agg(F.count_if(unsettled), F.max("degree")).first())
+    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).count() == 0
 
 
-def _large_star(links: DataFrame, may_be_hot: bool) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of it and its neighbours."""
-    around = _with_least(_both_ways(links), ["node"], "other", may_be_hot).where(F.col("other") > F.col("node"))
+    around = _with_least(_both_ways(links), ["node"], "other").where(F.col("other") > F.col("node"))
     return around.select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
 
 
-def _small_star(links: DataFrame, may_be_hot: bool) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    below = _with_least(links, ["node"], "other", may_be_hot)
+    below = _with_least(links, ["node"], "other")
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return below.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
-def _with_least(rows: DataFrame, keys: Sequence[str], value: str, may_be_hot: bool) -> DataFrame:
+def _with_least(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add each key's ``least`` value. The few hot keys get theirs by broadcast, and their rows stay put."""
     in_window = F.min(value).over(Window.partitionBy(*keys))
-    is_hot = find_hot_keys(rows, keys) if may_be_hot else None
+    is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return rows.withColumn("least", in_window)
     hot = rows.where(is_hot)

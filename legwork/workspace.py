@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.filesystem import FileSystem, TemporaryFolder
+from legwork.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
@@ -74,3 +77,22 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     table = new_table(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a DataFrame stage its result and give back all other working space.
+
+    The shuffle files of each step go when the step ends, and the job's own stages when the job
+    ends, so a chain of jobs needs the disk of its largest link only.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        table = new_table(spark, "result")
+        with short_lived_folders(), session_settings(spark, _RELEASE_SHUFFLES):
+            result = job(rows, *arguments, **options)
+            result.write.parquet(table)
+        return spark.read.schema(result.schema).parquet(table)
+
+    return run
