@@ -89,7 +89,7 @@ class PrivacyPolicy:
     """
 
     kinds: tuple[EntityKind, ...] = BASE_KINDS
-    generalise_from: float = 0.9
+    generalise_from: float = 0.95
     remove_from: float = 0.99
     context_chars: int = 60
     min_contexts: int = 2
