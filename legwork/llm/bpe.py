@@ -51,14 +51,11 @@ class BytePairTokenizer:
     def __init__(self, path: Path | str):
         description = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(description)
-        vocabulary = description["model"]["vocab"]
-        pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in description["model"]["merges"]]
-        self._merges = Merges([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs])
-        self._byte_ids = np.array([vocabulary[letter] for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)])
+        self._merges, self._byte_ids = merges_of(description["model"]), byte_ids(description["model"])
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         self._classes = character_classes()
 
-        tokens = {number: token for token, number in (vocabulary | self._added).items()}
+        tokens = {number: token for token, number in (description["model"]["vocab"] | self._added).items()}
         self._spellings = pa.array([_spell(tokens.get(number, "")) for number in range(max(tokens) + 2)], pa.binary())
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -123,6 +120,17 @@ class BytePairTokenizer:
         return to_lists(symbols[symbols != GONE].astype(np.int32), count_true(symbols != GONE, offsets))
 
 
+def merges_of(model: dict) -> Merges:
+    """The merge rules of a tokenizer file's ``model``."""
+    ids, pairs = model["vocab"], (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+    return Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+
+
+def byte_ids(model: dict, suffix: str = "") -> np.ndarray:
+    """The id of each single byte, followed by ``suffix``."""
+    return np.array([model["vocab"][letter + suffix] for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)])
+
+
 def _spell(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()
 

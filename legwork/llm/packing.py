@@ -17,74 +17,18 @@ import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from legwork.errors import InvalidOptionError
-from legwork.llm.arrays import offsets_of
-from legwork.llm.batches import (
-    Memo,
-    Words,
-    batch_column,
-    from_bytes,
-    from_lists,
-    map_groups,
-    slices,
-    to_lists,
-    valid_text,
-)
+from legwork.llm.batches import map_groups
 from legwork.llm.documents import unused_name
+from legwork.llm.word_bpe import ID_TYPE
 from legwork.workspace import stage
 
-ID_TYPE = np.dtype("<u4")
-_BYTES_PER_CALL = 1 << 12
-
-
-class WordTokenizer:
-    """A tokenizer of the tokenizers library that drops white space, so that each word can be encoded once."""
-
-    def __init__(self, path: Path | str, closing_id: int):
-        self._description = Path(path).read_text(encoding="utf-8")
-        self._closing_id = closing_id
-        tokenizer = self._load()
-        spaced = tokenizer.encode(" two \t\n words ", add_special_tokens=False)
-        if spaced.ids != tokenizer.encode(["two", "words"], is_pretokenized=True, add_special_tokens=False).ids:
-            raise InvalidOptionError(f"{path} encodes white space, so it cannot be applied word by word")
-
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids``: the ids of ``text`` and the closing id, as little-endian unsigned 32-bit numbers."""
-        return docs.withColumn("ids", batch_column(docs.sparkSession, self._encode, "binary", valid_text()))
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        ids, lengths = from_lists(self._memo(words.vocabulary).take(words.codes))
-        offsets = offsets_of(lengths)[offsets_of(words.counts)]
-        closed = np.insert(ids, offsets[1:], self._closing_id).astype(ID_TYPE, copy=False)
-        return from_bytes(closed, (offsets + np.arange(len(offsets))) * ID_TYPE.itemsize)
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._description)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memo(self) -> Memo:
-        tokenizer = self._load()
-
-        def encode_words(words: pa.Array) -> pa.ListArray:
-            encoding = tokenizer.encode(np.asarray(words).tolist(), is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-            return to_lists(np.array(encoding.ids, np.uint32), lengths)
-
-        return Memo(lambda words: pa.concat_arrays([encode_words(words[part]) for part in slices(words, _BYTES_PER_CALL)]))
-
 
 @dataclass(frozen=True)
 class Packing:

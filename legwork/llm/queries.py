@@ -11,7 +11,7 @@ from legwork.llm.grid_join import link_embeddings
 from legwork.llm.language import LanguageModel
 from legwork.llm.lattice import Pieces
 from legwork.llm.near_duplicates import with_duplicate_classes
-from legwork.llm.packing import WordTokenizer, cut_pieces, pack
+from legwork.llm.packing import cut_pieces, pack
 from legwork.llm.privacy import BASE_KINDS, TERM, with_private_spans
 from legwork.llm.quality_model import QualityFeatures, QualityModel
 from legwork.llm.quality_rules import judge_quality
@@ -19,6 +19,7 @@ from legwork.llm.repeats import with_repeats
 from legwork.llm.toxicity import ToxicityModel
 from legwork.llm.training import in_fold
 from legwork.llm.vocabularies import vocabulary_file
+from legwork.llm.word_bpe import WordTokenizer
 from legwork.sources.tables import read_input
 
 

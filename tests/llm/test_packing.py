@@ -7,15 +7,17 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from legwork.errors import InvalidOptionError
-from legwork.llm.packing import Packing, WordTokenizer, assemble_sequences, cut_pieces, pack
+from legwork.llm.packing import Packing, assemble_sequences, cut_pieces, pack
 from legwork.llm.queries import packed_pieces
 from legwork.llm.vocabularies import vocabulary_file
+from legwork.llm.word_bpe import WordTokenizer
 from legwork.sources.tables import read_input
 from tests.llm.support import by_id, documents, prose, with_clashes
 from tests.support import final_plan, records, tuples
@@ -27,6 +29,11 @@ def ids_of():
     return lambda text: np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
+@pytest.fixture(scope="module")
+def tokenizer() -> WordTokenizer:
+    return WordTokenizer(vocabulary_file("word_bpe_49k.json"), 1)
+
+
 def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
     """The pieces of each sequence in order, which must leave no gap."""
     sequences = defaultdict(list)
@@ -50,6 +57,13 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
     assert list(zip(*packing.assign(lengths))) == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.sampled_from("aeST' .,!") | st.characters(max_codepoint=0x330)), min_size=1))
+def test_ids_equal_the_librarys(tokenizer, ids_of, texts):
+    texts = [*texts, " ".join(f"a{letter}. {letter}" for letter in map(chr, range(256)))]
+    assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == [ids_of(text).tobytes() for text in texts]
+
+
 def test_odd_documents_come_back_from_their_sequences(spark, ids_of):
     texts = [None, "", " \n", "twice", "twice", "It's É ́ ΟΔΟΣ İ\xa0x\x1cy 12<|endoftext|>😀", "a " * 63, prose(0, 3000)]
     doc_ids, packing = [None, 1, 2, 3, 3, 4, 5, 6], Packing(capacity=64, shard_pieces=30)
