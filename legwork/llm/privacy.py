@@ -85,7 +85,8 @@ class PrivacyPolicy:
 
     A term is near an entity within ``context_chars`` code points on either side. It must be seen
     there in ``min_contexts`` different surroundings, so that neither one sighting nor copies of it
-    count as evidence. Up to ``max_broadcast_terms`` revealing terms are broadcast; more are joined.
+    count as evidence. Up to ``max_broadcast_rows`` revealing terms, and keys of documents that use
+    them, are broadcast; more are joined by a shuffle.
     """
 
     kinds: tuple[EntityKind, ...] = BASE_KINDS
@@ -93,7 +94,7 @@ class PrivacyPolicy:
     remove_from: float = 0.99
     context_chars: int = 60
     min_contexts: int = 2
-    max_broadcast_terms: int = 500_000
+    max_broadcast_rows: int = 500_000
 
 
 def with_private_spans(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
@@ -182,16 +183,21 @@ def term_disclosure(docs: DataFrame, entities: DataFrame, policy: PrivacyPolicy
 
 def _find_terms(docs: DataFrame, terms: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """One row per occurrence of a revealing term. Terms come from contexts, which bounds their length."""
-    if terms.count() <= policy.max_broadcast_terms:
-        terms = F.broadcast(terms)
-    used = docs.select(*document_key(), F.explode(_terms(whole_text())).alias(TERM)).join(terms, TERM)
+
+    def broadcast_if_small(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if table.count() <= policy.max_broadcast_rows else table
+
+    used = docs.select(*document_key(), F.explode(_terms(whole_text())).alias(TERM))
+    used = used.join(broadcast_if_small(terms), TERM)
     removed = F.collect_set(F.when(F.col("disclosure") >= policy.remove_from, F.col(TERM)))
     used = stage(used.groupBy(*KEY).agg(F.collect_set(TERM).alias("terms"), removed.alias("removed")))
 
+    users = docs.select("doc_id", "text", *document_key())
+    users = users.join(broadcast_if_small(used.select(*KEY)), list(KEY), "left_semi")
     spellings = F.filter(_words(F.col("text")), lambda word: F.array_contains("terms", _lower(word)))
     before, after = F.lit(f"(?<![{_WORD_CHARACTERS}])(?:(?!)"), F.lit(f")(?![{_WORD_CHARACTERS}])")
     pattern = F.concat(F.concat_ws("|", before, spellings), after)
-    texts = compute_once(with_texts(used.drop("removed"), docs), pattern=pattern, rank=F.lit(len(policy.kinds)))
+    texts = compute_once(with_texts(used.drop("removed"), users), pattern=pattern, rank=F.lit(len(policy.kinds)))
 
     match = F.col("match")
     general = F.when(match.rlike(r"\p{N}"), "[NUMBER]").when(match.rlike(r"\A\p{Lu}"), "[NAME]").otherwise("[WORD]")

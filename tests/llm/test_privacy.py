@@ -96,10 +96,10 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark):
     assert not {"lease", "quibble"} & disclosure.keys()
 
 
-@pytest.mark.parametrize("max_broadcast_terms", [500_000, 0])
-def test_revealing_terms_are_generalised_or_removed_everywhere(spark, max_broadcast_terms):
+@pytest.mark.parametrize("max_broadcast_rows", [500_000, 0])
+def test_revealing_terms_are_generalised_or_removed_everywhere(spark, max_broadcast_rows):
     docs = with_clashes(documents(spark, [*LETTERS, None, "Call +4111 1111 1117 or 10.0.0.1!"]))
-    cleaned = sanitise(docs, PrivacyPolicy(max_broadcast_terms=max_broadcast_terms))
+    cleaned = sanitise(docs, PrivacyPolicy(max_broadcast_rows=max_broadcast_rows))
     assert cleaned.dtypes == docs.dtypes
     rows = [row for _, row in sorted(by_id(cleaned).items())]
     texts = [row["text"] for row in rows]
