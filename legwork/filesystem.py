@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -62,6 +63,23 @@ class FileSystem:
         finally:
             stream.close()
 
+    def publish(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all; fails if it exists."""
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
+        self.write(draft, content)
+        self.move(draft, path)
+
+    def last_in_series(self, path_of: Callable[[int], str]) -> int:
+        """The last number of files numbered from 1 without a gap, or 0; found by bisection, without a listing."""
+        bound = 1
+        while self.exists(path_of(bound)):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=lambda number: not self.exists(path_of(number)))
+
+    def size(self, path: str) -> int:
+        """The bytes of all files in and below ``path``."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def read(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path(path))

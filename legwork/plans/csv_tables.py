@@ -21,7 +21,7 @@ from legwork.sinks.tables import create_table
 from legwork.sources.drop_archive import restore_drop_folder
 from legwork.sources.exports import EXTENSION, Exports, list_exports
 from legwork.sources.tables import table_of
-from legwork.workspace import new_namespace, short_lived_folders
+from legwork.workspace import short_lived_folders, working_namespace
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,8 @@ def load_csv_tables(spark: SparkSession, folder: str, namespace: str) -> DataFra
 
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the drop folder, load each of its CSV files into a table, and report on every file."""
-    return load_csv_tables(spark, restore_drop_folder(spark, data_dir), new_namespace(spark, "exports"))
+    with working_namespace(spark, "exports") as namespace:
+        return load_csv_tables(spark, restore_drop_folder(spark, data_dir), namespace)
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each target keeps the feed rows that it has taken in below its own folder, hidden from readers. So
 deliveries may overlap, come in any order or be applied again, also after a run that stopped
-half-way.
+half-way. Targets are keyed tables (:mod:`legwork.sinks.keyed`), so a delivery writes only the rows of
+its own keys.
 """
 
 from __future__ import annotations
@@ -45,10 +46,9 @@ def apply_feed_to_trips(spark: SparkSession, master: str, feed: str, target: str
     """Rebuild the trips of the passengers in ``feed`` from all their rows; leave the others as they are."""
     trips = KeyedTable.open(spark, target, BOOKING.passenger)
     delivery = _booking_rows(read_table(spark, feed))
-    touched = stage(delivery.select(*BOOKING.passenger).distinct())
-    buckets = trips.buckets_of(touched)
-    rows = _rows_of(touched, read_table(spark, master), _record_delivery(trips, delivery, buckets))
-    trips.replace_keys(touched, build_trips(rows, _WITH_FEED_RULES), buckets)
+    received = trips.history(delivery.schema).merge(delivery, lambda rows: rows.distinct())
+    touched = stage(received.select(*BOOKING.passenger).distinct())
+    trips.replace_keys(touched, build_trips(_rows_of(touched, read_table(spark, master), received), _WITH_FEED_RULES))
     return trips.read()
 
 
@@ -80,14 +80,14 @@ def create_ticket_table(spark: SparkSession, master: str, target: str) -> DataFr
     return KeyedTable.create(_latest_versions(versions), target, TICKET, buckets_for(rows.count())).read()
 
 
+@short_lived_folders()
 def apply_feed_to_tickets(spark: SparkSession, feed: str, target: str) -> DataFrame:
     """Update known tickets and insert new ones; any feed row beats the master, and the last sent wins."""
     tickets = KeyedTable.open(spark, target, TICKET)
     delivery = _booking_rows(read_table(spark, feed), FEED_SCHEMA).withColumn("source_table", F.lit("booking_feed"))
-    buckets = tickets.buckets_of(delivery)
-    received = _record_delivery(tickets, delivery.select(*TICKET, ROW_ID), buckets)
-    feed_counts = received.select(*TICKET, F.lit(1).alias("feed_versions"))
-    tickets.rewrite(buckets, lambda held: _latest_versions(stack([held, delivery, feed_counts])))
+    row_ids = delivery.select(*TICKET, ROW_ID)
+    received = tickets.history(row_ids.schema).merge(row_ids, lambda rows: rows.distinct())
+    tickets.merge(stack([delivery, received.select(*TICKET, F.lit(1).alias("feed_versions"))]), _latest_versions)
     return tickets.read()
 
 
@@ -118,14 +118,6 @@ def _booking_rows(rows: DataFrame, schema: StructType = _MASTER_SCHEMA) -> DataF
     return rows.to(schema)
 
 
-def _record_delivery(target: KeyedTable, delivery: DataFrame, buckets: list[int]) -> DataFrame:
-    """Add ``delivery`` to what ``target`` has received, and return all received rows of ``buckets``."""
-    folder = f"{target.folder}/_received/rows"
-    received = KeyedTable.open_or_start(target.spark, folder, target.keys, delivery.schema, target.buckets)
-    received.rewrite(buckets, lambda held: held.unionByName(delivery).distinct())
-    return received.read(buckets)
-
-
 def _rows_of(passengers: DataFrame, master: DataFrame, feed: DataFrame) -> DataFrame:
     """The master and feed rows of the given distinct passengers."""
     sources = (master, False), (feed, True)

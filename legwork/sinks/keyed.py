@@ -1,8 +1,10 @@
-"""A Parquet table that is updated by key."""
+"""A table that is updated by key, with writes that follow the size of the update and commit in one step."""
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,14 +15,16 @@ from pyspark.sql.types import StructType
 from legwork.errors import InvalidOptionError, WrongTargetError
 from legwork.filesystem import FileSystem, escape_glob
 from legwork.operators.joins import look_up
-from legwork.operators.rows import gather_for_writing, key_bucket, stack
-from legwork.sinks.tables import replace_partitions, replace_table
-from legwork.sources.tables import read_table, table_of
+from legwork.operators.rows import key_bucket, stack
+from legwork.sources.tables import table_of
+from legwork.workspace import stage
 
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 4
+MAX_SEGMENTS = 8
 
-_PARTITIONS = ("buckets", "bucket")
+_VERSIONS, _SEGMENTS, _HISTORY = "_versions", "_segments", "_history"
+_AGE = "_age"
 
 
 def buckets_for(rows: int) -> int:
@@ -30,11 +34,15 @@ def buckets_for(rows: int) -> int:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder laid out as ``buckets=<n>/bucket=<hash of keys>``, readable as plain Parquet.
+    """A folder of Parquet *segments* that never change, and one small record per version that lists them.
 
-    An update reads and rewrites only the buckets that its keys fall in. The folder records the
-    keys and the number of buckets, so a later run cannot hash differently. There must be one writer
-    at a time.
+    The first segment is the base. Each later one holds the keys of one update and their new rows,
+    and a key's rows are those of the last segment that names it. A version exists once its record
+    has been renamed into place, so a run that stops earlier leaves the table as it was. Segments
+    are split into hash buckets of the key, so looking up a few keys reads a few buckets.
+
+    There must be one writer at a time. Read the table through :meth:`read`; its files are hidden
+    from plain Parquet readers, which would see replaced rows.
     """
 
     spark: SparkSession
@@ -42,68 +50,141 @@ class KeyedTable:
     keys: tuple[str, ...]
     schema: StructType
     buckets: int
+    generation: str
 
     @classmethod
     def create(cls, rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> KeyedTable:
-        """Write ``rows`` in place of any earlier table in ``folder``."""
-        if buckets < 1:
-            raise InvalidOptionError("there must be at least one bucket")
-        spark = rows.sparkSession
-        files = FileSystem(spark, folder)
-        table = cls(spark, files.absolute(folder), tuple(keys), rows.schema.toNullable(), buckets)
-        replace_table(table._placed(rows), table.folder, _PARTITIONS)
-        # A partitioned write of no rows leaves no file, which would lose the schema and the bucket count.
-        table_of(spark, [], table.schema).write.parquet(f"{folder}/buckets={buckets}/bucket=0", mode="ignore")
-        files.make_empty_file(f"{folder}/{_keys_marker(keys)}")
+        """Make ``rows`` the content of ``folder``, in place of any earlier keyed table and its history."""
+        table = cls._new(rows.sparkSession, folder, keys, rows.schema, buckets)
+        table._commit(_latest(table.spark, folder)[0], [table._write_segment(rows)])
         return table
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
-        """The table that :meth:`create` wrote to ``folder`` with the same ``keys``."""
-        files = FileSystem(spark, folder)
-        names = [entry.name for entry in files.entries(folder)]
-        if _keys_marker(keys) not in names:
-            raise WrongTargetError(f"{folder} holds no table keyed by {', '.join(keys)}")
-        (buckets,) = (int(name.removeprefix("buckets=")) for name in names if name.startswith("buckets="))
-        schema = read_table(spark, f"{folder}/buckets={buckets}/bucket=0").schema
-        return cls(spark, files.absolute(folder), tuple(keys), schema, buckets)
+    def open(cls, spark: SparkSession, folder: str, keys: Sequence[str] | None = None) -> KeyedTable:
+        """The table in ``folder``, which must have the given ``keys``, if any."""
+        _, record = _latest(spark, folder)
+        if not record or list(keys or record["keys"]) != record["keys"]:
+            raise WrongTargetError(f"{folder} holds no table keyed by {', '.join(keys or ['any columns'])}")
+        layout = tuple(record["keys"]), StructType.fromJson(record["schema"]), record["buckets"], record["generation"]
+        return cls(spark, FileSystem(spark, folder).absolute(folder), *layout)
 
     @classmethod
     def open_or_start(
         cls, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, buckets: int
     ) -> KeyedTable:
         """The table in ``folder``, or a new one without rows; ``buckets`` counts only for a new one."""
-        if not FileSystem(spark, folder).entries(folder):
-            return cls.create(table_of(spark, [], schema), folder, keys, buckets)
+        if not _latest(spark, folder)[1]:
+            cls._new(spark, folder, keys, schema, buckets)._commit(0, [])
         table = cls.open(spark, folder, keys)
         if table.schema.simpleString() != schema.simpleString():
             raise WrongTargetError(f"{folder} holds a table with other columns than this job writes")
         return table
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The present rows, of all buckets or of the given ones."""
-        root = f"{escape_glob(self.folder)}/buckets={self.buckets}"
-        rows = self.spark.read.schema(self.schema).parquet(root)
-        return (rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))).drop("bucket")
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the keys of ``rows`` fall in: at most as many numbers as there are buckets."""
-        return sorted(rows.agg(F.collect_set(key_bucket(self.keys, self.buckets))).first()[0])
-
-    def rewrite(self, buckets: Sequence[int], revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``buckets`` by ``revise(those rows)``, which keeps a row for every key."""
-        if buckets:
-            revised = revise(self.read(buckets)).select(*self.schema.names)
-            replace_partitions(self._placed(revised), self.folder, _PARTITIONS)
+    def history(self, schema: StructType) -> KeyedTable:
+        """A table with the same keys for what this one was built from; :meth:`create` starts it afresh."""
+        folder = f"{self.folder}/{_HISTORY}/{self.generation}"
+        return self.open_or_start(self.spark, folder, self.keys, schema, self.buckets)
+
+    def read(self) -> DataFrame:
+        """The present rows. Later updates do not disturb the result."""
+        return self._resolve(self._segments()[1])
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The present rows of the staged, distinct ``keys``, read from their buckets only."""
+        buckets = keys.agg(F.collect_set(key_bucket(self.keys, self.buckets))).first()[0]
+        return self._resolve(self._segments()[1], buckets, keys)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows held for the distinct ``keys``."""
+        version, segments = self._segments()
+        self._commit(version, [*segments, self._write_segment(rows, keys)])
+        if len(segments) >= MAX_SEGMENTS:
+            self.compact(self._first_small_segment())
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the keys of ``rows`` by ``combine(their present rows and these)``, and return that, staged."""
+        keys = stage(rows.select(*self.keys).distinct())
+        merged = stage(combine(stack([self.rows_of(keys), rows])))
+        self.replace_keys(keys, merged)
+        return merged
+
+    def compact(self, first: int = 0) -> None:
+        """Rewrite the segments from the ``first`` on as one. The rows stay the same."""
+        version, segments = self._segments()
+        keys = self._scan(segments[first:], "keys").select(*self.keys).distinct() if first else None
+        self._commit(version, [*segments[:first], self._write_segment(self._resolve(segments[first:]), keys)])
+
+    def unused_folders(self) -> list[str]:
+        """What only earlier versions or failed runs refer to. It is left for the owner to remove."""
+        files, history = FileSystem(self.spark, self.folder), f"{self.folder}/{_HISTORY}/{self.generation}"
+        used = {*self._segments()[1], self.generation}
+        entries = [entry for part in (_SEGMENTS, _HISTORY) for entry in files.entries(f"{self.folder}/{part}")]
+        inner = self.open(self.spark, history).unused_folders() if _latest(self.spark, history)[1] else []
+        return [entry.path for entry in entries if entry.name not in used] + inner
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, buckets: Sequence[int]) -> None:
-        """Put ``rows`` in the place of all rows held for the distinct ``keys``, which fall in ``buckets``."""
-        self.rewrite(buckets, lambda held: stack([look_up(held, keys, self.keys, "anti"), rows]))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        places = {"buckets": F.lit(self.buckets), "bucket": key_bucket(self.keys, self.buckets)}
-        return gather_for_writing(rows.withColumns(places), "bucket", self.buckets)
-
-
-def _keys_marker(keys: Sequence[str]) -> str:
-    return "_keyed_by-" + "-".join(keys)
+    @classmethod
+    def _new(cls, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, buckets: int) -> KeyedTable:
+        if buckets < 1:
+            raise InvalidOptionError("there must be at least one bucket")
+        files = FileSystem(spark, folder)
+        if foreign := {entry.name for entry in files.entries(folder)} - {_VERSIONS, _SEGMENTS, _HISTORY}:
+            raise WrongTargetError(f"{folder} is not a keyed table's folder: it holds {min(foreign)}")
+        return cls(spark, files.absolute(folder), tuple(keys), schema.toNullable(), buckets, uuid.uuid4().hex)
+
+    def _segments(self) -> tuple[int, list[str]]:
+        version, record = _latest(self.spark, self.folder)
+        return version, record["segments"]
+
+    def _first_small_segment(self) -> int:
+        """Where compaction starts: it takes in an older segment only if the newer ones reach half its size."""
+        files = FileSystem(self.spark, self.folder)
+        sizes = [files.size(f"{self.folder}/{_SEGMENTS}/{name}") for name in self._segments()[1]]
+        first = len(sizes) - 2
+        while first and 2 * sum(sizes[first:]) >= sizes[first - 1]:
+            first -= 1
+        return first
+
+    def _resolve(self, segments: list[str], buckets: list[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that no later one of the ``segments`` replaces, for all keys or the given ones."""
+        rows, replaced = self._scan(segments, "rows", buckets), self._scan(segments[1:], "keys", buckets)
+        newest = F.min(_AGE).alias("_newest")
+        if keys is None:
+            rows = look_up(rows, replaced.groupBy(*self.keys).agg(newest), self.keys, "left")
+        else:
+            wanted = stack([replaced, keys]).groupBy(*self.keys).agg(newest, F.bool_or(F.isnull(_AGE)).alias("_wanted"))
+            rows = look_up(rows, stage(wanted.where("_wanted")), self.keys)
+        return rows.where(F.col(_AGE) <= F.coalesce("_newest", _AGE)).select(*self.schema.names)
+
+    def _scan(self, segments: list[str], part: str, buckets: list[int] | None = None) -> DataFrame:
+        """The ``rows`` or ``keys`` of the segments, each with its segment's age: 0 for the last."""
+        schema = StructType([field for field in self.schema if part == "rows" or field.name in self.keys])
+        scans = []
+        for name in reversed(segments):
+            path = escape_glob(f"{self.folder}/{_SEGMENTS}/{name}/{part}")
+            scan = self.spark.read.schema(StructType(list(schema)).add("bucket", "integer")).parquet(path)
+            scans.append((scan if buckets is None else scan.where(F.col("bucket").isin(buckets))).drop("bucket"))
+        scans = scans or [table_of(self.spark, [], schema)]
+        return stack(scan.withColumn(_AGE, F.lit(age)) for age, scan in enumerate(scans))
+
+    def _write_segment(self, rows: DataFrame, keys: DataFrame | None = None) -> str:
+        name = uuid.uuid4().hex
+        for part, table in {"rows": rows.to(self.schema), "keys": keys}.items():
+            if table is not None:
+                placed = table.withColumn("bucket", key_bucket(self.keys, self.buckets)).hint("rebalance", "bucket")
+                path = f"{self.folder}/{_SEGMENTS}/{name}/{part}"
+                placed.write.parquet(path, partitionBy="bucket", compression="zstd")
+        return name
+
+    def _commit(self, version: int, segments: list[str]) -> None:
+        """Make ``segments`` the version after ``version``; fails if another writer has made that one."""
+        files, folder = FileSystem(self.spark, self.folder), f"{self.folder}/{_VERSIONS}"
+        layout = {"keys": self.keys, "schema": self.schema.jsonValue(), "buckets": self.buckets}
+        record = json.dumps(layout | {"generation": self.generation, "segments": segments})
+        files.publish(f"{folder}/{version + 1:012d}.json", record.encode())
+
+
+def _latest(spark: SparkSession, folder: str) -> tuple[int, dict]:
+    """The number and the record of the last version in a table's folder; 0 and nothing if there is none."""
+    files = FileSystem(spark, folder)
+    version = files.last_in_series(lambda number: f"{folder}/{_VERSIONS}/{number:012d}.json")
+    return version, json.loads(files.read(f"{folder}/{_VERSIONS}/{version:012d}.json")) if version else {}

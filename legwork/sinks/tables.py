@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -11,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork.errors import WrongTargetError
-from legwork.filesystem import FileSystem, escape_glob, without_scheme
+from legwork.filesystem import Entry, FileSystem, escape_glob, without_scheme
 from legwork.functions.text import quoted
 from legwork.session import session_settings
 from legwork.sources.tables import is_path, read_table, table_of
-from legwork.workspace import short_lived_folders, stage
+
+log = logging.getLogger(__name__)
+
+REPLACE_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "DYNAMIC"}
 
 # What Spark leaves in a table's folder: data files, partition folders, markers and checksums.
 _TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
@@ -52,6 +57,12 @@ def append_by_name(rows: DataFrame, name: str) -> DataFrame:
     return _write(rows.to(schema), name, "append")
 
 
+def append_rows(rows: DataFrame, name: str) -> None:
+    """Append rows that are known to have the table's columns, without listing or reading the table."""
+    writer = rows.write.format("parquet").mode("append").options(compression="zstd")
+    (writer.save if is_path(name) else writer.saveAsTable)(name)
+
+
 def replace_partitions(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` has rows for and leave the others untouched.
 
@@ -64,15 +75,39 @@ def replace_partitions(rows: DataFrame, name: str, partition_by: Sequence[str])
         writer.parquet(name, mode="overwrite", partitionBy=list(partition_by))
         return
     in_table_order = rows.select(*map(quoted, spark.table(name).columns))
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "DYNAMIC"}):
+    with session_settings(spark, REPLACE_WRITTEN_PARTITIONS):
         in_table_order.write.insertInto(name, overwrite=True)
 
 
-@short_lived_folders()
 def delete_where(spark: SparkSession, name: str, condition: Column) -> DataFrame:
-    """Delete the rows of an unpartitioned table for which ``condition`` is true (not null) and return it."""
-    survivors = read_table(spark, _literal(name)).where(~F.coalesce(condition, F.lit(False)))
-    return replace_table(stage(survivors), name)
+    """Delete the rows of an unpartitioned table for which ``condition`` is true (not null) and return it.
+
+    The surviving rows are written beside the table first, and then the two change names. The earlier
+    version stays as ``<name>_before_<random>`` for the owner to drop, so no failure can lose a row.
+    """
+    table = read_table(spark, _literal(name))
+    if is_path(name):
+        _check_table_folder(spark, name)
+    if table.where(condition).isEmpty():
+        return table
+    name, run = name.rstrip("/"), uuid.uuid4().hex[:12]
+    draft, earlier = (re.sub("(`?)$", rf"_{role}_{run}\1", name, count=1) for role in ("draft", "before"))
+    create_table(table.where(~F.coalesce(condition, F.lit(False))), draft)
+    log.info("the rows of %s before this delete are kept in %s", name, earlier)
+    _rename(spark, name, earlier)
+    try:
+        _rename(spark, draft, name)
+    except BaseException:
+        _rename(spark, earlier, name)
+        raise
+    return read_table(spark, _literal(name), table.schema)
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    if is_path(name):
+        FileSystem(spark, name).move(name, new_name)
+    else:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
 
 
 def _write(rows: DataFrame, name: str, mode: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -90,12 +125,17 @@ def _literal(name: str) -> str:
     return escape_glob(name) if is_path(name) else name
 
 
-def _check_replaceable(rows: DataFrame, folder: str) -> None:
-    files = FileSystem(rows.sparkSession, folder)
-    entries = files.entries(folder)
+def _check_table_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The entries of a folder, which must all belong to a table."""
+    entries = FileSystem(spark, folder).entries(folder)
     foreign = [entry.name for entry in entries if not _TABLE_ENTRY.fullmatch(entry.name)]
     if foreign:
         raise WrongTargetError(f"{folder} is not a table's folder and is not replaced: it holds {foreign[0]}")
+    return entries
+
+
+def _check_replaceable(rows: DataFrame, folder: str) -> None:
+    files, entries = FileSystem(rows.sparkSession, folder), _check_table_folder(rows.sparkSession, folder)
     inside = without_scheme(files.absolute(folder)) + "/"
     if entries and any(unquote(without_scheme(file)).startswith(inside) for file in rows.inputFiles()):
         raise WrongTargetError(f"{folder} cannot be replaced by rows that are read from it")

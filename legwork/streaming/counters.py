@@ -81,6 +81,6 @@ def _mirror(counts: DataFrame, keys: Sequence[str], target: str, buckets: int) -
 
     def take_in(batch: DataFrame, _: int) -> None:
         changed = stage(batch)
-        table.replace_keys(changed.select(*keys), changed, table.buckets_of(changed))
+        table.replace_keys(changed.select(*keys), changed)
 
     return for_each_batch(counts, take_in).outputMode("update")

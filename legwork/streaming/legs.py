@@ -40,14 +40,12 @@ def append_clean_legs(feed: DataFrame, target: str) -> DataStreamWriter:
     return feed_legs(without_redeliveries(feed)).writeStream.format("parquet").options(path=target, compression="zstd")
 
 
-def merge_legs(table: KeyedTable, legs: DataFrame) -> list[int]:
-    """Take staged ``legs`` into a table of one leg per passenger and departure; gives the buckets touched.
+def merge_legs(table: KeyedTable, legs: DataFrame) -> DataFrame:
+    """Take staged ``legs`` into a table of one leg per passenger and departure; gives all legs of their passengers.
 
     The preferred leg wins whichever came first, so merging again changes nothing.
     """
-    buckets = table.buckets_of(legs)
-    table.rewrite(buckets, lambda held: dedup_legs(held.unionByName(legs), BOOKING_RULES))
-    return buckets
+    return table.merge(legs, lambda rows: dedup_legs(rows, BOOKING_RULES))
 
 
 def keep_distinct_legs(feed: DataFrame, target: str, buckets: int) -> DataStreamWriter:
@@ -63,8 +61,11 @@ def held_departures(master: DataFrame) -> DataFrame:
 
 
 def find_retimed_legs(legs: DataFrame, held: DataFrame) -> DataFrame:
-    """The staged ``legs`` whose flight the passenger holds at other times only, with the nearest of those."""
-    relevant = look_up(held, legs.select(*_HELD_FLIGHT).distinct(), _HELD_FLIGHT, "semi")
+    """The staged ``legs`` whose flight the passenger holds at other times only, with the nearest of those.
+
+    ``held`` is read once. It has one row per key and time, so even a stand-in passenger is no hot key.
+    """
+    relevant = stage(held.join(stage(legs.select(*_HELD_FLIGHT).distinct()), list(_HELD_FLIGHT), "left_semi"))
     matched = nearest_time(legs, relevant, _HELD_FLIGHT, "departure", "held_departure")
     shift = seconds_between(F.col("held_departure"), F.col("departure")) / 60
     return matched.where(F.col("held_departure") != F.col("departure")).withColumn("shift_minutes", shift)

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from legwork.layout import BOOKING, ROW_ID
 from legwork.operators.groups import Groups
-from legwork.operators.joins import look_up
 from legwork.operators.pivot import LEG_FIELDS
 from legwork.operators.sessions import gap_sessions
 from legwork.operators.trips import assemble_trips
@@ -86,14 +85,11 @@ def _rebuild_touched_passengers(
         return feed_legs(rows).select(*keys, *leg_columns, ROW_ID, "slot")
 
     results = KeyedTable.open_or_start(spark, target, keys, schema, buckets)
-    held = KeyedTable.open_or_start(spark, f"{target}/_received/legs", keys, legs_of(feed).schema, results.buckets)
+    held = results.history(legs_of(feed).schema)
 
     def take_in(delivery: DataFrame, number: int) -> None:
-        legs = stage(legs_of(delivery))
-        touched_buckets = merge_legs(held, legs)
-        touched = legs.select(*keys).distinct()
-        their_legs = look_up(held.read(touched_buckets), touched, keys, "semi")
-        results.replace_keys(touched, build(their_legs), touched_buckets)
+        their_legs = merge_legs(held, stage(legs_of(delivery)))
+        results.replace_keys(their_legs.select(*keys).distinct(), build(their_legs))
         counts = delivery.count(), results.read().count()
         log.info("%s: delivery %d had %d rows, the table now has %d", target, number, *counts)
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="legwork-"))
+    parent = Path(tempfile.gettempdir()).resolve().as_uri()
+    context.setCheckpointDir(FileSystem(spark, parent).make_temporary_folder(parent, "legwork").path)
     return context.getCheckpointDir()
 
 
@@ -62,13 +64,17 @@ def new_table(spark: SparkSession, purpose: str) -> str:
     return f"{new_folder(spark, purpose)}/table"
 
 
-def new_namespace(spark: SparkSession, purpose: str) -> str:
-    """An empty catalog namespace whose tables lie in a working folder."""
+@contextmanager
+def working_namespace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An empty catalog namespace in a working folder. It is dropped with its tables at the end of the block."""
     namespace = f"legwork_{purpose}_{uuid.uuid4().hex}"
     folder = new_folder(spark, purpose)
     location = FileSystem(spark, folder).absolute(folder).replace("'", r"\'")
     spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{location}'")
-    return namespace
+    try:
+        yield namespace
+    finally:
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

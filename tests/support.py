@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from legwork.layout import BOOKING, Layout
 from legwork.operators import trips_sql as sql
+from legwork.sinks.keyed import KeyedTable
 from legwork.sources.tables import table_of
 
 
@@ -69,6 +70,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 
 
+def read_target(spark: SparkSession, folder: str) -> DataFrame:
+    """What a job has written to a folder, as a keyed table or as plain Parquet."""
+    return KeyedTable.open(spark, folder).read() if Path(folder, "_versions").exists() else spark.read.parquet(folder)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from legwork import workspace
 from legwork.errors import MissingInputError, WrongTargetError
-from legwork.filesystem import without_scheme
+from legwork.filesystem import FileSystem, without_scheme
+from legwork.sinks import keyed, tables
 from legwork.sinks.batches import BATCH, read_batches, write_batch
 from legwork.sinks.keyed import KeyedTable
 from legwork.sinks.tables import append_by_name, create_empty_table, create_table, delete_where, replace_table
@@ -87,17 +90,90 @@ def test_a_source_is_not_replaced_by_what_is_read_from_it(rows, tmp_path):
     assert written.count() == 3
 
 
-def test_a_keyed_update_rewrites_only_its_bucket(spark, tmp_path):
-    rows = spark.range(100).selectExpr("nullif(string(id), '0') AS key", "id AS value")
-    KeyedTable.create(rows, str(tmp_path), ["key"], buckets=20)
+def stop_at(patch, step: int, *methods: tuple[object, str]) -> None:
+    """Let the call with the number ``step`` among all calls of the ``methods`` fail."""
+    calls = itertools.count()
+
+    def failing(original):
+        def call(*arguments, **options):
+            if next(calls) == step:
+                raise InterruptedError
+            return original(*arguments, **options)
+
+        return call
+
+    for owner, name in methods:
+        patch.setattr(owner, name, failing(getattr(owner, name)))
+
+
+def test_a_failed_delete_leaves_every_row(spark, rows, table_name, monkeypatch):
+    replace_table(rows, table_name)
+    for step in range(3):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_at(patch, step, (tables, "_write"), (tables, "_rename"))
+            delete_where(spark, table_name, F.col("value") == 1)
+        assert tuples(read_table(spark, table_name)) == tuples(rows)
+
+
+def test_a_delete_keeps_the_earlier_version(spark, rows, tmp_path):
+    replace_table(rows, f"{tmp_path}/table")
+    delete_where(spark, f"{tmp_path}/table", F.lit(True))
+    (earlier,) = tmp_path.glob("table_before_*")
+    assert tuples(read_table(spark, str(earlier))) == tuples(rows)
+
+
+def test_a_keyed_update_writes_only_its_own_rows(spark, tmp_path):
+    rows = spark.range(10_000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    KeyedTable.create(rows, str(tmp_path), ["key"], buckets=64)
     before = data_files(tmp_path)
 
-    table = KeyedTable.open(spark, str(tmp_path), ["key"])
-    change = table_of(spark, [(None, -1), (None, -2)], SCHEMA)
-    (bucket,) = table.buckets_of(change)
-    table.replace_keys(change.select("key").distinct(), change, [bucket])
-    assert {file.parent.name for file in before ^ data_files(tmp_path)} == {f"bucket={bucket}"}
-    assert tuples(table.read(), "value") == [(value,) for value in (-2, -1, *range(1, 100))]
+    table, touched = KeyedTable.open(spark, str(tmp_path), ["key"]), rows.where("value < 300")
+    table.replace_keys(touched.select("key"), touched.where("value < 299").withColumn("value", F.lit(-1)))
+    assert before < data_files(tmp_path)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - before) == 300 + 299
+    assert tuples(table.read(), "value") == [(value,) for value in (*[-1] * 299, *range(300, 10_000))]
+    assert tuples(table.rows_of(rows.where("value IN (0, 299, 300)").select("key"))) == [("300", 300), (None, -1)]
+
+
+def test_a_stop_at_any_step_loses_nothing(spark, rows, tmp_path, monkeypatch):
+    change, folder = table_of(spark, [("a", 5), ("c", 6)], SCHEMA), str(tmp_path)
+    changed = [("a", 5), ("b", 2), ("c", 6), (None, None)]
+
+    def table() -> KeyedTable:
+        return KeyedTable.open_or_start(spark, folder, ["key"], rows.schema, buckets=2)
+
+    jobs = [
+        (table, 2, None, []),
+        (lambda: KeyedTable.create(rows, folder, ["key"], buckets=2), 3, [], tuples(rows)),
+        (lambda: table().replace_keys(change.select("key"), change), 4, tuples(rows), changed),
+        (lambda: table().compact(), 3, changed, changed),
+    ]
+    for job, steps, before, after in jobs:
+        for step in range(steps):
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                stop_at(patch, step, (DataFrameWriter, "parquet"), (FileSystem, "write"), (FileSystem, "move"))
+                job()
+            assert before is None or tuples(table().read()) == before
+        job()
+        assert tuples(table().read()) == after
+
+
+def test_small_segments_are_compacted_without_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_SEGMENTS", 3)
+    rows = spark.range(20_000).selectExpr("string(id) AS key", "id AS value")
+    table = KeyedTable.create(rows, str(tmp_path), ["key"], buckets=1)
+    base = set(table.read().inputFiles())
+    for number in range(5):
+        touched = rows.where(F.col("value").between(number, number + 1))
+        table.replace_keys(touched.select("key"), touched.where(F.col("value") > number))
+    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 5 and table.unused_folders()
+    assert tuples(table.read(), "value") == [(value,) for value in range(5, 20_000)]
+
+
+def test_a_working_namespace_is_dropped(spark, rows):
+    with workspace.working_namespace(spark, "test") as namespace:
+        create_table(rows, f"{namespace}.kept")
+    assert not spark.catalog.databaseExists(namespace)
 
 
 def test_an_empty_keyed_table_keeps_its_schema_and_buckets(spark, rows, tmp_path):
