@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from legwork.layout import AGENT_EXPORT, AGENT_TICKET, distinct_names
 from legwork.operators.trips import build_trips
@@ -35,11 +36,12 @@ class ChainResult:
     final_rows: int
 
 
-def agent_records(exports: Exports) -> DataFrame:
+def agent_records(exports: Exports, seen: Observation | None = None) -> DataFrame:
     """All exports' records as text, with columns matched by header name and never by position.
 
     The ticket columns come first, then ``source_file`` and ``source_line``, then every other column
     that any file has. Empty fields, and columns that a file or a short record lacks, are null.
+    ``seen`` gets the number of ``broken_lines``.
     """
     found = dict.fromkeys(column for header in exports.headers.values() for column in header.columns)
     others = [column for column in found if column not in AGENT_EXPORT.columns]
@@ -47,14 +49,25 @@ def agent_records(exports: Exports) -> DataFrame:
     values = [f"nullif(get(fields, picks[{index}]), '')" for index in range(len(wanted))]
     known = len(AGENT_EXPORT.columns)
     names = [*RECORD_COLUMNS, "source_line"]
-    records = exports.records(wanted).selectExpr(*values[:known], "source_file", "source_line", *values[known:])
+    records = exports.records(wanted)
+    if seen is not None:
+        records = records.observe(seen, F.count_if(~F.col("well_formed")).alias("broken_lines"))
+    records = records.selectExpr(*values[:known], "source_file", "source_line", *values[known:])
     return records.toDF(*names, *distinct_names(others, taken=names))
 
 
 @short_lived_folders()
 def load_agent_master(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Replace ``target`` by one all-text table of the exports in ``folder``; fails if there are none."""
-    return replace_table(agent_records(Exports.read(spark, folder)).drop("source_line"), target)
+    """Replace ``target`` by one all-text table of the exports in ``folder``; fails if there are none.
+
+    Every line is a record. Lines that do not fit their header are counted in the log; files with line
+    breaks inside quotes need :func:`legwork.plans.uploads.load_exports`.
+    """
+    seen = Observation()
+    master = replace_table(agent_records(Exports.read(spark, folder), seen).drop("source_line"), target)
+    if broken := seen.get.get("broken_lines"):
+        log.warning("%s: %d lines have broken quoting or another number of fields than their header", folder, broken)
+    return master
 
 
 @short_lived_folders()

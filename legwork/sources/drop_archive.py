@@ -15,15 +15,15 @@ def restore_files(files: DataFrame, lines: DataFrame) -> str:
     """Write the archived files into a new working folder and return it.
 
     ``files`` has ``file_name`` and ``header_line`` (null for an empty file), and ``lines`` has
-    ``file_name``, ``line_id`` and ``line_text``. The lines are sorted and written by all executors.
-    A file that more than one task wrote stays a folder of ordered parts, so that none has to pass
-    through one writer.
+    ``file_name``, ``line_id`` and ``line_text``. Whatever its size and name, an archived file becomes
+    one plain file, which one task sorts and writes; different files are written side by side.
     """
     spark = files.sparkSession
     work = new_folder(spark, "drop")
     file_key = F.xxhash64("file_name").alias("file_key")
     headers = files.select(file_key, F.coalesce("header_line", F.lit("")).alias("line_text"))
-    in_order = stack([lines.select(file_key, "line_id", "line_text"), headers]).orderBy("file_key", "line_id")
+    by_file = stack([lines.select(file_key, "line_id", "line_text"), headers]).repartition("file_key")
+    in_order = by_file.sortWithinPartitions("file_key", "line_id")
     in_order.select("file_key", "line_text").write.partitionBy("file_key").text(f"{work}/parts")
 
     folder = f"{work}/files"
@@ -35,9 +35,8 @@ def restore_files(files: DataFrame, lines: DataFrame) -> str:
         if is_empty:
             disk.make_empty_file(f"{folder}/{name}")
             continue
-        written = f"{work}/parts/file_key={key}"
-        parts = [entry.path for entry in disk.entries(written) if not is_hidden(entry.name)]
-        disk.move(parts[0] if len(parts) == 1 and not is_hidden(name) else written, f"{folder}/{name}")
+        (written,) = (entry.path for entry in disk.entries(f"{work}/parts/file_key={key}") if not is_hidden(entry.name))
+        disk.move(written, f"{folder}/{name}")
     return folder
 
 

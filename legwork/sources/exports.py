@@ -24,8 +24,6 @@ from legwork.workspace import new_folder, stage
 
 EXTENSION = ".csv"
 
-_MAX_BROADCAST_CHARACTERS = 8_000_000
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PART_SCHEMA = (
     "path string, source_file string, part int, header_place struct<split:bigint,line:bigint>, "
     "delimiter string, width int, picks array<int>"
@@ -60,7 +58,7 @@ class Exports:
         entries = [entry for entry in _export_entries(spark, folder) if names is None or entry.name in names]
         if not entries:
             raise MissingInputError(f"no {EXTENSION} file in {folder}")
-        locations = {_readable_location(spark, entry): entry.name for entry in entries}
+        locations = {readable_location(spark, entry): entry.name for entry in entries}
 
         line, path = F.col("value"), F.col("_metadata.file_path")
         split = F.col("_metadata.file_block_start").alias("split")
@@ -104,10 +102,7 @@ class Exports:
             for part, path in enumerate(header.paths):
                 place = header.place if part == 0 else None
                 parts.append((path, name, part, place, header.delimiter, len(header.columns), picks))
-        table = table_of(self.lines.sparkSession, parts, _PART_SCHEMA)
-        if len(repr(parts)) <= _MAX_BROADCAST_CHARACTERS:
-            return self.lines.join(F.broadcast(table), "path")
-        return look_up(self.lines, stage(table), ["path"])
+        return look_up(self.lines, table_of(self.lines.sparkSession, parts, _PART_SCHEMA), ["path"])
 
 
 def list_exports(spark: SparkSession, folder: str) -> list[str]:
@@ -115,17 +110,6 @@ def list_exports(spark: SparkSession, folder: str) -> list[str]:
     return [entry.name for entry in _export_entries(spark, folder)]
 
 
-def stream_export_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each export that appears, whole, in ``folder``, once per part; no content is read.
-
-    Files whose names begin with ``_`` or ``.`` are passed over, so an upload can use such a name
-    until it is complete.
-    """
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(f"{escape_glob(folder)}/*{EXTENSION}")
-    depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/") + 1
-    return files.select(F.split("path", "/")[depth].alias("file_name"))
-
-
 def _export_entries(spark: SparkSession, folder: str) -> list[Entry]:
     files = FileSystem(spark, folder)
     if not files.exists(folder):
@@ -133,18 +117,18 @@ def _export_entries(spark: SparkSession, folder: str) -> list[Entry]:
     return [entry for entry in files.entries(folder) if entry.name.endswith(EXTENSION)]
 
 
-def _readable_location(spark: SparkSession, export: Entry) -> str:
+def readable_location(spark: SparkSession, export: Entry) -> str:
     """The export's path or, for a file that Spark would pass over as hidden, that of a copy."""
     if export.is_folder or not is_hidden(export.name):
         return export.path
     folder = new_folder(spark, "export")
     shared = FileSystem(spark, folder)
     FileSystem(spark, export.path).copy(export.path, shared, f"{folder}/copy")
-    return shared.absolute(folder)
+    return shared.absolute(f"{folder}/copy")
 
 
 def _read_headers(lines: DataFrame, locations: Mapping[str, str]) -> dict[str, Header]:
-    """Fetch the first line of each file: one row for each entry of the listing that the scan made."""
+    """Fetch the first line of each file from its first split: one row for each entry of the listing."""
     names = {without_scheme(location): name for location, name in locations.items()}
 
     def export_name(first: Row) -> str:
@@ -152,7 +136,7 @@ def _read_headers(lines: DataFrame, locations: Mapping[str, str]) -> dict[str, H
         return names.get(path) or names[path.rpartition("/")[0]]
 
     text = F.col("first.text")
-    firsts = lines.groupBy("path").agg(F.min(F.struct("place", "text")).alias("first"))
+    firsts = lines.where("place.split = 0").groupBy("path").agg(F.min(F.struct("place", "text")).alias("first"))
     described = firsts.withColumn("delimiter", commonest_delimiter(text)).select(
         "path",
         "first.place",

@@ -1,7 +1,14 @@
-"""Watch the agents' drop folder."""
+"""Watch the agents' drop folder.
+
+Spark's file streams pass over names that begin with ``_`` or ``.``. This stream therefore looks at
+the folder through the batch loader's own listing at each trigger, and the master records which
+files make up each of its batches. An unfinished upload must have another ending than ``.csv``.
+"""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
@@ -11,7 +18,7 @@ from legwork.layout import AGENT_TICKET
 from legwork.plans.agent_files import agent_records
 from legwork.sinks.batches import read_batches, write_batch
 from legwork.sources.drop_archive import restore_drop_folder
-from legwork.sources.exports import Exports, stream_export_names
+from legwork.sources.exports import Exports, list_exports
 from legwork.streaming.runner import for_each_batch, run_stream
 from legwork.workspace import new_folder
 
@@ -21,16 +28,28 @@ _WAVES = 2
 def append_agent_files(spark: SparkSession, folder: str, target: str) -> DataStreamWriter:
     """Add each export that appears in ``folder`` to the all-text master in the folder ``target``, once.
 
-    Columns beyond the ticket's are kept too; read the master with ``mergeSchema`` to see them all.
+    A batch's names are recorded before it is written and marked as loaded afterwards, so a restart
+    writes the same batch again. Columns beyond the ticket's are kept too; read the master with
+    ``mergeSchema`` to see them all.
     """
-    target = FileSystem(spark, target).absolute(target)
+    files = FileSystem(spark, target)
+    target = files.absolute(target)
+    batches: list[list[str]] = []
 
-    def take_in(arrivals: DataFrame, number: int) -> None:
-        names = {arrival.file_name for arrival in arrivals.collect()}
-        if names:
-            write_batch(agent_records(Exports.read(spark, folder, names)).drop("source_line"), target, number)
+    def take_in(*_) -> None:
+        while waiting := sorted(set(list_exports(spark, folder)).difference(*batches)):
+            if not files.exists(f"{target}/_files/{len(batches)}.json"):
+                files.publish(f"{target}/_files/{len(batches)}.json", json.dumps(waiting).encode())
+            while files.exists(record := f"{target}/_files/{len(batches)}.json"):
+                names = json.loads(files.read(record))
+                if not files.exists(f"{record}.loaded"):
+                    records = agent_records(Exports.read(spark, folder, set(names)))
+                    write_batch(records.drop("source_line"), target, len(batches))
+                    files.make_empty_file(f"{record}.loaded")
+                batches.append(names)
 
-    return for_each_batch(stream_export_names(spark, folder), take_in)
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(triggers, take_in)
 
 
 def read_agent_master(spark: SparkSession, target: str) -> DataFrame:

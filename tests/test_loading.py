@@ -90,11 +90,12 @@ def test_a_folder_without_csv_files(spark, drop, namespace, tmp_path, caplog):
         load_agent_master(spark, folder, f"{tmp_path}/master")
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_the_master_matches_by_name_and_keeps_other_columns(spark, drop, table_name, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(exports, "_MAX_BROADCAST_CHARACTERS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_the_master_matches_by_name_and_keeps_other_columns(spark, drop, table_name, caplog, broadcast_limit):
     files = {"one.csv": "Pax Name,Fare,Pax Name\n A ,01,B,extra\nC\n", "_two.csv": "pax_name|Pax Name\nlower|D\n"}
-    master = load_agent_master(spark, drop(files), table_name)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        master = load_agent_master(spark, drop(files), table_name)
+    assert "2 lines have broken quoting or another number of fields" in caplog.text
     assert {kind for _, kind in master.dtypes} == {"string"}
     assert tuples(master, "pax_name", "Fare", "pax_name_2", "source_file") == [
         (" A ", "01", None, "one.csv"),
@@ -124,12 +125,12 @@ def test_restored_files_have_the_archived_bytes(spark):
     assert restored == {"a b.csv": 'x;y\n\n"1";2\n é \n', "none.csv": ""}
 
 
-def test_a_large_file_is_restored_by_several_tasks(spark):
-    files = table_of(spark, [("large.csv", "id")], "file_name string, header_line string")
-    lines = spark.range(2000).selectExpr("-id AS line_id", "'large.csv' AS file_name", "string(id) AS line_text")
+def test_lines_from_many_tasks_are_restored_as_one_plain_file(spark):
+    files = table_of(spark, [("_large.csv", "id")], "file_name string, header_line string")
+    lines = spark.range(2000).selectExpr("-id AS line_id", "'_large.csv' AS file_name", "string(id) AS line_text")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         folder = restore_files(files, lines)
-    assert len(list(Path(without_scheme(folder), "large.csv").glob("part-*"))) > 1
+    assert Path(without_scheme(folder), "_large.csv").is_file()
     assert lines_in_order(spark, folder) == [str(number) for number in reversed(range(2000))]
 
 

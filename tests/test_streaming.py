@@ -8,13 +8,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from legwork.sinks.batches import write_batch
 from legwork.sources.feed import read_feed_stream
 from legwork.sources.tables import input_name, read_input
-from legwork.streaming import counters, counters_sql, legs, legs_sql, trips, trips_sql
+from legwork.streaming import agent_files, counters, counters_sql, legs, legs_sql, trips, trips_sql
 from legwork.streaming.agent_files import append_agent_files, read_agent_master
 from legwork.streaming.runner import run_stream
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, read_target, run_sql, tuples
 
 BUCKETS = 3
 
@@ -39,7 +41,7 @@ def deliver_backwards_with_a_crash(spark, data_dir: str, folder: Path, job) -> N
 
 def assert_table_is(spark, table: str, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
-    assert_same_rows(spark.read.parquet(table).select(*expected.column_names), expected)
+    assert_same_rows(read_target(spark, table).select(*expected.column_names), expected)
 
 
 @pytest.mark.parametrize(
@@ -86,9 +88,31 @@ def test_dropped_files_are_loaded_once_and_only_when_complete(spark, tmp_path):
 
     assert catch_up() == []
     (folder / "one.csv").write_text("Pax Name,Fare\nA,1\nA,1\n")
-    (folder / "_two.csv").write_text("Bags;Pax Name\n2;B\n")
+    (folder / "two.csv.part").write_text("Bags;Pax Name\n2;B\n")
     assert catch_up() == [("A", "one.csv")] * 2
     forget_last_commit(checkpoint)
-    (folder / "_two.csv").rename(folder / "two.csv")
+    (folder / "two.csv.part").rename(folder / "two.csv")
     assert catch_up() == [("A", "one.csv")] * 2 + [("B", "two.csv")]
     assert {"Fare", "Bags"} < set(spark.read.parquet(master, mergeSchema=True).columns)
+
+
+def test_files_with_hidden_names_are_loaded_once_across_a_stop(spark, tmp_path, monkeypatch):
+    folder, master = tmp_path / "drop", f"{tmp_path}/master"
+    folder.mkdir()
+
+    def drop_and_catch_up(*names: str) -> None:
+        for name in names:
+            (folder / name).write_text("Pax Name\nA\n")
+        run_stream(spark, append_agent_files(spark, str(folder), master), f"{tmp_path}/checkpoint")
+
+    def write_and_stop(*arguments) -> None:
+        write_batch(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(agent_files, "write_batch", write_and_stop)
+        drop_and_catch_up("a.csv", "_b.csv")
+    drop_and_catch_up(".c.csv")
+    drop_and_catch_up("_d.csv")
+    drop_and_catch_up()
+    assert tuples(read_agent_master(spark, master), "source_file") == [(".c.csv",), ("_b.csv",), ("_d.csv",), ("a.csv",)]
