@@ -23,8 +23,12 @@ _LOWER_CASE_REMARK = r"(?s)\A([^\p{Ll}/]*+/\P{Ll}*) \p{Ll}.*"
 
 def name_key(name: Column) -> Column:
     """A name's words without titles, in upper case and sorted, so that punctuation and order do not count."""
-    words = F.split(compose(upper(name)), "[ /,.]")
-    return F.array_join(F.sort_array(F.filter(words, lambda word: ~word.isin("", *TITLES))), " ")
+    return F.array_join(F.sort_array(F.filter(_words(name), lambda word: ~word.isin("", *TITLES))), " ")
+
+
+def name_title(name: Column) -> Column:
+    """The titles that :func:`name_key` leaves out, sorted; null if there are none."""
+    return F.nullif(F.array_join(F.sort_array(F.filter(_words(name), lambda word: word.isin(*TITLES))), " "), F.lit(""))
 
 
 def plain_name_words(name: Column) -> Column:
@@ -40,6 +44,10 @@ def plain_name_words(name: Column) -> Column:
     return F.sort_array(F.filter(words, lambda word: ~word.isin("", *TITLES)))
 
 
+def _words(name: Column) -> Column:
+    return F.split(compose(upper(name)), "[ /,.]")
+
+
 def _to_latin(text: Column) -> Column:
     for letter, spelling in _CYRILLIC_DIGRAPHS.items():
         text = F.replace(text, F.lit(letter), F.lit(spelling))

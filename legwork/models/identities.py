@@ -36,8 +36,8 @@ _RECORD = ("source_table", "booking_ref", "pax_name", "ticket_number")
 _MIN_LETTERS_FOR_TYPO = 5
 # A shared trait counts if fewer namesakes than this are expected to have it by chance.
 _MAX_CHANCE_MATCHES = 0.15
-# Rarer traits always count. This bounds the table of common ones to 100,000 rows per kind of trait.
-_MIN_TRAIT_SHARE = 1e-5
+# A name has at least one bearer for this many of its tickets, so the estimate grows with its records.
+_TICKETS_PER_BEARER = 10
 
 
 def booking_records(bookings: DataFrame) -> DataFrame:
@@ -137,21 +137,26 @@ def _same_booking_links(named: DataFrame) -> DataFrame:
 
 def _same_trait_links(named: DataFrame) -> DataFrame:
     """Link nodes with equal names that share a reference, a client or a home airport more than chance explains."""
-    client, home = F.col("client"), F.col("home")
-    profiles = named.select(F.array_join("words", " ").alias("name"), client, home, "reference", "node")
+    profiles = named.select(F.array_join("words", " ").alias("name"), "node", "reference", "client", "home")
+    variety = [F.count_distinct(*names) for names in (["client"], ["home"], ["client", "home"])]
     bearers = profiles.groupBy("name").agg(
-        F.greatest(F.count_distinct(client), F.count_distinct(home)).alias("bearers"),
-        (F.min("node") != F.max("node")).alias("recurs"),
+        F.greatest(*variety, F.count_distinct("node") / _TICKETS_PER_BEARER).alias("bearers"),
+        (F.count_distinct("node") > 1).alias("recurs"),
     )
-    traits = F.expr("array_compact(array(reference, client || '@', '@' || home, client || '@' || home))")
-    trait = F.explode(F.transform(traits, lambda text: F.xxhash64(text))).alias("trait")
-    # The two records in question have the trait in any case, so only the others tell how common it is.
-    share = (F.count("*") - 2) / max(named.count(), 1)
-    common = profiles.select(trait).groupBy("trait").agg(share.alias("share")).where(F.col("share") >= _MIN_TRAIT_SHARE)
-
-    recurring = look_up(profiles, bearers.where("recurs"), ["name"]).select("name", "node", "bearers", trait)
-    chance_matches = F.coalesce("share", F.lit(0)) * (F.col("bearers") - 1)
-    telling = recurring.join(F.broadcast(common), "trait", "left").where(chance_matches < _MAX_CHANCE_MATCHES)
+    traits = F.expr("stack(3, 'reference', reference, 'client', client, 'home', home) AS (kind, value)")
+    # The record in question has the trait in any case, so only the others tell how common it is.
+    share = ((F.count("*") - 1) / max(named.count(), 1)).alias("share")
+    shares = stage(profiles.select(traits).dropna().groupBy("kind", "value").agg(share))
+
+    recurring = look_up(profiles, stage(bearers.where("recurs")), ["name"])
+    stated = stage(recurring.select("*", traits).dropna(subset="value"))
+    by_kind = [F.max(F.when(F.col("kind") == kind, F.col("share"))) for kind in ("reference", "client", "home")]
+    rated = look_up(stated, shares, ["kind", "value"]).groupBy(*recurring.columns).agg(
+        F.array(*by_kind, by_kind[1] * by_kind[2]).alias("share"),
+        F.expr("array(reference, client || '@', '@' || home, client || '@' || home)").alias("trait"),
+    )
+    rated = rated.select("name", "node", "bearers", F.inline(F.arrays_zip("trait", "share")))
+    telling = rated.where(F.col("share") * (F.col("bearers") - 1) < _MAX_CHANCE_MATCHES)
     return links_within_groups(stage(telling.select("name", "trait", "node")), ["name", "trait"], "node")
 
 

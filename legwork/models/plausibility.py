@@ -22,13 +22,15 @@ from legwork.sources.tables import read_input
 from legwork.workspace import stage
 
 # Facts less than ten times rarer than usual add nothing, so length alone does not raise a score.
-_MIN_SURPRISE = 2.3
+MIN_SURPRISE = 2.3
 
 
-def rank_trips(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
-    """Every trip with its ``score``, the summed surprise of its facts, and its ``review_rank`` from 1.
+def rank_trips(rows: DataFrame, rules: TripRules = BOOKING_RULES, min_surprise: float = MIN_SURPRISE) -> DataFrame:
+    """Every trip with its ``score`` and its ``review_rank`` from 1.
 
-    ``reason`` and ``reason_leg_no`` name the most surprising fact; they are null for a score of 0.
+    The score sums the surprises of at least ``min_surprise``. Equal scores are ranked by
+    ``total_surprise``, which sums them all, the mild and the reassuring ones too. ``reason`` and
+    ``reason_leg_no`` name the most surprising fact; they are null for a score of 0.
     """
     trip = [*rules.source.passenger, "trip_no"]
     legs = trip_legs(rows, rules).transform(with_known_airports).scan(arrived=previous("destination")).rows()
@@ -36,17 +38,20 @@ def rank_trips(rows: DataFrame, rules: TripRules = BOOKING_RULES) -> DataFrame:
     legs = stage(legs.select(*trip, "leg_no", "departure", *[fact.alias(name) for name, fact in facts.items()]))
 
     stated = legs.select(*trip, "leg_no", F.posexplode(F.array(*facts)).alias("kind", "fact")).select("*", "fact.*")
-    surprising = look_up(stated.drop("fact"), _surprises(stated), ["subject", "claim"])
-    # Legs give every trip a row, and their surprising facts add to it.
-    worst = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "leg_no", "kind")))
-    scored = stack([legs.select(*trip, "leg_no", "departure"), surprising]).groupBy(*trip).agg(
+    rated = look_up(stated.drop("fact"), _surprises(stated), ["subject", "claim"])
+    # Legs give every trip a row, and their facts add to it.
+    counts = F.col("surprise") >= min_surprise
+    worst = F.max(F.when(counts, F.struct("surprise", "leg_no", "kind")))
+    scored = stack([legs.select(*trip, "leg_no", "departure"), rated]).groupBy(*trip).agg(
         F.min("departure").alias("first_departure"),
         F.count("departure").alias("legs"),
-        F.round(F.coalesce(F.sum("surprise"), F.lit(0.0)), 6).alias("score"),
+        F.round(F.coalesce(F.sum(F.when(counts, F.col("surprise"))), F.lit(0.0)), 6).alias("score"),
+        F.round(F.sum("surprise"), 6).alias("total_surprise"),
         F.get(F.lit(list(facts)), worst.kind).alias("reason"),
         worst.leg_no.alias("reason_leg_no"),
     )
-    return number_rows(scored, [F.desc("score"), *trip], "review_rank").select("review_rank", *scored.columns)
+    order = [F.desc("score"), F.desc("total_surprise"), *trip]
+    return number_rows(scored, order, "review_rank").select("review_rank", *scored.columns)
 
 
 def score_implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +82,10 @@ def _facts() -> dict[str, Column]:
 
 
 def _surprises(stated: DataFrame) -> DataFrame:
-    """The facts that are rare for their subject, with their ``surprise``."""
+    """Each fact with its ``surprise``."""
     count, total = F.col("count"), F.col("total")
     counts = stage(stated.groupBy("subject", "claim").count())
     entropy = F.ln(F.sum(count)) - F.sum(count * F.ln(count)) / F.sum(count)
     subjects = counts.groupBy("subject").agg(F.sum(count).alias("total"), entropy.alias("usual"))
     surprise = (F.ln(total / count) - F.col("usual")).alias("surprise")
-    rated = look_up(counts, subjects, ["subject"]).select("subject", "claim", surprise)
-    return stage(rated.where(F.col("surprise") >= _MIN_SURPRISE))
+    return stage(look_up(counts, subjects, ["subject"]).select("subject", "claim", surprise))

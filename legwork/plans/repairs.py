@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.airports import known_airport
 from legwork.functions.flights import clean_agent_flight
 from legwork.functions.lenient_times import certain_time
-from legwork.functions.text import digits_only
+from legwork.functions.names import name_key, name_title
+from legwork.functions.text import digits_only, is_blank
 from legwork.layout import BOOKING, ROW_ID, conform
 from legwork.operators.joins import look_up
 from legwork.operators.legs import clean_legs, with_known_airports
 from legwork.operators.rows import compute_once, stack
 from legwork.operators.trips import kept_legs
 from legwork.plans.jobs import rebuild
-from legwork.plans.passengers import find_name_variants
 from legwork.plans.trips import rebuild_trips
 from legwork.rules import AGENT_RULES, BOOKING_RULES, TripRules
 from legwork.sources.tables import input_name, read_input
@@ -63,15 +63,41 @@ def suggest_airports(legs: DataFrame) -> DataFrame:
     )
 
 
+def find_safe_respellings(bookings: DataFrame) -> DataFrame:
+    """The ``preferred_name`` for each spelling that is surely one traveller with another in its booking.
+
+    Spellings of the same words are one traveller if neither their titles nor their tickets differ.
+    Otherwise only those are whose lowest ticket is the same. The commonest spelling is preferred.
+    """
+    digits = digits_only("eticket_no")
+    ticket = F.when(digits.rlike(r"\A(?!0+\z)[0-9]{13}\z"), digits)
+    named = bookings.where(F.col("pax_name").isNotNull() & ~is_blank("booking_ref"))
+    spellings = named.groupBy(*BOOKING.passenger).agg(
+        F.count("*").alias("uses"), F.min(ticket).alias("ticket"), F.max(ticket).alias("last_ticket")
+    )
+    spellings = compute_once(spellings, name_key=name_key(F.col("pax_name")), title=name_title(F.col("pax_name")))
+
+    same_words = Window.partitionBy("booking_ref", "name_key")
+    tickets_differ = F.min("ticket").over(same_words) != F.max("last_ticket").over(same_words)
+    titles_differ = F.min("title").over(same_words) != F.max("title").over(same_words)
+    traveller = F.when(tickets_differ | titles_differ, F.coalesce("ticket", "pax_name"))
+    commonest = Window.partitionBy("booking_ref", "name_key", "traveller").orderBy(F.desc("uses"), "pax_name")
+    return (
+        spellings.where(F.col("name_key") != "")
+        .withColumn("traveller", traveller)
+        .select(*BOOKING.passenger, F.first("pax_name").over(commonest).alias("preferred_name"))
+        .where(F.col("pax_name") != F.col("preferred_name"))
+    )
+
+
 def repair_bookings(bookings: DataFrame) -> DataFrame:
     """Booking rows with the repairs that need no guess, so that fewer legs are dropped or split off.
 
-    A name takes the commonest spelling in its booking, departures are read leniently where that
+    Names are respelled by :func:`find_safe_respellings`, departures are read leniently where that
     gives one answer, and known airports get their clean code.
     """
     rows = conform(bookings, BOOKING)
-    variants = find_name_variants(rows).selectExpr("booking_ref", "explode(spellings) AS pax_name", "preferred_name")
-    named = look_up(rows, stage(variants), BOOKING.passenger, "left")
+    named = look_up(rows, stage(find_safe_respellings(rows)), BOOKING.passenger, "left")
     texts = F.array(*BOOKING.departures).cast("array<string>")
     repairs = {
         "pax_name": F.coalesce("preferred_name", "pax_name"),

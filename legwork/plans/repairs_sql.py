@@ -1,7 +1,6 @@
 """The results of :mod:`legwork.plans.repairs` in DuckDB SQL."""
 
 from legwork.operators import trips_sql as sql
-from legwork.plans.passengers_sql import PASSENGER_NAME_VARIANTS_SQL
 from legwork.plans.spellings_sql import RECOVER_DEPARTURE_TIMES_SQL
 
 
@@ -32,6 +31,26 @@ FILL_MISSING_AIRPORTS_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY src_row, slot
                                ORDER BY routes.support DESC, routes.origin, routes.destination) = 1"""
 
+_RESPELLINGS = f"""
+    WITH ticketed AS (
+        SELECT *, regexp_replace(eticket_no, '[^0-9]', '', 'g') AS digits,
+               if(length(digits) = 13 AND trim(digits, '0') <> '', digits, NULL) AS number
+        FROM bookings WHERE pax_name IS NOT NULL AND NOT {sql.blank("booking_ref")}),
+    spelled AS (
+        SELECT booking_ref, pax_name, count(*) AS uses, min(number) AS ticket, max(number) AS last_ticket,
+               list_sort(regexp_split_to_array(nfc_normalize({sql.folded("pax_name")}), '[ /,.]')) AS pieces,
+               [word FOR word IN pieces IF word NOT IN ('', 'MR', 'MRS', 'MS', 'MISS', 'MSTR')] AS words,
+               nullif([word FOR word IN pieces IF word IN ('MR', 'MRS', 'MS', 'MISS', 'MSTR')], []) AS titles
+        FROM ticketed GROUP BY booking_ref, pax_name),
+    told_apart AS (
+        SELECT *, if(min(ticket) OVER name <> max(last_ticket) OVER name OR count(DISTINCT titles) OVER name > 1,
+                     coalesce(ticket, pax_name), NULL) AS traveller
+        FROM spelled WHERE len(words) > 0 WINDOW name AS (PARTITION BY booking_ref, words))
+    SELECT booking_ref, pax_name,
+           first(pax_name) OVER (PARTITION BY booking_ref, words, traveller ORDER BY uses DESC, pax_name)
+               AS preferred_name
+    FROM told_apart"""
+
 _REPAIRED_LEGS = f"""
     SELECT * FROM (
         SELECT leg.* REPLACE (coalesce(preferred_name, leg.pax_name) AS pax_name,
@@ -39,8 +58,7 @@ _REPAIRED_LEGS = f"""
                               coalesce({sql.airport("origin")}, origin) AS origin,
                               coalesce({sql.airport("destination")}, destination) AS destination)
         FROM ({sql.read_legs()}) leg
-        LEFT JOIN (SELECT *, unnest(spellings) AS pax_name FROM ({PASSENGER_NAME_VARIANTS_SQL})) variant
-             USING (booking_ref, pax_name)
+        LEFT JOIN ({_RESPELLINGS}) variant USING (booking_ref, pax_name)
         LEFT JOIN (SELECT * FROM ({RECOVER_DEPARTURE_TIMES_SQL}) WHERE NOT ambiguous) recovered USING (raw_departure))
     WHERE departure IS NOT NULL AND flight NOT LIKE '%000'"""
 

@@ -227,3 +227,21 @@ def test_the_other_models_accept_awkward_rows(spark, awkward_dir):
     assert all(0 <= row.forecast_legs < math.inf for row in forecasts)
     resolved = identities.resolve_passenger_identities(spark, awkward_dir).collect()
     assert all(row.traveller_id for row in resolved if row.plain_name)
+
+
+def test_many_namesakes_stay_apart(spark):
+    people = spark.range(100_000).selectExpr(
+        "'R' || (100000 + id) AS booking_ref",
+        "'COMMON/NAME' AS pax_name",
+        "string(1230000000000 + id) AS ticket_number",
+        "'C' || pmod(xxhash64(id, 1), 1500) AS client_code",
+        "char(65 + pmod(xxhash64(id, 2), 22)) || char(65 + pmod(xxhash64(id, 3), 10)) || 'X' AS home",
+        "DATE '2024-03-09' AS first_day",
+    )
+    assert identities.resolve_identities({"made_up": people}).select("traveller_id").distinct().count() >= 99_000
+
+
+def test_trips_of_equal_score_are_ranked_by_their_milder_surprises(spark, awkward_dir):
+    ranked = plausibility.rank_trips(read_input(spark, awkward_dir, "bookings"), min_surprise=1000)
+    _, scores, totals = zip(*tuples(ranked, "review_rank", "score", "total_surprise"))
+    assert set(scores) == {0} and len(set(totals)) > 100 and list(totals) == sorted(totals, reverse=True)
