@@ -18,9 +18,10 @@ from legwork.layout import BOOKING, ROW_ID, Layout, conform
 from legwork.operators.groups import Groups
 from legwork.operators.legs import departure_type, slot_array, unpivot_slots
 from legwork.operators.pivot import legs_by_place, origin_slots, with_leg_struct
-from legwork.operators.rows import compute_once, top_per_key
+from legwork.operators.rows import add_up, compute_once, top_per_key
 from legwork.operators.sessions import split_at_gaps
 from legwork.rules import GapRule
+from legwork.workspace import stage
 
 _LEGS = "_legs"
 _ADJOINING_DAYS = GapRule(hours=24)
@@ -32,22 +33,7 @@ def calendar_day_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years
     Flights ending in 000, slots entered twice and slots without a usable departure are skipped,
     and a route lists a flight once per day.
     """
-    rows = conform(rows, layout)
-    data_type = departure_type(rows, layout)
-
-    def spelled(leg: Column) -> Column:
-        return _leg(leg, upper(trim_white_space(leg.flight)), leg.departure)
-
-    def cleaned(leg: Column) -> Column:
-        return _leg(leg, flights.drop_zero_padding(leg.flight), as_time(leg.departure, data_type).cast("date"))
-
-    flown = F.filter(
-        F.transform(_used_slots(layout), spelled),
-        lambda leg: (leg.flight != "") & ~flights.has_placeholder_suffix(leg.flight),
-    )
-    dated = F.filter(F.transform(_without_repeats(_LEGS), cleaned), lambda leg: is_within(leg.departure, years))
-    legs = rows.select(*layout.header, flown.alias(_LEGS)).withColumn(_LEGS, dated)
-    return _routes_of_rows(legs, layout, lambda before, day: F.abs(F.datediff(day, before)) <= 1)
+    return _routes_of_rows(_calendar_day_legs(conform(rows, layout), layout, years), layout, _days_adjoin)
 
 
 def elapsed_time_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years = BOOKING_YEARS) -> DataFrame:
@@ -57,20 +43,7 @@ def elapsed_time_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years
     before it. A leg without a usable departure is not written but ends the route. All-zero flights
     are skipped, and text that is no plain flight number is kept as written.
     """
-    rows = conform(rows, layout)
-    data_type = departure_type(rows, layout)
-
-    def cleaned(leg: Column) -> Column:
-        text = upper(trim_white_space(leg.flight))
-        flight = F.when(flights.is_plain_flight(text), flights.drop_zero_padding(text)).otherwise(leg.flight)
-        return _leg(leg, flight, as_time(leg.departure, data_type))
-
-    def joins(before: Column, time: Column) -> Column:
-        return (time - before >= timedelta(hours=-24)) & (time - before < timedelta(hours=48))
-
-    flown = F.filter(F.transform(_used_slots(layout), cleaned), lambda leg: ~flights.is_zero_flight(leg.flight))
-    dated = F.transform(flown, lambda leg: _leg(leg, leg.flight, within(leg.departure, years)))
-    routes = _routes_of_rows(rows.select(*layout.header, dated.alias(_LEGS)), layout, joins)
+    routes = _routes_of_rows(_elapsed_time_legs(conform(rows, layout), layout, years), layout, _times_adjoin)
     return routes.withColumns({name: F.col(name).cast("date") for name in layout.departures})
 
 
@@ -103,6 +76,72 @@ def whole_booking_routes(rows: DataFrame, layout: Layout = BOOKING, drop_padding
     return split_at_gaps(ordered, "departure", _ADJOINING_DAYS, stretch="run_no").transform(to_wide).rows()
 
 
+def count_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years = BOOKING_YEARS) -> DataFrame:
+    """Per passenger, how many routes each of the three rules makes. ``rows`` is read once and no route is built."""
+    rows, reference = conform(rows, layout), layout.passenger[0]
+    data_type = departure_type(rows, layout)
+    flown = F.filter(slot_array(layout), lambda leg: leg.flight.isNotNull() & ~flights.has_placeholder_suffix(leg.flight))
+    days = F.transform(flown, lambda leg: as_time(leg.departure, data_type).cast("date"))
+    rows = _calendar_day_legs(rows, layout, years).withColumn("calendar_day_routes", _count_in_row(_days_adjoin))
+    rows = _elapsed_time_legs(rows, layout, years).withColumn("elapsed_time_routes", _count_in_row(_times_adjoin))
+    in_rows = "calendar_day_routes", "elapsed_time_routes"
+    summaries = stage(rows.select(*layout.header, *in_rows, F.array_distinct(days).alias("days")))
+
+    travel_days = Groups.of(summaries, [reference]).select(F.struct(*layout.header).alias("header"), "days")
+    travel_days = travel_days.transform(lambda part: part.withColumn("day", F.explode(F.array_compact("days"))))
+    ordered = travel_days.select("header", "day").transform(lambda part: part.distinct()).order_by("day", "header")
+    runs = split_at_gaps(ordered, "day", _ADJOINING_DAYS, stretch="run_no")
+    runs = runs.aggregate(["header"], F.count_distinct("run_no").alias("whole_booking_routes"))
+    by_booking = runs.select(*(f"header.{name}" for name in layout.passenger), "whole_booking_routes")
+    return add_up([summaries.select(*layout.passenger, *in_rows), by_booking], layout.passenger)
+
+
+def _calendar_day_legs(rows: DataFrame, layout: Layout, years: Years) -> DataFrame:
+    data_type = departure_type(rows, layout)
+
+    def spelled(leg: Column) -> Column:
+        return _leg(leg, upper(trim_white_space(leg.flight)), leg.departure)
+
+    def cleaned(leg: Column) -> Column:
+        return _leg(leg, flights.drop_zero_padding(leg.flight), as_time(leg.departure, data_type).cast("date"))
+
+    flown = F.filter(
+        F.transform(_used_slots(layout), spelled),
+        lambda leg: (leg.flight != "") & ~flights.has_placeholder_suffix(leg.flight),
+    )
+    dated = F.filter(F.transform(_without_repeats(_LEGS), cleaned), lambda leg: is_within(leg.departure, years))
+    return rows.withColumn(_LEGS, flown).withColumn(_LEGS, dated)
+
+
+def _elapsed_time_legs(rows: DataFrame, layout: Layout, years: Years) -> DataFrame:
+    data_type = departure_type(rows, layout)
+
+    def cleaned(leg: Column) -> Column:
+        text = upper(trim_white_space(leg.flight))
+        flight = F.when(flights.is_plain_flight(text), flights.drop_zero_padding(text)).otherwise(leg.flight)
+        return _leg(leg, flight, as_time(leg.departure, data_type))
+
+    flown = F.filter(F.transform(_used_slots(layout), cleaned), lambda leg: ~flights.is_zero_flight(leg.flight))
+    dated = F.transform(flown, lambda leg: _leg(leg, leg.flight, within(leg.departure, years)))
+    return rows.withColumn(_LEGS, dated)
+
+
+def _days_adjoin(before: Column, day: Column) -> Column:
+    return F.abs(F.datediff(day, before)) <= 1
+
+
+def _times_adjoin(before: Column, time: Column) -> Column:
+    return (time - before >= timedelta(hours=-24)) & (time - before < timedelta(hours=48))
+
+
+def _starts_route(joins: Callable[[Column, Column], Column], index: Column) -> Column:
+    return ~F.coalesce(joins(F.get(_LEGS, index - 1).departure, F.get(_LEGS, index).departure), F.lit(False))
+
+
+def _count_in_row(joins: Callable[[Column, Column], Column]) -> Column:
+    return F.size(F.filter(_LEGS, lambda leg, index: leg.departure.isNotNull() & _starts_route(joins, index)))
+
+
 def _used_slots(layout: Layout) -> Column:
     return F.filter(slot_array(layout), lambda leg: leg.flight != "")
 
@@ -126,7 +165,7 @@ def _routes_of_rows(rows: DataFrame, layout: Layout, joins: Callable[[Column, Co
     legs, starts = F.col(_LEGS), F.col("_starts")
 
     def starts_route(index: Column) -> Column:
-        return ~F.coalesce(joins(F.get(legs, index - 1).departure, F.get(legs, index).departure), F.lit(False))
+        return _starts_route(joins, index)
 
     def route(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(legs))

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MAX_FILES_PER_TASK = 16
-
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
@@ -50,15 +48,6 @@ def add_up(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*totals)
 
 
-def gather_for_writing(rows: DataFrame, column: str, values: int) -> DataFrame:
-    """Prepare a write partitioned by ``column``, which takes this many ``values``.
-
-    With few values every task can write a file for each. With many, rows are first brought together
-    by a rebalance, which also splits a value that is too large for one task.
-    """
-    return rows if values <= _MAX_FILES_PER_TASK else rows.hint("rebalance", column)
-
-
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A number from 0 to ``buckets`` - 1 that depends on the keys alone, so no key is cut in two."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

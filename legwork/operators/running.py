@@ -107,13 +107,14 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Ma
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut the rows of a few large keys along ``order`` into one block per shuffle partition.
 
+    The rows are staged first, so that sampling for the ranges does not read their source again.
     Range boundaries differ from one evaluation to the next, so the result is staged to fix them.
     Each key also gets a number, by a broadcast of one row per key: sorting a block would otherwise
     spend its time comparing equal texts.
     """
     blocks = shuffle_partitions(rows.sparkSession)
     ids = {BLOCK: F.spark_partition_id(), KEY_NO: F.monotonically_increasing_id()}
-    staged = stage(rows.repartitionByRange(blocks, *keys, *order).withColumns(ids))
+    staged = stage(stage(rows).repartitionByRange(blocks, *keys, *order).withColumns(ids))
     numbers = staged.groupBy(*keys).agg(F.min(KEY_NO).alias(KEY_NO))
     return join_nulls_equal(staged.drop(KEY_NO), F.broadcast(numbers), keys).repartitionById(blocks, BLOCK)
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.layout import BOOKING, conform
+from legwork.layout import BOOKING
 from legwork.operators.groups import Groups
-from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, whole_booking_routes
-from legwork.operators.rows import stack
+from legwork.operators.legs import is_usable, read_legs
+from legwork.operators.routes import count_routes
+from legwork.operators.rows import add_up, stack
 from legwork.operators.running import max_so_far, position, previous
 from legwork.operators.sessions import gap_sessions
-from legwork.operators.trips import build_trips, departure_gaps, passenger_legs
+from legwork.operators.trips import by_passenger, departure_gaps, passenger_legs
 from legwork.rules import AGENT_RULES, BOOKING_RULES, FORWARD_GAP_RULES, GapRule
 from legwork.sources.tables import read_input
 
@@ -26,17 +28,9 @@ _PERCENTILE_ACCURACY = 2000
 
 def compare_trip_rules(bookings: DataFrame) -> DataFrame:
     """Per passenger, the number of rows that each of the five booking jobs writes."""
-    outputs = {
-        "main_trips": build_trips(bookings, BOOKING_RULES),
-        "forward_gap_trips": build_trips(bookings, FORWARD_GAP_RULES),
-        "calendar_day_routes": calendar_day_routes(bookings),
-        "elapsed_time_routes": elapsed_time_routes(bookings),
-        "whole_booking_routes": whole_booking_routes(bookings),
-    }
-    tables = {"source": conform(bookings, BOOKING), **outputs}
-    marked = stack(rows.select(*BOOKING.passenger, F.lit(job).alias("job")) for job, rows in tables.items())
-    counts = marked.groupBy(*BOOKING.passenger).agg(*[F.count_if(F.col("job") == job).alias(job) for job in outputs])
-    return counts.withColumn("all_agree", F.least(*outputs) == F.greatest(*outputs))
+    counts = add_up([_count_trips(bookings), count_routes(bookings)], BOOKING.passenger)
+    jobs = counts.drop(*BOOKING.passenger).columns
+    return counts.withColumn("all_agree", F.least(*jobs) == F.greatest(*jobs))
 
 
 def sweep_gap_limits(bookings: DataFrame, hours: Sequence[int] = SWEEP_HOURS) -> DataFrame:
@@ -115,3 +109,17 @@ def _trip_figures(split_rule: str, gap: GapRule, leg_no: Column) -> Column:
         F.count_if(leg_no > BOOKING.slots).alias("overflow_legs"),
         F.coalesce(F.max(leg_no), F.lit(0)).alias("longest_trip"),
     )
+
+
+def _count_trips(bookings: DataFrame) -> DataFrame:
+    """The trips of both trip jobs from one shuffle. The jobs read and order legs alike, but drop and split differently."""
+    jobs, job = {"main_trips": BOOKING_RULES, "forward_gap_trips": FORWARD_GAP_RULES}, F.col("job")
+    users = F.array_compact(F.array(*(F.when(is_usable(rules), name) for name, rules in jobs.items())))
+    legs = by_passenger(bookings, BOOKING_RULES).transform(read_legs, BOOKING_RULES)
+    legs = replace(legs.select(F.explode(users).alias("job"), "departure", *BOOKING_RULES.order), keys=(*legs.keys, "job"))
+    legs = legs.keep_first("departure", BOOKING_RULES.preference).order_by(*BOOKING_RULES.order)
+    starts = [
+        F.count_if((job == name) & rules.gap.starts_trip(F.col("before"), F.col("departure"))).alias(name)
+        for name, rules in jobs.items()
+    ]
+    return legs.scan(before=previous("departure")).aggregate([], *starts).drop("job")

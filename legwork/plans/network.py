@@ -21,7 +21,6 @@ from legwork.sources.tables import read_input, table_of
 from legwork.workspace import stage
 
 DAMPING = 0.85
-MAX_LOCAL_ROUTES = 1_000_000
 
 _ROUTE_ENDS = (("origin", "out"), ("destination", "in"))
 
@@ -31,9 +30,7 @@ def route_network(legs: DataFrame) -> DataFrame:
     return stage(on_known_routes(legs).groupBy("origin", "destination").agg(F.count("*").alias("legs")))
 
 
-def rank_airports(
-    routes: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12, max_local_routes: int = MAX_LOCAL_ROUTES
-) -> DataFrame:
+def rank_airports(routes: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12) -> DataFrame:
     """Each airport's legs out and in, and its weighted PageRank as ``score``.
 
     The scores are one number per airport, and three letters allow only 17,576 airports. They are
@@ -44,7 +41,7 @@ def rank_airports(
     legs_out = np.array([airport.legs_out for airport in airports], dtype=float)
     scores = np.ones(len(airports)) / max(len(airports), 1)
 
-    with _passing_on(routes, [airport.airport for airport in airports], max_local_routes) as pass_on:
+    with _passing_on(routes, [airport.airport for airport in airports]) as pass_on:
         while airports:
             received = pass_on(scores / np.maximum(legs_out, 1))
             for_all = (1 - damping + damping * scores[legs_out == 0].sum()) / len(airports)
@@ -99,11 +96,10 @@ def roundabout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _passing_on(routes: DataFrame, airports: list[str], max_local_routes: int) -> Iterator[Callable]:
+def _passing_on(routes: DataFrame, airports: list[str]) -> Iterator[Callable]:
     """A function from what one leg carries out of each airport to what each airport receives.
 
-    Up to ``max_local_routes`` routes are fetched once, because a job per pass would cost far more
-    than the arithmetic. A larger network stays distributed, and each pass is an aggregate over it.
+    The routes stay distributed, and each pass is one aggregate over them.
     """
     links = routes
     for end, _ in _ROUTE_ENDS:
@@ -111,19 +107,15 @@ def _passing_on(routes: DataFrame, airports: list[str], max_local_routes: int) -
         links = links.join(F.broadcast(numbers), end)
     links = links.select("origin_no", "destination_no", "legs")
 
-    def by_spark(per_leg: np.ndarray) -> np.ndarray:
+    def pass_on(per_leg: np.ndarray) -> np.ndarray:
         # As JSON the array is one literal; as a list it would be sent to the JVM number by number.
         carried = F.from_json(F.lit(json.dumps(per_leg.tolist())), "array<double>")[F.col("origin_no")]
         sums = links.groupBy("destination_no").agg(F.sum(carried * F.col("legs")))
         return np.bincount(*map(np.asarray, sums.toArrow().columns), len(airports))
 
-    if routes.count() <= max_local_routes:
-        origins, destinations, legs = map(np.asarray, links.toArrow().columns)
-        yield lambda per_leg: np.bincount(destinations, per_leg[origins] * legs, len(airports))
-        return
     links.persist()
     try:
-        yield by_spark
+        yield pass_on
     finally:
         links.unpersist()
 

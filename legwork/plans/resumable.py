@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from legwork.errors import InvalidOptionError, MissingInputError, WrongTargetError
 from legwork.layout import conform
-from legwork.operators.rows import gather_for_writing, key_bucket
+from legwork.operators.rows import key_bucket
 from legwork.operators.trips import build_trips
 from legwork.rules import BOOKING_RULES, TripRules
+from legwork.session import session_settings
 from legwork.sinks.batches import BATCH, read_batches, write_batch
-from legwork.sinks.tables import append_by_name, create_empty_table
+from legwork.sinks.tables import REPLACE_WRITTEN_PARTITIONS, append_rows, create_empty_table
 from legwork.sources.tables import input_name, read_table, table_of
 from legwork.workspace import new_folder, short_lived_folders, stage
 
@@ -25,25 +28,31 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_BATCH = 500_000
 MIN_BATCHES = 3
+PARALLEL_BATCHES = 4
 
-# With more batches than this, one pass sorts the rows into their batches and each reads only its own.
-_MAX_SOURCE_SCANS = 3
-_PROGRESS_SCHEMA = "batch_no int, batches int, rows_added bigint, total_rows bigint, source_rows bigint, rules string"
+_PROGRESS_SCHEMA = (
+    "batch_no int, batches int, rows_added bigint, total_rows bigint, batches_done int, source_rows bigint, rules string"
+)
 
 
 class Progress(NamedTuple):
-    """A row of the progress table; batch 0 records the start of the run."""
+    """A row of the progress table. Batch 0 records the start of the run; the others finish in any order."""
 
     batch_no: int
     batches: int
     rows_added: int
     total_rows: int
+    batches_done: int
     source_rows: int
     rules: str
 
     @property
     def finished(self) -> bool:
-        return self.batch_no == self.batches
+        return self.batches_done == self.batches
+
+    def after(self, batch_no: int, rows_added: int) -> Progress:
+        totals = {"total_rows": self.total_rows + rows_added, "batches_done": self.batches_done + 1}
+        return self._replace(batch_no=batch_no, rows_added=rows_added, **totals)
 
 
 @dataclass(frozen=True)
@@ -71,13 +80,14 @@ class BatchedTripJob:
         # A stop between these steps must not leave a record of batches that the target lacks.
         create_empty_table(self.spark, self.progress, _PROGRESS_SCHEMA)
         create_empty_table(self.spark, self.target, self._schema().add(BATCH, "integer"), [BATCH])
-        self._record(Progress(0, batches, 0, 0, source_rows, self.rules.fingerprint()))
+        self._record(Progress(0, batches, 0, 0, 0, source_rows, self.rules.fingerprint()))
 
     @short_lived_folders()
-    def resume(self, max_batches: int | None = None) -> Progress:
-        """Write the batches that are not yet recorded, or the next ``max_batches`` of them."""
+    def resume(self, max_batches: int | None = None, parallel: int = PARALLEL_BATCHES) -> Progress:
+        """Write the batches that are not yet recorded, or the next ``max_batches`` of them, ``parallel`` at a time."""
         done = self.last_progress()
-        pending = range(done.batch_no + 1, done.batches + 1)[:max_batches]
+        recorded = {row[BATCH] for row in read_table(self.spark, self.progress).select(BATCH).collect()}
+        pending = [batch_no for batch_no in range(1, done.batches + 1) if batch_no not in recorded][:max_batches]
         if not pending:
             return done
         rows = self._source()
@@ -85,18 +95,25 @@ class BatchedTripJob:
             raise WrongTargetError(f"{self.target} was begun with other source rows or rules; start it afresh")
 
         batched = rows.withColumn(BATCH, key_bucket(self.rules.source.passenger, done.batches) + 1)
-        if len(pending) > _MAX_SOURCE_SCANS:
-            batched = batched.where(F.col(BATCH).between(pending[0], pending[-1]))
-            batched = stage(gather_for_writing(batched, BATCH, len(pending)), [BATCH])
-        for batch_no in pending:
-            added = self._write_batch(batched.where(F.col(BATCH) == batch_no), batch_no)
-            done = done._replace(batch_no=batch_no, rows_added=added, total_rows=done.total_rows + added)
-            self._record(done)
+        batched = stage(batched.where(F.col(BATCH).isin(pending)).hint("rebalance", BATCH), [BATCH])
+
+        @inheritable_thread_target(self.spark)
+        def write(batch_no: int) -> tuple[int, int]:
+            return batch_no, self._write_batch(batched.where(F.col(BATCH) == batch_no), batch_no)
+
+        # The mode is a session setting for catalog tables, so it must hold until the last thread has finished.
+        with session_settings(self.spark, REPLACE_WRITTEN_PARTITIONS), ThreadPoolExecutor(parallel) as pool:
+            try:
+                for written in as_completed([pool.submit(write, batch_no) for batch_no in pending]):
+                    done = done.after(*written.result())
+                    self._record(done)
+            finally:
+                pool.shutdown(cancel_futures=True)
         return done
 
     def last_progress(self) -> Progress:
         """The latest record of the run."""
-        latest = read_table(self.spark, self.progress).orderBy(F.desc(BATCH)).first()
+        latest = read_table(self.spark, self.progress).orderBy(F.desc("batches_done")).first()
         if latest is None:
             raise MissingInputError(f"{self.progress} records no run; start one")
         return Progress(*latest)
@@ -117,7 +134,7 @@ class BatchedTripJob:
         return read_batches(self.spark, self.target, self._schema(), batch_no).count()
 
     def _record(self, progress: Progress) -> None:
-        append_by_name(table_of(self.spark, [progress], _PROGRESS_SCHEMA), self.progress)
+        append_rows(table_of(self.spark, [progress], _PROGRESS_SCHEMA), self.progress)
         log.info("%s: batch %d of %d added %d rows, %d in all", self.target, *progress[:4])
 
 

@@ -14,7 +14,7 @@ from legwork.layout import BOOKING, ROW_ID, require_columns
 from legwork.operators.legs import is_usable, leg_array, slot_array
 from legwork.operators.rows import compute_once, stack
 from legwork.rules import BOOKING_RULES, TripRules
-from legwork.sources.tables import on_all_cores, read_input
+from legwork.sources.tables import read_input
 
 HEAVY_SHARE = Fraction(1, 500)
 
@@ -76,9 +76,15 @@ def find_repeated_rows(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
 
 
 def find_heavy_values(rows: DataFrame, columns: Sequence[str], share: Fraction = HEAVY_SHARE) -> DataFrame:
-    """The values of the text ``columns``, null included, that hold at least ``share`` of all rows; counts are exact."""
+    """The values of the text ``columns``, null included, that hold at least ``share`` of all rows; counts are exact.
+
+    A mergeable summary of 2 / ``share`` hashes per column names the candidates, and only those are counted.
+    """
     total_rows = rows.count()
-    return _count_values(rows, columns).where(F.col("cells") >= math.ceil(total_rows * share)).select(
+    hashes = rows.select(*(F.xxhash64(quoted(name)).alias(f"hash{number}") for number, name in enumerate(columns)))
+    candidates = [value for values in hashes.freqItems(hashes.columns, float(share / 2)).first() for value in values]
+    counted = _count_values(rows, columns).where(F.xxhash64("value").isin(candidates))
+    return counted.where(F.col("cells") >= math.ceil(total_rows * share)).select(
         F.lit(list(columns))[F.col("number")].alias("key_column"),
         F.col("value").alias("key_value"),
         F.col("cells").alias("estimated_rows"),
@@ -88,7 +94,7 @@ def find_heavy_values(rows: DataFrame, columns: Sequence[str], share: Fraction =
 
 def validate_booking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``bookings`` rows whose keys or slot structure are broken."""
-    return find_row_issues(on_all_cores(read_input(spark, data_dir, "bookings")))
+    return find_row_issues(read_input(spark, data_dir, "bookings"))
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,19 +33,6 @@ def read_table(spark: SparkSession, name: str, schema: StructType | None = None)
     return table if schema is None or table.columns == schema.names else table.to(schema)
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """A freshly read table, dealt out if its files would keep at most half of the cores busy.
-
-    This pays before costly work within each row. A large table is returned as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = table.rdd.getNumPartitions()
-    if cores / 2 < tasks <= cores:
-        # Splits that own no row group are empty; counting the others reads only footers.
-        tasks = table.select(F.spark_partition_id()).distinct().count()
-    return table.repartition(cores) if tasks <= cores / 2 else table
-
-
 def input_name(data_dir: str, table: str) -> str:
     """The name of one of the standard tables in a data folder."""
     return f"{data_dir}/{table}.parquet"

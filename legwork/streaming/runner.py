@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from legwork.filesystem import FileSystem
-from legwork.operators.skew import shuffle_partitions
 from legwork.session import session_settings
 from legwork.sinks.keyed import KeyedTable, buckets_for
 from legwork.sources.feed import FEED_SCHEMA, read_feed_stream
@@ -27,7 +26,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_ROWS_PER_PARTITION = 1_000_000
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -52,18 +50,14 @@ def replay_feed(
 ) -> None:
     """Send the stored ``feed`` through ``job`` in consecutive deliveries, stopping and restarting it for each."""
     work = new_folder(spark, "replay")
-    feed_rows = _cut_into_deliveries(read_table(spark, feed), deliveries, f"{work}/waiting")
-    # A stream's partitions are never merged at run time, and each has a state store to open and commit.
-    needed = max(spark.sparkContext.defaultParallelism, feed_rows // _ROWS_PER_PARTITION)
-
+    _cut_into_deliveries(read_table(spark, feed), deliveries, f"{work}/waiting")
     files, inbox = FileSystem(spark, work), f"{work}/inbox"
     files.make_folder(inbox)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}):
-        for number in range(deliveries):
-            waiting = f"{work}/waiting/delivery={number}"
-            if files.exists(waiting):
-                files.move(waiting, f"{inbox}/delivery-{number}")
-            run_stream(spark, job(read_feed_stream(spark, inbox)), f"{work}/checkpoint")
+    for number in range(deliveries):
+        waiting = f"{work}/waiting/delivery={number}"
+        if files.exists(waiting):
+            files.move(waiting, f"{inbox}/delivery-{number}")
+        run_stream(spark, job(read_feed_stream(spark, inbox)), f"{work}/checkpoint")
 
 
 def replay_into_table(
@@ -75,10 +69,9 @@ def replay_into_table(
     return KeyedTable.open(spark, target, keys).read()
 
 
-def _cut_into_deliveries(feed: DataFrame, deliveries: int, folder: str) -> int:
-    """Write consecutive stretches of the feed's files to ``folder/delivery=<n>``; gives the number of rows."""
+def _cut_into_deliveries(feed: DataFrame, deliveries: int, folder: str) -> None:
+    """Write consecutive stretches of the feed's files to ``folder/delivery=<n>``."""
     rows = feed.select(*FEED_SCHEMA.names, F.col("_metadata.row_index").alias("place"))
-    total, last_place = rows.agg(F.count("*"), F.max("place")).first()
+    (last_place,) = rows.agg(F.max("place")).first()
     delivery = F.expr(f"place * {deliveries:d} div {(last_place or 0) + 1:d}")
     rows.withColumn("delivery", delivery).drop("place").write.partitionBy("delivery").parquet(folder)
-    return total

@@ -38,10 +38,9 @@ def test_airport_importance(spark, data_dir):
     assert_is_page_rank(network.airport_importance(spark, data_dir), tuples(run_sql(data_dir, ROUTE_NETWORK_SQL)), 0.85)
 
 
-@pytest.mark.parametrize("max_local_routes", [0, 100])
-def test_page_rank_with_dead_ends_whether_distributed_or_not(spark, max_local_routes):
+def test_page_rank_with_dead_ends(spark):
     routes = [("AAA", "BBB", 3), ("AAA", "END", 1), ("BBB", "AAA", 2), ("ZZZ", "AAA", 5)]
-    ranked = network.rank_airports(table_of(spark, routes, ROUTES), damping=0.3, max_local_routes=max_local_routes)
+    ranked = network.rank_airports(table_of(spark, routes, ROUTES), damping=0.3)
     assert_is_page_rank(ranked, routes, 0.3)
 
 

@@ -11,7 +11,6 @@ from legwork.layout import AGENT_TICKET, BOOKING
 from legwork.operators.joins import look_up
 from legwork.operators.legs import clean_legs
 from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, whole_booking_routes
-from legwork.operators.rows import gather_for_writing
 from legwork.operators.single_flights import split_connections
 from legwork.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys
 from legwork.operators.trips import build_trips, departure_gaps, kept_legs, trip_legs
@@ -115,9 +114,3 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, skewed):
         joined = look_up(skewed, skewed.groupBy("booking_ref").count(), ["booking_ref"])
         assert largest_task_share(joined) < 0.1
         assert joined.count() == ROWS
-
-
-def test_writes_to_many_partitions_are_gathered_first(spark):
-    rows = spark.range(1000).selectExpr("id % 100 AS part")
-    assert "Exchange" not in final_plan(gather_for_writing(rows, "part", 4))
-    assert "REBALANCE" in final_plan(gather_for_writing(rows, "part", 100))
