@@ -1,4 +1,4 @@
-"""Delimited text, one record per line: splitting into fields, and the types that fields fit.
+"""Delimited text: splitting into records and fields, and the types that fields fit.
 
 Spark's CSV reader fixes the delimiter and the columns for a whole scan, drops lines of white
 space, and infers numbers from codes with leading zeros. These expressions do none of that.
@@ -29,6 +29,26 @@ def commonest_delimiter(header: Column) -> Column:
     return F.element_at(F.lit(list(DELIMITERS)), F.array_position(counts, F.array_max(counts)).cast("int"))
 
 
+def split_records(text: Column, delimiter: Column) -> Column:
+    """A whole file's non-empty records. They end at LF or CRLF, unless a field that starts with a quote is open."""
+
+    def records(mark: str) -> Column:
+        field = rf"(?:{_QUOTED_FIELD}?)?+(?:[^{mark}\r\n]++|\r(?!\n))*+"
+        return F.regexp_extract_all(text, F.lit(rf"({field}(?:{mark}{field})*+)(?:\r?\n|\z)"))
+
+    return F.array_remove(_by_delimiter(delimiter, records), "")
+
+
+def has_closed_quotes(record: Column, delimiter: Column) -> Column:
+    """Whether every field that starts with a quote ends with its closing quote; other quotes are text."""
+
+    def matches(mark: str) -> Column:
+        field = f'(?:{_QUOTED_FIELD}|(?!")[^{mark}]*+)'
+        return record.rlike(rf"\A{field}(?:{mark}{field})*+\z")
+
+    return _by_delimiter(delimiter, matches)
+
+
 def split_fields(line: Column, delimiter: Column) -> Column:
     """A line's fields with their quotes undone and nothing trimmed; a field with broken quoting stays as written."""
 

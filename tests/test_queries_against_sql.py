@@ -29,6 +29,8 @@ WITHOUT_SQL = {
     "sample_whole_bookings",
     "score_implausible_trips",
 }
+# These parse whole files, and are tested on files with stated rows.
+UPLOADS = {"load_agent_workbooks", "load_multiline_exports"}
 # These reach another query's result by a different way.
 SHARED_SQL = {"booking_trips_resumable": BOOKING_TRIPS_SQL, "stream_agent_files": LOAD_AGENT_RECORDS_SQL}
 
@@ -58,7 +60,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL - UPLOADS))
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_equals_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
