@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.catalogue import find_queries
 from legwork.errors import JobError
-from legwork.plans import accounting, agent_files, agents, csv_tables, publishing, upserts
+from legwork.functions.lenient_times import certain_time
+from legwork.functions.times import Years, read_time
+from legwork.plans import accounting, agent_files, agents, csv_tables, publishing, uploads, upserts
 from legwork.plans.resumable import BatchedTripJob
 from legwork.plans.routes import ROUTE_RULES, rebuild_routes
 from legwork.plans.trips import rebuild_trips, rebuild_unified_trips
 from legwork.rules import AGENT_RULES, BOOKING_RULES, EXTRACT_RULES, FORWARD_GAP_RULES
 from legwork.session import get_session
+from legwork.sinks.keyed import KeyedTable
 from legwork.sinks.tables import replace_table
 from legwork.sources.feed import read_feed_stream
 from legwork.sources.tables import read_table
@@ -40,6 +43,7 @@ _TRIP_RULES = {
     "extract": EXTRACT_RULES,
     "agent": AGENT_RULES,
 }
+_DATE_READERS = {"strict": read_time, "lenient": certain_time}
 _FEED_JOBS = {
     "clean_legs": lambda feed, target, _: append_clean_legs(feed, target),
     "distinct_legs": keep_distinct_legs,
@@ -59,11 +63,19 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 @command
 def trips(
-    spark: SparkSession, source: str, target: str, rules: Literal[*_TRIP_RULES] = "booking", gap_hours: float = 36
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rules: Literal[*_TRIP_RULES] = "booking",
+    gap_hours: float = 36,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    dates: Literal[*_DATE_READERS] = "strict",
 ) -> None:
     """Replace TARGET by the trips of the wide rows in SOURCE."""
     chosen = _TRIP_RULES[rules]
-    rebuild_trips(spark, source, target, replace(chosen, gap=replace(chosen.gap, hours=gap_hours)))
+    gap, years = replace(chosen.gap, hours=gap_hours), Years(first_year or chosen.years[0], last_year or chosen.years[1])
+    rebuild_trips(spark, source, target, replace(chosen, gap=gap, years=years, read_time=_DATE_READERS[dates]))
 
 
 @command
@@ -127,6 +139,18 @@ def load_agent_files(spark: SparkSession, folder: str, target: str) -> None:
     _report(target, agent_files.load_agent_master(spark, folder, target))
 
 
+@command
+def load_multiline_files(spark: SparkSession, folder: str, target: str, quarantine: str) -> None:
+    """Like load-agent-files, but quoted fields may hold line breaks, and broken records replace QUARANTINE."""
+    _report(target, uploads.load_exports(uploads.read_upload_folder(spark, folder, ".csv"), target, quarantine).loaded)
+
+
+@command
+def load_workbooks(spark: SparkSession, folder: str, target: str) -> None:
+    """Replace TARGET by one all-text table of the first sheets of the .xlsx files in FOLDER."""
+    _report(target, uploads.load_workbooks(uploads.read_upload_folder(spark, folder, ".xlsx"), target))
+
+
 @command
 def agent_chain(spark: SparkSession, folder: str, records: str, trip_table: str, final: str) -> None:
     """Load the agents' files in FOLDER and replace their master, trip and final tables."""
@@ -149,6 +173,20 @@ def apply_feed(spark: SparkSession, kind: Literal["trips", "tickets"], bookings:
         _report(target, upserts.apply_feed_to_tickets(spark, feed, target))
 
 
+@command
+def snapshot(spark: SparkSession, source: str, target: str) -> None:
+    """Replace TARGET by the present rows of SOURCE, a table that apply-feed or follow-feed keeps current."""
+    _report(target, replace_table(KeyedTable.open(spark, source).read(), target))
+
+
+@command
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold all updates of such a TABLE into its base, and list the folders that it no longer needs."""
+    keyed = KeyedTable.open(spark, table)
+    keyed.compact()
+    print(*keyed.unused_folders(), sep="\n")
+
+
 @command
 def publish_months(spark: SparkSession, source: str, target: str, month: str | None = None) -> None:
     """Write the trip table SOURCE in one folder per month, or only the given yyyy-MM again."""

@@ -7,6 +7,7 @@ daylight-saving gaps never matter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -39,9 +40,9 @@ def read_time(text: Column) -> Column:
     return F.when(text.rlike(READABLE_TIME), dashed.try_cast("timestamp_ntz"))
 
 
-def as_time(cell: Column, data_type: str) -> Column:
+def as_time(cell: Column, data_type: str, read: Callable[[Column], Column] = read_time) -> Column:
     """A departure cell as a time, whether its column holds text, dates or timestamps."""
-    return read_time(cell) if data_type == "string" else cell.cast("timestamp_ntz")
+    return read(cell) if data_type == "string" else cell.cast("timestamp_ntz")
 
 
 def is_within(time: Column, years: Years) -> Column:

@@ -32,7 +32,7 @@ def leg_array(rows: DataFrame, rules: TripRules) -> Column:
     data_type = departure_type(rows, rules.source)
 
     def cleaned(leg: Column) -> Column:
-        time = as_time(leg.departure, data_type)
+        time = as_time(leg.departure, data_type, rules.read_time)
         return leg.withField("flight", rules.clean_flight(leg.flight)).withField("departure", time)
 
     legs = F.transform(F.filter(slot_array(rules.source), lambda slot: ~is_blank(slot.flight)), cleaned)
@@ -69,7 +69,7 @@ def unpivot_legs(rows: DataFrame, layout: Layout) -> DataFrame:
 def read_legs(rows: DataFrame, rules: TripRules) -> DataFrame:
     """All legs with their raw values, their clean ``flight`` and their ``departure`` (null if unusable)."""
     legs = unpivot_legs(rows, rules.source)
-    time = as_time(F.col("raw_departure"), dict(legs.dtypes)["raw_departure"])
+    time = as_time(F.col("raw_departure"), dict(legs.dtypes)["raw_departure"], rules.read_time)
     legs = compute_once(legs, flight=rules.clean_flight(F.col("raw_flight")), departure=time)
     return legs.withColumn("departure", within(F.col("departure"), rules.years))
 

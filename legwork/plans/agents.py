@@ -69,7 +69,8 @@ def rebuild_final_table(
 def grade_workbooks(tickets: DataFrame, years: Years = AGENT_YEARS) -> DataFrame:
     """Count each ``source_file``'s legs by what is wrong with them, through the SQL cleaning rules."""
     spark = tickets.sparkSession
-    register_cleaning_rules(spark)
+    if not spark.catalog.functionExists("clean_departure"):
+        register_cleaning_rules(spark)
     cells = ", ".join(f"{flight}, {time}" for flight, time in zip(AGENT_TICKET.flights, AGENT_TICKET.departures))
     with temporary_view(conform(tickets, AGENT_TICKET)) as view:
         limits = {"first_year": years.first, "last_year": years.last}

@@ -7,15 +7,17 @@ The trip jobs share one implementation and differ only in these values. For a va
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from legwork.errors import InvalidOptionError
 from legwork.functions import flights
-from legwork.functions.times import AGENT_YEARS, BOOKING_YEARS, Years
+from legwork.functions.times import AGENT_YEARS, BOOKING_YEARS, Years, read_time
 from legwork.layout import AGENT_TICKET, AGENT_TRIP, BOOKING, ROW_ID, Layout
 
 
@@ -51,6 +53,7 @@ class TripRules:
         carried: Header columns that a trip takes from its legs; the others stay null.
         carry_from_first_leg: Take them all from the first leg, nulls included, and not each from
             the first leg that has a value.
+        read_time: Reads a departure text; ``lenient_times.certain_time`` accepts more shapes.
     """
 
     source: Layout
@@ -63,11 +66,13 @@ class TripRules:
     gap: GapRule
     carried: tuple[str, ...]
     carry_from_first_leg: bool = False
+    read_time: Callable[[Column], Column] = read_time
 
     def fingerprint(self) -> str:
-        """A short text that is the same for equal rules in every run; functions count by name."""
-        values = [getattr(value, "__qualname__", value) for value in vars(self).values()]
-        return hashlib.sha256(repr(values).encode()).hexdigest()[:12]
+        """A short text that is the same for equal rules in every run; functions count by the expression they build."""
+        values = [value(F.col("cell")) if callable(value) else value for value in vars(self).values()]
+        # Spark numbers the variables of lambda functions anew each time.
+        return hashlib.sha256(re.sub(r"\b([xyz])_\d+", r"\1", repr(values)).encode()).hexdigest()[:12]
 
     def without_row_id(self) -> TripRules:
         """The rules for a source that has no row id: ties are settled by content instead."""

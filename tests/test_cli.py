@@ -10,7 +10,7 @@ from legwork.cli import main
 from legwork.plans import accounting_sql, agents_sql, publishing_sql, routes_sql, trips_sql, upserts_sql
 from legwork.sources.tables import input_name
 from legwork.streaming import counters_sql, legs_sql
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, flights_per_row, read_target, run_sql, tuples, wide_row, wide_table
 
 TRIPS = "trips {bookings} {work}/trips"
 
@@ -57,7 +57,7 @@ def run(spark, awkward_dir, tmp_path):
 def test_commands_write_the_expected_table(spark, run, awkward_dir, tmp_path, lines, sql):
     assert [run(line) for line in lines] == [0] * len(lines)
     expected = run_sql(awkward_dir, sql)
-    written = spark.read.parquet(f"{tmp_path}/out").select(*expected.column_names)
+    written = read_target(spark, f"{tmp_path}/out").select(*expected.column_names)
     assert_same_rows(written.toArrow().cast(expected.schema), expected)
 
 
@@ -89,3 +89,17 @@ def test_refusals_are_explained_and_write_nothing(run, tmp_path, caplog, line, m
     assert run(line) == 1
     assert message in caplog.text
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["booking_feed.parquet", "inbox"]
+
+
+def test_years_and_the_date_reader_can_be_chosen(spark, run, tmp_path):
+    legs = ("QX1", "2020-03-09"), ("QX2", "2024-03-09T08:00:00Z"), ("QX3", "2150-03-09")
+    wide_table(spark, wide_row(*legs)).write.parquet(f"{tmp_path}/rows")
+    assert run("trips {work}/rows {work}/out --first-year 2021 --last-year 2200 --dates lenient") == 0
+    assert flights_per_row(read_target(spark, f"{tmp_path}/out")) == [["QX2"], ["QX3"]]
+
+
+def test_a_compacted_table_can_be_copied_as_plain_parquet(spark, run, awkward_dir, tmp_path, capsys):
+    lines = "start-table trips {bookings} {work}/live", "compact {work}/live", "snapshot {work}/live {work}/copy"
+    assert [run(line) for line in lines] == [0, 0, 0]
+    assert capsys.readouterr().out.count("_segments") == 1
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), run_sql(awkward_dir, trips_sql.BOOKING_TRIPS_SQL))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from legwork.errors import InvalidOptionError, MissingInputError, WrongTargetError
+from legwork.functions.sql import register_cleaning_rules
+from legwork.functions.times import Years
 from legwork.operators.trips import build_trips
 from legwork.plans import agents, publishing, upserts
 from legwork.plans.masters import sample_by_key, sample_whole_bookings
@@ -19,7 +22,7 @@ from legwork.plans.upserts_sql import UPSERT_LATEST_TICKETS_SQL, UPSERT_TRIPS_FR
 from legwork.rules import BOOKING_RULES, EXTRACT_RULES
 from legwork.sinks.tables import append_by_name, replace_table
 from legwork.sources.tables import input_name, read_input, read_table
-from tests.support import assert_same_rows, data_files, run_sql, tuples, wide_row, wide_table
+from tests.support import assert_same_rows, data_files, read_target, run_sql, tuples, wide_row, wide_table
 
 
 @pytest.fixture
@@ -88,7 +91,7 @@ def test_a_batched_run_survives_a_crash_between_writing_and_recording(
     assert_same_rows(job.trips(), expected_trips)
     assert first_batch < set(job.trips().inputFiles())
     numbers, added, totals = zip(*tuples(read_table(spark, job.progress), "batch_no", "rows_added", "total_rows"))
-    assert numbers == (0, 1, 2, 3, 4, 5) and sum(added) == totals[-1] == len(expected_trips)
+    assert numbers == (0, 1, 2, 3, 4, 5) and sum(added) == max(totals) == len(expected_trips)
 
     job.start()
     assert job.trips().count() == 0 and job.last_progress().batches == 3
@@ -111,7 +114,7 @@ def test_deliveries_to_the_trip_table_may_overlap_and_repeat(spark, awkward_dir,
     for delivery in deliveries:
         trips = upserts.apply_feed_to_trips(spark, bookings, delivery, f"{tmp_path}/trips")
     assert_same_rows(trips, run_sql(awkward_dir, UPSERT_TRIPS_FROM_FEED_SQL))
-    assert spark.read.parquet(f"{tmp_path}/trips").count() == trips.count()
+    assert read_target(spark, f"{tmp_path}/trips").count() == trips.count()
 
 
 def test_deliveries_to_the_ticket_table_may_overlap_and_repeat(spark, awkward_dir, bookings, deliveries, tmp_path):
@@ -156,3 +159,25 @@ def test_a_sample_holds_whole_bookings_in_the_right_share(spark, sample_dir):
     their_trips = sample_by_key(build_trips(bookings, BOOKING_RULES), "booking_ref", 0.05, seed=42)
     assert_same_rows(build_trips(sample, BOOKING_RULES), their_trips)
     assert tuples(sample_by_key(bookings, "booking_ref", 0.05, seed=43), "src_row") != tuples(sample, "src_row")
+
+
+def test_batches_overlap(spark, bookings, tmp_path, monkeypatch):
+    job, all_running = BatchedTripJob(spark, bookings, f"{tmp_path}/trips", f"{tmp_path}/progress"), Barrier(3)
+    monkeypatch.setattr(BatchedTripJob, "_write_batch", lambda *_: all_running.wait(timeout=60))
+    job.start(batches=3)
+    assert job.resume().finished
+
+
+@pytest.mark.usefixtures("spark")
+def test_fingerprints_tell_functions_apart_by_what_they_do():
+    def fingerprint(mark: str) -> str:
+        return replace(BOOKING_RULES, drops_flight=lambda f: F.exists(F.array(f), lambda x: x == mark)).fingerprint()
+
+    assert fingerprint("A") == fingerprint("A") != fingerprint("B")
+
+
+def test_grading_leaves_the_sessions_own_rules_alone(spark, awkward_dir):
+    session = spark.newSession()
+    register_cleaning_rules(session, Years(2000, 2001))
+    agents.sql_cleaning_rules(session, awkward_dir)
+    assert session.sql("SELECT clean_departure('2024-03-09')").first()[0] is None
