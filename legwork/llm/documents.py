@@ -9,15 +9,21 @@ A table of documents has an integer ``doc_id`` and a ``text``. All operators agr
 - Other columns are never read by accident. A result column replaces a column of the same name;
   functions that only filter rows or edit texts leave all other columns as they are.
 - An empty table gives an empty result with the usual columns.
+
+Results per document grow with the corpus, so they are never broadcast: the same shuffle join brings
+them to their texts at every size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions.text import quoted
+from legwork.operators.rows import top_per_key
+
 KEY = ("id", "text_hash")
 _LAST_ID = 2**63 - 1
 
@@ -35,7 +41,8 @@ def document_key() -> list[Column]:
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``text`` to a table with one row per :data:`KEY`."""
-    return docs.select(*document_key(), whole_text().alias("text")).join(wanted, list(KEY)).dropDuplicates(list(KEY))
+    texts = docs.select(*document_key(), whole_text().alias("text"))
+    return texts.join(wanted.hint("merge"), list(KEY)).dropDuplicates(list(KEY))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -59,15 +66,28 @@ def apply_results(docs: DataFrame, results: DataFrame, use: Callable[[DataFrame,
     ``use`` gets the rows of ``docs`` and each one's result as a struct, null where there is none.
     No name in ``results`` can clash with a name in ``docs``.
     """
-    keys, found = [unused_name(docs, f"_{name}") for name in KEY], unused_name(docs, "_found")
+    (keyed, keys), found = _with_key(docs), unused_name(docs, "_found")
     packed = results.select(*KEY, F.struct(*results.drop(*KEY).columns)).toDF(*keys, found)
-    joined = docs.withColumns(dict(zip(keys, document_key()))).join(packed, keys, "left").drop(*keys)
-    return use(joined, F.col(found)).drop(found)
+    return use(keyed.join(packed.hint("merge"), keys, "left").drop(*keys), F.col(found)).drop(found)
+
+
+def keep_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each document whose key is ``wanted``; of repeated rows, the first by their other columns."""
+    keyed, keys = _with_key(docs)
+    rank, others = unused_name(docs, "_rank"), F.struct(*map(quoted, docs.drop("text").columns)).cast("string")
+    kept = keyed.join(wanted.select(*KEY).toDF(*keys).hint("merge"), keys, "left_semi")
+    return top_per_key(kept, keys, [others], 1, rank).drop(*keys, rank)
 
 
 def replace_text(docs: DataFrame, text: Column) -> DataFrame:
     """Put in an edited ``text`` where it is not null, and keep a column ``n_chars`` in step with it."""
     name = unused_name(docs, "_edited")
-    edits: Mapping[str, Column] = {"text": F.col(name), "n_chars": F.length(name)}
+    edits = {"text": F.col(name), "n_chars": F.length(name)}
     changes = {column: F.coalesce(edit, column) for column, edit in edits.items() if column in docs.columns}
     return docs.withColumn(name, text).withColumns(changes).drop(name)
+
+
+def _with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The documents with their key under unused names, and those names."""
+    names = [unused_name(docs, f"_{name}") for name in KEY]
+    return docs.withColumns(dict(zip(names, document_key()))), names

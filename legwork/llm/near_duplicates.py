@@ -27,14 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.errors import InvalidOptionError
-from legwork.functions.text import quoted
 from legwork.llm.arrays import offsets_of, unite
 from legwork.llm.bag_minhash import overlaps, shingle_bags, signatures
 from legwork.llm.batches import batch_column, from_lists, map_groups, to_lists, to_records, valid_text
-from legwork.llm.documents import KEY, apply_results, document_key, unused_name, with_texts
+from legwork.llm.documents import KEY, apply_results, document_key, keep_documents, with_texts
 from legwork.operators.components import connected_components, links_within_groups
 from legwork.operators.joins import look_up
-from legwork.operators.rows import keep_first, top_per_key
+from legwork.operators.rows import keep_first
 from legwork.operators.running import number_rows
 from legwork.workspace import stage, staged_result
 
@@ -88,14 +87,7 @@ def with_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class: that of its first document, and only one if that row is repeated."""
-    keys, rank = [unused_name(docs, f"_{name}") for name in KEY], unused_name(docs, "_rank")
-    content = F.struct(*map(quoted, docs.drop("text").columns)).cast("string")
-
-    def choose(rows: DataFrame, found: Column) -> DataFrame:
-        kept = rows.where(found.kept).withColumns(dict(zip(keys, document_key())))
-        return top_per_key(kept, keys, [content], 1, rank).drop(*keys, rank)
-
-    return apply_results(docs, duplicate_classes(docs, similarity), choose)
+    return keep_documents(docs, duplicate_classes(docs, similarity).where("kept"))
 
 
 @staged_result
@@ -130,7 +122,10 @@ def _components(members: DataFrame, bags: DataFrame, similarity: Similarity) ->
     tiles = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
     components = connected_components(_verified_links(members, tiles, bags, similarity))
 
-    undecided = _undecided(_with_component(members.where("blocks > 1"), components), bags, similarity)
+    split = members.where("blocks > 1")
+    if split.isEmpty():
+        return components
+    undecided = _undecided(_with_component(split, components), bags, similarity)
     links = stage(_links_between_blocks(undecided, bags, similarity))
     if links.isEmpty():
         return components
@@ -172,7 +167,7 @@ def _links_between_blocks(members: DataFrame, bags: DataFrame, similarity: Simil
 
 def _verified_links(members: DataFrame, tiles: Column, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each member's bag to its ``tiles``, and link what is similar within a tile."""
-    placed = members.select("pivot", "node", F.explode(tiles).alias("tile")).join(bags, "node")
+    placed = members.select("pivot", "node", F.explode(tiles).alias("tile")).join(bags.hint("merge"), "node")
     return map_groups(placed, ["pivot", "tile"], _link_tile, "node long, other long", similarity.threshold)
 
 

@@ -87,7 +87,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that :func:`judge_quality` keeps, unchanged."""
     rejected = judge_quality(docs, rules).where("NOT kept").select(F.struct(*KEY, *_ORIGIN).alias("identity"))
     rows = docs.select(F.struct("*").alias("row"), F.struct(*_identity()).alias("identity"))
-    return rows.join(rejected, "identity", "left_anti").select("row.*")
+    return rows.join(rejected.hint("merge"), "identity", "left_anti").select("row.*")
 
 
 def _identity() -> list[Column]:
