@@ -31,8 +31,10 @@ WORD_CLASSES = {
     Symbol.INTENT: "will shall gonna going i'll we'll should go werde werden vais allons voy vamos",
     Symbol.ADDRESSEE: "you you're your yourself dich dir dein bist tu toi vous te tú eres usted",
     Symbol.OTHERS: "he she they him her them people ihn sie leute il ils elles gens él ella ellos gente",
-    Symbol.NEGATOR: "not no never nobody isn't aren't wasn't don't won't wouldn't nicht kein keine nie pas jamais nunca",
-    Symbol.REPORTER: "said says wrote called claimed reported quoted shouted sagte schrieb nannte dit écrit dijo escribió",
+    Symbol.NEGATOR: "not no never nobody isn't aren't wasn't don't won't wouldn't"
+    " nicht kein keine nie pas jamais nunca",
+    Symbol.REPORTER: "said says wrote called claimed reported quoted shouted"
+    " sagte schrieb nannte dit écrit dijo escribió",
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.PAUSE: ", ; : — but aber sondern mais pero",
     Symbol.STOP: ". ! ? … 。",

@@ -57,7 +57,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns."""
     name = unused_name(rows, "_record")
     extended = rows.withColumn(name, record)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)
 
 
 def apply_results(docs: DataFrame, results: DataFrame, use: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:

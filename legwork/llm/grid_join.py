@@ -76,7 +76,9 @@ def link_embeddings(embeddings: DataFrame, join: GridJoin = GridJoin()) -> DataF
     rows = stage(embeddings.select(F.col("vec_id").cast("long"), digest.alias("digest"), "embedding"))
 
     different = rows.where(F.col("digest").isNotNull()).groupBy("digest")
-    different = different.agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("embedding").alias("vector"))
+    different = different.agg(
+        F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
+    )
     sequence = stage(_in_grid_order(stage(different), join))
     found = stage(_join_blocks(sequence, _near_blocks(sequence, join), join))
 
@@ -98,7 +100,9 @@ def link_embeddings(embeddings: DataFrame, join: GridJoin = GridJoin()) -> DataF
 def _in_grid_order(vectors: DataFrame, join: GridJoin) -> DataFrame:
     """Add each vector's ``point`` on the principal axes, and its place ``node``, from 0, in the order of the cells."""
     projection = _Projection.fit(vectors.select("vector"), join)
-    placed = vectors.withColumn("point", batch_column(vectors.sparkSession, projection.points, "array<double>", "vector"))
+    placed = vectors.withColumn(
+        "point", batch_column(vectors.sparkSession, projection.points, "array<double>", "vector")
+    )
     cell = F.transform("point", lambda value: F.floor(value / join.epsilon))
     numbered = number_rows(placed.withColumn("cell", cell), [F.size("vector"), "cell", "digest"], "node")
     return numbered.drop("cell").withColumn("node", F.col("node") - 1)
@@ -164,7 +168,9 @@ def _near_blocks(sequence: DataFrame, join: GridJoin) -> DataFrame:
             parts = F.sequence(F.col(side) * join.fan_out, (F.col(side) + 1) * join.fan_out - 1)
             pairs = pairs.withColumn(side, F.explode(parts)).join(boxes.toDF(side, f"{side}_low", f"{side}_high"), side)
         distance = _squared_gaps("left_low", "right_high") + _squared_gaps("right_low", "left_high")
-        pairs = stage(pairs.where((F.col("left") <= F.col("right")) & (distance <= join.epsilon**2)).select("left", "right"))
+        pairs = stage(
+            pairs.where((F.col("left") <= F.col("right")) & (distance <= join.epsilon**2)).select("left", "right")
+        )
     return pairs
 
 
@@ -181,10 +187,14 @@ def _squared_gaps(low: str, high: str) -> Column:
 
 
 def _join_blocks(sequence: DataFrame, pairs: DataFrame, join: GridJoin) -> DataFrame:
-    """For each pair of blocks and each linked ``node`` in it: its ``links`` there, and an ``other`` of its component."""
+    """Per pair of blocks and linked ``node`` in it: its ``links`` there, and an ``other`` of its component."""
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    vectors = sequence.select(F.expr(f"node div {join.block_vectors}").alias("block"), "node", "copies", "point", "vector")
-    return map_groups(vectors.join(sides, "block"), ["left", "right"], _join_pair, "node long, links long, other long", join)
+    vectors = sequence.select(
+        F.expr(f"node div {join.block_vectors}").alias("block"), "node", "copies", "point", "vector"
+    )
+    return map_groups(
+        vectors.join(sides, "block"), ["left", "right"], _join_pair, "node long, links long, other long", join
+    )
 
 
 def _join_pair(blocks: pa.Table, join: GridJoin) -> pa.Table:

@@ -70,7 +70,9 @@ class LanguageModel:
         words = stage(words.groupBy("language", "word").agg(F.sum("count").alias("count")))
         log_probabilities = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
         for _ in range(iterations):
-            parts = map_batches(words, _expect_uses, "piece long, language long, uses double", pieces, log_probabilities)
+            parts = map_batches(
+                words, _expect_uses, "piece long, language long, uses double", pieces, log_probabilities
+            )
             piece, language, total = parts.groupBy("piece", "language").sum("uses").toArrow().columns
             uses = np.zeros_like(log_probabilities)
             uses[piece.to_numpy(), language.to_numpy()] = total.to_numpy()
@@ -122,7 +124,9 @@ def _count_words(batches: Iterator[pa.RecordBatch], languages: tuple[str, ...])
             for part in slices(texts, 2 * SLICE_BYTES):
                 words = _words(texts[part])
                 language = np.full(len(words.vocabulary), languages.index(name.as_py()))
-                yield pa.record_batch([language, words.vocabulary, np.bincount(words.codes)], ["language", "word", "count"])
+                yield pa.record_batch(
+                    [language, words.vocabulary, np.bincount(words.codes)], ["language", "word", "count"]
+                )
 
 
 def _expect_uses(

@@ -60,7 +60,8 @@ class Merges:
             preceding[following[place]] = place
             for leaf in (preceding[place], place, absorbed):
                 node = width + leaf
-                tree[node] = self._ranks.get((symbols[leaf] << 32) + symbols[following[leaf]], self._never) * width + leaf
+                pair = (symbols[leaf] << 32) + symbols[following[leaf]]
+                tree[node] = self._ranks.get(pair, self._never) * width + leaf
                 while node > 1:
                     tree[node >> 1] = min(tree[node], tree[node ^ 1])
                     node >>= 1
@@ -69,7 +70,8 @@ class Merges:
     def _merge_forest(self, grid: np.ndarray) -> None:
         """The same steps for many short words at once, one per row: each pass makes one merge in every word."""
         width = grid.shape[1]
-        symbols, trees, cells = grid.reshape(-1), self._plant(grid).reshape(-1), np.arange(grid.size).reshape(grid.shape)
+        symbols, trees = grid.reshape(-1), self._plant(grid).reshape(-1)
+        cells = np.arange(grid.size).reshape(grid.shape)
         following, preceding = np.roll(cells, -1, axis=1).ravel(), np.roll(cells, 1, axis=1).ravel()
         bases = cells[:, 0]
         while len(bases := bases[trees[2 * bases + 1] < self._never * width]):
@@ -100,7 +102,9 @@ class Merges:
         ranks = self._rank(grid.ravel(), np.roll(grid, -1, axis=1).ravel())
         trees[:, width:] = ranks.reshape(grid.shape) * width + np.arange(width)
         while width > 1:
-            trees[:, width // 2 : width] = np.minimum(trees[:, width : 2 * width : 2], trees[:, width + 1 : 2 * width : 2])
+            trees[:, width // 2 : width] = np.minimum(
+                trees[:, width : 2 * width : 2], trees[:, width + 1 : 2 * width : 2]
+            )
             width //= 2
         return trees
 

@@ -108,7 +108,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     classed = _with_component(nodes, _components(members.drop(*KEY), bags, similarity))
     classed = stage(classed.select("digest", "component", F.struct(*KEY, "doc_id").alias("first")))
-    firsts = look_up(classed.drop("first"), classed.groupBy("component").agg(F.min("first").alias("first")), ["component"])
+    firsts = look_up(
+        classed.drop("first"), classed.groupBy("component").agg(F.min("first").alias("first")), ["component"]
+    )
     documents = look_up(signed.select(*KEY, "digest"), firsts, ["digest"])
     is_first = F.struct(*KEY) == F.col("first").dropFields("doc_id")
     return documents.select(*KEY, F.col("first.doc_id").alias("class_id"), is_first.alias("kept")).distinct()
@@ -161,7 +163,9 @@ def _links_between_blocks(members: DataFrame, bags: DataFrame, similarity: Simil
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
     block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    tiles = F.transform(partners, lambda partner: F.least(block, partner) * (outer + inner) + F.greatest(block, partner))
+    tiles = F.transform(
+        partners, lambda partner: F.least(block, partner) * (outer + inner) + F.greatest(block, partner)
+    )
     return _verified_links(look_up(members, sizes.where(outer > 0), ["pivot"]), tiles, bags, similarity)
 
 

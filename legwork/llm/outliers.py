@@ -57,7 +57,8 @@ def robust_estimates(
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of ``vector`` under the estimate in the same row."""
     whitened = [
-        " + ".join(f"whitening[{i * size + j}] * (vector[{j}] - centre[{j}])" for j in range(i + 1)) for i in range(size)
+        " + ".join(f"whitening[{i * size + j}] * (vector[{j}] - centre[{j}])" for j in range(i + 1))
+        for i in range(size)
     ]
     return reduce(add, (F.pow(F.expr(component), 2) for component in whitened))
 

@@ -69,7 +69,7 @@ class Packing:
 
 
 def cut_pieces(encoded: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """Cut binary ``ids`` into pieces that fit a sequence: ``doc_id``, ``doc_tokens``, ``start``, ``length``, ``ids``."""
+    """Cut binary ``ids`` into pieces that fit: ``doc_id``, ``doc_tokens``, ``start``, ``length``, ``ids``."""
     width = ID_TYPE.itemsize
     sized = encoded.select("doc_id", "ids", (F.length("ids") / width).cast("long").alias("doc_tokens"))
     starts = F.when(F.col("doc_tokens") > 0, F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(packing.capacity)))
@@ -111,8 +111,9 @@ def assemble_sequences(packed: DataFrame, packing: Packing = Packing(), padding_
 
 
 def _pack_shard(pieces: pa.Table, shard: str, shards: int, packing: Packing) -> pa.Table:
-    order = np.lexsort([pieces[name].fill_null(0).to_numpy() for name in ("start", "doc_id")] + [-pieces["length"].to_numpy()])
+    starts, doc_ids, lengths = (pieces[name].fill_null(0).to_numpy() for name in ("start", "doc_id", "length"))
+    order = np.lexsort([starts, doc_ids, -lengths])
     sequences, offsets = np.empty((2, len(pieces)), np.int64)
-    sequences[order], offsets[order] = packing.assign(pieces["length"].to_numpy()[order].tolist())
+    sequences[order], offsets[order] = packing.assign(lengths[order].tolist())
     numbered = pieces.drop_columns(shard).append_column("sequence_id", [sequences * shards + pieces[shard].to_numpy()])
     return numbered.append_column("offset", [offsets])

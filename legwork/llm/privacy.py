@@ -61,7 +61,7 @@ def _passes_luhn(match: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).try_cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda so_far, next: so_far + next)
+    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda a, b: a + b)
     return F.length(digits).between(12, 19) & (total % 10 == 0)
 
 
@@ -172,7 +172,9 @@ def term_disclosure(docs: DataFrame, entities: DataFrame, policy: PrivacyPolicy
     )
     pairs = stage(pairs.where(F.col("contexts") >= policy.min_contexts))
 
-    holders = entities.select("entity", *KEY, "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("holders"))
+    holders = entities.select("entity", *KEY, "copies").distinct().groupBy("entity").agg(
+        F.sum("copies").alias("holders")
+    )
     users = docs.select(F.explode(_terms(whole_text())).alias(TERM)).groupBy(TERM).agg(F.count("*").alias("users"))
     counted = look_up(stage(look_up(pairs, holders, ["entity"])), users, [TERM])
     # One more document than there are keeps the information positive for an entity that is in all of them.
@@ -217,7 +219,9 @@ def _locate(texts: DataFrame, context_chars: int) -> DataFrame:
 
     def describe(match: Column, place: Column) -> Column:
         before, after = F.col("gaps")[place], F.col("gaps")[place + 1]
-        context = F.concat_ws(" ", F.reverse(_opening(F.reverse(before), context_chars)), _opening(after, context_chars))
+        context = F.concat_ws(
+            " ", F.reverse(_opening(F.reverse(before), context_chars)), _opening(after, context_chars)
+        )
         advance = F.length(before) + F.length(match)
         return F.struct(place.alias("place"), match.alias("match"), advance.alias("advance"), context.alias("context"))
 

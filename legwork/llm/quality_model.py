@@ -113,7 +113,9 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
-        return docs.withColumn("score", batch_column(docs.sparkSession, self._score, "double", *self.features.inputs(docs)))
+        return docs.withColumn(
+            "score", batch_column(docs.sparkSession, self._score, "double", *self.features.inputs(docs))
+        )
 
     def _score(self, texts: pa.Array, metadata: pa.Array) -> pa.Array:
         return pa.array(self.machine.probabilities(self.features.rows(texts, metadata)))

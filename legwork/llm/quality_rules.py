@@ -103,6 +103,8 @@ def _describe(texts: pa.Array) -> pa.StructArray:
 def _groups(vectors: DataFrame, least: int) -> DataFrame:
     """The ``group`` of each origin that is judged: its own, or the pool of its language."""
     own, pool = (F.xxhash64(F.to_json(F.array(*names))) for names in (_ORIGIN, _ORIGIN[:1]))
-    origins = vectors.groupBy(*_ORIGIN).count().withColumn("group", F.when(F.col("count") >= least, own).otherwise(pool))
+    origins = vectors.groupBy(*_ORIGIN).count().withColumn(
+        "group", F.when(F.col("count") >= least, own).otherwise(pool)
+    )
     large = origins.groupBy("group").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return origins.join(large, "group", "left_semi").drop("count")

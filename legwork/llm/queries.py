@@ -64,7 +64,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity by a grammar whose words were learned without the labels of the held-out fifth."""
     docs, held_out = read_input(spark, data_dir, "documents"), in_fold(0, 5)
-    return _predictions(ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic", held_out)).score(docs), held_out)
+    labels = _training_labels(spark, data_dir, "toxic", held_out)
+    return _predictions(ToxicityModel.fit(docs, labels).score(docs), held_out)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ def _candidate_runs(docs: DataFrame, length: int, hot_windows: int) -> DataFrame
     texts = docs.select(*document_key(), whole_text().cast("binary").alias("text"))
     schema = f"{_KEY_SCHEMA}, start long, windows long, anchor long, sightings long"
     runs = stage(map_batches(texts, _find_runs, schema, length))
-    anchors = runs.groupBy("anchor").agg(F.sum("sightings").alias("seen"), (F.sum("windows") > hot_windows).alias("hot"))
+    anchors = runs.groupBy("anchor").agg(
+        F.sum("sightings").alias("seen"), (F.sum("windows") > hot_windows).alias("hot")
+    )
     repeated = look_up(runs.drop("sightings"), stage(anchors.where("seen > 1").drop("seen")), ["anchor"])
     listed = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor", "hot")))
     return repeated.groupBy(*KEY).agg(listed.alias("runs"), F.sum("windows").alias("windows"))
@@ -193,7 +195,9 @@ def _outside(spans: Column, adjust: Callable[[Column, Column, int], Column] = la
 
     def cut(data: Column) -> Column:
         starts = F.array_prepend(F.transform(spans, lambda span: adjust(data, span.end, 1)), F.lit(0).cast("long"))
-        ends = F.array_append(F.transform(spans, lambda span: adjust(data, span.start, -1)), F.length(data).cast("long"))
+        ends = F.array_append(
+            F.transform(spans, lambda span: adjust(data, span.start, -1)), F.length(data).cast("long")
+        )
         return F.array_join(F.zip_with(starts, ends, lambda start, end: _between(data, start, end).cast("string")), "")
 
     # As a lambda variable the text is converted to bytes once, and not once per span.

@@ -69,7 +69,9 @@ class ToxicityModel:
         compete to explain those documents, each of which names its ``max_terms_per_row`` likeliest
         terms. The three bounds fix the size of what is fetched for that last step.
         """
-        sample = stage(labelled_sample(docs, labels, max_training_rows).select(valid_text().alias("text"), "label").distinct())
+        sample = stage(
+            labelled_sample(docs, labels, max_training_rows).select(valid_text().alias("text"), "label").distinct()
+        )
         trial = cls(grammar, dict.fromkeys(_leaning_terms(sample, max_terms), 0.0))
         kind = "array<struct<term: long, weight: double>>"
         uses = stage(sample.select("label", batch_column(docs.sparkSession, trial._uses, kind, "text").alias("uses")))
@@ -85,7 +87,9 @@ class ToxicityModel:
     @cached_property
     def strengths(self) -> dict[str, float]:
         """All terms: the grammar's seed words first, and then the learned ones."""
-        seeds = [word + _WORD_END for word, symbol in self.grammar.symbols.items() if symbol in (Symbol.INSULT, Symbol.HARM)]
+        seeds = [
+            word + _WORD_END for word, symbol in self.grammar.symbols.items() if symbol in (Symbol.INSULT, Symbol.HARM)
+        ]
         known = {seed: self.learned.get(seed) or SEED_STRENGTH for seed in seeds}
         return known | {term: strength for term, strength in self.learned.items() if term not in known}
 

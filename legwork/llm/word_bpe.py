@@ -19,7 +19,17 @@ from tokenizers import Tokenizer
 
 from legwork.errors import InvalidOptionError
 from legwork.llm.arrays import count_true, offsets_of
-from legwork.llm.batches import Memo, Words, batch_column, from_bytes, from_lists, raw_bytes, slices, to_lists, valid_text
+from legwork.llm.batches import (
+    Memo,
+    Words,
+    batch_column,
+    from_bytes,
+    from_lists,
+    raw_bytes,
+    slices,
+    to_lists,
+    valid_text,
+)
 from legwork.llm.bpe import byte_ids, merges_of
 from legwork.llm.merge_trees import GONE
 

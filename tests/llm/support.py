@@ -31,7 +31,7 @@ def prose(seed: int, words: int = 80, letters: str = string.ascii_lowercase) ->
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
     """Documents of one language and source, numbered from 0 unless ``ids`` are given."""
     texts = list(texts)
-    rows = [(doc_id, text, "en", "web", text and len(text) or 0) for doc_id, text in zip(ids or range(len(texts)), texts)]
+    rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in zip(ids or range(len(texts)), texts)]
     return table_of(spark, rows, DOCUMENT_SCHEMA)
 
 

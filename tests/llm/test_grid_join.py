@@ -22,7 +22,9 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
     return [(row, linked[row].sum() - 1, least[row], row == least[row]) for row in range(len(vectors))]
 
 
-@pytest.mark.parametrize("join", [GridJoin(), GridJoin(block_vectors=40, fan_out=4, grid_axes=3)], ids=["one block", "tree"])
+@pytest.mark.parametrize(
+    "join", [GridJoin(), GridJoin(block_vectors=40, fan_out=4, grid_axes=3)], ids=["one block", "tree"]
+)
 def test_links_and_components(spark, join):
     draw = np.random.default_rng(0)
     spread = draw.normal(size=(700, 12)) * [3, 3, 3, *[0.5] * 9]
@@ -39,7 +41,9 @@ def test_distant_intervals_are_skipped():
 def test_odd_vectors(spark):
     alone = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, math.inf], [-1, 0], [1, 0, 0]]
     near, far = ([math.cos(angle), math.sin(angle)] for angle in (math.acos(0.95) - 1e-9, -math.acos(0.95) - 1e-9))
-    rows = [*enumerate([*alone, far]), (20, [1e300, 0]), (21, [1e-300, 0]), (22, near), *[(30, [0, 1])] * 2, (None, [1, 0])]
+    rows = [
+        *enumerate([*alone, far]), (20, [1e300, 0]), (21, [1e-300, 0]), (22, near), *[(30, [0, 1])] * 2, (None, [1, 0])
+    ]
     assert tuples(link_embeddings(with_clashes(table_of(spark, rows, SCHEMA)))) == [
         *((vec_id, 0, vec_id, True) for vec_id in range(len(alone) + 1)),
         (20, 2, 20, True),

@@ -45,7 +45,9 @@ def test_forward_and_backward_sum_over_all_segmentations():
 def test_odd_documents(spark):
     alphabets = {"first": "abcde", "twin": "abcde", "second": "klmnoé", None: "klm"}
     rows = [(prose(seed, letters=letters), lang) for lang, letters in alphabets.items() for seed in range(3)]
-    model = LanguageModel.fit(with_clashes(table_of(spark, [*rows, (None, "second")], "text string, lang string")), PIECES)
+    model = LanguageModel.fit(
+        with_clashes(table_of(spark, [*rows, (None, "second")], "text string, lang string")), PIECES
+    )
     texts = [None, "", "12 € !", "KLÉ mon", "a bad cab", "mon" * 5000, "dab " * 50_000 + "lemon monk " * 50_000]
     predicted = model.predict(with_clashes(documents(spark, texts)))
     assert tuples(predicted, "doc_id", "lang_pred", "score") == [
@@ -65,7 +67,9 @@ def test_without_training_data_nothing_is_determined(spark):
 
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(InvalidOptionError):
-        LanguageModel.fit(table_of(spark, [("a", "x"), ("b", "y")], "text string, lang string"), PIECES, max_languages=1)
+        LanguageModel.fit(
+            table_of(spark, [("a", "x"), ("b", "y")], "text string, lang string"), PIECES, max_languages=1
+        )
 
 
 def test_held_out_sample_documents(spark, sample_dir):

@@ -51,7 +51,9 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
     for length in lengths:
         if all(sum(pieces) + length > 20 for pieces in held):
             held.append([])
-        _, chosen = min((sum(map(packing.cost, pieces)), n) for n, pieces in enumerate(held) if sum(pieces) + length <= 20)
+        _, chosen = min(
+            (sum(map(packing.cost, pieces)), n) for n, pieces in enumerate(held) if sum(pieces) + length <= 20
+        )
         expected.append((chosen, sum(held[chosen])))
         held[chosen].append(length)
     assert list(zip(*packing.assign(lengths))) == expected
@@ -65,9 +67,13 @@ def test_ids_equal_the_librarys(tokenizer, ids_of, texts):
 
 
 def test_odd_documents_come_back_from_their_sequences(spark, ids_of):
-    texts = [None, "", " \n", "twice", "twice", "It's É ́ ΟΔΟΣ İ\xa0x\x1cy 12<|endoftext|>😀", "a " * 63, prose(0, 3000)]
+    texts = [
+        None, "", " \n", "twice", "twice", "It's É ́ ΟΔΟΣ İ\xa0x\x1cy 12<|endoftext|>😀", "a " * 63, prose(0, 3000)
+    ]
     doc_ids, packing = [None, 1, 2, 3, 3, 4, 5, 6], Packing(capacity=64, shard_pieces=30)
-    encoded = WordTokenizer(vocabulary_file("word_bpe_49k.json"), 1).encode(with_clashes(documents(spark, texts, doc_ids)))
+    encoded = WordTokenizer(vocabulary_file("word_bpe_49k.json"), 1).encode(
+        with_clashes(documents(spark, texts, doc_ids))
+    )
     assert final_plan(cut_pieces(encoded, packing)).count("ArrowEvalPython") == 1
     packed = pack(cut_pieces(encoded, packing), packing)
 

@@ -39,7 +39,7 @@ RULES = {
 LETTERS = [
     "Write to Zorblat at zq@example.org about the Larkspur lease, flat 77b.",
     "zq@example.org is how the Larkspur office reaches ZORBLAT in 77b.",
-    *(f"Letter {word} for Zorblat, copy to ZQ@example.org" for word in "one two three four five six seven eight".split()),
+    *(f"Letter {number} for Zorblat, copy to ZQ@example.org" for number in range(8)),
     "Only the name Zorblat, and Zorblats is another word.",
     *["A form letter from the quibble desk: help@example.org"] * 5,
     *(f"A letter for the desk, copy to {prose(seed, 10)}" for seed in range(200)),
@@ -62,7 +62,9 @@ def listed(row: dict) -> list[tuple[str, int, int]]:
 
 def test_base_spans_of_awkward_texts(spark):
     draw = random.Random(0)
-    parts = ["a", "b.c", "@", "_", ".", "-", " ", "+", "(", "1", "25", "256", "0", "4111 1111 1111 1111", "😀", "\n", "1.2."]
+    parts = [
+        "a", "b.c", "@", "_", ".", "-", " ", "+", "(", "1", "25", "256", "0", "4111 1111 1111 1111", "😀", "\n", "1.2."
+    ]
     texts = [None, "", "a@b.c_d@e.f", "😀 +411111111117@x.yz", "1.2.3.4.5.6.7.8 0001.2.3.0255", "999.1.1.1.1"]
     texts += ["".join(draw.choices(parts, k=60)) for _ in range(400)]
     ids = [*range(len(texts)), 2, None]

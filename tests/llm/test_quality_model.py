@@ -24,7 +24,9 @@ def test_margins_equal_the_sum_over_all_pairs():
     weights, factors = PARAMETERS[0], PARAMETERS[1:].T
     items = list(zip(ROWS.features, ROWS.values))
     expected = [
-        sum(weights[i] * x for i, x in row) + sum(factors[i] @ factors[j] * x * y for (i, x), (j, y) in combinations(row, 2))
+        sum(weights[i] * x for i, x in row) + sum(
+            factors[i] @ factors[j] * x * y for (i, x), (j, y) in combinations(row, 2)
+        )
         for row in (items[:4], items[4:])
     ]
     assert FactorisationMachine(PARAMETERS).margins(ROWS)[0] == pytest.approx(expected)
@@ -43,7 +45,9 @@ def test_the_gradient_equals_finite_differences():
 
 def test_words_and_metadata_interact_and_odd_rows_get_scores(spark):
     rows = [(n, f"{['red', 'blue'][n % 2]} {prose(n, 2)}", "en", [None, "b"][n // 2 % 2], 20) for n in range(400)]
-    labels = table_of(spark, [(n, (n + n // 2) % 2) for n in range(300)] + [(None, 1), (301, None)], "doc_id long, label int")
+    labels = table_of(
+        spark, [(n, (n + n // 2) % 2) for n in range(300)] + [(None, 1), (301, None)], "doc_id long, label int"
+    )
     odd = [(None, None, None, None, None), *[(500, "", "en", "c", 0)] * 2, (501, prose(0, 100_000), "en", "b", -1)]
     docs = with_clashes(table_of(spark, rows + odd, DOCUMENT_SCHEMA))
     scored = QualityModel.fit(docs, labels, QualityFeatures(metadata=("source", "n_chars"))).score(docs)
@@ -58,10 +62,14 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     docs = documents(spark, map(str, range(1000)))
     labels = spark.range(-500, 900).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
     sample = tuples(labelled_sample(docs, labels, 50), "doc_id")
-    assert len(sample) == 50 and sample == tuples(labelled_sample(docs.repartition(3), labels.repartition(5), 50), "doc_id")
+    assert len(sample) == 50 and sample == tuples(
+        labelled_sample(docs.repartition(3), labels.repartition(5), 50), "doc_id"
+    )
 
 
 def test_held_out_sample_documents(spark, sample_dir):
-    rows = records(quality_scores(spark, sample_dir).where("held_out").join(read_input(spark, sample_dir, "labels"), "doc_id"))
+    rows = records(
+        quality_scores(spark, sample_dir).where("held_out").join(read_input(spark, sample_dir, "labels"), "doc_id")
+    )
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) >= 0.9

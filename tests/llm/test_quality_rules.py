@@ -31,7 +31,9 @@ def base_counts(text: str) -> dict[str, int]:
         "word_chars": sum(map(len, words)),
         "n_symbols": len(re.findall("[#*$%&|<>]", text)),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(5)}),
+        "n_repeat_words": len(
+            {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+        ),
     }
 
 
@@ -104,6 +106,8 @@ def test_sample_documents(spark, sample_dir):
     for doc_id, document in by_id(read_input(spark, sample_dir, "documents")).items():
         assert verdicts[doc_id].items() >= base_counts(document["text"]).items()
     labels = by_id(read_input(spark, sample_dir, "labels"))
-    judged = Counter((row["quality"], verdicts[n]["kept"]) for n, row in labels.items() if not verdicts[n]["base_failed"])
+    judged = Counter(
+        (row["quality"], verdicts[n]["kept"]) for n, row in labels.items() if not verdicts[n]["base_failed"]
+    )
     assert judged[1, False] <= 0.01 * judged[1, True]
     assert judged[0, True] <= 0.1 * judged[0, False]

@@ -38,7 +38,9 @@ WEIGHTS = {
 
 def test_composition_equals_running_one_after_the_other():
     draw = np.random.default_rng(0)
-    first, second = (Transducer(draw.integers(4, size=(4, 3)), draw.integers(3, size=(4, 3)), draw.random((4, 3))) for _ in "12")
+    first, second = (
+        Transducer(draw.integers(4, size=(4, 3)), draw.integers(3, size=(4, 3)), draw.random((4, 3))) for _ in "12"
+    )
     symbols = draw.integers(3, size=200)
     middle, first_weights = first.run(symbols)
     expected, second_weights = second.run(middle)
@@ -70,6 +72,8 @@ def test_insults_and_their_stems_are_learned(spark):
 
 def test_held_out_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    rows = records(toxicity_scores(spark, data_dir).where("held_out").join(read_input(spark, data_dir, "labels"), "doc_id"))
+    rows = records(
+        toxicity_scores(spark, data_dir).where("held_out").join(read_input(spark, data_dir, "labels"), "doc_id")
+    )
     for label, least in ((0, 0.99), (1, 0.9)):
         assert np.mean([row["predicted"] == label for row in rows if row["toxic"] == label]) >= least
