@@ -74,7 +74,8 @@ def trips(
 ) -> None:
     """Replace TARGET by the trips of the wide rows in SOURCE."""
     chosen = _TRIP_RULES[rules]
-    gap, years = replace(chosen.gap, hours=gap_hours), Years(first_year or chosen.years[0], last_year or chosen.years[1])
+    gap = replace(chosen.gap, hours=gap_hours)
+    years = Years(first_year or chosen.years.first, last_year or chosen.years.last)
     rebuild_trips(spark, source, target, replace(chosen, gap=gap, years=years, read_time=_DATE_READERS[dates]))
 
 

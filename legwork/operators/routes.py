@@ -80,7 +80,9 @@ def count_routes(rows: DataFrame, layout: Layout = BOOKING, years: Years = BOOKI
     """Per passenger, how many routes each of the three rules makes. ``rows`` is read once and no route is built."""
     rows, reference = conform(rows, layout), layout.passenger[0]
     data_type = departure_type(rows, layout)
-    flown = F.filter(slot_array(layout), lambda leg: leg.flight.isNotNull() & ~flights.has_placeholder_suffix(leg.flight))
+    flown = F.filter(
+        slot_array(layout), lambda leg: leg.flight.isNotNull() & ~flights.has_placeholder_suffix(leg.flight)
+    )
     days = F.transform(flown, lambda leg: as_time(leg.departure, data_type).cast("date"))
     rows = _calendar_day_legs(rows, layout, years).withColumn("calendar_day_routes", _count_in_row(_days_adjoin))
     rows = _elapsed_time_legs(rows, layout, years).withColumn("elapsed_time_routes", _count_in_row(_times_adjoin))

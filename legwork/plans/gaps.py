@@ -112,11 +112,13 @@ def _trip_figures(split_rule: str, gap: GapRule, leg_no: Column) -> Column:
 
 
 def _count_trips(bookings: DataFrame) -> DataFrame:
-    """The trips of both trip jobs from one shuffle. The jobs read and order legs alike, but drop and split differently."""
+    """The trips of both trip jobs from one shuffle. They read and order legs alike, and differ in the rest."""
     jobs, job = {"main_trips": BOOKING_RULES, "forward_gap_trips": FORWARD_GAP_RULES}, F.col("job")
     users = F.array_compact(F.array(*(F.when(is_usable(rules), name) for name, rules in jobs.items())))
     legs = by_passenger(bookings, BOOKING_RULES).transform(read_legs, BOOKING_RULES)
-    legs = replace(legs.select(F.explode(users).alias("job"), "departure", *BOOKING_RULES.order), keys=(*legs.keys, "job"))
+    legs = replace(
+        legs.select(F.explode(users).alias("job"), "departure", *BOOKING_RULES.order), keys=(*legs.keys, "job")
+    )
     legs = legs.keep_first("departure", BOOKING_RULES.preference).order_by(*BOOKING_RULES.order)
     starts = [
         F.count_if((job == name) & rules.gap.starts_trip(F.col("before"), F.col("departure"))).alias(name)

@@ -31,7 +31,8 @@ MIN_BATCHES = 3
 PARALLEL_BATCHES = 4
 
 _PROGRESS_SCHEMA = (
-    "batch_no int, batches int, rows_added bigint, total_rows bigint, batches_done int, source_rows bigint, rules string"
+    "batch_no int, batches int, rows_added bigint, total_rows bigint, batches_done int, "
+    "source_rows bigint, rules string"
 )
 
 

@@ -39,7 +39,8 @@ log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 2000
 
-_DAMAGE = (BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, ArithmeticError, AttributeError, RuntimeError)
+_BROKEN_ARCHIVE = (BadZipFile, zlib.error, EOFError, RuntimeError)
+_BROKEN_CONTENT = (ParseError, LookupError, ValueError, TypeError, ArithmeticError, AttributeError)
 _SHEET_ROW = pa.schema(
     {
         "file_id": pa.int64(),
@@ -114,7 +115,9 @@ def load_exports(uploads: DataFrame, target: str, quarantine: str) -> ExportLoad
     delimiter, raw = F.col("delimiter"), F.col("raw_text")
     cut = F.posexplode(split_records(F.col("text"), delimiter)).alias("record_no", "raw_text")
     records = files.select("file_id", "source_file", "delimiter", cut).repartition("file_id", "record_no")
-    records = stage(records.withColumns({"record_no": F.col("record_no").cast("long"), "fields": split_fields(raw, delimiter)}))
+    records = stage(
+        records.withColumns({"record_no": F.col("record_no").cast("long"), "fields": split_fields(raw, delimiter)})
+    )
 
     headers = stage(records.where("record_no = 0").select("file_id", F.col("fields").alias("header")))
     outcome = F.when(~has_closed_quotes(raw, delimiter), "broken_quoting")
@@ -177,5 +180,5 @@ def _sheet_rows(content: bytes) -> Iterator[dict]:
             header = cells if number == 1 else header
             if cells:
                 yield {"row_no": number, "header": list(header.values()), "fields": list(map(cells.get, header))}
-    except _DAMAGE as error:
+    except _BROKEN_ARCHIVE + _BROKEN_CONTENT as error:
         yield {"failure": repr(error)}

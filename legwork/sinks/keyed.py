@@ -123,7 +123,9 @@ class KeyedTable:
         return [entry.path for entry in entries if entry.name not in used] + inner
 
     @classmethod
-    def _new(cls, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, buckets: int) -> KeyedTable:
+    def _new(
+        cls, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, buckets: int
+    ) -> KeyedTable:
         if buckets < 1:
             raise InvalidOptionError("there must be at least one bucket")
         files = FileSystem(spark, folder)
@@ -144,7 +146,9 @@ class KeyedTable:
             first -= 1
         return first
 
-    def _resolve(self, segments: list[str], buckets: list[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def _resolve(
+        self, segments: list[str], buckets: list[int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """The rows that no later one of the ``segments`` replaces, for all keys or the given ones."""
         rows, replaced = self._scan(segments, "rows", buckets), self._scan(segments[1:], "keys", buckets)
         newest = F.min(_AGE).alias("_newest")

@@ -28,7 +28,7 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     main = _parts(archive, "").get("officeDocument", "xl/workbook.xml")
     workbook, parts = fromstring(archive.read(main)), _parts(archive, main)
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr"))
-    shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")] if "sharedStrings" in parts else []
+    shared = list(map(_text, _elements(archive, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
     date_styles = _date_styles(fromstring(archive.read(parts["styles"]))) if "styles" in parts else set()
 
     def as_text(cell: Element) -> str | None:

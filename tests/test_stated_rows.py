@@ -96,7 +96,9 @@ def test_merge_booking_extracts(query):
 
 
 def test_unified_trips(query):
-    ticket = wide_row(leg("QX 01", 1), layout=AGENT_TICKET, src_row=1, source_file="a", ticket_number="7", airlines="QX")
+    ticket = wide_row(
+        leg("QX 01", 1), layout=AGENT_TICKET, src_row=1, source_file="a", ticket_number="7", airlines="QX"
+    )
     archived = wide_row(("QX1", at("2024-03-01 01:00")), eticket_no="7")
     trips = query("unified_trips", [wide_row(leg("QX1", 1))], booking_archive=[archived], agent_tickets=[ticket])
     assert tuples(trips, "source_table", "booking_ref", "eticket_no", "airline", "flight_number1") == [
@@ -114,7 +116,9 @@ def test_validate_booking_rows(query):
         wide_row(leg("QX1", 2), ("QX2", "soon", "AAA", "BBB"), leg("QX3", 1)),
         wide_row(leg("QX1000", 2), leg("QX3", 1)),
     ]
-    issues = {2: "no_booking_ref no_legs no_pax_name", 3: "date_without_flight missing_airport slot_hole", 4: "backward_time"}
+    issues = {
+        2: "no_booking_ref no_legs no_pax_name", 3: "date_without_flight missing_airport slot_hole", 4: "backward_time"
+    }
     assert tuples(query("validate_booking_rows", rows)) == [(n, issue) for n in issues for issue in issues[n].split()]
 
 
@@ -219,7 +223,9 @@ def test_reconcile_ticket_legs(query):
 
 
 def test_fill_missing_airports(query):
-    ends = [(None, "?"), ("aaa", None), ("ZZZ", ""), *[("CCC", "DDD")] * 2, ("AAA", "EEE"), ("AAA", "BBB"), ("ZZZ", "ZZZ")]
+    ends = [
+        (None, "?"), ("aaa", None), ("ZZZ", ""), *[("CCC", "DDD")] * 2, ("AAA", "EEE"), ("AAA", "BBB"), ("ZZZ", "ZZZ")
+    ]
     filled = query("fill_missing_airports", [wide_row(leg("QX1", hour, *pair)) for hour, pair in enumerate(ends)])
     assert tuples(filled.drop("slot", "flight")) == [(1, "CCC", "DDD", 2), (2, "AAA", "BBB", 1), (3, "ZZZ", None, 0)]
 
@@ -247,7 +253,9 @@ def test_top_routes_per_carrier(query):
 
 
 def test_booking_routes_as_written(query):
-    routes = query("booking_routes_as_written", [wide_row(leg("QX007", 25), leg(" qx01", 1), leg("QX000", 49), leg("QX2", 73))])
+    routes = query(
+        "booking_routes_as_written", [wide_row(leg("QX007", 25), leg(" qx01", 1), leg("QX000", 49), leg("QX2", 73))]
+    )
     assert tuples(routes, "flight_number1", "flight_number2", "departure_date_local1") == [
         (" qx01", "QX007", date(2024, 3, 1)),
         ("QX2", None, date(2024, 3, 4)),
@@ -273,6 +281,8 @@ def test_repaired_booking_trips_unite_spellings_but_not_travellers(query):
         for reference, party in parties.items()
         for name, ticket in party.items()
     ]
-    trips = tuples(query("repaired_booking_trips", rows), "booking_ref", "pax_name", "departure_date_local1", "airport1")
+    trips = tuples(
+        query("repaired_booking_trips", rows), "booking_ref", "pax_name", "departure_date_local1", "airport1"
+    )
     travellers = [(reference, name) for reference, party in parties.items() for name in party if name.isupper()]
     assert trips == [(*traveller, at("2024-03-31"), "AAA") for traveller in travellers]

@@ -115,4 +115,6 @@ def test_files_with_hidden_names_are_loaded_once_across_a_stop(spark, tmp_path,
     drop_and_catch_up(".c.csv")
     drop_and_catch_up("_d.csv")
     drop_and_catch_up()
-    assert tuples(read_agent_master(spark, master), "source_file") == [(".c.csv",), ("_b.csv",), ("_d.csv",), ("a.csv",)]
+    assert tuples(read_agent_master(spark, master), "source_file") == [
+        (".c.csv",), ("_b.csv",), ("_d.csv",), ("a.csv",)
+    ]

@@ -62,7 +62,9 @@ def test_cells_as_text(cell, settings, text):
 
 def test_workbooks_are_combined_and_damaged_ones_reported(spark, tmp_path, table_name, caplog):
     rows = '<row r="3"><c r="B3"><v>1</v></c><c><v>2</v></c><c><v>3</v></c></row><row/><row><c><v>4</v></c></row>'
-    files = {"_a b.xlsx": workbook(HEADER + rows), "cut.xlsx": workbook(f"{HEADER}{rows * 999}<row>"), "~$lock.xlsx": b""}
+    files = {
+        "_a b.xlsx": workbook(HEADER + rows), "cut.xlsx": workbook(f"{HEADER}{rows * 999}<row>"), "~$lock.xlsx": b""
+    }
     for name, content in (files | {"other.XLSX": files["_a b.xlsx"]}).items():
         (tmp_path / name).write_bytes(content)
     table = uploads.load_workbooks(uploads.read_upload_folder(spark, str(tmp_path), ".xlsx"), table_name)
@@ -93,7 +95,9 @@ def test_records_stay_whole_and_broken_ones_are_quarantined(spark, tmp_path):
 
 
 def test_sample_exports_agree_with_pythons_csv_reader(spark, sample_dir):
-    found = {(row["file_id"], row["record_no"]): row for row in records(uploads.load_multiline_exports(spark, sample_dir))}
+    found = {
+        (row["file_id"], row["record_no"]): row for row in records(uploads.load_multiline_exports(spark, sample_dir))
+    }
     assert sum(row["outcome"] == "loaded" for row in found.values()) > 0.9 * len(found)
     for upload in records(read_input(spark, sample_dir, "agent_exports").where("file_name LIKE '%.csv'")):
         text = upload["content"].decode("utf-8-sig", "replace")
