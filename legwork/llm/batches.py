@@ -35,7 +35,11 @@ def batch_column(spark: SparkSession, function: Callable[..., pa.Array], kind: s
     shared = spark.sparkContext.broadcast(function)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(*(array[part] for array in arrays)) for part in slices(arrays[0])])
+        results = []
+        for part in slices(arrays[0]):
+            results.append(shared.value(*(array[part] for array in arrays)))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, kind)(*columns)
 

@@ -27,7 +27,7 @@ from legwork.errors import InvalidOptionError
 from legwork.llm.batches import map_groups
 from legwork.llm.documents import unused_name
 from legwork.llm.word_bpe import ID_TYPE
-from legwork.workspace import stage
+from legwork.workspace import stage, staged_result
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,7 @@ def cut_pieces(encoded: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return sized.select("doc_id", "doc_tokens", F.inline(pieces))
 
 
+@staged_result
 def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the result of :func:`cut_pieces`, whose other columns travel along."""
     pieces = stage(pieces.drop("sequence_id", "offset"))

@@ -8,7 +8,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from legwork.llm.arrays import count_true, mix, offsets_of, owners, ranges, window_hashes
 from legwork.llm.batches import Words, code_points
