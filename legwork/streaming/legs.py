@@ -11,7 +11,6 @@ from legwork.filesystem import FileSystem
 from legwork.functions.times import seconds_between
 from legwork.layout import BOOKING, ROW_ID
 from legwork.operators.intervals import nearest_time
-from legwork.operators.joins import look_up
 from legwork.operators.legs import clean_legs
 from legwork.operators.pivot import LEG_FIELDS
 from legwork.operators.trips import dedup_legs

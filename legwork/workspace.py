@@ -20,7 +20,10 @@ from legwork.filesystem import FileSystem, TemporaryFolder
 from legwork.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
@@ -89,14 +92,15 @@ def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job on a DataFrame stage its result and give back all other working space.
 
     The shuffle files of each step go when the step ends, and the job's own stages when the job
-    ends, so a chain of jobs needs the disk of its largest link only.
+    ends, so a chain of jobs needs the disk of its largest link only. Python workers get their rows
+    in small batches.
     """
 
     @wraps(job)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         table = new_table(spark, "result")
-        with short_lived_folders(), session_settings(spark, _RELEASE_SHUFFLES):
+        with short_lived_folders(), session_settings(spark, _FRUGAL_SETTINGS):
             result = job(rows, *arguments, **options)
             result.write.parquet(table)
         return spark.read.schema(result.schema).parquet(table)
