@@ -28,7 +28,7 @@ from legwork.operators.joins import look_up
 from legwork.workspace import stage, staged_result
 
 _ORIGIN = ("lang", "source")
-_BURSTY = ("digits", "letterless_words", "duplicate_lines", "repeated_words")
+_COARSE = ("length", "digits", "letterless_words", "duplicate_lines", "repeated_words")
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,8 @@ class QualityRules:
 
     ``false_alarms`` is the share of normally distributed documents that would be rejected, and
     ``support`` the share of a group that its estimate rests on. No measure is taken to vary by less
-    than ``resolution``, however uniform a group is. Numbers and repeats are absent from most texts
-    and come in bursts in the others, so their measures have the coarser ``burst_resolution``.
+    than ``resolution``, however uniform a group is. Good texts come in all lengths, and numbers and
+    repeats come in bursts, so those measures have the ``coarse_resolution``.
     """
 
     min_words: int = 10
@@ -46,7 +46,7 @@ class QualityRules:
     false_alarms: float = 1e-5
     support: float = 0.6
     resolution: float = 0.05
-    burst_resolution: float = 0.15
+    coarse_resolution: float = 0.15
     min_group_documents: int = 30
 
     def __post_init__(self):
@@ -55,7 +55,7 @@ class QualityRules:
 
     @property
     def floors(self) -> list[float]:
-        return [self.burst_resolution if name in _BURSTY else self.resolution for name in MEASURES]
+        return [self.coarse_resolution if name in _COARSE else self.resolution for name in MEASURES]
 
 
 @staged_result
