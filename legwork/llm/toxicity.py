@@ -32,7 +32,9 @@ from legwork.workspace import short_lived_folders, stage
 SEED_STRENGTH = 0.6
 _STEM_LENGTHS = range(3, 9)
 _WORD_END = " "
-_PRIOR_EXPOSURE = 1.0
+# The prior counts as this many sightings. It silences chance terms but weakens true ones too, which the gain offsets.
+_PRIOR_EXPOSURE = 3.0
+_GAIN = 1.4
 _ITERATIONS = 300
 
 
@@ -194,4 +196,4 @@ def _explain(toxic_uses: pa.ListArray, exposure: np.ndarray, prior: np.ndarray)
         evidence = weights * strengths[terms]
         blame = evidence / -np.expm1(-1e-3 - np.bincount(rows, evidence))[rows]
         strengths = (np.bincount(terms, blame, len(prior)) + _PRIOR_EXPOSURE * prior) / (exposure + _PRIOR_EXPOSURE)
-    return strengths
+    return _GAIN * strengths
