@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.joins import join_nulls_equal
-from legwork.operators.skew import find_hot_keys
+from legwork.operators.skew import find_crowded_keys
 from legwork.workspace import stage
 
 
@@ -64,7 +64,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _with_least(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add each key's ``least`` value. The few hot keys get theirs by broadcast, and their rows stay put."""
     in_window = F.min(value).over(Window.partitionBy(*keys))
-    is_hot = find_hot_keys(rows, keys)
+    is_hot = find_crowded_keys(rows, keys)
     if is_hot is None:
         return rows.withColumn("least", in_window)
     hot = rows.where(is_hot)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.operators.skew import find_hot_keys, shuffle_partitions
+from legwork.operators.skew import find_crowded_keys, shuffle_partitions
 
 _SALT = "_salt"
 
@@ -24,10 +24,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     A ``table`` within the session's broadcast threshold is left for Spark to broadcast. Otherwise
     the rows of a hot key are salted over all partitions, and only that key's row of ``table`` is
-    repeated for each salt. ``rows`` is read once more to find those keys, so it should be a scan
-    or staged.
+    repeated for each salt. ``rows`` is counted and sampled to find those keys, so it should be a
+    scan or staged.
     """
-    is_hot = None if _within_broadcast_threshold(table) else find_hot_keys(rows, keys)
+    is_hot = None if _within_broadcast_threshold(table) else find_crowded_keys(rows, keys)
     if is_hot is None:
         return join_nulls_equal(rows, table, keys, how)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.legwork.hotKey.minRows"
 _DEFAULT_MIN_HOT_ROWS = 20_000
+_MIN_CROWDED_ROWS = 500
 
 # Key sizes are estimated from enough rows to meet the smallest hot key this often.
 _SIGHTINGS = 200
@@ -19,7 +20,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def min_hot_rows(spark: SparkSession) -> int:
-    """A key with fewer rows than this is never worth splitting."""
+    """A key with fewer rows than this is never worth further shuffles."""
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
@@ -33,9 +34,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The sizes are estimates. They only choose between two exact ways of handling a key, so neither
     a wrong estimate nor a hash collision can change a result.
     """
-    spark = rows.sparkSession
-    floor = min_hot_rows(spark)
-    most_keys = 2 * shuffle_partitions(spark)
+    return _find_large_keys(rows, keys, min_hot_rows(rows.sparkSession))
+
+
+def find_crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """As :func:`find_hot_keys`, for remedies such as salting that cost no shuffle and pay off much earlier.
+
+    From a few hundred rows on, a key's share of all rows alone decides. The rows are counted first,
+    so the sample holds 400 rows per shuffle partition however large the table is.
+    """
+    spark, all_rows = rows.sparkSession, rows.count()
+    floor = max(all_rows // (2 * shuffle_partitions(spark)), min(min_hot_rows(spark), _MIN_CROWDED_ROWS))
+    return _find_large_keys(rows, keys, floor) if all_rows >= floor else None
+
+
+def _find_large_keys(rows: DataFrame, keys: Sequence[str], floor: int) -> Column | None:
+    most_keys = 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / floor)
     key_hash = F.xxhash64(*keys)
 

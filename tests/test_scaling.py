@@ -12,7 +12,7 @@ from legwork.operators.joins import look_up
 from legwork.operators.legs import clean_legs
 from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, whole_booking_routes
 from legwork.operators.single_flights import split_connections
-from legwork.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys
+from legwork.operators.skew import MIN_HOT_ROWS_SETTING, find_crowded_keys, find_hot_keys
 from legwork.operators.trips import build_trips, departure_gaps, kept_legs, trip_legs
 from legwork.plans.accounting import find_conflicting_duplicates, find_rejected_legs
 from legwork.plans.legs import nest_trips, trips_in_pieces
@@ -102,15 +102,25 @@ def test_only_large_keys_are_hot(spark, bookings, skewed):
         assert find_hot_keys(spark.range(1000).selectExpr("id % 100 AS key"), ["key"]) is None
 
 
+@pytest.mark.parametrize("size", [3_000, 3_000_000])
+def test_a_key_is_crowded_by_its_share_at_any_size(spark, size):
+    rows = spark.range(size).selectExpr("id", "if(id % 3 = 0, null, id % 100) AS key")
+    assert tuples(rows.where(find_crowded_keys(rows, ["key"])).select("key").distinct()) == [(None,)]
+    assert find_crowded_keys(rows, ["id"]) is None
+    assert find_crowded_keys(rows.limit(0), ["key"]) is None
+
+
 def test_a_hot_passenger_is_spread_over_tasks_and_stays_whole(skewed):
     legs = trip_legs(skewed, BOOKING_RULES).rows().where("booking_ref = 'GRP001' AND trip_no = 1")
     assert largest_task_share(legs) < 0.2
     assert legs.where("leg_no = src_row / 3 + 1").count() == ROWS // 3
 
 
-def test_a_hot_join_key_is_spread_over_tasks(spark, skewed):
+@pytest.mark.parametrize("size", [ROWS // 10, ROWS])
+def test_a_hot_join_key_is_spread_over_tasks(spark, skewed, size):
+    skewed = skewed.where(F.col("src_row") < size)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, {**settings, "spark.sql.shuffle.partitions": "32"}):
         joined = look_up(skewed, skewed.groupBy("booking_ref").count(), ["booking_ref"])
         assert largest_task_share(joined) < 0.1
-        assert joined.count() == ROWS
+        assert joined.count() == size
