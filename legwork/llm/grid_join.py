@@ -4,7 +4,8 @@ Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of ea
 their projections on the leading principal axes. Vectors are sorted by their cells in a grid of that
 width. An interval of this sequence lies in a narrow box, and two intervals whose boxes are further
 apart than epsilon hold no link. All other pairs of intervals are divided and tried again: by joins
-down to blocks, and within a task from there on. Every link is found, and checked in double precision.
+down to blocks, and within a task from there on. In the shortest intervals the projections rule out
+single vectors, and only the rest are compared in full. Every link is found, and checked in double precision.
 
 Equal vectors are joined once, and a task returns counts and a spanning forest instead of pairs. How
 much is skipped depends on the data: the less of the variance the leading axes hold, the closer the
@@ -20,6 +21,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -79,8 +82,10 @@ def link_embeddings(embeddings: DataFrame, join: GridJoin = GridJoin()) -> DataF
     different = different.agg(
         F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
     )
-    sequence = stage(_in_grid_order(stage(different), join))
-    found = stage(_join_blocks(sequence, _near_blocks(sequence, join), join))
+    different = stage(different)
+    projection = _Projection.fit(different.select("vector"), join)
+    sequence = stage(_in_grid_order(different, projection, join))
+    found = stage(_join_blocks(sequence, _near_blocks(sequence, join), projection, join))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = sequence.select("node", "digest", "least", "copies").join(degrees, "node", "left")
@@ -97,9 +102,8 @@ def link_embeddings(embeddings: DataFrame, join: GridJoin = GridJoin()) -> DataF
     )
 
 
-def _in_grid_order(vectors: DataFrame, join: GridJoin) -> DataFrame:
+def _in_grid_order(vectors: DataFrame, projection: _Projection, join: GridJoin) -> DataFrame:
     """Add each vector's ``point`` on the principal axes, and its place ``node``, from 0, in the order of the cells."""
-    projection = _Projection.fit(vectors.select("vector"), join)
     placed = vectors.withColumn(
         "point", batch_column(vectors.sparkSession, projection.points, "array<double>", "vector")
     )
@@ -129,9 +133,12 @@ class _Projection:
     def points(self, vectors: pa.Array) -> pa.Array:
         points = np.zeros((len(vectors), self.axes.shape[1]))
         for rows, matrix, norms in _by_length(vectors):
-            points[rows] = (matrix / norms[:, None])[:, : len(self.axes)] @ self.axes[: matrix.shape[1]]
+            points[rows] = self.project(matrix, norms)
         return to_lists(points.ravel(), np.full(len(vectors), points.shape[1]))
 
+    def project(self, matrix: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        return matrix[:, : len(self.axes)] @ self.axes[: matrix.shape[1]] / norms[:, None]
+
 
 def _sum_moments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     moments = np.zeros((size + 1, size + 1))
@@ -186,27 +193,26 @@ def _squared_gaps(low: str, high: str) -> Column:
     return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def _join_blocks(sequence: DataFrame, pairs: DataFrame, join: GridJoin) -> DataFrame:
-    """Per pair of blocks and linked ``node`` in it: its ``links`` there, and an ``other`` of its component."""
+def _join_blocks(sequence: DataFrame, pairs: DataFrame, projection: _Projection, join: GridJoin) -> DataFrame:
+    """Per pair of blocks and linked ``node`` in it: its ``links`` there, and an ``other`` of its component.
+
+    A block travels once per pair, so its points are left behind and projected again on arrival.
+    """
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    vectors = sequence.select(
-        F.expr(f"node div {join.block_vectors}").alias("block"), "node", "copies", "point", "vector"
-    )
-    return map_groups(
-        vectors.join(sides, "block"), ["left", "right"], _join_pair, "node long, links long, other long", join
-    )
+    vectors = sequence.select(F.expr(f"node div {join.block_vectors}").alias("block"), "node", "copies", "vector")
+    schema = "node long, links long, other long"
+    return map_groups(vectors.join(sides, "block"), ["left", "right"], _join_pair, schema, projection, join)
 
 
-def _join_pair(blocks: pa.Table, join: GridJoin) -> pa.Table:
+def _join_pair(blocks: pa.Table, projection: _Projection, join: GridJoin) -> pa.Table:
     blocks = blocks.sort_by("node")
     nodes, copies = blocks["node"].to_numpy(), blocks["copies"].to_numpy()
-    points = from_lists(blocks["point"])[0].reshape(len(nodes), -1)
     sides = [blocks["block"].to_numpy() == blocks[side].to_numpy() for side in ("left", "right")]
 
     links, least = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows, matrix, norms in _by_length(blocks["vector"]):
         whole = slice(0, sides[0][rows].sum()), slice(len(rows) - sides[1][rows].sum(), len(rows))
-        for left, right in near_intervals(points[rows], *whole, join.epsilon):
+        for left, right in near_points(projection.project(matrix, norms), *whole, join.epsilon):
             cosines = matrix[left] @ matrix[right].T
             cosines /= np.outer(norms[left], norms[right])
             first, second = np.divmod(np.flatnonzero(cosines >= join.threshold), cosines.shape[1])
@@ -218,21 +224,44 @@ def _join_pair(blocks: pa.Table, join: GridJoin) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "other": nodes[least]}).filter(links > 0)
 
 
+def near_points(points: np.ndarray, left: slice, right: slice, epsilon: float) -> Iterator[list[np.ndarray]]:
+    """Of each pair of :func:`near_intervals`, the places of those points that are near a point of the other side.
+
+    Points lie in the unit ball. With two more components, one product gives their squared distances.
+    """
+    squares, ones = np.square(points).sum(axis=1), np.ones(len(points))
+    as_left = np.column_stack([-2 * points, squares, ones]).astype(np.float32)
+    as_right = np.column_stack([points, ones, squares]).astype(np.float32)
+    # The terms of a product add up to at most 4 in size, so rounding cannot move it by more than this.
+    rounding = 4 * (as_left.shape[1] + 2) * np.finfo(np.float32).eps
+    for lower, upper in near_intervals(points, left, right, epsilon):
+        near = as_left[lower] @ as_right[upper].T <= epsilon**2 + rounding
+        if near.any():
+            yield [lower.start + np.flatnonzero(near.any(axis=1)), upper.start + np.flatnonzero(near.any(axis=0))]
+
+
 def near_intervals(points: np.ndarray, left: slice, right: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
     """Short parts of two equal or disjoint intervals, among which lie all their pairs within ``epsilon``."""
-    first, second = points[left], points[right]
-    if not len(first) or not len(second):
-        return
-    gaps = np.maximum(first.min(axis=0) - second.max(axis=0), second.min(axis=0) - first.max(axis=0))
-    if np.linalg.norm(np.maximum(gaps, 0)) > epsilon:
-        return
-    if max(len(first), len(second)) <= _LEAF_VECTORS:
-        yield left, right
-        return
-    for lower in _halves(left):
-        for upper in _halves(right):
+
+    @cache
+    def box(interval: slice) -> tuple[np.ndarray, np.ndarray]:
+        return points[interval].min(axis=0), points[interval].max(axis=0)
+
+    def descend(first: slice, second: slice) -> Iterator[tuple[slice, slice]]:
+        sizes = first.stop - first.start, second.stop - second.start
+        if not min(sizes):
+            return
+        (low, high), (other_low, other_high) = box(first), box(second)
+        if np.linalg.norm(np.maximum(low - other_high, other_low - high).clip(0)) > epsilon:
+            return
+        if max(sizes) <= _LEAF_VECTORS:
+            yield first, second
+            return
+        for lower, upper in product(_halves(first), _halves(second)):
             if lower.start <= upper.start:
-                yield from near_intervals(points, lower, upper, epsilon)
+                yield from descend(lower, upper)
+
+    return descend(left, right)
 
 
 def _halves(interval: slice) -> tuple[slice, slice]:

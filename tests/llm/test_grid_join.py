@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from legwork.llm.grid_join import GridJoin, link_embeddings, near_intervals
+from legwork.llm.grid_join import GridJoin, link_embeddings, near_intervals, near_points
 from legwork.sources.tables import table_of
 from tests.llm.support import least_connected, with_clashes
 from tests.support import tuples
@@ -38,6 +38,16 @@ def test_distant_intervals_are_skipped():
     assert {(right.start - left.start) for left, right in near_intervals(points, whole, whole, 0.5)} == {0, 512}
 
 
+@pytest.mark.parametrize("epsilon", [1e-6, 0.3])
+def test_far_points_are_ruled_out_and_those_at_the_limit_stay(epsilon):
+    directions = np.random.default_rng(0).normal(size=(2100, 16))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    points = 0.7 * directions[:2000]
+    points[1900:] = points[:100] + epsilon * directions[2000:]
+    lefts, rights = zip(*near_points(points, slice(0, 1000), slice(1000, 2000), epsilon))
+    assert np.concatenate([*lefts, *rights]).tolist() == [*range(100), *range(1900, 2000)]
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, math.inf], [-1, 0], [1, 0, 0]]
     near, far = ([math.cos(angle), math.sin(angle)] for angle in (math.acos(0.95) - 1e-9, -math.acos(0.95) - 1e-9))
