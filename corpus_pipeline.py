@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.llm.near_duplicates import drop_near_duplicates
-from legwork.llm.packing import pack
 from legwork.llm.privacy import sanitise
 from legwork.llm.quality_rules import drop_low_quality
-from legwork.llm.queries import checksummed_pieces
+from legwork.llm.queries import pack_documents
 from legwork.llm.repeats import remove_repeats
 from legwork.sources.tables import read_input
 from legwork.workspace import stage
@@ -42,7 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
-    return pack(checksummed_pieces(docs))
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -6,9 +6,9 @@ They are dealt at random into shards of a few thousand, which all see the same m
 are packed independently.
 
 A null or empty text is one piece that holds the closing id. A long text is cut into full sequences
-and a rest; no other text is cut. Ties go to the smaller id and the earlier sequence. A repeated row
-is packed as often as it occurs, a null id is passed on, other columns of the documents are ignored,
-and an empty table gives no rows.
+and a rest; other texts are cut only where keeping them whole would take too much padding. Ties go
+to the smaller id and the earlier sequence. A repeated row is packed as often as it occurs, a null id
+is passed on, other columns of the documents are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -17,55 +17,82 @@ import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.errors import InvalidOptionError
-from legwork.llm.batches import map_groups
+from legwork.llm.arrays import offsets_of
+from legwork.llm.batches import from_bytes, map_groups, raw_bytes
 from legwork.llm.documents import unused_name
 from legwork.llm.word_bpe import ID_TYPE
-from legwork.workspace import stage, staged_result
+from legwork.workspace import stage
+
+
+class Placement(NamedTuple):
+    """Where ``length`` tokens of a piece go, after the ``skipped`` ones that lie elsewhere."""
+
+    piece: int
+    skipped: int
+    length: int
+    sequence: int
+    offset: int
 
 
 @dataclass(frozen=True)
 class Packing:
-    """The tokens of a sequence, the pieces of a shard, and the length at which attention costs as much as the rest."""
+    """The tokens of a sequence, the pieces of a shard, and the length at which attention costs as much as the rest.
+
+    Whatever the lengths, padding is at most ``max_padding`` of a shard's sequences, or less than one
+    sequence if that is more. With 1, no piece is ever cut.
+    """
 
     capacity: int = 2048
     shard_pieces: int = 8192
     attention_parity: float = 12_288
+    max_padding: float = 0.01
 
     def __post_init__(self):
         if min(self.capacity, self.shard_pieces, self.attention_parity) <= 0:
             raise InvalidOptionError("capacity, shard size and attention parity must be positive")
+        if not 0 <= self.max_padding <= 1:
+            raise InvalidOptionError("the share of padding must be from 0 to 1")
 
     def cost(self, length: int) -> float:
         return length + length * length / self.attention_parity
 
-    def assign(self, lengths: Sequence[int]) -> tuple[list[int], list[int]]:
-        """The sequence and the offset of each piece, for descending ``lengths``.
+    def assign(self, lengths: Sequence[int]) -> list[Placement]:
+        """Place pieces of these ``lengths``, the longest first and the earlier of equals.
 
-        It starts with as many sequences as the tokens need at least, and opens another only for a
-        piece that fits nowhere. Sequences without room wait until the pieces have become short enough.
+        It starts with as many sequences as the tokens need at least. Sequences without room wait until
+        the pieces have become short enough. A piece that fits nowhere opens another sequence if the
+        padding allows it. If not, it fills the cheapest of the emptiest ones, and its rest waits for its turn.
         """
-        used = [0] * math.ceil(sum(lengths) / self.capacity)
+        tokens = sum(lengths)
+        used = [0] * math.ceil(tokens / self.capacity)
         by_cost, by_use = [(0.0, sequence) for sequence in range(len(used))], []
-        sequences, offsets = [], []
-        for length in lengths:
-            while by_use and by_use[0][0] + length <= self.capacity:
+        waiting, placements = sorted((-length, piece) for piece, length in enumerate(lengths)), []
+        while waiting:
+            negated, piece = heapq.heappop(waiting)
+            rest = -negated
+            while by_use and by_use[0][0] + rest <= self.capacity:
                 heapq.heappush(by_cost, heapq.heappop(by_use)[1:])
-            if not by_cost:
+            if not by_cost and tokens >= (1 - self.max_padding) * self.capacity * (len(used) + 1):
                 by_cost.append((0.0, len(used)))
                 used.append(0)
-            cost, sequence = heapq.heappop(by_cost)
-            sequences.append(sequence)
-            offsets.append(used[sequence])
+            cost, sequence = heapq.heappop(by_cost) if by_cost else heapq.heappop(by_use)[1:]
+
+            length = min(rest, self.capacity - used[sequence])
+            placements.append(Placement(piece, lengths[piece] - rest, length, sequence, used[sequence]))
             used[sequence] += length
             heapq.heappush(by_use, (used[sequence], cost + self.cost(length), sequence))
-        return sequences, offsets
+            if length < rest:
+                heapq.heappush(waiting, (length - rest, piece))
+        return placements
 
 
 def cut_pieces(encoded: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -84,9 +111,11 @@ def cut_pieces(encoded: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return sized.select("doc_id", "doc_tokens", F.inline(pieces))
 
 
-@staged_result
 def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the result of :func:`cut_pieces`, whose other columns travel along."""
+    """Add ``sequence_id`` and ``offset`` to the result of :func:`cut_pieces`, whose other columns travel along.
+
+    A piece that is cut again gives one row per part, each with its own ``start``, ``length`` and ``ids``.
+    """
     pieces = stage(pieces.drop("sequence_id", "offset"))
     shards, shard = max(1, math.ceil(pieces.count() / packing.shard_pieces)), unused_name(pieces, "_shard")
     # A row without an id is dealt by its place in the staged table, so that such rows do not all meet.
@@ -112,9 +141,20 @@ def assemble_sequences(packed: DataFrame, packing: Packing = Packing(), padding_
 
 
 def _pack_shard(pieces: pa.Table, shard: str, shards: int, packing: Packing) -> pa.Table:
-    starts, doc_ids, lengths = (pieces[name].fill_null(0).to_numpy() for name in ("start", "doc_id", "length"))
-    order = np.lexsort([starts, doc_ids, -lengths])
-    sequences, offsets = np.empty((2, len(pieces)), np.int64)
-    sequences[order], offsets[order] = packing.assign(lengths[order].tolist())
-    numbered = pieces.drop_columns(shard).append_column("sequence_id", [sequences * shards + pieces[shard].to_numpy()])
-    return numbered.append_column("offset", [offsets])
+    """The parts of a shard's pieces. A task that is run again places them alike, in whatever order they arrive."""
+    order = pc.sort_indices(pieces, [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
+    placements = np.array(packing.assign(pieces["length"].take(order).to_pylist()))
+    placements[:, 0] = order.to_numpy()[placements[:, 0]]
+    rows, skipped, lengths, sequences, offsets = placements[np.lexsort(placements.T[::-1])].T
+
+    # In this order the parts lie end to end just as the pieces do, so only their borders are new.
+    ids = from_bytes(raw_bytes(pieces["ids"].combine_chunks())[0], offsets_of(lengths) * ID_TYPE.itemsize)
+    parts = pieces.drop_columns([shard, "ids"]).take(rows)
+    placed = {
+        "start": parts["start"].to_numpy() + skipped,
+        "length": lengths,
+        "ids": ids,
+        "sequence_id": sequences * shards + pieces[shard][0].as_py(),
+        "offset": offsets,
+    }
+    return pa.table(dict(zip(parts.column_names, parts.columns)) | placed)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from legwork.errors import InvalidOptionError
@@ -18,7 +19,7 @@ from legwork.llm.packing import Packing, assemble_sequences, cut_pieces, pack
 from legwork.llm.queries import packed_pieces
 from legwork.llm.vocabularies import vocabulary_file
 from legwork.llm.word_bpe import WordTokenizer
-from legwork.sources.tables import read_input
+from legwork.sources.tables import read_input, table_of
 from tests.llm.support import by_id, documents, prose, with_clashes
 from tests.support import final_plan, records, tuples
 
@@ -44,19 +45,37 @@ def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
     return sequences
 
 
+@settings(deadline=None)
+@pytest.mark.parametrize("max_padding", [0, 0.125, 1])
 @given(st.lists(st.integers(1, 20), max_size=40))
-def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
-    packing, lengths = Packing(capacity=20, attention_parity=4), sorted(lengths, reverse=True)
+def test_each_piece_goes_to_the_cheapest_sequence_with_room(max_padding, lengths):
+    packing, rests = Packing(capacity=20, attention_parity=4, max_padding=max_padding), list(lengths)
     held, expected = [[] for _ in range(math.ceil(sum(lengths) / 20))], []
-    for length in lengths:
-        if all(sum(pieces) + length > 20 for pieces in held):
+    while rest := max(rests, default=0):
+        if all(sum(pieces) + rest > 20 for pieces in held) and 1 - sum(lengths) / (20 * len(held) + 20) <= max_padding:
             held.append([])
-        _, chosen = min(
-            (sum(map(packing.cost, pieces)), n) for n, pieces in enumerate(held) if sum(pieces) + length <= 20
+        *_, chosen = min(
+            (max(sum(pieces) + rest - 20, 0), sum(map(packing.cost, pieces)), n) for n, pieces in enumerate(held)
         )
-        expected.append((chosen, sum(held[chosen])))
+        piece, length = rests.index(rest), min(rest, 20 - sum(held[chosen]))
+        expected.append((piece, lengths[piece] - rest, length, chosen, sum(held[chosen])))
         held[chosen].append(length)
-    assert list(zip(*packing.assign(lengths))) == expected
+        rests[piece] -= length
+    assert packing.assign(lengths) == expected
+    assert 20 * len(held) - sum(lengths) <= max(max_padding * 20 * len(held), 19)
+    assert max_padding < 1 or len(expected) == len(lengths)
+
+
+def test_texts_of_just_over_half_a_sequence_are_cut_to_save_padding(spark):
+    ids = {doc_id: np.arange(doc_id, doc_id + 1100, dtype="<u4").tobytes() for doc_id in range(600)}
+    pieces = cut_pieces(table_of(spark, ids.items(), "doc_id long, ids binary")).withColumn("_shard", -F.col("doc_id"))
+    parts, joined = records(pack(pieces, Packing(shard_pieces=300))), defaultdict(bytes)
+    for part in sorted(parts, key=lambda part: part["start"]):
+        assert (4 * part["start"], 4 * part["length"]) == (len(joined[part["doc_id"]]), len(part["ids"]))
+        assert (part["doc_tokens"], part["_shard"]) == (1100, -part["doc_id"])
+        joined[part["doc_id"]] += part["ids"]
+    assert joined == ids
+    assert 600 * 1100 >= 0.99 * 2048 * len(sequences_of(parts, 2048))
 
 
 @settings(deadline=None, max_examples=300)
