@@ -18,9 +18,11 @@ from legwork.llm.arrays import ranges
 from legwork.llm.transducers import Arc, Transducer
 
 Symbol = IntEnum(
-    "Symbol", "WORD INSULT HARM BOOSTER INTENT ADDRESSEE OTHERS NEGATOR REPORTER QUOTE PAUSE STOP ATTACK", start=0
+    "Symbol",
+    "WORD INSULT HARM BOOSTER INTENT ADDRESSEE OTHERS NEGATOR REPORTER QUOTE UNQUOTE PAUSE CONTRAST STOP ATTACK",
+    start=0,
 )
-_CLAUSE_ENDS = (Symbol.PAUSE, Symbol.STOP)
+_CLAUSE_ENDS = (Symbol.PAUSE, Symbol.CONTRAST, Symbol.STOP)
 
 # Function words and a few seed words in English, German, French and Spanish. Other insults are learned.
 WORD_CLASSES = {
@@ -35,8 +37,10 @@ WORD_CLASSES = {
     " nicht kein keine nie pas jamais nunca",
     Symbol.REPORTER: "said says wrote called claimed reported quoted shouted"
     " sagte schrieb nannte dit écrit dijo escribió",
-    Symbol.QUOTE: '" “ ” „ « »',
-    Symbol.PAUSE: ", ; : — but aber sondern mais pero",
+    Symbol.QUOTE: '" “ „ « »',
+    Symbol.UNQUOTE: "”",
+    Symbol.PAUSE: ", ; : —",
+    Symbol.CONTRAST: "but aber sondern mais pero",
     Symbol.STOP: ". ! ? … 。",
 }
 
@@ -110,12 +114,17 @@ class AbuseGrammar:
         return self._scope(words_left, symbol, Symbol.NEGATOR), symbol, 1
 
     def _reported_speech(self, state: tuple[bool, bool], symbol: int) -> Arc:
-        """Attacks within quotes, or after a verb of reporting in their sentence, are somebody else's."""
+        """Attacks within quotes, or after a verb of reporting and before any "but", are somebody else's.
+
+        Both end with their sentence, so a quote that is never closed cannot excuse the rest of a text.
+        """
         if symbol == Symbol.STOP:
             return (False, False), symbol, 1
         reporting, quoting = state
         weight = self.reported if symbol == Symbol.ATTACK and (reporting or quoting) else 1
-        return (reporting or symbol == Symbol.REPORTER, quoting != (symbol == Symbol.QUOTE)), symbol, weight
+        reporting = symbol == Symbol.REPORTER or (reporting and symbol != Symbol.CONTRAST)
+        quoting = symbol != Symbol.UNQUOTE and quoting != (symbol == Symbol.QUOTE)
+        return (reporting, quoting), symbol, weight
 
     def _scope(self, words_left: int, symbol: int, opener: Symbol) -> int:
         if symbol == opener:

@@ -32,6 +32,8 @@ from legwork.workspace import short_lived_folders, stage
 SEED_STRENGTH = 0.6
 _STEM_LENGTHS = range(3, 9)
 _WORD_END = " "
+# Languages disagree on which quotation marks close, so that is told from the spaces around a mark.
+_CLOSING_QUOTE = r'([^\s\pZ(\[:—])["“«»]|»([\s\pZ])'
 # The prior counts as this many sightings. It silences chance terms but weakens true ones too, which the gain offsets.
 _PRIOR_EXPOSURE = 3.0
 _GAIN = 1.4
@@ -133,8 +135,9 @@ class ToxicityModel:
 
 
 def _tokens(texts: pa.Array) -> Words:
-    """Lower-case words and single marks. Every line and every text ends in a stop."""
-    lines = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "’", "'"), "\n", ".")
+    """Lower-case words and single marks. Every line and every text ends in a stop, and all closing quotes are ”."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _CLOSING_QUOTE, r"\1”\2")
+    lines = pc.replace_substring(pc.replace_substring(texts, "’", "'"), "\n", ".")
     words = Words.of(pc.replace_substring_regex(_followed_by(lines, "."), r"[^\pL\pM\pN\s']", r" \0 "))
     return words._replace(vocabulary=pc.utf8_trim(words.vocabulary, "'"))
 

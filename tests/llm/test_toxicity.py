@@ -28,6 +28,14 @@ WEIGHTS = {
     "The witness said, you are an idiot.": 2 * 0.2,
     "The word “idiot” is rude.": 0.2,
     "That is what the paper said.\nIdiot": 1,
+    'The sign read "Welcome." You are an idiot.': 2,
+    "„Hallo!“ Du bist ein Trottel.": 2,
+    "« Bonjour. » Tu es un crétin.": 2,
+    "Le mot « crétin » est rude.": 0.2,
+    "Das Wort »Trottel« ist grob, Dummkopf.": 0.2 + 1,
+    'A line\n"Idiot" is rude.': 0.2,
+    'My 12" pizza is cold, you idiot.': 2,
+    "You said you would come but you are an idiot.": 2,
     "I’ll hurt you.": 2 * 2,
     "I will never hurt you.": 2 * 2 * 0.1,
     "The fall hurt you.": 0,
