@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from lzma import LZMAError
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
@@ -39,7 +40,7 @@ log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 2000
 
-_BROKEN_ARCHIVE = (BadZipFile, zlib.error, EOFError, RuntimeError)
+_BROKEN_ARCHIVE = (BadZipFile, zlib.error, LZMAError, OSError, EOFError, RuntimeError)
 _BROKEN_CONTENT = (ParseError, LookupError, ValueError, TypeError, ArithmeticError, AttributeError)
 _SHEET_ROW = pa.schema(
     {

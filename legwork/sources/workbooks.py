@@ -16,6 +16,7 @@ from zipfile import ZipFile
 _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+_ROW_NUMBERS = range(2**32)
 
 
 def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
@@ -28,7 +29,8 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     main = _parts(archive, "").get("officeDocument", "xl/workbook.xml")
     workbook, parts = fromstring(archive.read(main)), _parts(archive, main)
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr"))
-    shared = list(map(_text, _elements(archive, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
+    strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    shared = dict(enumerate(map(_text, strings)))
     date_styles = _date_styles(fromstring(archive.read(parts["styles"]))) if "styles" in parts else set()
 
     def as_text(cell: Element) -> str | None:
@@ -51,6 +53,8 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     (tab,) = (value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
     for row in _elements(archive, parts[tab], "row"):
         number, column, cells = int(row.get("r", number + 1)), 0, {}
+        if number not in _ROW_NUMBERS:
+            raise ValueError(f"impossible row number {number}")
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if text := as_text(cell):

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import csv
 import io
-from zipfile import ZipFile
+from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_LZMA, ZipFile
 
 import pytest
 
 from legwork.errors import MissingInputError
 from legwork.plans import uploads
-from legwork.sources.tables import read_input
+from legwork.sources.tables import read_input, table_of
 from legwork.sources.workbooks import first_sheet
 from tests.support import records, tuples
 
@@ -73,6 +73,20 @@ def test_workbooks_are_combined_and_damaged_ones_reported(spark, tmp_path, table
     assert "cut.xlsx" in caplog.text and "~$lock.xlsx" in caplog.text
 
 
+def test_no_kind_of_damage_stops_the_other_workbooks(spark, tmp_path):
+    whole = workbook(f'{HEADER}<row><c r="B2"><v>1</v></c></row>')
+    method = whole.index(b"PK\x01\x02") + 10
+    contents = [
+        whole,
+        *(whole[:method] + bytes([wrong]) + whole[method + 1 :] for wrong in (ZIP_DEFLATED, ZIP_BZIP2, ZIP_LZMA, 99)),
+        workbook(f'{HEADER}<row r="{2**64}"><c><v>1</v></c></row>'),
+        workbook(f'{HEADER}<row><c t="s"><v>-1</v></c></row>'),
+    ]
+    rows = [(file_id, "a.xlsx", content) for file_id, content in enumerate(contents)]
+    files = table_of(spark, rows, "file_id long, file_name string, content binary")
+    assert tuples(uploads.load_workbooks(files, f"{tmp_path}/sheets"), "file_id", "row_no", "pax_name") == [(0, 2, "1")]
+
+
 def test_records_stay_whole_and_broken_ones_are_quarantined(spark, tmp_path):
     text = '\N{BYTE ORDER MARK}"Pax Name";Fare\r\n"A;\r\n\n""B""";1"\r\n\r\n"";x\ry\n"C"D";2\nshort\n"open;3\nE;4\n'
     (tmp_path / "a 50%.csv").write_bytes(text.encode())
