@@ -30,8 +30,12 @@ from legwork.llm.arrays import offsets_of
 from legwork.llm.batches import from_bytes, map_groups, raw_bytes
 from legwork.llm.documents import unused_name
 from legwork.llm.word_bpe import ID_TYPE
+from legwork.session import session_settings
 from legwork.workspace import stage
 
+# Token ids outweigh their text, so they are made in small batches and compressed hard.
+_STAGING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.parquet.compression.codec": "zstd"}
+
 
 class Placement(NamedTuple):
     """Where ``length`` tokens of a piece go, after the ``skipped`` ones that lie elsewhere."""
@@ -116,7 +120,8 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     A piece that is cut again gives one row per part, each with its own ``start``, ``length`` and ``ids``.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
+    with session_settings(pieces.sparkSession, _STAGING_SETTINGS):
+        pieces = stage(pieces.drop("sequence_id", "offset"))
     shards, shard = max(1, math.ceil(pieces.count() / packing.shard_pieces)), unused_name(pieces, "_shard")
     # A row without an id is dealt by its place in the staged table, so that such rows do not all meet.
     identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("_metadata.file_name", "_metadata.row_index"))

@@ -21,7 +21,6 @@ from legwork.llm.training import in_fold
 from legwork.llm.vocabularies import vocabulary_file
 from legwork.llm.word_bpe import WordTokenizer
 from legwork.sources.tables import read_input
-from legwork.workspace import staged_result
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +106,14 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    return pack_documents(read_input(spark, data_dir, "documents"), keep_ids=False)
+    return pack_documents(read_input(spark, data_dir, "documents")).drop("ids")
 
 
-@staged_result
-def pack_documents(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents under the word-level vocabulary, closed by id 1, with their ids' CRC-32."""
     packed = pack(cut_pieces(WordTokenizer(vocabulary_file("word_bpe_49k.json"), closing_id=1).encode(docs)))
-    columns = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    return packed.select(*columns, "ids") if keep_ids else packed.select(*columns)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
