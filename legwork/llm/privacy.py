@@ -7,7 +7,7 @@ of them. Following Sánchez and Batet ("C-sanitized", 2016), a term t discloses
     PMI(e; t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
 of the information in an entity e. The probabilities are shares of all documents: p(e | t) is the
-share of the documents with t in which t stands near e. A term that discloses too much of any entity
+share of the documents with t that hold e, at any distance. A term that discloses too much of any entity
 is generalised or removed wherever it occurs, also in documents without the entity.
 
 Null and empty texts have no spans and stay as they are. Repeated rows count as copies. Every
@@ -16,6 +16,7 @@ pattern runs in time linear in the text. For other odd rows see :mod:`legwork.ll
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -83,10 +84,10 @@ BASE_KINDS = (
 class PrivacyPolicy:
     """What is protected, and how much a term may disclose of it.
 
-    A term is near an entity within ``context_chars`` code points on either side. It must be seen
-    there in ``min_contexts`` different surroundings, so that neither one sighting nor copies of it
-    count as evidence. Up to ``max_broadcast_rows`` revealing terms, and keys of documents that use
-    them, are broadcast; more are joined by a shuffle.
+    A term must be seen with an entity in ``min_contexts`` different texts, so that neither one
+    sighting nor copies of a text count as evidence. The context of a match is the ``context_chars``
+    code points on either side. Up to ``max_broadcast_rows`` revealing terms, and keys of documents
+    that are read again, are broadcast; more are joined by a shuffle.
     """
 
     kinds: tuple[EntityKind, ...] = BASE_KINDS
@@ -129,7 +130,7 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
 def private_spans(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """The key and the ``spans`` of each document that has any; earlier spans end at a span's ``covered``."""
     entities = stage(find_entities(docs, policy))
-    terms = stage(term_disclosure(docs, entities, policy).where(F.col("disclosure") >= policy.generalise_from))
+    terms = stage(term_disclosure(docs, entities, policy, least=policy.generalise_from))
     columns = *KEY, "start", "rank", "kind", "end", "replacement"
     spans = entities.select(*columns).union(_find_terms(docs, terms, policy).select(*columns))
 
@@ -161,45 +162,78 @@ def find_entities(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> D
     )
 
 
-def term_disclosure(docs: DataFrame, entities: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
-    """Each well-attested ``term`` near the ``entities``, with its greatest ``disclosure`` of any, at most 1."""
-    near = entities.select("entity", *KEY, "copies", "context", F.explode(_terms(F.col("context"))).alias(TERM))
-    sightings = near.groupBy("entity", TERM, *KEY).agg(
-        F.max("copies").alias("copies"), F.min(F.xxhash64("context")).alias("context")
-    )
-    pairs = sightings.groupBy("entity", TERM).agg(
-        F.sum("copies").alias("together"), F.count_distinct("context").alias("contexts")
-    )
-    pairs = stage(pairs.where(F.col("contexts") >= policy.min_contexts))
+def term_disclosure(
+    docs: DataFrame, entities: DataFrame, policy: PrivacyPolicy = PrivacyPolicy(), least: float = -math.inf
+) -> DataFrame:
+    """Each well-attested ``term`` whose greatest ``disclosure`` of the ``entities`` is from ``least`` to 1.
 
-    holders = entities.select("entity", *KEY, "copies").distinct().groupBy("entity").agg(
-        F.sum("copies").alias("holders")
-    )
-    users = docs.select(F.explode(_terms(whole_text())).alias(TERM)).groupBy(TERM).agg(F.count("*").alias("users"))
-    counted = look_up(stage(look_up(pairs, holders, ["entity"])), users, [TERM])
+    Whole texts are counted. A term is with an entity in no more documents than hold the entity, so
+    terms that are too common to reach ``least`` even then are left out before pairs are formed.
+    """
     # One more document than there are keeps the information positive for an entity that is in all of them.
     information = F.log((docs.count() + 1) / F.col("holders"))
-    disclosure = 1 + F.log(F.col("together") / F.greatest("users", "together")) / information
-    return counted.groupBy(TERM).agg(F.max(disclosure).alias("disclosure"))
+    # One user to spare keeps rounding from ruling out a term on the limit.
+    most_users = F.col("holders") * F.exp((1 - least) * information) + 1
+    is_rare = F.col("users") <= F.col("most_users")
+    held = stage(_holdings(entities, policy).withColumn("most_users", most_users))
+
+    wanted = stage(held.groupBy("text_hash").agg(F.min("id").alias("id"), F.max("most_users").alias("most_users")))
+    texts = _with_texts_of(wanted, docs, policy)
+    used = texts.select("text_hash", "most_users", F.explode(_terms(F.col("text"))).alias(TERM))
+    users = docs.select(F.explode(_terms(whole_text())).alias(TERM)).groupBy(TERM).agg(F.count("*").alias("users"))
+    rare = look_up(stage(used), stage(users), [TERM]).where(is_rare).drop("most_users")
 
+    sightings = rare.join(held.hint("merge"), "text_hash").where(is_rare)
+    pairs = sightings.groupBy("entity", TERM, "holders", "users").agg(
+        F.sum("copies").alias("together"), F.sum("contexts").alias("contexts")
+    )
+    disclosure = 1 + F.log(F.col("together") / F.col("users")) / information
+    telling = pairs.where((F.col("contexts") >= policy.min_contexts) & (disclosure >= least))
+    return telling.groupBy(TERM).agg(F.max(disclosure).alias("disclosure"))
 
-def _find_terms(docs: DataFrame, terms: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """One row per occurrence of a revealing term. Terms come from contexts, which bounds their length."""
 
-    def broadcast_if_small(table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if table.count() <= policy.max_broadcast_rows else table
+def _holdings(entities: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """Each well-attested ``entity`` and its ``holders``, once per different text, with ``copies`` and ``contexts``.
+
+    Entities that occur alike in the same texts, as in a mailing list, are disclosed alike, so one stands for all.
+    """
+    by_document = entities.groupBy("entity", *KEY).agg(F.max("copies").alias("copies"), F.lit(1).alias("contexts"))
+    by_text = by_document.groupBy("entity", "text_hash").agg(
+        F.min("id").alias("id"), F.sum("copies").alias("copies"), F.max("contexts").alias("contexts")
+    )
+    by_text = stage(by_text)
+    totals = by_text.groupBy("entity").agg(
+        F.sum("copies").alias("holders"),
+        F.sum("contexts").alias("contexts"),
+        F.bit_xor(F.xxhash64("text_hash", "contexts")).alias("texts"),
+    )
+    attested = totals.where(F.col("contexts") >= policy.min_contexts)
+    chosen = attested.groupBy("holders", "texts").agg(F.min("entity").alias("entity"))
+    return look_up(by_text, stage(chosen.drop("texts")), ["entity"])
+
+
+def _broadcast_if_small(table: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    return F.broadcast(table) if table.count() <= policy.max_broadcast_rows else table
+
 
+def _with_texts_of(wanted: DataFrame, docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """Add the ``text`` to a staged table of keys. If they are few, the other texts are not shuffled."""
+    keyed = docs.select("doc_id", "text", *document_key())
+    return with_texts(wanted, keyed.join(_broadcast_if_small(wanted.select(*KEY), policy), list(KEY), "left_semi"))
+
+
+def _find_terms(docs: DataFrame, terms: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """One row per occurrence of a revealing term."""
     used = docs.select(*document_key(), F.explode(_terms(whole_text())).alias(TERM))
-    used = used.join(broadcast_if_small(terms), TERM)
+    used = used.join(_broadcast_if_small(terms, policy), TERM)
     removed = F.collect_set(F.when(F.col("disclosure") >= policy.remove_from, F.col(TERM)))
     used = stage(used.groupBy(*KEY).agg(F.collect_set(TERM).alias("terms"), removed.alias("removed")))
 
-    users = docs.select("doc_id", "text", *document_key())
-    users = users.join(broadcast_if_small(used.select(*KEY)), list(KEY), "left_semi")
+    texts = _with_texts_of(used.drop("removed"), docs, policy)
     spellings = F.filter(_words(F.col("text")), lambda word: F.array_contains("terms", _lower(word)))
     before, after = F.lit(f"(?<![{_WORD_CHARACTERS}])(?:(?!)"), F.lit(f")(?![{_WORD_CHARACTERS}])")
     pattern = F.concat(F.concat_ws("|", before, spellings), after)
-    texts = compute_once(with_texts(used.drop("removed"), users), pattern=pattern, rank=F.lit(len(policy.kinds)))
+    texts = compute_once(texts, pattern=pattern, rank=F.lit(len(policy.kinds)))
 
     match = F.col("match")
     general = F.when(match.rlike(r"\p{N}"), "[NUMBER]").when(match.rlike(r"\A\p{Lu}"), "[NAME]").otherwise("[WORD]")
@@ -216,13 +250,23 @@ def _locate(texts: DataFrame, context_chars: int) -> DataFrame:
     parts = compute_once(
         texts, matches=F.regexp_extract_all("text", F.col("pattern"), 0), gaps=F.split("text", F.col("pattern"))
     )
+    # A context runs on through neighbouring matches. It is pieced together from the ends of at most ``reach`` of
+    # them, because cutting it from the text would walk the text from its start for every match.
+    gaps, reach = F.col("gaps"), F.lit(context_chars + 1)
+    parts = compute_once(
+        parts.drop("text", "pattern"),
+        tails=F.transform("matches", lambda match, place: F.right(F.concat(gaps[place], match), reach)),
+        heads=F.transform("matches", lambda match, place: F.left(F.concat(match, gaps[place + 1]), reach)),
+    )
 
     def describe(match: Column, place: Column) -> Column:
-        before, after = F.col("gaps")[place], F.col("gaps")[place + 1]
+        earlier = F.least(place, reach)
+        before = F.right(F.concat_ws("", F.slice("tails", place - earlier + 1, earlier), gaps[place]), reach)
+        after = F.concat_ws("", gaps[place + 1], F.slice("heads", place + 2, reach))
         context = F.concat_ws(
             " ", F.reverse(_opening(F.reverse(before), context_chars)), _opening(after, context_chars)
         )
-        advance = F.length(before) + F.length(match)
+        advance = F.length(gaps[place]) + F.length(match)
         return F.struct(place.alias("place"), match.alias("match"), advance.alias("advance"), context.alias("context"))
 
     found = parts.select(*KEY, "rank", F.inline(F.transform("matches", describe)))

@@ -113,6 +113,39 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, max_broadc
     assert all(row["n_chars"] == len(row["text"] or "") and row["spans"] == "mine" for row in rows)
 
 
+def test_a_name_far_from_the_address_is_masked(spark):
+    signature = "With kind regards from all of us at the desk, where you can always reach us by mail:"
+    letters = [f"Dear Zorblat, {prose(seed)} {signature} zq@example.org" for seed in range(10)]
+    others = [f"Dear reader, {prose(seed)} {signature}" for seed in range(10, 200)]
+    cleaned = by_id(sanitise(documents(spark, [*letters, "Ask Zorblat.", *others])))
+    assert all(cleaned[doc_id]["text"].startswith("Dear [NAME], ") for doc_id in range(10))
+    assert cleaned[10]["text"] == "Ask [NAME]."
+
+
+def test_contexts_run_on_through_other_matches(spark):
+    docs = documents(spark, ["Zorblat, exp 12/27, card 4111 1111 1111 1111, flat 12 at Larkspur"])
+    assert tuples(find_entities(docs), "context") == [("Zorblat, exp 12/27, card  , flat 12 at Larkspur",)]
+
+
+@pytest.mark.parametrize("least", [-math.inf, 0.8])
+def test_disclosure_equals_a_plain_count_over_whole_texts(spark, least):
+    draw, addresses = random.Random(0), [f"a{number}@example.org" for number in range(30)]
+    words = [[f"w{int(draw.expovariate(0.02))}" for _ in range(40)] for _ in range(120)]
+    texts = [" ".join([*some, *draw.sample(addresses, draw.randint(0, 3))]) for some in words]
+    texts += [*texts[:20], "list one b@example.org c@example.org", "list two b@example.org c@example.org"]
+    terms = {text: set(re.findall(r"\w+", text)) for text in texts}
+    expected = {}
+    for address in [*addresses, "b@example.org", "c@example.org"]:
+        holders = [text for text in texts if address in text.split()]
+        for term in set().union(*map(terms.get, holders)):
+            together, users = ([text for text in among if term in terms[text]] for among in (holders, texts))
+            share = 1 + math.log(len(together) / len(users)) / math.log((len(texts) + 1) / len(holders))
+            if len(set(together)) >= 2 and share >= least:
+                expected[term] = max(share, expected.get(term, share))
+    docs = documents(spark, texts)
+    assert dict(tuples(term_disclosure(docs, stage(find_entities(docs)), least=least))) == pytest.approx(expected)
+
+
 def test_sample_documents(spark, sample_dir):
     found = by_id(personal_data(spark, sample_dir))
     for doc_id, document in by_id(read_input(spark, sample_dir, "documents")).items():
