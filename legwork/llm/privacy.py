@@ -84,10 +84,13 @@ BASE_KINDS = (
 class PrivacyPolicy:
     """What is protected, and how much a term may disclose of it.
 
-    A term must be seen with an entity in ``min_contexts`` different texts, so that neither one
-    sighting nor copies of a text count as evidence. The context of a match is the ``context_chars``
-    code points on either side. Up to ``max_broadcast_rows`` revealing terms, and keys of documents
-    that are read again, are broadcast; more are joined by a shuffle.
+    A term must be seen with an entity in ``min_contexts`` contexts, so that neither one sighting nor
+    copies of it count as evidence. A text gives a context for every different surrounding of the
+    entity in it, but no more than it has uses of the term. Texts that agree in the ``context_chars``
+    code points on either side of the entity and in the ``context_words`` on either side of the term
+    give the same contexts. These reaches only tell sightings apart; the term may stand anywhere.
+    Up to ``max_broadcast_rows`` revealing terms, and keys of documents that are read again, are
+    broadcast; more are joined by a shuffle.
     """
 
     kinds: tuple[EntityKind, ...] = BASE_KINDS
@@ -96,6 +99,7 @@ class PrivacyPolicy:
     context_chars: int = 60
     min_contexts: int = 2
     max_broadcast_rows: int = 500_000
+    context_words: int = 10
 
 
 def with_private_spans(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
@@ -178,34 +182,54 @@ def term_disclosure(
     held = stage(_holdings(entities, policy).withColumn("most_users", most_users))
 
     wanted = stage(held.groupBy("text_hash").agg(F.min("id").alias("id"), F.max("most_users").alias("most_users")))
-    texts = _with_texts_of(wanted, docs, policy)
-    used = texts.select("text_hash", "most_users", F.explode(_terms(F.col("text"))).alias(TERM))
+    used = _term_uses(_with_texts_of(wanted, docs, policy), policy.context_words)
     users = docs.select(F.explode(_terms(whole_text())).alias(TERM)).groupBy(TERM).agg(F.count("*").alias("users"))
     rare = look_up(stage(used), stage(users), [TERM]).where(is_rare).drop("most_users")
 
     sightings = rare.join(held.hint("merge"), "text_hash").where(is_rare)
-    pairs = sightings.groupBy("entity", TERM, "holders", "users").agg(
-        F.sum("copies").alias("together"), F.sum("contexts").alias("contexts")
+    pair = "entity", TERM, "holders", "users"
+    alike = sightings.groupBy(*pair, "surroundings", "neighbours").agg(
+        F.sum("copies").alias("copies"), F.max(F.least("contexts", "uses")).alias("contexts")
     )
+    pairs = alike.groupBy(*pair).agg(F.sum("copies").alias("together"), F.sum("contexts").alias("contexts"))
     disclosure = 1 + F.log(F.col("together") / F.col("users")) / information
     telling = pairs.where((F.col("contexts") >= policy.min_contexts) & (disclosure >= least))
     return telling.groupBy(TERM).agg(F.max(disclosure).alias("disclosure"))
 
 
+def _term_uses(texts: DataFrame, reach: int) -> DataFrame:
+    """Each ``term`` of each text, with its ``uses`` and a digest of their ``neighbours`` within ``reach`` words."""
+
+    def describe(term: Column, place: Column) -> Column:
+        earlier = F.least(place, F.lit(reach))
+        neighbours = F.hash(F.slice("runs", place - earlier + 1, earlier + reach + 1))
+        return F.struct(term.alias(TERM), neighbours.alias("neighbours"))
+
+    columns = texts.drop("text").columns
+    uses = compute_once(texts, runs=_runs(_lower(F.col("text"))))
+    uses = uses.select(*columns, F.inline(F.transform("runs", describe))).where(F.col(TERM) != "")
+    return uses.groupBy(*columns, TERM).agg(F.count("*").alias("uses"), F.sum("neighbours").alias("neighbours"))
+
+
 def _holdings(entities: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """Each well-attested ``entity`` and its ``holders``, once per different text, with ``copies`` and ``contexts``.
 
-    Entities that occur alike in the same texts, as in a mailing list, are disclosed alike, so one stands for all.
+    ``surroundings`` is a digest of those contexts. Entities that occur alike in the same texts, as in
+    a mailing list, are disclosed alike, so one stands for all.
     """
-    by_document = entities.groupBy("entity", *KEY).agg(F.max("copies").alias("copies"), F.lit(1).alias("contexts"))
-    by_text = by_document.groupBy("entity", "text_hash").agg(
-        F.min("id").alias("id"), F.sum("copies").alias("copies"), F.max("contexts").alias("contexts")
+    by_document = entities.groupBy("entity", *KEY, "context").agg(F.max("copies").alias("copies"))
+    by_document = by_document.groupBy("entity", *KEY).agg(
+        F.max("copies").alias("copies"), F.count("*").alias("contexts"), F.sum(F.hash("context")).alias("surroundings")
     )
-    by_text = stage(by_text)
-    totals = by_text.groupBy("entity").agg(
+    by_text = by_document.groupBy("entity", "text_hash", "contexts", "surroundings")
+    by_text = stage(by_text.agg(F.min("id").alias("id"), F.sum("copies").alias("copies")))
+    alike = by_text.groupBy("entity", "surroundings").agg(
+        F.sum("copies").alias("copies"), F.sum("contexts").alias("contexts"), F.bit_xor("text_hash").alias("texts")
+    )
+    totals = alike.groupBy("entity").agg(
         F.sum("copies").alias("holders"),
         F.sum("contexts").alias("contexts"),
-        F.bit_xor(F.xxhash64("text_hash", "contexts")).alias("texts"),
+        F.bit_xor(F.xxhash64("texts", "contexts")).alias("texts"),
     )
     attested = totals.where(F.col("contexts") >= policy.min_contexts)
     chosen = attested.groupBy("holders", "texts").agg(F.min("entity").alias("entity"))
@@ -282,9 +306,13 @@ def _opening(text: Column, chars: int) -> Column:
     return F.when(F.length(opening) > chars, whole_words).otherwise(opening)
 
 
+def _runs(text: Column) -> Column:
+    return F.split(text, f"[^{_WORD_CHARACTERS}]+")
+
+
 def _words(text: Column) -> Column:
     """The different runs of letters, marks and digits in a text."""
-    return F.array_except(F.split(text, f"[^{_WORD_CHARACTERS}]+"), F.array(F.lit("")))
+    return F.array_except(_runs(text), F.array(F.lit("")))
 
 
 def _terms(text: Column) -> Column:

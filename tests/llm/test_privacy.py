@@ -122,6 +122,18 @@ def test_a_name_far_from_the_address_is_masked(spark):
     assert cleaned[10]["text"] == "Ask [NAME]."
 
 
+def test_sightings_within_one_document_count(spark):
+    sightings = " ".join(f"{prose(seed)} Ask Zorblat at zq@example.org today." for seed in range(3))
+    others = [f"{prose(seed % 3)} Ask at desk {seed} today." for seed in range(30)]
+    cleaned = by_id(sanitise(documents(spark, [f"{sightings} Quibble.", *others])))
+    assert cleaned[0]["text"] == sightings.replace("Zorblat at zq@example.org", " at [EMAIL]") + " Quibble."
+
+
+def test_near_copies_of_a_sighting_are_no_evidence(spark):
+    docs = documents(spark, [f"{prose(seed)} {prose(9)} Quibble. {prose(8)} zq@example.org" for seed in range(2)])
+    assert "quibble" not in dict(tuples(term_disclosure(docs, stage(find_entities(docs)))))
+
+
 def test_contexts_run_on_through_other_matches(spark):
     docs = documents(spark, ["Zorblat, exp 12/27, card 4111 1111 1111 1111, flat 12 at Larkspur"])
     assert tuples(find_entities(docs), "context") == [("Zorblat, exp 12/27, card  , flat 12 at Larkspur",)]
