@@ -11,9 +11,9 @@ rows see :mod:`legwork.llm.documents`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -64,27 +64,30 @@ class ToxicityModel:
         labels: DataFrame,
         grammar: AbuseGrammar = AbuseGrammar(),
         max_training_rows: int = 40_000,
-        max_terms: int = 20_000,
-        max_terms_per_row: int = 100,
+        max_fetched_uses: int = 4_000_000,
     ) -> ToxicityModel:
         """Learn from at most ``max_training_rows`` of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
-        Up to ``max_terms`` terms that lean towards toxic documents are tried as insults. They then
-        compete to explain those documents, each of which names its ``max_terms_per_row`` likeliest
-        terms. The three bounds fix the size of what is fetched for that last step.
+        All terms that lean towards toxic documents are tried as insults. They then compete to explain
+        those documents, each of which names all its terms. Up to ``max_fetched_uses`` such pairs of
+        document and term are fetched for that step; more are summed in Spark, with the same result.
         """
         sample = stage(
             labelled_sample(docs, labels, max_training_rows).select(valid_text().alias("text"), "label").distinct()
         )
-        trial = cls(grammar, dict.fromkeys(_leaning_terms(sample, max_terms), 0.0))
+        trial = cls(grammar, dict.fromkeys(_leaning_terms(sample), 0.0))
         kind = "array<struct<term: long, weight: double>>"
         uses = stage(sample.select("label", batch_column(docs.sparkSession, trial._uses, kind, "text").alias("uses")))
 
         exposure = np.zeros(len(trial.strengths))
         for term, weight in uses.select(F.inline("uses")).groupBy("term").sum("weight").collect():
             exposure[term] = weight
-        toxic = uses.where("label = 1").select(F.slice("uses", 1, max_terms_per_row)).toArrow()[0]
-        strengths = _explain(toxic.combine_chunks(), exposure, np.array(list(trial.strengths.values())))
+        toxic = uses.where("label = 1").select("uses")
+        if (toxic.agg(F.sum(F.size("uses"))).first()[0] or 0) <= max_fetched_uses:
+            blame = partial(_blame, toxic.toArrow()[0].combine_chunks())
+        else:
+            blame = partial(_blame_in_spark, stage(toxic))
+        strengths = _explain(blame, exposure, np.array(list(trial.strengths.values())))
         useful = zip(trial.strengths, strengths.round(6).tolist())
         return cls(grammar, {term: strength for term, strength in useful if strength >= 0.01 or trial.strengths[term]})
 
@@ -158,14 +161,14 @@ def _places_in(wanted: pa.Array, known: Mapping[str, object]) -> np.ndarray:
     return pc.index_in(wanted, pa.array(list(known), wanted.type)).fill_null(-1).to_numpy()
 
 
-def _leaning_terms(sample: DataFrame, limit: int) -> list[str]:
+def _leaning_terms(sample: DataFrame) -> list[str]:
     """The terms whose documents are toxic clearly more often than the others, the surest first."""
     base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
     counts = map_batches(sample, _count_terms, "term string, documents long, toxic long").groupBy("term")
     counts = counts.agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     rated = counts.where("toxic > 1").withColumn("rate", _least_likely_share(F.col("toxic"), F.col("documents")))
     leaning = rated.where(F.col("rate") > base_rate + (1 - base_rate) / 5)
-    return [row.term for row in leaning.orderBy(F.desc("rate"), "term").take(limit)]
+    return [row.term for row in leaning.orderBy(F.desc("rate"), "term").collect()]
 
 
 def _least_likely_share(hits: Column, trials: Column, z: float = 2.0) -> Column:
@@ -186,17 +189,34 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([terms.dictionary, np.bincount(term), toxic], ["term", "documents", "toxic"])
 
 
-def _explain(toxic_uses: pa.ListArray, exposure: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _blame(toxic_uses: pa.ListArray, strengths: np.ndarray) -> np.ndarray:
+    """Each term's blame, summed over the toxic texts."""
+    rows = owners(toxic_uses.value_lengths().to_numpy())
+    terms, weights = (column.to_numpy() for column in toxic_uses.flatten().flatten())
+    evidence = weights * strengths[terms]
+    return np.bincount(terms, evidence / -np.expm1(-1e-3 - np.bincount(rows, evidence))[rows], len(strengths))
+
+
+def _blame_in_spark(toxic: DataFrame, strengths: np.ndarray) -> np.ndarray:
+    """:func:`_blame` over a table of ``uses``; only one sum per term is fetched."""
+    parts = map_batches(toxic, _blame_batches, "term long, blame double", strengths)
+    terms, blame = (column.to_numpy() for column in parts.groupBy("term").sum("blame").toArrow().columns)
+    return np.bincount(terms, blame, len(strengths))
+
+
+def _blame_batches(batches: Iterator[pa.RecordBatch], strengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    blame = sum((_blame(batch["uses"], strengths) for batch in batches), np.zeros(len(strengths)))
+    terms = np.flatnonzero(blame)
+    yield pa.record_batch([terms, blame[terms]], ["term", "blame"])
+
+
+def _explain(blame: Callable[[np.ndarray], np.ndarray], exposure: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """The likeliest strengths, by expectation maximisation.
 
     Each toxic text shares out its blame among its terms by their evidence. A term's strength is its
     blame over its weight in all texts, so a term that is seen only beside better ones fades away.
     """
-    rows = toxic_uses.value_parent_indices().to_numpy()
-    terms, weights = (column.to_numpy() for column in toxic_uses.flatten().flatten())
     strengths = prior + 0.01
     for _ in range(_ITERATIONS):
-        evidence = weights * strengths[terms]
-        blame = evidence / -np.expm1(-1e-3 - np.bincount(rows, evidence))[rows]
-        strengths = (np.bincount(terms, blame, len(prior)) + _PRIOR_EXPOSURE * prior) / (exposure + _PRIOR_EXPOSURE)
+        strengths = (blame(strengths) + _PRIOR_EXPOSURE * prior) / (exposure + _PRIOR_EXPOSURE)
     return _GAIN * strengths

@@ -78,6 +78,33 @@ def test_insults_and_their_stems_are_learned(spark):
     assert [scores[n]["score"] >= 0.5 for n in range(243)] == [True] * 40 + [False] * 200 + [True, False, False]
 
 
+def labelled(spark, toxic: list[str]):
+    texts = [*toxic, *(prose(seed, 20) for seed in range(100, 200))]
+    labels = table_of(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], "doc_id long, label int")
+    return documents(spark, texts), labels
+
+
+def test_every_insult_of_a_long_document_shares_the_blame(spark):
+    insults = [f"{number:02d}blorfer" for number in range(16)]
+    model = ToxicityModel.fit(*labelled(spark, [". ".join([*insults, str(number)]) for number in range(40)]))
+    strengths = [model.learned.get(f"{insult} ", 0) for insult in insults]
+    assert min(strengths) > 0 and min(strengths) == pytest.approx(max(strengths))
+
+
+def test_surer_terms_do_not_crowd_out_a_rare_insult(spark):
+    crowd = " ".join(f"{number:04d}zargle" for number in range(3500))
+    toxic = [*(f"{crowd} {number}" for number in range(12)), *(f"Blorf {number}" for number in range(20, 28))]
+    model = ToxicityModel.fit(*labelled(spark, toxic))
+    assert records(model.score(documents(spark, ["Blorf."])))[0]["score"] >= 0.5
+
+
+def test_blame_summed_in_spark_gives_the_same_strengths(spark, monkeypatch):
+    monkeypatch.setattr("legwork.llm.toxicity._ITERATIONS", 4)
+    docs, labels = labelled(spark, [f"You blorf{prose(n, 1)} {'Zarg. ' * (n % 3)}" for n in range(40)])
+    fetched, summed = (ToxicityModel.fit(docs, labels, max_fetched_uses=limit).learned for limit in (10_000, 0))
+    assert "blorf" in fetched and summed == pytest.approx(fetched, abs=2e-6)
+
+
 def test_held_out_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = records(
