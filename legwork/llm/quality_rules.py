@@ -23,12 +23,19 @@ from legwork.errors import InvalidOptionError
 from legwork.llm.batches import Words, batch_column, to_lists, to_records, valid_text
 from legwork.llm.documents import KEY, document_key
 from legwork.llm.outliers import chi_squared_quantile, robust_estimates, squared_distance
-from legwork.llm.text_statistics import COUNTS, MEASURES, count_structure, measure_structure
+from legwork.llm.text_statistics import COUNTS, MEASURES, PADDING, count_structure, measure_structure
 from legwork.operators.joins import look_up
 from legwork.workspace import stage, staged_result
 
 _ORIGIN = ("lang", "source")
-_COARSE = ("length", "digits", "letterless_words", "duplicate_lines", "repeated_words")
+# One harmless burst and what it is a share of: a long number in four groups, a repeated line, a phrase said twice.
+_BURSTS = {
+    "digits": (16, "word_chars"),
+    "letterless_words": (4, "n_words"),
+    "duplicate_lines": (1, "n_lines"),
+    "repeated_words": (10, "n_words"),
+}
+_COARSE = ("length", *_BURSTS)
 
 
 @dataclass(frozen=True)
@@ -37,8 +44,10 @@ class QualityRules:
 
     ``false_alarms`` is the share of normally distributed documents that would be rejected, and
     ``support`` the share of a group that its estimate rests on. No measure is taken to vary by less
-    than ``resolution``, however uniform a group is. Good texts come in all lengths, and numbers and
-    repeats come in bursts, so those measures have the ``coarse_resolution``.
+    than ``resolution``, however uniform a group is. Numbers and repeats come in bursts, so each of
+    those measures is taken to vary by its spread in the whole corpus, or in a short text by what one
+    burst makes of it, up to the ``coarse_resolution``. Good texts come in all lengths, so length is
+    always judged at the ``coarse_resolution``.
     """
 
     min_words: int = 10
@@ -55,6 +64,7 @@ class QualityRules:
 
     @property
     def floors(self) -> list[float]:
+        """The highest floor that each measure can have."""
         return [self.coarse_resolution if name in _COARSE else self.resolution for name in MEASURES]
 
 
@@ -74,9 +84,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     vectors = stage(described.where("NOT base_failed").select(*_ORIGIN, "vector").distinct())
     groups = stage(_groups(vectors, rules.min_group_documents))
     grouped = stage(look_up(vectors, groups, _ORIGIN).select("group", "vector"))
-    estimates = robust_estimates(grouped, rules.floors, rules.support)
+    floors = _corpus_floors(vectors, rules)
+    estimates = robust_estimates(grouped, floors, rules.support)
 
     judged = look_up(described, stage(groups.join(estimates, "group")), _ORIGIN, "left")
+    judged = judged.withColumn("vector", _allow_for_chance(floors, rules.coarse_resolution))
     judged = judged.withColumn("distance", F.sqrt(squared_distance(len(MEASURES))))
     is_far = F.col("distance") > chi_squared_quantile(1 - rules.false_alarms, len(MEASURES)) ** 0.5
     kept = ~F.col("base_failed") & ~F.coalesce(is_far, F.lit(False))
@@ -100,6 +112,27 @@ def _describe(texts: pa.Array) -> pa.StructArray:
     return to_records(**counts, vector=to_lists(measure_structure(counts).ravel(), np.full(len(texts), len(MEASURES))))
 
 
+def _corpus_floors(vectors: DataFrame, rules: QualityRules) -> list[float]:
+    """Each measure's standard deviation over all groups, within the resolutions."""
+    spreads = vectors.agg(*(F.stddev_pop(F.col("vector")[i]) for i in range(len(MEASURES)))).first()
+    return [min(max(round(spread or 0.0, 6), rules.resolution), most) for spread, most in zip(spreads, rules.floors)]
+
+
+def _allow_for_chance(floors: list[float], coarse_resolution: float) -> Column:
+    """The ``vector`` drawn towards the ``centre`` in the measures that chance moves by more than their floors."""
+
+    def chance(name: str) -> Column:
+        if name not in _BURSTS:
+            return F.lit(coarse_resolution if name in _COARSE else 0.0)
+        # The root of a share of randomly placed bursts has this standard deviation, whatever their rate.
+        burst, whole = _BURSTS[name]
+        return F.least(F.sqrt(burst / (F.col(whole) + PADDING[whole])) / 2, F.lit(coarse_resolution))
+
+    vector, centre = F.col("vector"), F.col("centre")
+    scales = [floor / F.greatest(F.lit(floor), chance(name)) for name, floor in zip(MEASURES, floors)]
+    return F.array(*(centre[i] + (vector[i] - centre[i]) * scale for i, scale in enumerate(scales)))
+
+
 def _groups(vectors: DataFrame, least: int) -> DataFrame:
     """The ``group`` of each origin that is judged: its own, or the pool of its language."""
     own, pool = (F.xxhash64(F.to_json(F.array(*names))) for names in (_ORIGIN, _ORIGIN[:1]))

@@ -15,6 +15,7 @@ from legwork.llm.batches import Words, code_points
 SYMBOLS = "#*$%&|<>"
 SPACES = "\t\n\x0b\x0c\r "
 REPEAT_WORDS = 5
+PADDING = {"n_words": 10, "word_chars": 50, "n_lines": 2}
 
 COUNTS = (
     "n_words",
@@ -74,7 +75,7 @@ def measure_structure(counts: dict[str, np.ndarray]) -> np.ndarray:
     Sizes become logarithms and shares become square roots, which makes both roughly normal. A share
     is taken as if the text had a few more plain words, so one odd word cannot mark a short text.
     """
-    words, characters, lines = counts["n_words"] + 10, counts["word_chars"] + 50, counts["n_lines"] + 2
+    words, characters, lines = (counts[name] + PADDING[name] for name in ("n_words", "word_chars", "n_lines"))
     shares = [
         *(counts[name] / characters for name in ("n_symbols", "n_capitals", "n_digits", "n_punctuation")),
         counts["n_letterless_words"] / words,

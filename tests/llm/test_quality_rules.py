@@ -92,6 +92,19 @@ def test_each_origin_has_its_own_norm(spark):
     assert len(judged) == len(rows) and judged[8]["distance"] is None
 
 
+def test_many_duplicate_lines_or_numbers_are_rejected_but_one_burst_is_not(spark):
+    words = prose(2, 300).split()
+    cases = {
+        "\n".join(f"{prose(seed, 24)}\nmenu\nhome\nback" for seed in range(12)): False,
+        " ".join(str(n % 90 + 10) if n % 3 == 1 else word for n, word in enumerate(words)): False,
+        f"{prose(3, 30)}\nmenu\nmenu": True,
+        f"{prose(4, 12)} 1234 5678 9012 3456": True,
+    }
+    judged = by_id(judge_quality(documents(spark, [*cases, *(prose(seed, seed) for seed in range(40, 400, 2))])))
+    verdicts = [(judged[doc_id]["base_failed"], judged[doc_id]["kept"]) for doc_id in range(len(cases))]
+    assert verdicts == [(False, kept) for kept in cases.values()]
+
+
 def test_kept_rows_are_unchanged(spark):
     repeats = "one two three four five {} one two three four five".format
     texts = [prose(1), prose(1), prose(2), None, "short", repeats(prose(3, 40)), repeats(prose(3, 39))]
