@@ -14,8 +14,9 @@ each to its group's least, so no rule ever forms the pairs within a group.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.airports import known_airport
@@ -24,7 +25,8 @@ from legwork.functions.text import digits_only, fold
 from legwork.functions.times import as_time
 from legwork.layout import AGENT_TICKET, BOOKING, Layout, conform
 from legwork.operators.components import connected_components, links_within_groups
-from legwork.operators.joins import look_up
+from legwork.operators.groups import Groups
+from legwork.operators.joins import look_up, look_up_few
 from legwork.operators.legs import departure_type
 from legwork.operators.rows import compute_once, stack
 from legwork.sources.tables import read_input
@@ -57,10 +59,10 @@ def resolve_identities(sources: Mapping[str, DataFrame]) -> DataFrame:
     with a blank or stand-in name takes the identity of its ticket; with no ticket either, it has none.
     """
     records = stage(_distinct_records(sources))
-    named = records.where(F.size("words") > 0)
+    named = records.where(F.size("words") > 0).withColumn("name", F.array_join("words", " "))
     links = stack([_same_booking_links(named), _same_trait_links(named), _nameless_links(records)])
     travellers = connected_components(links)
-    return look_up(records, travellers, ["node"], "left").select(
+    return look_up_few(records, travellers, ["node"], "left").select(
         *_RECORD,
         "source_rows",
         F.nullif(F.array_join("words", " "), F.lit("")).alias("plain_name"),
@@ -116,48 +118,67 @@ def _same_booking_links(named: DataFrame) -> DataFrame:
 
     Two words are that close when leaving out at most one letter of each makes them equal. So every
     such shortening is a key, and all matches are found without comparing names with each other.
+    A name has many keys, so they are made only after the records of a place have been brought together.
     """
     party = F.concat("reference", F.lit(" "), F.coalesce(F.col("first_day").cast("string"), F.lit("")))
     places = F.explode(F.array_compact(F.array("ticket", party))).alias("place")
-    spellings = stage(named.select(places, "words", "node").distinct())
-    shared = spellings.groupBy("place").count().where(F.col("count") > 1).select("place")
-    word = F.col("word")
+    spellings = _in_company(Groups.of(named.select(places, "name", "node"), ["place"]))
+    words, word = F.split("name", " "), F.col("word")
+    by_word = spellings.select("node", words.alias("words"), F.explode(words).alias("word"))
+    alike = _in_company(by_word.select("node", word, F.xxhash64(F.array_remove("words", word)).alias("rest")), "rest")
     # Gap 0 stands for the word as it is.
     gaps = F.sequence(F.lit(0), F.when(F.length(word) >= _MIN_LETTERS_FOR_TYPO, F.length(word)).otherwise(0))
     shortened = F.when(F.col("gap") == 0, word).otherwise(F.overlay(word, F.lit(""), "gap", 1))
-    keyed = (
-        look_up(spellings, shared, ["place"], "semi")
-        .withColumn("word", F.explode("words"))
-        .select("node", "place", word, F.xxhash64(F.array_remove("words", word)).alias("rest"))
-        .withColumn("gap", F.explode(gaps))
-        .select("node", "place", F.xxhash64("rest", shortened).alias("key"))
-    )
+    by_gap = alike.select("node", word, "rest", F.explode(gaps).alias("gap"))
+    keyed = by_gap.select("node", F.xxhash64("rest", shortened).alias("key"))
     return links_within_groups(keyed, ["key", "place"], "node")
 
 
+def _in_company(members: Groups, *within: str) -> Groups:
+    """Leave out the nodes that are alone in their key and ``within``, as they link nothing. Hot keys stay whole."""
+    group = Window.partitionBy(*within, *members.keys)
+    marked = members.ordinary.withColumn("alone", F.min("node").over(group) == F.max("node").over(group))
+    return replace(members, ordinary=marked.where(~F.col("alone")).drop("alone"))
+
+
 def _same_trait_links(named: DataFrame) -> DataFrame:
     """Link nodes with equal names that share a reference, a client or a home airport more than chance explains."""
-    profiles = named.select(F.array_join("words", " ").alias("name"), "node", "reference", "client", "home")
-    variety = [F.count_distinct(*names) for names in (["client"], ["home"], ["client", "home"])]
-    bearers = profiles.groupBy("name").agg(
-        F.greatest(*variety, F.count_distinct("node") / _TICKETS_PER_BEARER).alias("bearers"),
-        (F.count_distinct("node") > 1).alias("recurs"),
-    )
-    traits = F.expr("stack(3, 'reference', reference, 'client', client, 'home', home) AS (kind, value)")
-    # The record in question has the trait in any case, so only the others tell how common it is.
-    share = ((F.count("*") - 1) / max(named.count(), 1)).alias("share")
-    shares = stage(profiles.select(traits).dropna().groupBy("kind", "value").agg(share))
-
-    recurring = look_up(profiles, stage(bearers.where("recurs")), ["name"])
-    stated = stage(recurring.select("*", traits).dropna(subset="value"))
-    by_kind = [F.max(F.when(F.col("kind") == kind, F.col("share"))) for kind in ("reference", "client", "home")]
-    rated = look_up(stated, shares, ["kind", "value"]).groupBy(*recurring.columns).agg(
-        F.array(*by_kind, by_kind[1] * by_kind[2]).alias("share"),
-        F.expr("array(reference, client || '@', '@' || home, client || '@' || home)").alias("trait"),
-    )
-    rated = rated.select("name", "node", "bearers", F.inline(F.arrays_zip("trait", "share")))
-    telling = rated.where(F.col("share") * (F.col("bearers") - 1) < _MAX_CHANCE_MATCHES)
-    return links_within_groups(stage(telling.select("name", "trait", "node")), ["name", "trait"], "node")
+    profiles, total = named.select("name", "node", "reference", "client", "home"), max(named.count(), 1)
+    rated = stage(_with_bearers(_in_company(Groups.of(profiles, ["name"]))))
+    for kind in ("home", "client", "reference"):
+        # The record in question has the trait in any case, so only the others tell how common it is.
+        counts = profiles.select(kind).dropna().groupBy(kind).count().where(F.col("count") > 1)
+        shares = stage(counts.select(kind, ((F.col("count") - 1) / total).alias(f"{kind}_share")))
+        rated = look_up(rated, shares, [kind], "left")
+
+    traits_and_shares = [
+        (F.col("reference"), F.col("reference_share")),
+        (F.expr("client || '@'"), F.col("client_share")),
+        (F.expr("'@' || home"), F.col("home_share")),
+        (F.expr("client || '@' || home"), F.col("client_share") * F.col("home_share")),
+    ]
+    namesakes = F.col("bearers") - 1
+    traits = F.array(*[F.when(share * namesakes < _MAX_CHANCE_MATCHES, trait) for trait, share in traits_and_shares])
+    telling = Groups.of(stage(rated.select("name", "node", F.array_compact(traits).alias("traits"))), ["name"])
+    return links_within_groups(telling.select("node", F.explode("traits").alias("trait")), ["name", "trait"], "node")
+
+
+def _with_bearers(profiles: Groups) -> DataFrame:
+    """Add each name's estimated number of ``bearers``: by windows, and for the few hot names by broadcast."""
+    counted = {"nodes": "node", "clients": "client", "homes": "home", "pairs": "client || '@' || home"}
+    values = {name: F.expr(value) for name, value in counted.items()}
+    by_name = Window.partitionBy("name")
+    # The highest dense rank is the number of different values.
+    ranks = {
+        name: F.when(value.isNotNull(), F.dense_rank().over(by_name.orderBy(value.asc_nulls_last())))
+        for name, value in values.items()
+    }
+    parts = [profiles.ordinary.withColumns(ranks).withColumns({name: F.max(name).over(by_name) for name in values})]
+    if profiles.hot is not None:
+        variety = [F.count_distinct(value).alias(name) for name, value in values.items()]
+        parts.append(profiles.hot.join(F.broadcast(profiles.hot.groupBy("name").agg(*variety)), "name"))
+    bearers = F.greatest("clients", "homes", "pairs", F.col("nodes") / _TICKETS_PER_BEARER)
+    return stack(parts).withColumn("bearers", bearers).drop(*values)
 
 
 def _nameless_links(records: DataFrame) -> DataFrame:

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from legwork.operators.groups import Groups
 from legwork.operators.joins import join_nulls_equal
 from legwork.operators.skew import find_crowded_keys
 from legwork.workspace import stage
 
 
-def links_within_groups(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
-    """Links ``node``, ``other`` that connect all members of each group: one from each to the least."""
+def links_within_groups(members: DataFrame | Groups, keys: Sequence[str], node: str) -> DataFrame:
+    """Links ``node``, ``other`` that connect all members of each group: one from each to the least.
+
+    Members that are :class:`Groups` by some of the ``keys`` are linked where they lie; only hot keys are shuffled.
+    """
     with_least = _with_least(members, keys, node)
     links = with_least.select(F.col(node).alias("node"), F.col("least").alias("other"))
     return links.where(F.col("node") != F.col("other"))
@@ -61,9 +65,12 @@ def _small_star(links: DataFrame) -> DataFrame:
     return below.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
-def _with_least(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _with_least(rows: DataFrame | Groups, keys: Sequence[str], value: str) -> DataFrame:
     """Add each key's ``least`` value. The few hot keys get theirs by broadcast, and their rows stay put."""
     in_window = F.min(value).over(Window.partitionBy(*keys))
+    if isinstance(rows, Groups):
+        ordinary = rows.ordinary.withColumn("least", in_window)
+        return ordinary if rows.hot is None else ordinary.unionByName(_with_least(rows.hot, keys, value))
     is_hot = find_crowded_keys(rows, keys)
     if is_hot is None:
         return rows.withColumn("least", in_window)

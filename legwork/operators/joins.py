@@ -11,6 +11,11 @@ from legwork.operators.skew import find_crowded_keys, shuffle_partitions
 
 _SALT = "_salt"
 
+# A Bloom filter has at most 2**20 words of 64 bits. With ten million keys it lets about 5% of the others pass.
+_WORD_BITS = 20
+_BITS_PER_KEY = 3
+_WORD, _MASK = "_word", "_mask"
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null equals null."""
@@ -38,6 +43,30 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_nulls_equal(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def look_up_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """As :func:`look_up`, where most ``rows`` have no match: only those that may have one are shuffled.
+
+    A broadcast Bloom filter of bounded size tells them apart, and the join decides on all that pass
+    it. The keys must have the same types on both sides. A left or anti join reads ``rows`` twice.
+    """
+    if _within_broadcast_threshold(table):
+        return look_up(rows, table, keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(key_hash, 64 - _WORD_BITS)
+    bits = F.lit(0)
+    for number in range(1, _BITS_PER_KEY + 1):
+        place = F.shiftright(key_hash, 8 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    masks = table.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_MASK))
+    screened = rows.join(F.broadcast(masks), word == F.col(_WORD), "left")
+    passes = F.col(_MASK).bitwiseAND(bits).eqNullSafe(bits)
+
+    candidates, others = (screened.where(part).drop(_WORD, _MASK) for part in (passes, ~passes))
+    found = look_up(candidates, table, keys, how)
+    return found.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else found
+
+
 def _within_broadcast_threshold(table: DataFrame) -> bool:
     """The planner's own test: the size that ``explain("cost")`` shows against ``autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -106,6 +106,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """How many rows with the given column pass through shuffles when ``rows`` is computed."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        counts = step.nodeName() == "Exchange" and column in list(step.schema().fieldNames())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(step.children().apply(number)) for number in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _close(got, wanted) -> bool:
     both_floats = isinstance(got, float) and isinstance(wanted, float)
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) if both_floats else got == wanted

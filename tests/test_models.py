@@ -16,8 +16,19 @@ from legwork.operators import trips_sql as sql
 from legwork.operators.trips import kept_legs
 from legwork.plans.trips_sql import BOOKING_TRIPS_SQL
 from legwork.rules import BOOKING_RULES
+from legwork.session import session_settings
 from legwork.sources.tables import read_input, table_of
-from tests.support import assert_same_rows, at, exact_gaps, records, run_sql, tuples, wide_row, wide_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    exact_gaps,
+    records,
+    run_sql,
+    shuffled_rows,
+    tuples,
+    wide_row,
+    wide_table,
+)
 
 
 def fit(spark, hours) -> dict:
@@ -241,6 +252,29 @@ def test_many_namesakes_stay_apart(spark):
     assert identities.resolve_identities({"made_up": people}).select("traveller_id").distinct().count() >= 99_000
 
 
+def test_a_record_is_not_shuffled_once_per_letter_of_its_name(spark, monkeypatch):
+    """Made-up pairs of records share a reference and differ by a typing error."""
+    people = spark.range(1000).selectExpr(
+        "'R' || (100000 + id div 2) AS booking_ref",
+        "if(id % 2 = 0, 'WOLFESCHLEGEL', 'WOLFESCHLEGL') || '/MAXIMILIANE' AS pax_name",
+        "string(1230000000000 + id) AS ticket_number",
+        "'C1' AS client_code",
+        "'HUB' AS home",
+        "DATE '2024-03-09' AS first_day",
+    )
+    components, shuffled = identities.connected_components, []
+
+    def counting(links):
+        shuffled.append(shuffled_rows(links, "place"))
+        return components(links)
+
+    monkeypatch.setattr(identities, "connected_components", counting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = tuples(identities.resolve_identities({"made_up": people}), "booking_ref", "traveller_id")
+    assert (len(found), len(set(found)), len({traveller for _, traveller in found})) == (1000, 500, 500)
+    assert 0 < sum(shuffled) <= 2 * 1000
+
+
 def test_trips_of_equal_score_are_ranked_by_their_milder_surprises(spark, awkward_dir):
     ranked = plausibility.rank_trips(read_input(spark, awkward_dir, "bookings"), min_surprise=1000)
     _, scores, totals = zip(*tuples(ranked, "review_rank", "score", "total_surprise"))

@@ -13,12 +13,12 @@ from legwork.operators import running
 from legwork.operators.components import connected_components, links_within_groups
 from legwork.operators.groups import Groups
 from legwork.operators.intervals import nearest_time, overlapping_spans
-from legwork.operators.joins import look_up
+from legwork.operators.joins import look_up, look_up_few
 from legwork.operators.quantiles import describe_values
 from legwork.operators.rows import add_up, keep_first
 from legwork.session import session_settings
 from legwork.sources.tables import table_of
-from tests.support import tuples
+from tests.support import shuffled_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("both_paths")
 
@@ -76,6 +76,16 @@ def test_look_up_matches_nulls_and_loses_no_row(spark, chance, how):
     }[how]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_looking_up_few_keys_gives_the_same_rows_and_shuffles_few(spark, how):
+    rows = spark.range(4000).selectExpr("id", "nullif(string(id % 2000), '0') AS key")
+    table = spark.range(0, 2400, 20).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = look_up_few(rows, table, ["key"], how)
+        assert tuples(joined) == tuples(look_up(rows, table, ["key"], how))
+        assert 200 <= shuffled_rows(joined, "id") < 250
+
+
 def test_exact_quantiles(spark, chance):
     rows = [(chance.choice(SKEWED_KEYS), chance.choice([None, *range(40)])) for _ in range(600)]
     shares = {"median": Fraction(1, 2), "high": Fraction(9, 10)}
