@@ -3,10 +3,15 @@
 Each leg states a few facts, such as "this flight goes from A to B". The model is how often each fact
 is stated among those about the same subject. A fact's surprise is the negative logarithm of that
 frequency, less what is usual for its subject: a flight with many routes excuses any of them.
+
+Facts are rated once for each different combination of the traits that they are about. A leg then
+looks up its surprises as columns, so it stays one row however many facts it states.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,6 @@ from legwork.functions.flights import clean_agent_flight
 from legwork.functions.times import seconds_between
 from legwork.operators.joins import look_up
 from legwork.operators.legs import with_known_airports
-from legwork.operators.rows import stack
 from legwork.operators.running import number_rows, previous
 from legwork.operators.trips import trip_legs
 from legwork.rules import BOOKING_RULES, TripRules
@@ -34,20 +38,22 @@ def rank_trips(rows: DataFrame, rules: TripRules = BOOKING_RULES, min_surprise:
     """
     trip = [*rules.source.passenger, "trip_no"]
     legs = trip_legs(rows, rules).transform(with_known_airports).scan(arrived=previous("destination")).rows()
-    facts = _facts()
-    legs = stage(legs.select(*trip, "leg_no", "departure", *[fact.alias(name) for name, fact in facts.items()]))
-
-    stated = legs.select(*trip, "leg_no", F.posexplode(F.array(*facts)).alias("kind", "fact")).select("*", "fact.*")
-    rated = look_up(stated.drop("fact"), _surprises(stated), ["subject", "claim"])
-    # Legs give every trip a row, and their facts add to it.
-    counts = F.col("surprise") >= min_surprise
-    worst = F.max(F.when(counts, F.struct("surprise", "leg_no", "kind")))
-    scored = stack([legs.select(*trip, "leg_no", "departure"), rated]).groupBy(*trip).agg(
+    legs = stage(legs.select(*trip, "leg_no", "departure", *[value.alias(name) for name, value in _traits().items()]))
+
+    rated, reasons = legs, []
+    for traits, facts in _facts().items():
+        rated = look_up(rated, _ratings(legs, traits, facts), traits)
+        reasons += facts
+    surprises = [F.col(reason) for reason in reasons]
+    strong = [F.when(surprise >= min_surprise, surprise) for surprise in surprises]
+    named = [F.struct(size.alias("surprise"), "leg_no", F.lit(kind).alias("kind")) for kind, size in enumerate(strong)]
+    worst = F.max(F.when(F.greatest(*strong).isNotNull(), F.greatest(*named)))
+    scored = rated.groupBy(*trip).agg(
         F.min("departure").alias("first_departure"),
         F.count("departure").alias("legs"),
-        F.round(F.coalesce(F.sum(F.when(counts, F.col("surprise"))), F.lit(0.0)), 6).alias("score"),
-        F.round(F.sum("surprise"), 6).alias("total_surprise"),
-        F.get(F.lit(list(facts)), worst.kind).alias("reason"),
+        F.round(F.sum(sum(F.coalesce(surprise, F.lit(0.0)) for surprise in strong)), 6).alias("score"),
+        F.round(F.sum(sum(surprises)), 6).alias("total_surprise"),
+        F.get(F.lit(reasons), worst.kind).alias("reason"),
         worst.leg_no.alias("reason_leg_no"),
     )
     order = [F.desc("score"), F.desc("total_surprise"), *trip]
@@ -59,32 +65,63 @@ def score_implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_trips(read_input(spark, data_dir, "bookings"))
 
 
-def _facts() -> dict[str, Column]:
-    """Per reason, the fact that a leg states, as hashes of its ``subject`` and ``claim``."""
-    flight = clean_agent_flight("flight")
-    origin, destination = (F.coalesce(name, F.lit("?")) for name in ("origin", "destination"))
+def _traits() -> dict[str, Column]:
+    """What the facts of a leg are about."""
     departure = F.col("departure")
     connects = F.col("leg_no") > 1
     minutes = seconds_between(F.col("previous_departure"), departure) / 60
+    return {
+        "flight": clean_agent_flight("flight"),
+        "origin": F.coalesce("origin", F.lit("?")),
+        "destination": F.coalesce("destination", F.lit("?")),
+        "hour": F.hour(departure),
+        "connects": connects,
+        "same_airport": F.when(connects, (F.col("origin") == F.col("arrived")).cast("string")),
+        "gap": F.when(connects, F.floor(F.log2(F.greatest(minutes, F.lit(1))))),
+        "year": F.year(departure),
+    }
+
+
+def _facts() -> dict[tuple[str, ...], dict[str, Column]]:
+    """Per set of traits and reason, the fact that a leg states, as hashes of its ``subject`` and ``claim``.
+
+    The two sets vary independently, so together they would have far more combinations than apart.
+    """
     subjects_and_claims = {
-        "route_unusual_for_flight": ([flight], [origin, destination]),
-        "flight_unusual_for_route": ([origin, destination], [flight]),
-        "destination_unusual_for_origin": ([origin], [destination]),
-        "hour_unusual_for_flight": ([flight], [F.hour(departure)]),
-        "airport_change": ([connects], [F.when(connects, (F.col("origin") == F.col("arrived")).cast("string"))]),
-        "unusual_gap": ([connects], [F.when(connects, F.floor(F.log2(F.greatest(minutes, F.lit(1)))))]),
-        "unusual_year": ([], [F.year(departure)]),
+        ("flight", "origin", "destination", "hour"): {
+            "route_unusual_for_flight": (["flight"], ["origin", "destination"]),
+            "flight_unusual_for_route": (["origin", "destination"], ["flight"]),
+            "destination_unusual_for_origin": (["origin"], ["destination"]),
+            "hour_unusual_for_flight": (["flight"], ["hour"]),
+        },
+        ("connects", "same_airport", "gap", "year"): {
+            "airport_change": (["connects"], ["same_airport"]),
+            "unusual_gap": (["connects"], ["gap"]),
+            "unusual_year": ([], ["year"]),
+        },
     }
     return {
-        reason: F.struct(F.xxhash64(F.lit(reason), *subject).alias("subject"), F.xxhash64(*claim).alias("claim"))
-        for reason, (subject, claim) in subjects_and_claims.items()
+        traits: {
+            reason: F.struct(F.xxhash64(F.lit(reason), *subject).alias("subject"), F.xxhash64(*claim).alias("claim"))
+            for reason, (subject, claim) in facts.items()
+        }
+        for traits, facts in subjects_and_claims.items()
     }
 
 
+def _ratings(legs: DataFrame, traits: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:
+    """Each combination of ``traits`` among the ``legs``, with the surprise of each of the ``facts`` as a column."""
+    combinations = stage(legs.groupBy(*traits).count())
+    stated = combinations.select("*", F.posexplode(F.array(*facts.values())).alias("kind", "fact"))
+    stated = stated.select("*", "fact.*").drop("fact")
+    columns = [F.max(F.when(F.col("kind") == kind, F.col("surprise"))).alias(name) for kind, name in enumerate(facts)]
+    return stage(look_up(stated, _surprises(stated), ["subject", "claim"]).groupBy(*traits).agg(*columns))
+
+
 def _surprises(stated: DataFrame) -> DataFrame:
-    """Each fact with its ``surprise``."""
+    """Each fact with its ``surprise``; a row of ``stated`` stands for ``count`` legs."""
     count, total = F.col("count"), F.col("total")
-    counts = stage(stated.groupBy("subject", "claim").count())
+    counts = stage(stated.groupBy("subject", "claim").agg(F.sum(count).alias("count")))
     entropy = F.ln(F.sum(count)) - F.sum(count * F.ln(count)) / F.sum(count)
     subjects = counts.groupBy("subject").agg(F.sum(count).alias("total"), entropy.alias("usual"))
     surprise = (F.ln(total / count) - F.col("usual")).alias("surprise")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from legwork.layout import AGENT_TICKET, BOOKING
+from legwork.models import plausibility
 from legwork.operators.joins import look_up
 from legwork.operators.legs import clean_legs
 from legwork.operators.routes import calendar_day_routes, elapsed_time_routes, whole_booking_routes
@@ -21,7 +22,7 @@ from legwork.plans.trip_quality import check_journey_shapes, find_chain_breaks,
 from legwork.rules import BOOKING_RULES
 from legwork.session import session_settings
 from legwork.sources.tables import read_input
-from tests.support import final_plan, tuples
+from tests.support import final_plan, shuffled_rows, tuples
 
 ROWS = 90_000
 
@@ -124,3 +125,11 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, skewed, size):
         joined = look_up(skewed, skewed.groupBy("booking_ref").count(), ["booking_ref"])
         assert largest_task_share(joined) < 0.1
         assert joined.count() == size
+
+
+def test_trips_are_scored_from_one_row_per_leg(spark, bookings, monkeypatch):
+    monkeypatch.setattr(plausibility, "number_rows", lambda rows, order, name: rows.withColumn(name, F.lit(0)))
+    legs = kept_legs(bookings, BOOKING_RULES).count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = plausibility.rank_trips(bookings)
+        assert legs <= shuffled_rows(scored, "trip_no") <= 3 * legs
