@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from legwork.errors import InvalidOptionError
 from legwork.llm.anchors import Runs, anchor_runs
-from legwork.llm.arrays import ranges, run_starts
+from legwork.llm.arrays import offsets_of, ranges, run_starts
 from legwork.llm.batches import map_batches, raw_bytes, slices
 from legwork.llm.documents import KEY, apply_results, document_key, replace_text, whole_text, with_texts
 from legwork.llm.suffix_arrays import HEAD_BYTES, IndexFamily
@@ -156,7 +156,16 @@ def _combine(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _fragment_batch(rows: list[tuple]) -> pa.RecordBatch:
     *numbers, texts = zip(*rows)
     columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(texts, pa.binary())]
-    return pa.record_batch(columns, [*KEY, "start", "windows", "anchor", "text"])
+    return _join_blanks(pa.record_batch(columns, [*KEY, "start", "windows", "anchor", "text"]))
+
+
+def _join_blanks(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """Make one row of blank fragments whose windows follow each other, so a copied passage costs one row."""
+    *key, starts, windows = (fragments[name].to_numpy() for name in (*KEY, "start", "windows"))
+    has_text = np.asarray(fragments["text"].is_valid())
+    first = run_starts(*key, starts - offsets_of(windows)[:-1], np.cumsum(has_text) * has_text)
+    joined = pa.array(np.add.reduceat(windows, first))
+    return fragments.take(first).set_column(fragments.schema.get_field_index("windows"), "windows", joined)
 
 
 def _scan_shards(batches: Iterator[pa.RecordBatch], length: int, batch_size: int) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from legwork.errors import InvalidOptionError
+from legwork.llm import repeats
 from legwork.llm.anchors import anchor_runs
-from legwork.llm.batches import raw_bytes
+from legwork.llm.batches import map_batches, raw_bytes
 from legwork.llm.queries import repeated_passages
 from legwork.llm.repeats import remove_repeats, with_repeats
 from legwork.llm.suffix_arrays import IndexFamily
@@ -107,6 +108,23 @@ def test_odd_documents(spark, shard_suffixes):
         assert (row["removed_spans"], row["kept_bytes"]) == expected[row["doc_id"]]
 
 
+@pytest.mark.parametrize("shard_suffixes", [2_000_000, 6_000], ids=["ordinary anchors", "hot anchors"])
+def test_a_large_group_of_copies_costs_few_spans_per_document(spark, monkeypatch, shard_suffixes):
+    passage, spans = prose(1, 400)[:1500], []
+    texts = {n: passage if n % 2 else f"{n} {passage}" for n in range(1500)}
+
+    def counting(rows, function, *arguments):
+        made = map_batches(rows, function, *arguments)
+        if "end" in made.columns:
+            spans.append(made.count())
+        return made
+
+    monkeypatch.setattr(repeats, "map_batches", counting)
+    found = by_id(with_repeats(documents(spark, texts.values(), list(texts)), 100, shard_suffixes))
+    assert {doc_id: (row["removed_spans"], row["kept_bytes"]) for doc_id, row in found.items()} == brute_force(texts)
+    assert 0 < sum(spans) < 15 * len(texts)
+
+
 def test_edited_texts_hold_no_broken_characters(spark):
     passage = prose(1)
     docs = with_clashes(documents(spark, [f"é{passage}€", f"one ũ{passage}₭ two", passage, None]))
