@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from legwork.errors import InvalidOptionError, WrongTargetError
 from legwork.filesystem import FileSystem, escape_glob
-from legwork.operators.joins import look_up
+from legwork.operators.joins import look_up_few
 from legwork.operators.rows import key_bucket, stack
 from legwork.sources.tables import table_of
 from legwork.workspace import stage
@@ -149,14 +149,18 @@ class KeyedTable:
     def _resolve(
         self, segments: list[str], buckets: list[int] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
-        """The rows that no later one of the ``segments`` replaces, for all keys or the given ones."""
+        """The rows that no later one of the ``segments`` replaces, for all keys or the given ones.
+
+        Rows that are neither replaced nor asked for stay where they are read, however large an update is.
+        """
         rows, replaced = self._scan(segments, "rows", buckets), self._scan(segments[1:], "keys", buckets)
         newest = F.min(_AGE).alias("_newest")
         if keys is None:
-            rows = look_up(rows, replaced.groupBy(*self.keys).agg(newest), self.keys, "left")
+            last, earlier = rows.where(F.col(_AGE) == 0), rows.where(F.col(_AGE) > 0)
+            rows = stack([look_up_few(earlier, replaced.groupBy(*self.keys).agg(newest), self.keys, "left"), last])
         else:
             wanted = stack([replaced, keys]).groupBy(*self.keys).agg(newest, F.bool_or(F.isnull(_AGE)).alias("_wanted"))
-            rows = look_up(rows, stage(wanted.where("_wanted")), self.keys)
+            rows = look_up_few(rows, stage(wanted.where("_wanted")), self.keys)
         return rows.where(F.col(_AGE) <= F.coalesce("_newest", _AGE)).select(*self.schema.names)
 
     def _scan(self, segments: list[str], part: str, buckets: list[int] | None = None) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from legwork import workspace
 from legwork.errors import MissingInputError, WrongTargetError
 from legwork.filesystem import FileSystem, without_scheme
+from legwork.session import session_settings
 from legwork.sinks import keyed, tables
 from legwork.sinks.batches import BATCH, read_batches, write_batch
 from legwork.sinks.keyed import KeyedTable
 from legwork.sinks.tables import append_by_name, create_empty_table, create_table, delete_where, replace_table
 from legwork.sources.tables import read_table, table_of, temporary_view
-from tests.support import data_files, tuples
+from tests.support import data_files, shuffled_rows, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -135,6 +136,18 @@ def test_a_keyed_update_writes_only_its_own_rows(spark, tmp_path):
     assert tuples(table.rows_of(rows.where("value IN (0, 299, 300)").select("key"))) == [("300", 300), (None, -1)]
 
 
+def test_an_update_too_large_to_broadcast_does_not_shuffle_the_untouched_rows(spark, tmp_path):
+    rows = spark.range(10_000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    table, touched = KeyedTable.create(rows, str(tmp_path), ["key"], buckets=2), rows.where("value < 300")
+    table.replace_keys(touched.select("key"), touched.where("value < 299").withColumn("value", F.lit(-1)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        whole, some = table.read(), table.rows_of(rows.where("value <= 300").select("key"))
+        assert tuples(whole, "value") == [(value,) for value in (*[-1] * 299, *range(300, 10_000))]
+        assert tuples(some, "value") == [*[(-1,)] * 299, (300,)]
+        assert 0 < shuffled_rows(whole, "value") < 400
+        assert 0 < shuffled_rows(some, "value") < 700
+
+
 def test_a_stop_at_any_step_loses_nothing(spark, rows, tmp_path, monkeypatch):
     change, folder = table_of(spark, [("a", 5), ("c", 6)], SCHEMA), str(tmp_path)
     changed = [("a", 5), ("b", 2), ("c", 6), (None, None)]
