@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.skew import find_crowded_keys, shuffle_partitions
+from legwork.workspace import stage
 
 _SALT = "_salt"
 
@@ -46,12 +47,23 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 def look_up_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """As :func:`look_up`, where most ``rows`` have no match: only those that may have one are shuffled.
 
-    A broadcast Bloom filter of bounded size tells them apart, and the join decides on all that pass
-    it. The keys must have the same types on both sides. A left or anti join reads ``rows`` twice.
+    The join decides on all rows that pass :func:`screen`. Those are staged, so that the search for
+    hot keys reads only them. ``rows`` is read once, or twice for a left or anti join.
     """
     if _within_broadcast_threshold(table):
         return look_up(rows, table, keys, how)
 
+    candidates, others = screen(rows, table, keys)
+    found = look_up(stage(candidates), table, keys, how)
+    return found.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else found
+
+
+def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be in ``table`` and those whose key is not, without shuffling either.
+
+    A broadcast Bloom filter of bounded size tells them apart. The keys must have the same types on
+    both sides.
+    """
     key_hash = F.xxhash64(*keys)
     word = F.shiftrightunsigned(key_hash, 64 - _WORD_BITS)
     bits = F.lit(0)
@@ -61,10 +73,7 @@ def look_up_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     masks = table.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_MASK))
     screened = rows.join(F.broadcast(masks), word == F.col(_WORD), "left")
     passes = F.col(_MASK).bitwiseAND(bits).eqNullSafe(bits)
-
-    candidates, others = (screened.where(part).drop(_WORD, _MASK) for part in (passes, ~passes))
-    found = look_up(candidates, table, keys, how)
-    return found.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else found
+    return screened.where(passes).drop(_WORD, _MASK), screened.where(~passes).drop(_WORD, _MASK)
 
 
 def _within_broadcast_threshold(table: DataFrame) -> bool:

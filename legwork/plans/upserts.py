@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork.layout import BOOKING, ROW_ID, conform, require_columns
-from legwork.operators.joins import look_up
+from legwork.operators.joins import look_up_few
 from legwork.operators.rows import stack
 from legwork.operators.trips import build_trips
 from legwork.rules import BOOKING_RULES
@@ -41,14 +41,15 @@ def create_trip_table(spark: SparkSession, master: str, target: str) -> DataFram
     return KeyedTable.create(trips, target, BOOKING.passenger, buckets_for(rows.count())).read()
 
 
-@short_lived_folders()
 def apply_feed_to_trips(spark: SparkSession, master: str, feed: str, target: str) -> DataFrame:
     """Rebuild the trips of the passengers in ``feed`` from all their rows; leave the others as they are."""
     trips = KeyedTable.open(spark, target, BOOKING.passenger)
     delivery = _booking_rows(read_table(spark, feed))
-    received = trips.history(delivery.schema).merge(delivery, lambda rows: rows.distinct())
-    touched = stage(received.select(*BOOKING.passenger).distinct())
-    trips.replace_keys(touched, build_trips(_rows_of(touched, read_table(spark, master), received), _WITH_FEED_RULES))
+    with short_lived_folders():
+        touched = trips.keys_in(delivery)
+        received = trips.history(delivery.schema).merge(delivery, lambda rows: rows.distinct(), touched)
+        their_rows = _rows_of(touched, read_table(spark, master), received)
+        trips.replace_keys(touched, build_trips(their_rows, _WITH_FEED_RULES))
     return trips.read()
 
 
@@ -80,14 +81,14 @@ def create_ticket_table(spark: SparkSession, master: str, target: str) -> DataFr
     return KeyedTable.create(_latest_versions(versions), target, TICKET, buckets_for(rows.count())).read()
 
 
-@short_lived_folders()
 def apply_feed_to_tickets(spark: SparkSession, feed: str, target: str) -> DataFrame:
     """Update known tickets and insert new ones; any feed row beats the master, and the last sent wins."""
     tickets = KeyedTable.open(spark, target, TICKET)
     delivery = _booking_rows(read_table(spark, feed), FEED_SCHEMA).withColumn("source_table", F.lit("booking_feed"))
     row_ids = delivery.select(*TICKET, ROW_ID)
-    received = tickets.history(row_ids.schema).merge(row_ids, lambda rows: rows.distinct())
-    tickets.merge(stack([delivery, received.select(*TICKET, F.lit(1).alias("feed_versions"))]), _latest_versions)
+    with short_lived_folders():
+        received = tickets.history(row_ids.schema).merge(row_ids, lambda rows: rows.distinct())
+        tickets.merge(stack([delivery, received.select(*TICKET, F.lit(1).alias("feed_versions"))]), _latest_versions)
     return tickets.read()
 
 
@@ -119,10 +120,11 @@ def _booking_rows(rows: DataFrame, schema: StructType = _MASTER_SCHEMA) -> DataF
 
 
 def _rows_of(passengers: DataFrame, master: DataFrame, feed: DataFrame) -> DataFrame:
-    """The master and feed rows of the given distinct passengers."""
+    """All feed rows, and the master rows of the feed's distinct ``passengers``."""
     sources = (master, False), (feed, True)
     rows = stack(_booking_rows(source).withColumn("from_feed", F.lit(from_feed)) for source, from_feed in sources)
-    return stage(look_up(rows, passengers, BOOKING.passenger, "semi"))
+    in_master = look_up_few(rows.where(~F.col("from_feed")), passengers, BOOKING.passenger, "semi")
+    return stage(stack([in_master, rows.where("from_feed")]))
 
 
 def _flights_of(trip: Column) -> Column:

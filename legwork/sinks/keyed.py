@@ -6,7 +6,7 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,24 +86,41 @@ class KeyedTable:
         return self.open_or_start(self.spark, folder, self.keys, schema, self.buckets)
 
     def read(self) -> DataFrame:
-        """The present rows. Later updates do not disturb the result."""
+        """The present rows. Later updates do not disturb the result, which may read a working table."""
         return self._resolve(self._segments()[1])
 
+    def count(self) -> int:
+        """The number of present rows, from the key columns alone."""
+        return replace(self, schema=StructType([self.schema[key] for key in self.keys])).read().count()
+
+    def keys_in(self, rows: DataFrame) -> DataFrame:
+        """The distinct keys of ``rows``, staged."""
+        return stage(rows.select(*self.keys).distinct())
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The present rows of the staged, distinct ``keys``, read from their buckets only."""
+        _, segments = self._segments()
+        if not segments:
+            return table_of(self.spark, [], self.schema)
         buckets = keys.agg(F.collect_set(key_bucket(self.keys, self.buckets))).first()[0]
-        return self._resolve(self._segments()[1], buckets, keys)
+        return self._resolve(segments, buckets, keys)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all rows held for the distinct ``keys``."""
         version, segments = self._segments()
-        self._commit(version, [*segments, self._write_segment(rows, keys)])
+        # A base replaces nothing, so its keys would never be read.
+        self._commit(version, [*segments, self._write_segment(rows, keys if segments else None)])
         if len(segments) >= MAX_SEGMENTS:
             self.compact(self._first_small_segment())
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the keys of ``rows`` by ``combine(their present rows and these)``, and return that, staged."""
-        keys = stage(rows.select(*self.keys).distinct())
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the keys of ``rows`` by ``combine(their present rows and these)``, and return that, staged.
+
+        A caller that already has ``keys_in(rows)`` passes them as ``keys``.
+        """
+        keys = self.keys_in(rows) if keys is None else keys
         merged = stage(combine(stack([self.rows_of(keys), rows])))
         self.replace_keys(keys, merged)
         return merged

@@ -90,7 +90,7 @@ def _rebuild_touched_passengers(
     def take_in(delivery: DataFrame, number: int) -> None:
         their_legs = merge_legs(held, stage(legs_of(delivery)))
         results.replace_keys(their_legs.select(*keys).distinct(), build(their_legs))
-        counts = delivery.count(), results.read().count()
+        counts = delivery.count(), results.count()
         log.info("%s: delivery %d had %d rows, the table now has %d", target, number, *counts)
 
     return for_each_batch(feed, take_in)

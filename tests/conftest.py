@@ -62,6 +62,13 @@ def split_hot_keys(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcast_joins(spark):
+    """Let small inputs take the joins of tables that are too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["whole keys", "split keys"])
 def both_paths(request):
     """Run a test once with every key in one task and once with the largest keys split."""

@@ -9,7 +9,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from legwork.layout import BOOKING, Layout
@@ -122,6 +124,22 @@ def shuffled_rows(rows: DataFrame, column: str) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def count_rows_read(spark: SparkSession, monkeypatch, folder: str | Path) -> Accumulator:
+    """Count each row, every time it is read, of the Parquet tables in or below ``folder`` that are opened from now."""
+    total, open_table = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def tick() -> bool:
+        total.add(1)
+        return True
+
+    def open_counted(reader: DataFrameReader, path: str, **options) -> DataFrame:
+        table = open_table(reader, path, **options)
+        return table.where(F.udf(tick, "boolean").asNondeterministic()()) if str(folder) in path else table
+
+    monkeypatch.setattr(DataFrameReader, "parquet", open_counted)
+    return total
+
+
 def _close(got, wanted) -> bool:
     both_floats = isinstance(got, float) and isinstance(wanted, float)
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) if both_floats else got == wanted

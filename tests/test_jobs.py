@@ -21,8 +21,19 @@ from legwork.plans.trips_sql import BOOKING_TRIPS_SQL
 from legwork.plans.upserts_sql import UPSERT_LATEST_TICKETS_SQL, UPSERT_TRIPS_FROM_FEED_SQL
 from legwork.rules import BOOKING_RULES, EXTRACT_RULES
 from legwork.sinks.tables import append_by_name, replace_table
+from legwork.sources.feed import FEED_SCHEMA
 from legwork.sources.tables import input_name, read_input, read_table
-from tests.support import assert_same_rows, data_files, read_target, run_sql, tuples, wide_row, wide_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    count_rows_read,
+    data_files,
+    read_target,
+    run_sql,
+    tuples,
+    wide_row,
+    wide_table,
+)
 
 
 @pytest.fixture
@@ -125,6 +136,40 @@ def test_deliveries_to_the_ticket_table_may_overlap_and_repeat(spark, awkward_di
     assert_same_rows(tickets.select(*expected.column_names), expected)
 
 
+@pytest.mark.usefixtures("no_broadcast_joins")
+def test_a_delivery_reads_the_master_once_and_the_old_trips_twice(
+    spark, awkward_dir, bookings, expected_trips, tmp_path, monkeypatch
+):
+    upserts.create_trip_table(spark, bookings, str(tmp_path))
+    (base,) = (tmp_path / "_segments").iterdir()
+    from_master, from_base = (count_rows_read(spark, monkeypatch, folder) for folder in (bookings, base))
+    trips = upserts.apply_feed_to_trips(spark, bookings, input_name(awkward_dir, "booking_feed"), str(tmp_path))
+    assert_same_rows(trips, run_sql(awkward_dir, UPSERT_TRIPS_FROM_FEED_SQL))
+    assert from_master.value == pq.read_metadata(bookings).num_rows
+    assert from_base.value == 2 * expected_trips.num_rows
+
+
+@pytest.mark.usefixtures("no_broadcast_joins")
+@pytest.mark.parametrize("copies", [0, 2], ids=["empty feed", "feed sent twice"])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (upserts.upsert_trips_from_feed, UPSERT_TRIPS_FROM_FEED_SQL),
+        (upserts.upsert_latest_tickets, UPSERT_LATEST_TICKETS_SQL),
+    ],
+    ids=["trips", "tickets"],
+)
+def test_upserts_take_null_keys_repeated_ids_and_empty_rows(spark, tmp_path, query, sql, copies):
+    # These passengers and flights are made up for the test.
+    passengers = [{}, {"pax_name": None}, {"pax_name": ""}, {"booking_ref": None, "pax_name": None}]
+    master = [wide_row(("QX1", "2024-03-09 08:00"), **who) for who in [*passengers, {"booking_ref": None}]]
+    sent = [*(wide_row(("QX2", "2024-03-09 12:00"), **who) for who in passengers), wide_row(booking_ref="NOLEGS")]
+    feed = [row | {"src_row": number, "sent_at": at("2025-11-01")} for number, row in enumerate(sent)]
+    pq.write_table(wide_table(spark, *master).toArrow(), tmp_path / "bookings.parquet")
+    pq.write_table(wide_table(spark, *feed * copies, schema=FEED_SCHEMA).toArrow(), tmp_path / "booking_feed.parquet")
+    assert_same_rows(query(spark, str(tmp_path)), run_sql(str(tmp_path), sql))
+
+
 def test_a_feed_of_known_rows_changes_no_trip(spark, bookings):
     master = read_table(spark, bookings)
     assert upserts.trip_changes(master, master.withColumn("src_row", F.bitwise_not("src_row"))).count() == 0
