@@ -34,6 +34,7 @@ from legwork.streaming.agent_files import append_agent_files
 from legwork.streaming.legs import alert_on_retimed_legs, append_clean_legs, held_departures, keep_distinct_legs
 from legwork.streaming.runner import run_stream
 from legwork.streaming.trips import keep_sessions, keep_trips
+from legwork.workspace import stage
 
 log = logging.getLogger("legwork")
 
@@ -223,7 +224,7 @@ def watch_retimings(
     spark: SparkSession, bookings: str, inbox: str, target: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Add an alert to the folder TARGET for each leg in INBOX that moves a flight held in BOOKINGS."""
-    held = held_departures(read_table(spark, bookings))
+    held = stage(held_departures(read_table(spark, bookings)))
     run_stream(spark, alert_on_retimed_legs(read_feed_stream(spark, inbox), held, target), checkpoint, every)
 
 

stream_retimed_legs: pick a delivery's bookings before making legs of them

Symptom: Every delivery read and shuffled all legs of the master, although about 3% of them concerned it.
Evidence: 700,000 bookings became 2,167,097 staged legs. Reading them for three deliveries made 6.5 million of the 10,152,904 rows read; building and joining them made 398 of the 497 MB shuffled.
Fix: Screen the wide master rows by the delivery's passengers with the library's Bloom filter, and clean only those that pass. The master is scanned per delivery in place of the leg table and is not shuffled. watch-retimings still works on its own copy of the master.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 734 s, shuffle 4.94 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.40 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 268 -> 109 MB; at 6 GB of input CPU 3291 -> 1558 s, shuffle 30.20 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 8.05 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 537 -> 285 MB; with hot keys, at 1 GB of input CPU 1150 -> 763 s, shuffle 4.92 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 1.36 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 268 -> 109 MB.

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from legwork.filesystem import FileSystem
 from legwork.functions.times import seconds_between
-from legwork.layout import BOOKING, ROW_ID
+from legwork.layout import BOOKING, ROW_ID, conform
 from legwork.operators.intervals import nearest_time
+from legwork.operators.joins import screen
 from legwork.operators.legs import clean_legs
 from legwork.operators.pivot import LEG_FIELDS
 from legwork.operators.trips import dedup_legs
@@ -55,16 +56,22 @@ def keep_distinct_legs(feed: DataFrame, target: str, buckets: int) -> DataStream
 
 
 def held_departures(master: DataFrame) -> DataFrame:
-    """The distinct times at which each identified passenger holds each flight, staged for repeated use."""
-    return stage(clean_legs(master, BOOKING_RULES).select(*_HELD_FLIGHT, "departure").dropna().distinct())
+    """The flights and departures that identified passengers hold, still in the wide rows of ``master``.
+
+    Every delivery reads them, so stage them if the master may change while a stream runs.
+    """
+    identified = conform(master, BOOKING).dropna(subset=BOOKING.passenger)
+    return identified.select(*BOOKING.header, *BOOKING.flights, *BOOKING.departures)
 
 
 def find_retimed_legs(legs: DataFrame, held: DataFrame) -> DataFrame:
     """The staged ``legs`` whose flight the passenger holds at other times only, with the nearest of those.
 
-    ``held`` is read once. It has one row per key and time, so even a stand-in passenger is no hot key.
+    ``held`` is read once and not shuffled: only rows that may be of these passengers become legs.
+    Those are spread by flight and time, so even a stand-in passenger is no hot key.
     """
-    relevant = stage(held.join(stage(legs.select(*_HELD_FLIGHT).distinct()), list(_HELD_FLIGHT), "left_semi"))
+    candidates, _ = screen(held, legs, BOOKING.passenger)
+    relevant = stage(clean_legs(candidates, BOOKING_RULES).select(*_HELD_FLIGHT, "departure").distinct())
     matched = nearest_time(legs, relevant, _HELD_FLIGHT, "departure", "held_departure")
     shift = seconds_between(F.col("held_departure"), F.col("departure")) / 60
     return matched.where(F.col("held_departure") != F.col("departure")).withColumn("shift_minutes", shift)

@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from legwork.sinks.batches import write_batch
-from legwork.sources.feed import read_feed_stream
+from legwork.sources.feed import FEED_SCHEMA, read_feed_stream
 from legwork.sources.tables import input_name, read_input
 from legwork.streaming import agent_files, counters, counters_sql, legs, legs_sql, trips, trips_sql
 from legwork.streaming.agent_files import append_agent_files, read_agent_master
 from legwork.streaming.runner import run_stream
-from tests.support import assert_same_rows, read_target, run_sql, tuples
+from legwork.workspace import shared_folder
+from tests.support import assert_same_rows, at, count_rows_read, read_target, run_sql, tuples, wide_row, wide_table
 
 BUCKETS = 3
 
@@ -69,6 +70,32 @@ def test_alerts_survive_a_crash(spark, awkward_dir, tmp_path):
     assert_table_is(spark, target, awkward_dir, legs_sql.STREAM_RETIMED_LEGS_SQL)
 
 
+def test_a_delivery_stages_the_held_legs_of_its_own_passengers_only(spark, monkeypatch):
+    # These bookings are made up for the test.
+    journey = ("QX1", "2024-03-09 08:00"), ("QX2", "2024-03-09 12:00")
+    master = wide_table(spark, *[wide_row(*journey, booking_ref=f"REF{number:03d}") for number in range(500)])
+    arriving = legs.feed_legs(wide_table(spark, wide_row(("QX1", "2024-03-09 08:30")), schema=FEED_SCHEMA))
+    from_stages = count_rows_read(spark, monkeypatch, shared_folder(spark))
+    alerts = legs.find_retimed_legs(arriving, legs.held_departures(master))
+    assert tuples(alerts, "booking_ref", "flight", "shift_minutes") == [("REF001", "QX1", 30.0)]
+    assert 0 < from_stages.value <= 2 * len(journey)
+
+
+@pytest.mark.usefixtures("both_paths")
+def test_alerts_take_null_keys_repeated_ids_and_empty_rows(spark, tmp_path):
+    # These passengers and flights are made up for the test.
+    passengers = [{}, {"pax_name": ""}, {"pax_name": None}, {"booking_ref": None}]
+    held = (" qx001", "2024-03-09 08:00"), ("QX1", "2024-03-09 10:00"), ("QX2", "2024-03-10"), ("QX3", "soon")
+    sent = ("QX1", "2024-03-09 09:00"), ("QX2", "2024/3/10"), ("QX3", "2024-03-11"), (None, "2024-03-12")
+    master, rows = ([wide_row(), *(wide_row(*journey, **who) for who in passengers)] for journey in (held, sent))
+    feed = [row | {"src_row": number, "sent_at": at("2025-11-01")} for number, row in enumerate(rows)]
+    pq.write_table(wide_table(spark, *master * 2).toArrow(), tmp_path / "bookings.parquet")
+    pq.write_table(wide_table(spark, *feed * 2, schema=FEED_SCHEMA).toArrow(), tmp_path / "booking_feed.parquet")
+    alerts = legs.stream_retimed_legs(spark, str(tmp_path))
+    assert tuples(alerts, "src_row", "slot", "shift_minutes") == [(1, 1, 60.0), (2, 1, 60.0)]
+    assert_same_rows(alerts, run_sql(str(tmp_path), legs_sql.STREAM_RETIMED_LEGS_SQL))
+
+
 def test_each_delivery_to_the_trip_table_is_reported(spark, awkward_dir, caplog):
     with caplog.at_level(logging.INFO, trips.log.name):
         table = trips.stream_trips_upsert(spark, awkward_dir)
