upsert_latest_tickets: list a delivery's keys and write its rows once

Symptom: A delivery's ticket keys were listed and staged again for each merge and look-up, and each merged result was written twice.
Evidence: On 700,000 bookings and 160,000 feed rows the job read 9,244,594 rows and wrote the same 142,826 keys six times. Both merges staged their rows only to copy them into a segment.
Fix: Both merges share one list of keys, which a table without updates uses as it is. KeyedTable.merge writes straight to the new segment and returns that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 853 s, shuffle 4.61 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3610 -> 3091 s, shuffle 27.97 -> 25.85 GB, spill 0.00 -> 0.00 GB, read 19.61 -> 13.44 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1063 -> 892 s, shuffle 4.60 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.20 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -87,8 +87,10 @@ def apply_feed_to_tickets(spark: SparkSession, feed: str, target: str) -> DataFr
     delivery = _booking_rows(read_table(spark, feed), FEED_SCHEMA).withColumn("source_table", F.lit("booking_feed"))
     row_ids = delivery.select(*TICKET, ROW_ID)
     with short_lived_folders():
-        received = tickets.history(row_ids.schema).merge(row_ids, lambda rows: rows.distinct())
-        tickets.merge(stack([delivery, received.select(*TICKET, F.lit(1).alias("feed_versions"))]), _latest_versions)
+        touched = tickets.keys_in(delivery)
+        received = tickets.history(row_ids.schema).merge(row_ids, lambda rows: rows.distinct(), touched)
+        versions = stack([delivery, received.select(*TICKET, F.lit(1).alias("feed_versions"))])
+        tickets.merge(versions, _latest_versions, touched)
     return tickets.read()
 
 

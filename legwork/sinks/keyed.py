@@ -91,7 +91,7 @@ class KeyedTable:
 
     def count(self) -> int:
         """The number of present rows, from the key columns alone."""
-        return replace(self, schema=StructType([self.schema[key] for key in self.keys])).read().count()
+        return replace(self, schema=self._key_schema()).read().count()
 
     def keys_in(self, rows: DataFrame) -> DataFrame:
         """The distinct keys of ``rows``, staged."""
@@ -105,25 +105,26 @@ class KeyedTable:
         buckets = keys.agg(F.collect_set(key_bucket(self.keys, self.buckets))).first()[0]
         return self._resolve(segments, buckets, keys)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all rows held for the distinct ``keys``."""
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> str:
+        """Put ``rows`` in the place of all rows held for the distinct ``keys``; gives their segment's name."""
         version, segments = self._segments()
         # A base replaces nothing, so its keys would never be read.
-        self._commit(version, [*segments, self._write_segment(rows, keys if segments else None)])
+        added = self._write_segment(rows, keys if segments else None)
+        self._commit(version, [*segments, added])
         if len(segments) >= MAX_SEGMENTS:
             self.compact(self._first_small_segment())
+        return added
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
     ) -> DataFrame:
-        """Replace the keys of ``rows`` by ``combine(their present rows and these)``, and return that, staged.
+        """Replace the keys of ``rows`` by ``combine(their present rows and these)``, and return that as written.
 
         A caller that already has ``keys_in(rows)`` passes them as ``keys``.
         """
         keys = self.keys_in(rows) if keys is None else keys
-        merged = stage(combine(stack([self.rows_of(keys), rows])))
-        self.replace_keys(keys, merged)
-        return merged
+        added = self.replace_keys(keys, combine(stack([self.rows_of(keys), rows])))
+        return self._scan([added], "rows").drop(_AGE)
 
     def compact(self, first: int = 0) -> None:
         """Rewrite the segments from the ``first`` on as one. The rows stay the same."""
@@ -150,6 +151,9 @@ class KeyedTable:
             raise WrongTargetError(f"{folder} is not a keyed table's folder: it holds {min(foreign)}")
         return cls(spark, files.absolute(folder), tuple(keys), schema.toNullable(), buckets, uuid.uuid4().hex)
 
+    def _key_schema(self) -> StructType:
+        return StructType([self.schema[key] for key in self.keys])
+
     def _segments(self) -> tuple[int, list[str]]:
         version, record = _latest(self.spark, self.folder)
         return version, record["segments"]
@@ -175,6 +179,8 @@ class KeyedTable:
         if keys is None:
             last, earlier = rows.where(F.col(_AGE) == 0), rows.where(F.col(_AGE) > 0)
             rows = stack([look_up_few(earlier, replaced.groupBy(*self.keys).agg(newest), self.keys, "left"), last])
+        elif len(segments) == 1:
+            return look_up_few(rows.drop(_AGE), keys.to(self._key_schema()), self.keys)
         else:
             wanted = stack([replaced, keys]).groupBy(*self.keys).agg(newest, F.bool_or(F.isnull(_AGE)).alias("_wanted"))
             rows = look_up_few(rows, stage(wanted.where("_wanted")), self.keys)

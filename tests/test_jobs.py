@@ -149,6 +149,19 @@ def test_a_delivery_reads_the_master_once_and_the_old_trips_twice(
     assert from_base.value == 2 * expected_trips.num_rows
 
 
+@pytest.mark.usefixtures("no_broadcast_joins")
+def test_a_delivery_lists_its_tickets_once(spark, awkward_dir, bookings, tmp_path, monkeypatch):
+    feed = input_name(awkward_dir, "booking_feed")
+    upserts.create_ticket_table(spark, bookings, str(tmp_path))
+    from_feed = count_rows_read(spark, monkeypatch, feed)
+    expected = run_sql(awkward_dir, UPSERT_LATEST_TICKETS_SQL)
+    for applied in (1, 2):
+        tickets = upserts.apply_feed_to_tickets(spark, feed, str(tmp_path))
+        assert_same_rows(tickets.select(*expected.column_names), expected)
+        # One pass each gives the keys, the row ids and the whole rows.
+        assert from_feed.value == applied * 3 * pq.read_metadata(feed).num_rows
+
+
 @pytest.mark.usefixtures("no_broadcast_joins")
 @pytest.mark.parametrize("copies", [0, 2], ids=["empty feed", "feed sent twice"])
 @pytest.mark.parametrize(

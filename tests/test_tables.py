@@ -148,6 +148,23 @@ def test_an_update_too_large_to_broadcast_does_not_shuffle_the_untouched_rows(sp
         assert 0 < shuffled_rows(some, "value") < 700
 
 
+def test_a_merge_copies_neither_its_keys_nor_its_result(spark, rows, tmp_path):
+    table = KeyedTable.create(rows, str(tmp_path), ["key"], buckets=2)
+    change = table_of(spark, [("a", 5), ("a", 5), (None, 6), ("", 7)], SCHEMA)
+    keys, working = table.keys_in(change), Path(without_scheme(workspace.shared_folder(spark)))
+    before = data_files(working)
+    merged = table.merge(change, lambda both: both.distinct(), keys)
+    assert data_files(working) == before
+    assert tuples(merged) == [("", 7), ("a", 1), ("a", 5), (None, 6), (None, None)]
+    assert tuples(table.read()) == tuples(merged.union(rows.where("key = 'b'")))
+
+
+@pytest.mark.usefixtures("no_broadcast_joins")
+def test_keys_of_a_narrower_type_find_their_rows(spark, rows, tmp_path):
+    table = KeyedTable.create(rows, str(tmp_path), ["value"], buckets=1)
+    assert tuples(table.rows_of(table_of(spark, [(2,), (None,)], "value int"))) == [("b", 2), (None, None)]
+
+
 def test_a_stop_at_any_step_loses_nothing(spark, rows, tmp_path, monkeypatch):
     change, folder = table_of(spark, [("a", 5), ("c", 6)], SCHEMA), str(tmp_path)
     changed = [("a", 5), ("b", 2), ("c", 6), (None, None)]
